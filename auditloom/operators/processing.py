@@ -42,7 +42,11 @@ def monitoring_alerts(
     """
     tag = F.col("event")
     candidates = logs.where(has_header_value(value) | matcher.might_match(value))
-    kept = process(candidates, matcher) if parse else matcher.tag(candidates).where(tag.isNotNull())
+    if parse:
+        kept = process(candidates, matcher)
+    else:
+        kept = matcher.tag(candidates).where(tag.isNotNull())
+        kept = kept.withColumn("kind", F.lit(None).cast("string"))
     headers = F.when(tag.isNull(), F.col("headers")).otherwise(put_headers(event=tag))
     alerts = kept.withColumn("headers", headers).where(has_header_value(value))
     return alerts.withColumn("line", envelope.render("Filtered"))

@@ -1,7 +1,15 @@
 """The Spark session for command-line runs, and the session settings that the library reads."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 MAX_BROADCAST_BYTES = "spark.auditloom.maxBroadcastBytes"
 MIN_SLICE_ROWS = "spark.auditloom.minSliceRows"
 
@@ -26,3 +34,12 @@ def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def run_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run independent Spark jobs side by side, so that one fills the gaps that another leaves."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [each.result() for each in running]

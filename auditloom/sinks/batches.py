@@ -1,14 +1,14 @@
 """Stream outputs on which a micro-batch has the same effect however often it is replayed."""
 
 import uuid
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.sinks.daily import DailyFolders
+from auditloom.sinks.daily import DailyFolders, EventTable, Period
 from auditloom.sinks.layout import as_struct, empty_frame
 from auditloom.storage import FileStore
+from auditloom.workspace import materialize
 
 
 class BatchFolders:
@@ -27,11 +27,34 @@ class BatchFolders:
             rows.select(*self._schema.names).write.parquet(self._store.path(staged))
             self._store.publish(staged, folder)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished micro-batches."""
-        if not self._store.exists():
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of all finished micro-batches, or of one."""
+        folder = "" if batch_id is None else f"batch_id={batch_id}"
+        if not self._store.exists(folder):
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._store.root).drop("batch_id")
+        return self._spark.read.schema(self._schema).parquet(self._store.path(folder)).drop("batch_id")
+
+
+class Journal(EventTable):
+    """The events that a stream job remembers, each once, with the micro-batch that brought it.
+
+    It takes the place of operator state where no watermark may ever drop an event: it costs no
+    executor memory, and a micro-batch reads only the days that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        super().__init__(spark, path, f"{schema}, batch_id bigint", time)
+        self._time = time
+
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record a micro-batch and return its events that no earlier one had, also on a replay."""
+        offered = materialize(batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        all_new = self.is_empty()
+        self.append(self.unseen(offered), sort_by=["event_id"])
+        if all_new:
+            return offered
+        stored = self.read(Period.around(offered, self._time))
+        return materialize(stored.where(F.col("batch_id") == batch_id).drop("day"))
 
 
 class ChangeLog:
@@ -50,9 +73,9 @@ class ChangeLog:
         """The current rows. Filters on them reach the Parquet scan."""
         return self._current(self._entries.read()).drop("day")
 
-    def before(self, batch_id: int, days: Collection[str | None] | None = None) -> DataFrame:
+    def before(self, batch_id: int, period: Period) -> DataFrame:
         """The rows, with their ``day``, as they were before any attempt at this micro-batch."""
-        return self._current(self._entries.read(days).where(F.col("batch_id") < batch_id))
+        return self._current(self._entries.read(period).where(F.col("batch_id") < batch_id))
 
     def revise(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Record that the distinct rows ``old`` have become the distinct rows ``new``."""

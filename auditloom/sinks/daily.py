@@ -1,12 +1,13 @@
 """Parquet tables with one folder per day that only ever grow."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditloom.functions.times import utc_day
+from auditloom.functions.times import DAY, utc_day
 from auditloom.sinks.layout import as_struct, empty_frame, partition_folder
 from auditloom.storage import FileStore
 from auditloom.workspace import materialize
@@ -16,6 +17,31 @@ from auditloom.workspace import materialize
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
+@dataclass(frozen=True)
+class Period:
+    """A part of a daily table: the named UTC days and, if it is open-ended, all later ones."""
+
+    days: frozenset[str | None]
+    open_ended: bool = False
+
+    @classmethod
+    def around(
+        cls, rows: DataFrame, time: Column | str, reach: int = 0, open_ended: bool = False
+    ) -> "Period":
+        """The days within ``reach`` microseconds of any row's ``time``."""
+        shifts = (*range(-reach, reach, DAY), reach)
+        instants = (F.timestamp_micros(F.unix_micros(time) + shift) for shift in shifts)
+        days = rows.select(F.explode(F.array(*map(utc_day, instants))).alias("day")).distinct()
+        return cls(frozenset(day for (day,) in days.selectExpr("string(day)").collect()), open_ended)
+
+    def select(self, folders: set[str]) -> set[str]:
+        """Those of a table's day folders that belong to the period."""
+        named = {partition_folder("day", day) for day in self.days}
+        if self.open_ended and named:
+            return {folder for folder in folders if folder >= min(named)}
+        return folders & named
+
+
 class DailyFolders:
     """Rows filed under ``day=``, the UTC date of their ``time``. One job writes at a time."""
 
@@ -25,12 +51,12 @@ class DailyFolders:
         self._schema = as_struct(schema).add("day", "date")
         self._day = utc_day(time)
 
-    def read(self, days: Collection[str | None] | None = None) -> DataFrame:
-        """The stored rows with their ``day``. Folders outside ``days`` are not even listed."""
-        folders = self._folders(days)
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The stored rows with their ``day``. Files outside ``period`` are not even listed."""
+        folders = self._folders(period)
         if not folders:
             return empty_frame(self._spark, self._schema)
-        paths = [self._store.root] if days is None else map(self._store.path, folders)
+        paths = [self._store.root] if period is None else map(self._store.path, folders)
         return self._spark.read.schema(self._schema).option("basePath", self._store.root).parquet(*paths)
 
     def is_empty(self) -> bool:
@@ -43,11 +69,9 @@ class DailyFolders:
         arranged = dated.hint("rebalance", "day").sortWithinPartitions("day", *sort_by)
         arranged.write.options(**_COMMIT_PER_TASK).parquet(self._store.root, "append", "day")
 
-    def _folders(self, days: Collection[str | None] | None) -> list[str]:
+    def _folders(self, period: Period | None) -> list[str]:
         folders = {name for name in self._store.children() if name.startswith("day=")}
-        if days is not None:
-            folders &= {partition_folder("day", day) for day in days}
-        return sorted(folders)
+        return sorted(period.select(folders) if period else folders)
 
 
 class EventTable(DailyFolders):
@@ -57,28 +81,24 @@ class EventTable(DailyFolders):
     a write that stopped midway is completed by offering the same rows again.
     """
 
-    def add(self, rows: DataFrame, any_day: bool = False) -> None:
-        """Store the rows whose id is new.
+    def add(self, rows: DataFrame) -> None:
+        """Store one row for each id that is new."""
+        once = rows.select(*self._schema.names[:-1]).dropDuplicates(["event_id"])
+        self.append(self.unseen(once), sort_by=["event_id"])
+
+    def unseen(self, rows: DataFrame, any_day: bool = False) -> DataFrame:
+        """The rows whose id is not stored.
 
         A redelivery is a copy and falls on the same day, so only the offered days and id range are
         searched. Pass ``any_day`` where one id can come with different times.
         """
-        rows = rows.select(*self._schema.names[:-1]).dropDuplicates(["event_id"])
-        if not self.is_empty():
-            rows = materialize(rows)
-            rows = rows.join(self._stored_ids(rows, any_day), "event_id", "left_anti")
-        self.append(rows, sort_by=["event_id"])
-
-    def _stored_ids(self, offered: DataFrame, any_day: bool) -> DataFrame:
-        by_day = offered.groupBy(self._day.cast("string")).agg(F.min("event_id"), F.max("event_id"))
-        days, lows, highs = zip(*by_day.collect() or [(None, 0, -1)])
-        stored = self.read(None if any_day else days).select("event_id")
-        return stored.where(F.col("event_id").between(min(lows), max(highs)))
-
-
-def days_near(rows: DataFrame, time: str, reach: int = 0) -> set[str | None]:
-    """The UTC dates within ``reach`` microseconds, at most a day, of any row's ``time``."""
-    instants = (F.timestamp_micros(F.unix_micros(time) + shift) for shift in {-reach, 0, reach})
-    days = F.explode(F.array(*(utc_day(instant) for instant in instants))).alias("day")
-    distinct = rows.select(days).distinct().select(F.col("day").cast("string"))
-    return {day for (day,) in distinct.collect()}
+        if self.is_empty():
+            return rows
+        rows = materialize(rows)
+        by_day = rows.groupBy(self._day.cast("string")).agg(F.min("event_id"), F.max("event_id"))
+        if not (offered := by_day.collect()):
+            return rows
+        days, lows, highs = zip(*offered)
+        stored = self.read(None if any_day else Period(frozenset(days))).select("event_id")
+        in_range = stored.where(F.col("event_id").between(min(lows), max(highs)))
+        return rows.join(in_range, "event_id", "left_anti")

@@ -1,5 +1,6 @@
-"""Audit tables in a relational database, loaded so that retries never repeat a row."""
+"""Tables in a relational database, loaded so that retries never repeat a row."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,10 +13,12 @@ from pyspark.sql.types import StructType
 
 from auditloom.sinks.layout import as_struct, empty_frame
 
-# Names of the two audit tables in the database.
-LOGIN_TABLE = "LOGIN_DATA_WIDE"
-COMMAND_TABLE = "run_commands"
+URL_SETTING = "spark.auditloom.database.url"
+USER_SETTING = "spark.auditloom.database.user"
+PASSWORD_SETTING = "spark.auditloom.database.password"
 
+# The SQL state with which Derby confirms that it has released a database.
+_DERBY_RELEASED = "08006"
 _BATCH_ROWS = 5_000
 
 
@@ -34,6 +37,34 @@ class Database:
         return {name: value for name, value in given.items() if value is not None}
 
 
+@contextmanager
+def session_database(spark: SparkSession) -> Iterator[Database]:
+    """The database that the session's settings name.
+
+    A single-process session may name none. It then gets an in-memory Derby database, which only
+    that process sees and which ends with the block.
+    """
+    url, user, password = (
+        spark.conf.get(name, None) for name in (URL_SETTING, USER_SETTING, PASSWORD_SETTING)
+    )
+    if url:
+        yield Database(url, user, password)
+        return
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
+    url = f"jdbc:derby:memory:audit-{uuid.uuid4().hex}"
+    connect = spark._jvm.java.sql.DriverManager.getConnection
+    connect(f"{url};create=true").close()
+    try:
+        yield Database(url)
+    finally:
+        try:
+            connect(f"{url};drop=true")
+        except Py4JJavaError as reply:
+            if reply.java_exception.getSQLState() != _DERBY_RELEASED:
+                raise
+
+
 class DatabaseTable:
     """A database table keyed by ``event_id``, created on first use.
 

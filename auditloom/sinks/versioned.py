@@ -6,20 +6,22 @@ table. A job that stops earlier leaves the previous version in force.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditloom.sinks.layout import empty_frame, partition_folder
+from auditloom.sinks.layout import as_struct, empty_frame, partition_folder
 from auditloom.storage import FileStore
 
 _MANIFESTS = "_manifests"
 
 
 class VersionedTable:
-    """A table, optionally split by date or number columns. One job writes at a time."""
+    """A table, optionally split by dates, numbers or plain words. One job writes at a time."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
@@ -30,6 +32,12 @@ class VersionedTable:
         """Whether any version has been published."""
         return bool(self._manifest_names())
 
+    def create(self, schema: str) -> None:
+        """Publish an empty table, unless there is one already."""
+        if not self.exists():
+            manifest = {"schema": as_struct(schema).jsonValue(), "versions": {}}
+            self._commit(self._next_version(), manifest)
+
     def folders(self) -> dict[str, str]:
         """The folder of each current partition. Any other data folder is safe to expire."""
         return {part: self._folder(part, n) for part, n in self._manifest()["versions"].items()}
@@ -44,41 +52,38 @@ class VersionedTable:
         values = rows.select(*columns).distinct().select(*(F.col(c).cast("string") for c in columns))
         return {"/".join(map(partition_folder, columns, row)) for row in values.collect()}
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Make ``rows`` the content of the table, or of the named partitions only.
-
-        ``check`` sees the table as it would be, read back from its files, and may raise to keep
-        the current version.
-        """
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make ``rows`` the content of the table, or of the named partitions only."""
+        self._commit(*self._stage(rows, partitions))
+
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write ``rows``, offer them as read back for checking, and publish them unless that fails."""
+        version, manifest = self._stage(rows, None)
+        yield self._open(manifest, None)
+        self._commit(version, manifest)
+
+    def rewrite(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` fall in by ``combine`` of their stored rows."""
+        if touched := self.partitions_of(changes):
+            self.replace(combine(self.read(touched)), touched)
+
+    def _stage(self, rows: DataFrame, partitions: Collection[str] | None) -> tuple[int, dict]:
         version = self._next_version()
-        self._write(rows, version)
+        arranged = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        arranged.write.parquet(self._folder("", version), partitionBy=self._partition_by)
         versions = dict.fromkeys(self._partitions_in(version), version)
         if partitions is not None:
             if strays := versions.keys() - set(partitions):
                 raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
             current = self._manifest()["versions"]
             versions |= {part: n for part, n in current.items() if part not in partitions}
-        manifest = {"schema": rows.schema.jsonValue(), "versions": versions}
-        if check:
-            check(self._open(manifest, None))
-        name = f"{_MANIFESTS}/{version:012d}"
-        self._store.create_text(f"{name}.pending", json.dumps(manifest))
-        self._store.publish(f"{name}.pending", f"{name}.json")
-
-    def rewrite(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` fall in by ``combine`` of their stored rows."""
-        if touched := self.partitions_of(changes):
-            self.replace(combine(self.read(touched)), touched)
+        return version, {"schema": rows.schema.jsonValue(), "versions": versions}
 
-    def _write(self, rows: DataFrame, version: int) -> None:
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.parquet(self._folder("", version), partitionBy=self._partition_by)
+    def _commit(self, version: int, manifest: dict) -> None:
+        staged = f"{_MANIFESTS}/pending-{uuid.uuid4().hex}"
+        self._store.create_text(staged, json.dumps(manifest))
+        self._store.publish(staged, f"{_MANIFESTS}/{version:012d}.json")
 
     def _open(self, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])

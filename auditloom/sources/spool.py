@@ -28,9 +28,13 @@ def land_lines(spool_lines: DataFrame, folder: str) -> None:
     staged = f"_landing-{uuid.uuid4().hex}"
     lines = spool_lines.select("line_id", "line_text").dropna(subset="line_text")
     lines.orderBy("line_id").select("line_text").write.text(store.path(staged))
-    deliveries = [name for name in store.children() if name.startswith("delivery-")]
-    number = int(deliveries[-1].removeprefix("delivery-")) + 1 if deliveries else 0
-    store.publish(staged, f"delivery-{number:09d}")
+    store.publish(staged, f"delivery-{max(deliveries(store), default=0) + 1:09d}")
+
+
+def deliveries(spool: FileStore) -> list[int]:
+    """The numbers of the deliveries that :func:`land_lines` has completed in a spool folder."""
+    names = (name for name in spool.children() if name.startswith("delivery-"))
+    return [int(name.removeprefix("delivery-")) for name in names]
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +50,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 def with_line_order(lines: DataFrame) -> DataFrame:
     """Add ``line_order``, which sorts freshly read lines by file path and place in the file."""
     place = F.monotonically_increasing_id().alias("place")
-    return lines.withColumn("line_order", F.struct("split", place)).drop("split")
+    return lines.withColumn("line_order", F.struct("split", place))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
