@@ -15,4 +15,5 @@ FROM (
         count(host) OVER (PARTITION BY local_user, host) AS n_on_host
     FROM stored_starts
 ) s
+WHERE local_user IS NOT NULL
 GROUP BY local_user

@@ -136,3 +136,10 @@ class MissedHeartbeats(StreamJob):
 
     def read(self) -> DataFrame:
         return self._warnings.read()
+
+
+def _with_earliest(rows: DataFrame, of: DataFrame) -> DataFrame:
+    """The rows whose rule and host occur in ``of``, with their ``earliest`` arrival there."""
+    subject = F.struct(*_SUBJECT).alias("subject")
+    earliest = of.groupBy(subject).agg(F.min("received_at").alias("earliest"))
+    return lookup(rows.select("*", subject), earliest, ["subject"], "inner").drop("subject", "day")
