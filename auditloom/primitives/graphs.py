@@ -3,8 +3,12 @@
 Edges have the columns ``source`` and ``target``; results are keyed by ``node``.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,20 +45,22 @@ def follow_to_root(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of an undirected graph, the smallest node of its ``component``.
 
-    Each pass hooks every node to its smallest neighbour and contracts the resulting trees. A node
+    Each pass hooks every node to its smallest neighbour and merges each resulting tree. Before
+    that, like a combiner, each task shortens the paths that lie within one of its batches. A node
     without neighbours can be included as an edge to itself.
     """
     edges = materialize(edges.select("source", "target").distinct())
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
+    edges = edges.where("source != target")
     for number in count(1):
-        edges = edges.where("source != target")
         if edges.count() == 0:
             return labels.select("node", "component")
-        hooks = edges.groupBy(F.greatest("source", "target").alias("node"))
-        roots = follow_to_root(hooks.agg(F.min(F.least("source", "target")).alias("parent")))
-        labels = _settle(_contract(labels, "component", roots), number)
-        edges = _contract(_contract(edges, "source", roots), "target", roots)
+        edges = materialize(edges.mapInArrow(_as_stars, edges.schema))
+        hooks = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("parent"))
+        roots = materialize(follow_to_root(hooks).drop("hops"))
+        labels = _settle(_to_roots(labels, "component", roots), number)
+        edges = _to_roots(_to_roots(edges, "source", roots), "target", roots)
         edges = materialize_as_table(edges.where("source != target").distinct())
 
 
@@ -115,9 +121,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         scale = size / retained
 
 
-def _contract(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    rooted = lookup(rows, roots.select(F.col("node").alias(column), "root"), [column])
-    return rooted.withColumn(column, F.coalesce("root", column)).drop("root")
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by edges from every node to the smallest one it reaches there."""
+    for batch in batches:
+        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
+        ends = np.array([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+        parent = np.arange(len(nodes))
+        while (parent[ends[0]] != parent[ends[1]]).any():
+            np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+        leaves = np.flatnonzero(parent != np.arange(len(nodes)))
+        yield pa.record_batch({"source": nodes.take(leaves), "target": nodes.take(parent[leaves])})
+
+
+def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in one column by their roots."""
+    keyed = rows.select(F.struct("*").alias("row"), F.col(column).alias("node"))
+    rooted = F.col("row").withField(column, F.coalesce("root", "node")).alias("row")
+    return lookup(keyed, roots, ["node"]).select(rooted).select("row.*")
 
 
 def _settle(state: DataFrame, pass_number: int) -> DataFrame:

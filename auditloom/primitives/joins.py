@@ -1,6 +1,7 @@
 """Joins that measure before they broadcast, and salt hot keys when they cannot."""
 
 from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from auditloom.workspace import materialize
 
 Join = Callable[[DataFrame], DataFrame]
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether the rows, at ``growth`` times their size as JSON, are within the broadcast limit."""
-    size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    measured = rows.agg(F.sum(size)).collect()[0][0] or 0
-    return measured * growth <= max_broadcast_bytes(rows.sparkSession)
+    """Whether materialized rows, at ``growth`` times their size as JSON, may be broadcast."""
+    if rows not in _measured:
+        size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        _measured[rows] = rows.agg(F.sum(size)).collect()[0][0] or 0
+    return _measured[rows] * growth <= max_broadcast_bytes(rows.sparkSession)
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

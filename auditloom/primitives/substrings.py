@@ -6,12 +6,15 @@ their texts with rolling hashes and emit only the substrings that pass it, and a
 terms removes the false positives. A fuller filter means more candidates, never a different result.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -20,9 +23,11 @@ from auditloom.primitives.joins import lookup
 from auditloom.session import max_broadcast_bytes
 from auditloom.workspace import materialize
 
-_FILTER_BYTES_PER_TERM = 64
-_MIN_FILTER_BYTES = 1 << 10
-_CHUNK_BYTES = 1 << 16
+# A plain bit array does not swell in memory as a table does, so it may be this many times larger.
+_FILTER_ALLOWANCE = 4
+_WORDS_PER_TERM = 8
+_MIN_WORDS = 1 << 14
+_CHUNK_BYTES = 1 << 17
 
 # Odd multipliers, so that they can be inverted modulo 2**64.
 _BASE = 0x100000001B3
@@ -41,15 +46,20 @@ def substring_join(
     """
     term_bytes = F.col("term").cast("binary").alias("term")
     terms = materialize(terms.where(F.col("term") != "").select(term_bytes).distinct())
-    sieve = texts.sparkSession.sparkContext.broadcast(vars(_build_sieve(terms)))
+    shared = texts.sparkSession.sparkContext.broadcast(_build_sieves(terms))
     added = [StructField(name, BinaryType()) for name in ("term", "before", "after")]
     schema = StructType(texts.drop(text).schema.fields + added)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = _Sieve(**sieve.value)
+        sieves = [_Sieve(*fields) for fields in shared.value]
         for batch in batches:
-            chunks = _chunks(batch[text], lower_texts)
-            if found := [each for chunk in chunks for each in local.candidates(chunk)]:
+            found = [
+                candidate
+                for chunk in _chunks(batch[text], lower_texts)
+                for sieve in sieves
+                for candidate in sieve.candidates(chunk)
+            ]
+            if found:
                 rows, *pieces = zip(*found)
                 kept = batch.drop_columns([text]).take(pa.array(rows)).columns
                 new = [pa.array(piece, pa.binary()) for piece in pieces]
@@ -63,13 +73,11 @@ def substring_join(
 class _Chunk:
     """Consecutive texts of a batch as one byte string, in which any span hashes in constant time."""
 
-    def __init__(self, data: bytes, offsets: np.ndarray, first_row: int):
+    def __init__(self, data: bytes, offsets: np.ndarray, first_row: int, weights: np.ndarray):
         self.data, self.offsets, self.first_row = data, offsets, first_row
-        powers = np.full(len(data), _BASE, np.uint64).cumprod()
+        powers, self._scales = weights
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(np.frombuffer(data, np.uint8) * powers, out=self._sums[1:])
-        inverse_powers = np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
-        self._scales = inverse_powers * np.uint64(_MIXER)
+        np.cumsum(np.frombuffer(data, np.uint8) * powers[: len(data)], out=self._sums[1:])
 
     def hashes(self, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         """The hashes of the spans of the given length at ``starts``."""
@@ -81,65 +89,88 @@ class _Chunk:
         return spans * self._scales[: len(spans)]
 
 
-@dataclass
-class _Sieve:
-    """A Bloom filter over the terms and their anchors, with the terms' lengths in bytes."""
+class _Sieve(NamedTuple):
+    """The filter for all terms whose length in bytes is from ``anchor`` up to twice that.
 
-    bits: np.ndarray
+    The first half of ``words`` maps the hash of a term's first ``anchor`` bytes to a 16-bit mask of
+    lengths, so one sweep over a text tells which lengths are worth trying where. The second half is
+    a Bloom filter over whole terms that keeps all bits of a term in one word.
+    """
+
+    anchor: int
     lengths: list[int]
+    words: np.ndarray
 
     def candidates(self, chunk: _Chunk) -> set[tuple[int, bytes, bytes, bytes]]:
         """Row, substring and surrounding of everything in the chunk that may be a term."""
-        data, found = chunk.data, set()
-        # One full sweep per anchor length; the real lengths are tried only where an anchor passed.
-        for anchor, lengths in groupby(self.lengths, _anchor_length):
-            starts = np.flatnonzero(self._admits(chunk.sliding_hashes(anchor)))
+        data, found, half = chunk.data, set(), len(self.words) // 2
+        masks = self.words.view("<u2").take(_slot(chunk.sliding_hashes(self.anchor), 4 * half))
+        anchored = np.flatnonzero(masks)
+        masks = masks[anchored]
+        for length in self.lengths:
+            starts = anchored[(masks & (1 << length % 16)) != 0]
+            starts = starts[starts + length <= len(data)]
+            word, bits = _term_bits(chunk.hashes(starts, length), half)
+            starts = starts[(self.words[word] & bits) == bits]
             rows = np.searchsorted(chunk.offsets, starts, side="right") - 1
             places = np.column_stack([starts, rows, chunk.offsets[rows], chunk.offsets[rows + 1]])
-            for length in lengths:
-                places = places[places[:, 0] + length <= places[:, 3]]
-                passed = places[self._admits(chunk.hashes(places[:, 0], length))]
-                for start, row, row_start, row_end in passed.tolist():
-                    end = start + length
+            for start, row, row_start, row_end in places.tolist():
+                if (end := start + length) <= row_end:
                     before = data[max(start - 1, row_start) : start]
                     after = data[end : min(end + 2, row_end)]
                     found.add((chunk.first_row + row, data[start:end], before, after))
         return found
 
-    def _admits(self, hashes: np.ndarray) -> np.ndarray:
-        index, mask = _bit_of(hashes, len(self.bits))
-        return (self.bits[index] & mask) != 0
-
 
-def _build_sieve(terms: DataFrame) -> _Sieve:
-    per_length = dict(terms.groupBy(F.octet_length("term")).count().collect())
-    wanted = sum(per_length.values()) * _FILTER_BYTES_PER_TERM
-    allowed = max(min(wanted, 4 * max_broadcast_bytes(terms.sparkSession)), _MIN_FILTER_BYTES)
-    size = 1 << (allowed.bit_length() - 1)
+def _build_sieves(terms: DataFrame) -> list[tuple[int, list[int], np.ndarray]]:
+    """The fields of one :class:`_Sieve` per anchor length, within a size limit for all together."""
+    lengths, counts = defaultdict(list), Counter()
+    for length, count in sorted(terms.groupBy(F.octet_length("term")).count().collect()):
+        lengths[_power_of_two(length)].append(length)
+        counts[_power_of_two(length)] += count
+    word_limit = _FILTER_ALLOWANCE * max_broadcast_bytes(terms.sparkSession) // 8
+    per_term = min(_WORDS_PER_TERM, word_limit / max(counts.total(), 1))
+    halves = {a: _power_of_two(max(int(n * per_term / 2), _MIN_WORDS)) for a, n in counts.items()}
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (chunk for batch in batches for chunk in _chunks(batch["term"])):
-            lengths = np.diff(chunk.offsets)
-            for length in (lengths, np.array([_anchor_length(n) for n in lengths.tolist()])):
-                index, mask = _bit_of(chunk.hashes(chunk.offsets[:-1], length), size)
-                yield pa.record_batch({"word": index // 8, "bits": mask << (index % 8 * 8)})
+            yield from (_marks(chunk, anchor, half) for anchor, half in halves.items())
+
+    marks = terms.mapInArrow(mark, "anchor bigint, word bigint, bits bigint")
+    filled = marks.groupBy("anchor", "word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    sieves = []
+    for anchor, half in halves.items():
+        part, words = filled.filter(pc.field("anchor") == anchor), np.zeros(2 * half, "<i8")
+        words[part["word"].to_numpy()] = part["bits"].to_numpy()
+        sieves.append((anchor, lengths[anchor], words))
+    return sieves
+
 
-    marks = terms.mapInArrow(mark, "word bigint, bits bigint")
-    filled = marks.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(size // 8, "<i8")
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return _Sieve(words.view(np.uint8), sorted(per_length))
+def _marks(terms: _Chunk, anchor: int, half: int) -> pa.RecordBatch:
+    """The words and bits that a chunk of terms sets in the sieve of one anchor length."""
+    lengths = np.diff(terms.offsets)
+    belongs = lengths // anchor == 1
+    starts, lengths = terms.offsets[:-1][belongs], lengths[belongs]
+    slots = _slot(terms.hashes(starts, anchor), 4 * half)
+    length_marks = slots // 4, 1 << (slots % 4 * 16 + lengths % 16)
+    words, bits = np.hstack([length_marks, _term_bits(terms.hashes(starts, lengths), half)])
+    return pa.record_batch({"anchor": np.full(len(words), anchor), "word": words, "bits": bits})
 
 
-def _anchor_length(length: int) -> int:
-    """A term's anchor is its longest prefix whose length is a power of two."""
-    return 1 << (length.bit_length() - 1)
+def _term_bits(hashes: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
+    remixed = ((hashes ^ (hashes >> np.uint64(29))) * np.uint64(_MIXER)).view(np.int64)
+    bits = reduce(np.bitwise_or, (1 << ((remixed >> shift) & 63) for shift in (58, 52, 46, 40, 34)))
+    return half + _slot(hashes, half), bits
 
 
-def _bit_of(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The byte and the bit in it that each hash picks in a filter of ``size`` bytes."""
-    bit = (hashes >> np.uint64(64 - (size * 8 - 1).bit_length())).view(np.int64)
-    return bit >> 3, np.uint8(1) << (bit.astype(np.uint8) & 7)
+def _slot(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The leading bits of each hash, as an index below ``size``, which is a power of two."""
+    return (hashes >> np.uint64(65 - size.bit_length())).view(np.int64)
+
+
+def _power_of_two(limit: int) -> int:
+    """The largest power of two up to a positive number."""
+    return 1 << (limit.bit_length() - 1)
 
 
 def _chunks(column: pa.Array, lower: bool = False) -> Iterator[_Chunk]:
@@ -148,7 +179,15 @@ def _chunks(column: pa.Array, lower: bool = False) -> Iterator[_Chunk]:
     _, offset_buffer, data = column.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(column) + 1, 8 * column.offset)
     _, first_rows = np.unique(offsets[:-1] // _CHUNK_BYTES, return_index=True)
-    for first, stop in pairwise([*first_rows.tolist(), len(column)]):
+    bounds = [*first_rows.tolist(), len(column)]
+    weights = _weights(np.diff(offsets[bounds]).max(initial=0))
+    for first, stop in pairwise(bounds):
         span = offsets[first : stop + 1]
         content = data[int(span[0]) : int(span[-1])].to_pybytes()
-        yield _Chunk(content.lower() if lower else content, span - span[0], first)
+        yield _Chunk(content.lower() if lower else content, span - span[0], first, weights)
+
+
+def _weights(size: int) -> np.ndarray:
+    """The factor of each byte position, and the factor that makes a hash independent of its start."""
+    bases = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
+    return np.repeat(bases, size, axis=1).cumprod(axis=1) * np.array([[1], [_MIXER]], np.uint64)

@@ -17,6 +17,9 @@ from auditloom.primitives.ordered import ordered_scan
 from auditloom.session import min_slice_rows
 from auditloom.workspace import materialize, materialize_as_table
 
+# A folded event is two numbers, so one row can hold several of the smallest slices.
+_SLICES_PER_FOLD = 10
+
 
 def throttle(events: DataFrame, keys: Sequence[str], time: str, pause: int) -> DataFrame:
     """The events that come at least ``pause`` microseconds after their key's last passed one.
@@ -28,7 +31,7 @@ def throttle(events: DataFrame, keys: Sequence[str], time: str, pause: int) -> D
     cells = cell_spans(events, ["key"], time, pause, F.count("*").alias("size"))
     labelled = label_episodes(cells, ["key"], pause)
     size = F.expr("sum(size) OVER (PARTITION BY key, episode)")
-    is_long = (size > min_slice_rows(events.sparkSession)).alias("is_long")
+    is_long = (size > _SLICES_PER_FOLD * min_slice_rows(events.sparkSession)).alias("is_long")
     stretches = materialize(labelled.select("key", "cell", "episode", is_long))
     placed = lookup(events.withColumn("cell", slot(time, pause)), stretches, ["key", "cell"])
     placed = placed.withColumn("at", F.unix_micros(time))
@@ -82,6 +85,8 @@ def _by_doubling(events: DataFrame, pause: int) -> DataFrame:
         chain = materialize_as_table(chain.union(reached))
         onward = jumps.selectExpr(*stretch, "place AS next", "next AS beyond")
         doubled = skewed_join(jumps, onward, [*stretch, "next"], "inner")
-        jumps = materialize_as_table(doubled.selectExpr(*place, "beyond AS next"))
+        # Chains run together, so ever fewer events are the target of a jump; the rest can go.
+        live = doubled.join(chain.union(jumps.drop("place")).distinct(), place, "left_semi")
+        jumps = materialize_as_table(live.selectExpr(*place, "beyond AS next"))
     on_chain = links.join(chain, place, "left_semi")
     return on_chain.selectExpr("key", "at", "event_id", "next - place - 1 AS n_held")

@@ -13,11 +13,26 @@ Result = TypeVar("Result")
 MAX_BROADCAST_BYTES = "spark.auditloom.maxBroadcastBytes"
 MIN_SLICE_ROWS = "spark.auditloom.minSliceRows"
 
-
-def get_session(name: str = "auditloom", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and its resources are left to ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Stream state off the heap, and timestamps that Parquet keeps statistics for.
+_PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
+}
+
+
+def get_session() -> SparkSession:
+    """The running session, or a new one whose master and resources ``spark-submit`` decides."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("auditloom").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in _PREFERRED_SETTINGS.items():
+        spark.conf.set(name, submitted.get(name, value))
+    return spark
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

@@ -13,6 +13,7 @@ from auditloom.sinks.batches import BatchFolders
 from auditloom.sinks.daily import EventTable
 from auditloom.streaming.job import ALERT_INTERVAL, StreamJob
 from auditloom.warehouse.audit_tables import COMBINED_COLUMNS, AuditDatabase, AuditTables
+from auditloom.workspace import scratch_folder
 
 
 def event_lines(events: DataFrame) -> DataFrame:
@@ -21,8 +22,10 @@ def event_lines(events: DataFrame) -> DataFrame:
 
 
 def console_preview(rows: DataFrame, size: int = 10) -> DataStreamWriter:
-    """A writer that prints the first ``size`` rows of each micro-batch and keeps nothing."""
-    return rows.writeStream.format("console").options(numRows=size, truncate=False)
+    """A writer that prints the first ``size`` rows of each micro-batch, from the beginning."""
+    checkpoint = scratch_folder(rows.sparkSession, "preview")
+    console = rows.writeStream.format("console")
+    return console.options(numRows=size, truncate=False, checkpointLocation=checkpoint)
 
 
 class EventDump(StreamJob):

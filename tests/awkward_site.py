@@ -64,6 +64,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     """The site's tables by name."""
     chance = random.Random(seed)
     events = [_event(chance, number) for number in range(900)]
+    events += [_guess(chance, len(events) + number) for number in range(80)]
     return {
         "raw_logs": _with_copies(chance, events + _resent(chance, events)),
         "login_history": _with_copies(chance, _logins(chance)),
@@ -112,6 +113,11 @@ def _event(chance: random.Random, number: int) -> dict:
     return made | {"headers": pick([None, []])} if chance.random() < 0.03 else made
 
 
+def _guess(chance: random.Random, number: int) -> dict:
+    body = f"Failed password for {chance.choice(USERS)} from 203.0.113.1 port 22 ssh2"
+    return event(number, body, _time(chance, (1,)), host=chance.choice(HOSTS))
+
+
 def _resent(chance: random.Random, events: list[dict]) -> list[dict]:
     return [
         original
@@ -156,14 +162,20 @@ def _logins(chance: random.Random) -> list[dict]:
         for source in range(40)
         for name in ["admin", *(f"guess{source // 8 * 9 + n}" for n in chance.sample(range(6), 4))]
     ]
+    returning = [
+        {"message_type": "session start", "time": at(-1440 * days, late), "local_user": "sleeper"}
+        for days, late in [(91, 0), (61, 0), (61, 0), (31, -1), (1, 0)]
+    ]
+    rows = routine + spraying + guessing + returning
     stubs = [login(number, None, None) for number in range(30)]
-    return stubs + [login(10_000 + n, **row) for n, row in enumerate(routine + spraying + guessing)]
+    misdated = [login(number, "session start", at(-9000)) for number in range(30, 40)]
+    return stubs + misdated + [login(10_000 + number, **row) for number, row in enumerate(rows)]
 
 
 def _command(chance: random.Random, number: int) -> dict:
     return {
         "event_id": 20_000 + number,
-        "command": chance.choice([*COMMANDS, None]),
+        "command": chance.choice([*COMMANDS, None, f"tool{number % 9}"]),
         "host": chance.choice(HOSTS),
         "send_timestamp": chance.choice([None] + [_time(chance, (-64, -33, -33, -2))] * 20),
         "local_user": chance.choice(["root", "root", "ann", None]),

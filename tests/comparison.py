@@ -19,7 +19,7 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         for table in schemas.TABLES:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.execute(sql_for(name)).to_arrow_table()
+        return connection.sql(sql_for(name)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
