@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.text import words
 from auditloom.operators import extraction
 from auditloom.operators.rules import RuleMatcher
-from auditloom.primitives.joins import lookup
+from auditloom.primitives.joins import selective_join
 from auditloom.workspace import materialize
 
 
@@ -16,6 +16,11 @@ def event_labels(verdicts: DataFrame) -> DataFrame:
     return verdicts.dropna(subset="malicious").groupBy("event_id").agg(latest)
 
 
+def labelled_events(events: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The events that have a ``label``, each once and materialized."""
+    return materialize(selective_join(events, event_labels(verdicts), ["event_id"]).distinct())
+
+
 def rule_hit_report(logs: DataFrame, catalog: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per rule: the events it matches, wins and alerts on, and what analysts made of them."""
     matched = RuleMatcher(catalog).matches(logs).where(F.size("rules") > 0)
@@ -87,8 +92,7 @@ def suggest_watch_terms(
     min_ratio: int = 4,
 ) -> DataFrame:
     """Words that mark events judged malicious and that no rule lists, with smoothed log odds."""
-    judged = lookup(logs.select("event_id", "body"), event_labels(verdicts), ["event_id"], "inner")
-    judged = materialize(judged.distinct())
+    judged = labelled_events(logs.select("event_id", "body"), verdicts)
     tallies = F.count_if("label").alias("n_malicious"), F.count_if(~F.col("label")).alias("n_benign")
     [(all_malicious, all_benign)] = judged.agg(*tallies).collect()
     malicious, benign = F.col("n_malicious"), F.col("n_benign")
@@ -114,5 +118,5 @@ def unparsed_sample(logs: DataFrame, catalog: DataFrame, size: int = 20, seed: i
     shuffled = Window.partitionBy("group").orderBy(F.xxhash64("event_id", F.lit(seed)), "event_id")
     drawn = events.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= size)
     sized = drawn.join(events.groupBy("group").agg(F.count("*").alias("n_group")), "group")
-    with_body = lookup(logs.select("event_id", "body"), sized, ["event_id"], "inner")
+    with_body = selective_join(logs.select("event_id", "body"), sized, ["event_id"])
     return with_body.select("event_id", "group.programname", "body", "n_group").distinct()

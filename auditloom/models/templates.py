@@ -7,7 +7,7 @@ of equally frequent tokens in a message is its skeleton. Among the messages of o
 position that shows many different tokens is a field.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.primitives.joins import lookup
@@ -16,36 +16,31 @@ from auditloom.workspace import materialize
 FIELD = "<*>"
 
 # A token keeps the space before it. Labels, such as "Name:" or "src=", are cut from their values.
-_TOKEN = r" ?(?:[A-Za-z_]++[:=](?!/)|[^ ]++)"
-_VALUE = r"\A( ?)(?=[^0-9]*+[0-9])[^ ]++"
+_LABEL = r"[A-Za-z_]++[:=](?!/)"
+_TOKEN = rf" ?(?:{_LABEL}|[^ ]++)"
+_VALUE = rf"(?<![^ ])((?:{_LABEL})*+)[^ 0-9]*+[0-9][^ ]*+"
 
 
-def mine_templates(logs: DataFrame, min_variants: int = 3) -> DataFrame:
+def mine_templates(logs: DataFrame, max_variants: int = 2, noise: float = 0.1) -> DataFrame:
     """One row per program and template of the decoded events that have a body.
 
     ``template`` shows each field as ``<*>``. ``pattern`` is a regular expression that matches all
     the template's messages with one group per field, as a start for a new layout. A recent
-    ``first_seen`` or an old ``last_seen`` points to a changed format. A position is a field if it
-    holds at least ``min_variants`` different tokens.
+    ``first_seen`` or an old ``last_seen`` points to a changed format.
+
+    A position is fixed if ``max_variants`` tokens cover all of a skeleton's events but the share
+    ``noise``, which allows for damaged messages. Each variant gets a template of its own.
     """
     shapes = materialize(_shapes(logs))
     shapes = materialize(shapes.join(_skeletons(shapes), "shape"))
-    fields = (
-        shapes.select("skeleton", F.posexplode("tokens").alias("position", "token"))
-        .groupBy("skeleton", "position")
-        .agg(F.count_distinct("token").alias("n_variants"))
-        .where(F.col("n_variants") >= min_variants)
-        .groupBy("skeleton")
-        .agg(F.collect_list("position").alias("fields"))
-    )
 
-    def generalize(token: Column, position: Column) -> Column:
+    def generalize(token: Column, fixed: Column) -> Column:
         field = F.when(token.startswith(" "), f" {FIELD}").otherwise(FIELD)
-        return F.when(F.array_contains("fields", position), field).otherwise(token)
+        return F.when(F.array_contains(fixed, token), token).otherwise(field)
 
-    template = F.array_join(F.transform("tokens", generalize), "").alias("template")
-    templates = lookup(shapes, fields, ["skeleton"]).groupBy("programname", template).agg(*_totals())
-    return _described(templates)
+    judged = lookup(shapes, _fixed_tokens(shapes, max_variants, noise), ["skeleton"])
+    template = F.array_join(F.zip_with("tokens", "fixed", generalize), "").alias("template")
+    return _described(judged.groupBy("programname", template).agg(*_totals()))
 
 
 def _totals() -> list[Column]:
@@ -61,20 +56,17 @@ def _shapes(logs: DataFrame) -> DataFrame:
     """The distinct token lists per program once values are masked: far fewer than the events."""
     events = logs.select("event_id", "programname", "body", "received_at").distinct()
     spaced = F.trim(F.regexp_replace("body", r"\s+", " "))
-    tokens = F.transform(
-        F.regexp_extract_all(spaced, F.lit(_TOKEN), 0),
-        lambda token: F.regexp_replace(token, _VALUE, f"$1{FIELD}"),
-    )
     singles = events.where(F.col("body").rlike(r"\S")).select(
         "programname",
-        tokens.alias("tokens"),
+        F.regexp_replace(spaced, _VALUE, f"$1{FIELD}").alias("masked"),
         F.lit(1).alias("n_events"),
         F.col("received_at").alias("first_seen"),
         F.col("received_at").alias("last_seen"),
         F.struct("event_id", "body").alias("example"),
     )
-    shapes = singles.groupBy("programname", "tokens").agg(*_totals())
-    return shapes.withColumn("shape", F.col("example.event_id"))
+    shapes = singles.groupBy("programname", "masked").agg(*_totals())
+    tokens = F.regexp_extract_all("masked", F.lit(_TOKEN), 0)
+    return shapes.withColumns({"shape": F.col("example.event_id"), "tokens": tokens}).drop("masked")
 
 
 def _skeletons(shapes: DataFrame) -> DataFrame:
@@ -93,6 +85,29 @@ def _skeletons(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _fixed_tokens(shapes: DataFrame, max_variants: int, noise: float) -> DataFrame:
+    """For each skeleton, ``fixed``: the tokens that are no field, as one list per position."""
+    place = ["skeleton", "position"]
+    commonest_first = Window.partitionBy(*place).orderBy(F.desc("n"), "token")
+    variants = (
+        shapes.select("skeleton", "n_events", F.posexplode("tokens").alias("position", "token"))
+        .groupBy(*place, "token")
+        .agg(F.sum("n_events").alias("n"))
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") <= max_variants)
+    )
+    totals = shapes.groupBy("skeleton").agg(F.sum("n_events").alias("total"))
+    share = F.col("n") / F.col("total")
+    common = F.collect_list(F.when(share >= noise / max_variants, F.col("token")))
+    return (
+        variants.join(totals, "skeleton")
+        .groupBy(*place)
+        .agg(F.when(F.sum(share) >= 1 - noise, common).alias("tokens"))
+        .groupBy("skeleton")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "tokens")))["tokens"].alias("fixed"))
+    )
+
+
 def _described(templates: DataFrame) -> DataFrame:
     literals = F.split("template", r"<\*>")
     escaped = F.transform(literals, lambda text: F.regexp_replace(text, r"[\\^$.|?*+()\[\]{}]", r"\\$0"))

@@ -12,9 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.analytics.rule_review import event_labels
+from auditloom.analytics.rule_review import labelled_events
 from auditloom.functions.addresses import address_mentions
-from auditloom.primitives.joins import lookup
 from auditloom.sinks.versioned import publish
 from auditloom.workspace import materialize
 
@@ -33,16 +32,16 @@ def triage(logs: DataFrame, verdicts: DataFrame, cutoff: datetime, folder: str)
     ``quality`` there names the model and gives its area under the ROC curve on the later labelled
     events. Without both labels to learn from there is no model, and every score is 0.5.
     """
-    subset = F.when(F.isnull("label"), "unlabelled")
-    subset = subset.when(F.col("received_at") < F.lit(cutoff), "train").otherwise("test")
-    events = lookup(logs, event_labels(verdicts), ["event_id"]).select(
-        "event_id", subset.alias("subset"), "label", "programname", "body"
-    )
-    labelled = materialize(events.dropna(subset="label").distinct())
+    subset = F.when(F.col("received_at") < F.lit(cutoff), "train").otherwise("test")
+    events = logs.select("event_id", subset.alias("subset"), "programname", "body")
+    labelled = labelled_events(events, verdicts)
     model_path = train(labelled.where("subset = 'train'"), folder)
     model = PipelineModel.load(model_path) if model_path else None
     _report(score(labelled.where("subset = 'test'"), model), model_path, f"{folder}/quality")
-    return score(events, model).select("event_id", "subset", "label", "score").distinct()
+
+    scores = score(logs, model).select("event_id", "score").dropDuplicates(["event_id"])
+    joined = scores.join(labelled, "event_id", "left").fillna("unlabelled", "subset")
+    return joined.select("event_id", "subset", "label", "score")
 
 
 def train(labelled: DataFrame, folder: str) -> str | None:

@@ -86,7 +86,7 @@ def earliest_arrival(seeds: DataFrame, edges: DataFrame) -> DataFrame:
             return reached.select("node", F.col("since").alias("at"))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The ``score`` of each ``node`` under edges with a ``weight``, with its total weight in and out.
 
     A node without outgoing edges shares its score evenly among all nodes. That only scales the

@@ -35,6 +35,23 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return skewed_join(materialize(facts), table, keys, how)
 
 
+def selective_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` that few of the facts survive.
+
+    If the table is too large to broadcast, a bitmap of its keys, sized by the broadcast limit and
+    not by the table, discards most facts before they are shuffled.
+    """
+    table = materialize(table)
+    if not fits_broadcast(table):
+        n_words = max_broadcast_bytes(table.sparkSession) // 16 + 1
+        word = F.pmod(F.shiftright(key_hash(keys), 6), n_words)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash(keys), 64))
+        bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        facts = facts.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return lookup(facts, table, keys, "inner")
+
+
 def skewed_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which each hot key of the materialized ``facts`` is spread over many tasks.
 

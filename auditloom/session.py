@@ -15,6 +15,12 @@ MIN_SLICE_ROWS = "spark.auditloom.minSliceRows"
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream checkpoints in every micro-batch, so Spark must drop the checkpoints it is done with.
+_START_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 # Stream state off the heap, and timestamps that Parquet keeps statistics for.
 _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,8 +33,7 @@ def get_session() -> SparkSession:
     """The running session, or a new one whose master and resources ``spark-submit`` decides."""
     if running := SparkSession.getActiveSession():
         return running
-    builder = SparkSession.builder.appName("auditloom").config("spark.ui.enabled", "false")
-    spark = builder.getOrCreate()
+    spark = SparkSession.builder.appName("auditloom").config(map=_START_SETTINGS).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for name, value in _PREFERRED_SETTINGS.items():
         spark.conf.set(name, submitted.get(name, value))
