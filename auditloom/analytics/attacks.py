@@ -16,11 +16,14 @@ from auditloom.primitives.similarity import similar_sets
 from auditloom.workspace import materialize
 
 
-def brute_force_bursts(logins: DataFrame, gap: int = 5 * MINUTE, min_failures: int = 10) -> DataFrame:
+def brute_force_bursts(
+    logins: DataFrame, gap: int = 5 * MINUTE, min_failures: int = 10
+) -> DataFrame:
     """Runs of failures from one source against one host, each at most ``gap`` after the last."""
     target = ["remote_ip", "host"]
     failures = logins.where(is_failure()).dropna(subset=[*target, "send_timestamp"])
-    failures = materialize(failures.select(*target, "event_id", "send_timestamp", "local_user").distinct())
+    failures = failures.select(*target, "event_id", "send_timestamp", "local_user")
+    failures = materialize(failures.distinct())
     cells = cell_spans(failures, target, "send_timestamp", gap, F.count("*").alias("n"))
     burst_cells = (
         label_episodes(cells, target, gap)
@@ -49,11 +52,14 @@ def password_spraying(logins: DataFrame, min_accounts: int = 10, max_tries: int
     """
     time, day = F.col("send_timestamp"), utc_day("send_timestamp")
     guessed = is_failure() & (F.col("existing_user") == "Y")
-    rows = logins.where(guessed | is_start()).dropna(subset=["remote_ip", "local_user", "send_timestamp"])
-    days = F.when(guessed, F.array(day)).otherwise(F.array(day, F.date_sub(day, 1)))
+    attempts = logins.where(guessed | is_start()).select(
+        "event_id", "remote_ip", "local_user", time, guessed.alias("failed")
+    )
+    days = F.when(F.col("failed"), F.array(day)).otherwise(F.array(day, F.date_sub(day, 1)))
     per_account = (
-        rows.select("event_id", "remote_ip", "local_user", time, guessed.alias("failed"), F.explode(days).alias("day"))
+        attempts.dropna()
         .distinct()
+        .withColumn("day", F.explode(days))
         .groupBy("remote_ip", "day", "local_user")
         .agg(
             F.count_if("failed").alias("n"),
@@ -108,10 +114,11 @@ def top_failure_sources(
         .agg(F.count("*").alias("n_failures"), F.count_distinct("host").alias("n_hosts"))
     )
     worst_first = Window.partitionBy("day").orderBy(F.desc("n_failures"), "remote_ip")
-    worst = sources.withColumn("place", F.row_number().over(worst_first)).where(F.col("place") <= top)
+    placed = sources.withColumn("place", F.row_number().over(worst_first))
+    worst = placed.where(F.col("place") <= top)
     totals = sources.groupBy("day").agg(F.sum("n_failures").alias("n_day"))
     ours = rules.where(F.array_contains("sensors", sensor))
-    listed = ours.select(F.explode("ips").alias("remote_ip"), F.lit(True).alias("listed")).distinct()
+    listed = ours.selectExpr("explode(ips) AS remote_ip", "true AS listed").distinct()
     return (
         worst.join(totals, "day")
         .join(listed, "remote_ip", "left")
@@ -122,13 +129,15 @@ def top_failure_sources(
 
 
 def attack_campaigns(logins: DataFrame, max_sources: int = 20) -> DataFrame:
-    """Sources grouped by chains of unknown account names that at most ``max_sources`` of them tried.
+    """Sources grouped by chains of unknown account names that at most ``max_sources`` tried.
 
     Each source is linked to the smallest source of each such name. That star connects the same
     sources as all their pairs would.
     """
     guesses = materialize(_unknown_names(logins).distinct())
-    names = guesses.groupBy("local_user").agg(F.count("*").alias("n"), F.min("remote_ip").alias("hub"))
+    names = guesses.groupBy("local_user").agg(
+        F.count("*").alias("n"), F.min("remote_ip").alias("hub")
+    )
     hubs = names.where(F.col("n").between(2, max_sources)).drop("n")
     edges = lookup(guesses, hubs, ["local_user"]).selectExpr(
         "remote_ip AS source", "coalesce(hub, remote_ip) AS target"

@@ -28,7 +28,7 @@ def shell_commands(commands: DataFrame) -> DataFrame:
 
 
 def attribute_commands(commands: DataFrame, logins: DataFrame) -> DataFrame:
-    """The login behind each command: the latest with its tag, or else of its account on the host."""
+    """The login behind each command: its account's latest on the host, at best with its tag."""
     shared = ["event_id", *SESSION_KEY, "send_timestamp"]
     starts = logins.where(is_start()).dropna(subset=["host", "local_user", "send_timestamp"])
     rows = starts.select(*shared, "remote_ip", F.lit(False).alias("is_command")).union(
@@ -98,7 +98,7 @@ def frequent_program_sets(
     uses = materialize(shell_commands(commands).select(shell, "program").dropna().distinct())
     n_shells = uses.select("shell").distinct().count()
     needed = max(min_shells, math.ceil(min_support * n_shells))
-    # Rare programs cannot be part of a result. Without them, even the busiest shell's list is short.
+    # Rare programs are in no result. Without them, even the busiest shell's list is short.
     frequent = uses.groupBy("program").count().where(F.col("count") >= needed)
     kept = lookup(uses, frequent, ["program"], "left_semi")
     baskets = kept.groupBy("shell").agg(F.collect_list("program").alias("items"))

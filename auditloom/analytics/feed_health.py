@@ -100,7 +100,7 @@ def resent_events(raw: DataFrame) -> DataFrame:
 def host_clock_skew(
     logs: DataFrame, tolerance: int = 60 * SECOND, lateness: int = 10 * MINUTE
 ) -> DataFrame:
-    """Per host: the exact median delay from sending to arrival, and how many events far exceed it."""
+    """Per host: the exact median delay until arrival, and how many events far exceed it."""
     delay = elapsed("send_timestamp", "received_at").alias("delay")
     events = logs.select("event_id", F.lower("host").alias("host"), delay).dropna().distinct()
     delays = materialize(events.groupBy("host", "delay").count())
@@ -145,7 +145,7 @@ def host_log_coverage(logs: DataFrame, inventory: DataFrame) -> DataFrame:
     return (
         activity.join(listed, "host", "full")
         .withColumn("status", status.otherwise("logging"))
-        .select("host", "status", "site", "n_events", "last_received_at", "longest_gap_us", "n_foreign")
+        .select("host", "status", "site", *activity.drop("host").columns)
         .fillna(0, ["n_events", "n_foreign"])
     )
 

@@ -14,7 +14,7 @@ from auditloom.operators import audit, envelope, extraction, processing
 from auditloom.operators.rules import RuleMatcher
 from auditloom.primitives.joins import lookup
 from auditloom.primitives.ranges import range_profiles, range_totals
-from auditloom.primitives.substrings import substring_join
+from auditloom.primitives.substrings import is_whole_name, substring_join
 from auditloom.workspace import materialize
 
 # What precedes an attacker's choice of user name, and the phrases that name could imitate.
@@ -22,7 +22,6 @@ _UNKNOWN_USER_PHRASE = "Failed password for invalid user"
 _IMITATED_PHRASES = ("Accepted", "session closed", envelope.COMMAND_PHRASE)
 _SSH_PEER = r"from (\S+) port [0-9]+"
 
-_NAME_CHARACTER = "[A-Za-z0-9_-]"
 _EARLIEST, _LATEST = -(1 << 63), (1 << 63) - 1
 
 
@@ -46,16 +45,14 @@ def indicator_sweep(logs: DataFrame, indicators: DataFrame) -> DataFrame:
         }
     ).where("term != ''")
     events = logs.select("event_id", "host", F.unix_micros("received_at").alias("at"), "body")
-    continues = F.col("before").cast("string").rlike(_NAME_CHARACTER)
-    continues |= F.col("after").cast("string").rlike(rf"\A\.?{_NAME_CHARACTER}")
     hits = (
         substring_join(events, reports, lower_texts=True)
-        .where(~continues)
+        .where(is_whole_name())
         .select("term", "event_id", F.lower("host").alias("host"), "at")
         .distinct()
     )
     seen = range_profiles(
-        reports.select(*period), hits, "term", between=("valid_from", "valid_to"), at="at", of="host"
+        reports, hits, "term", between=("valid_from", "valid_to"), at="at", of="host"
     )
     return lookup(reports, seen, period, "inner").selectExpr(
         "indicator_id",

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from auditloom.analytics.accounts import timed_starts
 from auditloom.analytics.attacks import success_after_failures
+from auditloom.analytics.commands import attribute_commands
 from auditloom.analytics.inventory import with_source_host
 from auditloom.functions.times import HOUR, elapsed
 from auditloom.operators.audit import is_start
 from auditloom.primitives.graphs import earliest_arrival, follow_to_root, page_rank
-from auditloom.primitives.joins import skewed_join
+from auditloom.primitives.joins import lookup, selective_join, skewed_join
 from auditloom.primitives.ordered import ordered_scan
 from auditloom.workspace import materialize
 
 
 def host_hops(logins: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Logins from a ``source`` machine to another, the ``target``, with their id and time ``at``."""
+    """Logins from a ``source`` machine to another, the ``target``, with id and time ``at``."""
     starts = logins.where(is_start()).select("event_id", "host", "send_timestamp", "remote_ip")
     hops = with_source_host(starts.dropna(), inventory).selectExpr(
         "event_id", "source_host AS source", "lower(host) AS target", "send_timestamp AS at"
@@ -57,6 +58,20 @@ def session_origins(logins: DataFrame, inventory: DataFrame, within: int = 12 *
     return direct.unionByName(followed)
 
 
+def break_in_commands(logins: DataFrame, commands: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Commands typed in a session that began with a guessed password, there or some hops earlier.
+
+    Only a command that shares its login's tag counts; the account alone could be its real owner.
+    """
+    break_ins = success_after_failures(logins).select(F.col("event_id").alias("origin_event_id"))
+    origins = session_origins(logins, inventory).withColumnRenamed("event_id", "login_event_id")
+    sessions = lookup(origins, break_ins, ["origin_event_id"], "left_semi")
+    attributed = attribute_commands(commands, logins).where("matched_by = 'tag'")
+    suspect = selective_join(attributed, sessions, ["login_event_id"])
+    found = selective_join(commands, suspect, ["event_id"])
+    return found.select(*commands.columns, "origin_event_id", "origin_ip", "hops").distinct()
+
+
 def lateral_exposure(logins: DataFrame, inventory: DataFrame) -> DataFrame:
     """When each host could first be reached by hops from a host whose password was guessed."""
     guessed = success_after_failures(logins).groupBy(F.lower("host").alias("node"))
@@ -69,7 +84,8 @@ def lateral_exposure(logins: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def host_login_rank(logins: DataFrame, inventory: DataFrame) -> DataFrame:
     """The PageRank of each host in the graph of hops, with its number of hops in and out."""
-    edges = host_hops(logins, inventory).groupBy("source", "target").agg(F.count("*").alias("weight"))
+    hops = host_hops(logins, inventory)
+    edges = hops.groupBy("source", "target").agg(F.count("*").alias("weight"))
     return page_rank(edges).selectExpr(
         "node AS host", "score", "weight_in AS n_in", "weight_out AS n_out"
     )

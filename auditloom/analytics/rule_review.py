@@ -7,6 +7,7 @@ from auditloom.functions.text import words
 from auditloom.operators import extraction
 from auditloom.operators.rules import RuleMatcher
 from auditloom.primitives.joins import selective_join
+from auditloom.primitives.substrings import is_whole_name, substring_join
 from auditloom.workspace import materialize
 
 
@@ -25,7 +26,8 @@ def rule_hit_report(logs: DataFrame, catalog: DataFrame, verdicts: DataFrame) ->
     """Per rule: the events it matches, wins and alerts on, and what analysts made of them."""
     matched = RuleMatcher(catalog).matches(logs).where(F.size("rules") > 0)
     unparsed = F.isnull("kind").alias("unparsed")
-    events = extraction.parse(matched).select("event_id", "rules", "received_at", unparsed).distinct()
+    parsed = extraction.parse(matched)
+    events = parsed.select("event_id", "rules", "received_at", unparsed).distinct()
     wins = F.col("rank") == 0
     hits = (
         events.join(event_labels(verdicts), "event_id", "left")
@@ -50,7 +52,8 @@ def rule_overlap(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     that occurs and not once per event.
     """
     matched = RuleMatcher(catalog).matches(logs).where(F.size("rules") > 0)
-    combinations = materialize(matched.groupBy("rules").agg(F.count_distinct("event_id").alias("n")))
+    n_events = F.count_distinct("event_id").alias("n")
+    combinations = materialize(matched.groupBy("rules").agg(n_events))
     ranked = combinations.select("*", F.posexplode("rules").alias("rank", "first_rule"))
     sizes = materialize(ranked.groupBy("first_rule").agg(F.sum("n").alias("n_first")))
     later_rules = F.slice("rules", F.col("rank") + 2, F.size("rules"))
@@ -59,7 +62,8 @@ def rule_overlap(logs: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("first_rule", "second_rule")
         .agg(F.sum("n").alias("n_both"))
     )
-    sized = pairs.join(sizes, "first_rule").join(sizes.toDF("second_rule", "n_second"), "second_rule")
+    second_sizes = sizes.toDF("second_rule", "n_second")
+    sized = pairs.join(sizes, "first_rule").join(second_sizes, "second_rule")
     return sized.selectExpr(
         "first_rule",
         "second_rule",
@@ -69,6 +73,25 @@ def rule_overlap(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def term_precision(logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per rule and term: the events that contain it, and those that do only inside a longer name.
+
+    Terms are plain substrings, so 192.0.2.1 also fires on 192.0.2.17. A high ``n_accidental`` shows
+    where that makes false alerts, and no events at all a term that can be dropped.
+    """
+    terms = catalog.select("rule_name", F.explode(F.flatten("term_groups")).alias("term"))
+    terms = terms.where("term != ''").distinct()
+    usage = (
+        substring_join(logs.select("event_id", "body"), terms)
+        .groupBy("term", "event_id")
+        .agg(F.bool_or(is_whole_name()).alias("meant"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n_events"), F.count_if(~F.col("meant")).alias("n_accidental"))
+    )
+    used = terms.join(usage, "term", "left").fillna(0)
+    return used.select("rule_name", "term", "n_events", "n_accidental")
+
+
 def backtest(logs: DataFrame, old_catalog: DataFrame, new_catalog: DataFrame) -> DataFrame:
     """How many events would gain, lose or change their tag if the new rules replaced the old."""
     tagged = RuleMatcher(old_catalog).tag(logs.select("event_id", "body"), "old_rule")
@@ -93,7 +116,8 @@ def suggest_watch_terms(
 ) -> DataFrame:
     """Words that mark events judged malicious and that no rule lists, with smoothed log odds."""
     judged = labelled_events(logs.select("event_id", "body"), verdicts)
-    tallies = F.count_if("label").alias("n_malicious"), F.count_if(~F.col("label")).alias("n_benign")
+    label = F.col("label")
+    tallies = F.count_if(label).alias("n_malicious"), F.count_if(~label).alias("n_benign")
     [(all_malicious, all_benign)] = judged.agg(*tallies).collect()
     malicious, benign = F.col("n_malicious"), F.col("n_benign")
     odds = ((malicious + 1) / (all_malicious + 2)) / ((benign + 1) / (all_benign + 2))
@@ -108,13 +132,16 @@ def suggest_watch_terms(
     )
 
 
-def unparsed_sample(logs: DataFrame, catalog: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+def unparsed_sample(
+    logs: DataFrame, catalog: DataFrame, size: int = 20, seed: int = 0
+) -> DataFrame:
     """A uniform, repeatable sample per program of the events that nothing parses or tags.
 
     The events with the smallest hash of their id are drawn, and only their bodies are fetched.
     """
     dropped = RuleMatcher(catalog).tag(extraction.unparsed(logs)).where(F.isnull("event"))
-    events = materialize(dropped.select("event_id", F.struct("programname").alias("group")).distinct())
+    group = F.struct("programname").alias("group")
+    events = materialize(dropped.select("event_id", group).distinct())
     shuffled = Window.partitionBy("group").orderBy(F.xxhash64("event_id", F.lit(seed)), "event_id")
     drawn = events.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= size)
     sized = drawn.join(events.groupBy("group").agg(F.count("*").alias("n_group")), "group")

@@ -47,7 +47,7 @@ def windows_sessions(logs: DataFrame) -> DataFrame:
         F.col("send_timestamp").alias("started_at"),
         (F.col("kind") == "ts_logoff").alias("is_logoff"),
     )
-    logoff = F.struct(F.col("event_id").alias("end_event_id"), F.col("started_at").alias("ended_at"))
+    logoff = F.expr("struct(event_id AS end_event_id, started_at AS ended_at)")
     paired = ordered_scan(
         rows.dropna().distinct(),
         ["host", "logon_id"],

@@ -32,8 +32,8 @@ def address_mentions(text: Column | str) -> Column:
 
 
 def _dotted_bits(address: Column) -> Column:
-    octets = F.transform(F.split(address, r"\."), lambda octet: F.lpad(F.conv(octet, 10, 2), 8, "0"))
-    return F.array_join(octets, "")
+    octets = F.split(address, r"\.")
+    return F.array_join(F.transform(octets, lambda octet: F.lpad(F.conv(octet, 10, 2), 8, "0")), "")
 
 
 def _groups_bits(groups: Column) -> Column:

@@ -43,14 +43,9 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot(instant, DAY).cast("int"))
 
 
-def hour_of_week(hour: Column) -> Column:
-    """The place of an hourly slot in its UTC week, from 0 for Monday 00:00."""
-    return F.pmod(hour + _EPOCH_HOUR_OF_WEEK, HOURS_PER_WEEK)
-
-
 def on_weekend(hour: Column) -> Column:
     """Whether an hourly slot falls on a Saturday or Sunday in UTC."""
-    return hour_of_week(hour) >= 5 * 24
+    return F.pmod(hour + _EPOCH_HOUR_OF_WEEK, HOURS_PER_WEEK) >= 5 * 24
 
 
 def elapsed(start: Column | str, end: Column | str) -> Column:

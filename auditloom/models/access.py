@@ -80,17 +80,22 @@ class AccessModel:
             .otherwise("new account")
         )
         judged = evidence.select(
-            *_PAIR, "n_own", "peer_share", familiarity.alias("familiarity"), (-F.log(chance)).alias("score")
+            *_PAIR,
+            "n_own",
+            "peer_share",
+            familiarity.alias("familiarity"),
+            (-F.log(chance)).alias("score"),
         )
         return lookup(starts, judged, _PAIR).select(*starts.columns, *judged.columns[len(_PAIR) :])
 
     def _with_peer_share(self, pairs: DataFrame) -> DataFrame:
         totals = self.peer_usage.groupBy("home").agg(F.sum("n_peers").alias("n_uses"))
         asked = lookup(lookup(pairs, self.homes, ["local_user"]), totals, ["home"])
-        share = F.avg(F.coalesce(F.col("n_peers") / F.col("n_uses"), F.lit(0.0))).alias("peer_share")
+        share = F.expr("avg(coalesce(n_peers / n_uses, 0)) AS peer_share")
         return lookup(asked, self.peer_usage, ["home", "host"]).groupBy(*_PAIR).agg(share)
 
 
 def _starts(logins: DataFrame) -> DataFrame:
     named = logins.where(is_start()).dropna(subset=_PAIR)
-    return named.select("event_id", *(F.lower(name).alias(name) for name in _PAIR), "send_timestamp")
+    folded = (F.lower(name).alias(name) for name in _PAIR)
+    return named.select("event_id", *folded, "send_timestamp")

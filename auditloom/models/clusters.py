@@ -32,7 +32,8 @@ def cluster_accounts(profiles: DataFrame, folder: str, n_clusters: int = 5) -> D
         (F.col("raw")[each.position] - each.mean) / each.deviation if each.deviation else F.lit(0.0)
         for each in scaling
     )
-    points = accounts.select("local_user", F.array(*coordinates).cast("array<double>").alias("point"))
+    point = F.array(*coordinates).cast("array<double>")
+    points = accounts.select("local_user", point.alias("point"))
 
     centres = F.lit(_centres(points, n_clusters)).cast("array<array<double>>")
     distances = F.transform(centres, _distance_to)

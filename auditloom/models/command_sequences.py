@@ -29,5 +29,6 @@ def command_surprise(commands: DataFrame, transitions: DataFrame) -> DataFrame:
 
 def _steps(commands: DataFrame) -> DataFrame:
     runs = shell_commands(commands).select(*SESSION_KEY, *SHELL_ORDER, "program")
+    runs = runs.dropna(subset="program").distinct()
     previous = {"previous_program": F.col("program")}
-    return ordered_scan(runs.dropna(subset="program").distinct(), SESSION_KEY, SHELL_ORDER, previous=previous)
+    return ordered_scan(runs, SESSION_KEY, SHELL_ORDER, previous=previous)

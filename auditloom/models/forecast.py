@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.analytics.inventory import with_site
-from auditloom.functions.times import HOUR, HOURS_PER_WEEK, hour_of_week, on_weekend, slot, slot_start
+from auditloom.functions.times import HOUR, HOURS_PER_WEEK, on_weekend, slot, slot_start
 from auditloom.operators.audit import is_start
 
 
@@ -17,7 +17,7 @@ def forecast_logins(
     decay: float = 0.95,
     pooling: float = 500.0,
 ) -> DataFrame:
-    """The ``forecast`` and ``actual`` logins per site and hour of the week that starts at ``cutoff``.
+    """The ``forecast`` and ``actual`` logins per site and hour of the week from ``cutoff`` on.
 
     An hour's rate is its mean over the earlier weeks, each weighing ``decay`` times the next. Few
     logins make that noisy, so it is drawn towards the rate of the same hour on all working days,
@@ -27,7 +27,8 @@ def forecast_logins(
     first_hour = slot(F.lit(cutoff), HOUR)
     offset, n = F.col("offset"), F.col("n")
     starts = logins.where(is_start()).dropna(subset="send_timestamp")
-    starts = starts.select("event_id", "host", (slot("send_timestamp", HOUR) - first_hour).alias("offset"))
+    hours_after = slot("send_timestamp", HOUR) - first_hour
+    starts = starts.select("event_id", "host", hours_after.alias("offset"))
     hourly = with_site(starts, inventory).groupBy("site", "offset")
     hourly = hourly.agg(F.count_distinct("event_id").alias("n"))
     week = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
@@ -49,7 +50,7 @@ def forecast_logins(
     )
 
     hour = first_hour + F.col("ahead")
-    like_hours = Window.partitionBy("site", on_weekend(hour), hour_of_week(hour) % 24)
+    like_hours = Window.partitionBy("site", on_weekend(hour), F.pmod(hour, 24))
     exposure = (1 - F.pow(F.lit(decay), "weeks")) / (1 - decay)
     trust = F.col("pooled") / (F.col("pooled") + pooling)
     forecast = (trust * F.col("seen") + (1 - trust) * F.col("pooled")) / exposure
@@ -68,7 +69,7 @@ def forecast_logins(
 
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:
-    """The root mean squared error of the forecast and of repeating the week before, and their ratio."""
+    """The root mean squared errors of the forecast and of the week before, and their ratio."""
 
     def error_of(column: str) -> Column:
         return F.sqrt(F.avg((F.col(column) - F.col("actual")) ** 2))

@@ -19,6 +19,7 @@ FIELD = "<*>"
 _LABEL = r"[A-Za-z_]++[:=](?!/)"
 _TOKEN = rf" ?(?:{_LABEL}|[^ ]++)"
 _VALUE = rf"(?<![^ ])((?:{_LABEL})*+)[^ 0-9]*+[0-9][^ ]*+"
+_REGEX_SYNTAX = r"[\\^$.|?*+()\[\]{}]"
 
 
 def mine_templates(logs: DataFrame, max_variants: int = 2, noise: float = 0.1) -> DataFrame:
@@ -70,7 +71,7 @@ def _shapes(logs: DataFrame) -> DataFrame:
 
 
 def _skeletons(shapes: DataFrame) -> DataFrame:
-    """For each shape, a hash of its program, length and strongest set of equally frequent tokens."""
+    """For each shape, a hash of its program, length and strongest equally frequent tokens."""
     placed = shapes.select(
         "shape", "n_events", "programname", F.size("tokens").alias("length"), F.posexplode("tokens")
     ).select("shape", "n_events", F.xxhash64("programname", "length", "pos", "col").alias("word"))
@@ -110,7 +111,7 @@ def _fixed_tokens(shapes: DataFrame, max_variants: int, noise: float) -> DataFra
 
 def _described(templates: DataFrame) -> DataFrame:
     literals = F.split("template", r"<\*>")
-    escaped = F.transform(literals, lambda text: F.regexp_replace(text, r"[\\^$.|?*+()\[\]{}]", r"\\$0"))
+    escaped = F.transform(literals, lambda text: F.regexp_replace(text, _REGEX_SYNTAX, r"\\$0"))
     core = F.replace(F.array_join(escaped, r"(\S+)"), F.lit(" "), F.lit(r"\s+"))
     return templates.select(
         F.xxhash64(F.isnull("programname"), "programname", "template").alias("template_id"),

@@ -49,7 +49,9 @@ def train(labelled: DataFrame, folder: str) -> str | None:
     per_label = dict(labelled.groupBy("label").count().collect())
     if len(per_label) < 2:
         return None
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
     # A fixed prior on the weights, whose pull fades as verdicts accumulate.
     regression = LogisticRegression(
         regParam=_PRIOR_STRENGTH / sum(per_label.values()),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.columns import first_case
 from auditloom.operators import extraction
 
+# The message types of the login table.
 SESSION_START = "session start"
 SESSION_END = "session end"
 FAILED_LOGIN = "failed login"
@@ -17,6 +18,7 @@ END_KINDS = ("ssh_logout", "ts_logoff")
 FAILURE_KINDS = ("ssh_invalid_user", "ssh_failure", *extraction.DC_FAILURE_KINDS, "ts_failure")
 LOGIN_KINDS = (*START_KINDS, *END_KINDS, *FAILURE_KINDS)
 COMMAND_KIND = "ssh_command"
+MESSAGE_TYPES = {SESSION_START: START_KINDS, SESSION_END: END_KINDS, FAILED_LOGIN: FAILURE_KINDS}
 
 LOGIN_COLUMNS = (
     "event_id",
@@ -42,7 +44,6 @@ def audit_rows(logs: DataFrame, kinds: Collection[str] = extraction.KINDS) -> Da
     """
     kind = F.col("kind")
     is_login = kind != COMMAND_KIND
-    message_types = {SESSION_START: START_KINDS, SESSION_END: END_KINDS, FAILED_LOGIN: FAILURE_KINDS}
 
     def folded(name: str) -> Column:
         return F.when(kind.isin(*extraction.WINDOWS_KINDS), F.lower(name)).otherwise(F.col(name))
@@ -51,7 +52,7 @@ def audit_rows(logs: DataFrame, kinds: Collection[str] = extraction.KINDS) -> Da
         {
             "audit_table": F.when(is_login, "login").otherwise("command"),
             "message_type": first_case(
-                (kind.isin(*members), name) for name, members in message_types.items()
+                (kind.isin(*members), name) for name, members in MESSAGE_TYPES.items()
             ),
             "host": folded("host"),
             "local_user": folded("usr"),

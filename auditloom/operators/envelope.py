@@ -36,7 +36,7 @@ _PROCESS_ID = r"\[[0-9]+\]\z"
 
 
 def decode(raw: DataFrame) -> DataFrame:
-    """Turn the body into text, lift the standard headers into columns and add ``send_timestamp``."""
+    """Turn the body into text, lift the standard headers into columns, add ``send_timestamp``."""
     lifted = {key: header(key) for key in (*REQUIRED_HEADERS, "programname")}
     return raw.withColumns(
         {
@@ -71,7 +71,8 @@ def infer_program(logs: DataFrame) -> DataFrame:
         name: F.when(inferred, value).otherwise(F.col(name))
         for name, value in {**recovered, "headers": put_headers(**recovered)}.items()
     }
-    return evaluate_once(logs, _tag=found).withColumns({**updates, "inferred": inferred}).drop("_tag")
+    searched = evaluate_once(logs, _tag=found)
+    return searched.withColumns({**updates, "inferred": inferred}).drop("_tag")
 
 
 def route() -> Column:

@@ -225,7 +225,9 @@ def _fits(layout: Layout, test_marker: str) -> Column:
 
 
 @cache
-def _field_expressions(kinds: tuple[str, ...]) -> tuple[dict[str, Column], Column, dict[str, Column]]:
+def _field_expressions(
+    kinds: tuple[str, ...],
+) -> tuple[dict[str, Column], Column, dict[str, Column]]:
     """The raw captures, the kind they confirm, and the fields that are left of them."""
     layouts = [(F.col("_layout") == each.kind, each) for each in LAYOUTS if each.kind in kinds]
     captures = {}

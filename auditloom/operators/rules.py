@@ -88,7 +88,8 @@ class RuleMatcher:
 
     def pairs(self, logs: DataFrame) -> DataFrame:
         """Every distinct ``event_id`` and ``rule_name`` that match."""
-        return self.matches(logs).select("event_id", F.explode("rules").alias("rule_name")).distinct()
+        rule_name = F.explode("rules").alias("rule_name")
+        return self.matches(logs).select("event_id", rule_name).distinct()
 
     def tag(self, logs: DataFrame, name: str = "event", only: Column | None = None) -> DataFrame:
         """Add the winning rule's name; null if none matches or the row fails ``only``."""

@@ -77,6 +77,15 @@ def session_origin_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.session_origins(logins, read_table(spark, data_dir, "host_inventory"))
 
 
+def break_in_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was run after a password was guessed, on that host and on those reached from it."""
+    return movement.break_in_commands(
+        read_table(spark, data_dir, "login_history"),
+        read_table(spark, data_dir, "command_history"),
+        read_table(spark, data_dir, "host_inventory"),
+    )
+
+
 def lateral_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host reachable over later logins from hosts where a password was guessed, and when."""
     logins = read_table(spark, data_dir, "login_history")

@@ -27,7 +27,8 @@ def alert_triage_model(
 
 def account_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five groups of accounts with similar habits, and how far each account lies from its group."""
-    return clusters.cluster_accounts(account_profiles(spark, data_dir), output_folder(spark, output))
+    profiles = account_profiles(spark, data_dir)
+    return clusters.cluster_accounts(profiles, output_folder(spark, output))
 
 
 def command_surprise(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,7 +53,9 @@ def login_volume_forecast(
     return forecasts.drop("week_before")
 
 
-def unusual_access_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def unusual_access_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How unlikely each new login's host is for that account and its peers."""
     model = AccessModel.learn(read_table(spark, data_dir, "login_history"))
     new_logins = audit.login_rows(decoded_logs(spark, data_dir), audit.START_KINDS)

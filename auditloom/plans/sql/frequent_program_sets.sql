@@ -13,7 +13,8 @@ WITH RECURSIVE uses AS (
 ), sets AS (
     SELECT program AS programs, program AS newest, shells, total FROM singles
     UNION ALL
-    SELECT programs || ' ' || program, program, list_intersect(s.shells, p.shells) AS common, s.total
+    SELECT
+        programs || ' ' || program, program, list_intersect(s.shells, p.shells) AS common, s.total
     FROM sets s JOIN singles p ON program > newest
     WHERE len(common) >= 5 AND 50 * len(common) >= s.total
 )

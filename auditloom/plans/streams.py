@@ -28,7 +28,8 @@ def alert_stream_whole_body(
     matcher = RuleMatcher(catalog, whole_body=True)
     job = MonitoringAlerts(spark, output_folder(spark, output), matcher, parse=False)
     alerts = job.drain(stream_raw_logs(spark, data_dir))
-    return alerts.select("event_id", F.lit(revision).cast("bigint").alias("revision"), "event", "line")
+    used = F.lit(revision).cast("bigint").alias("revision")
+    return alerts.select("event_id", used, "event", "line")
 
 
 def audit_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,29 +57,39 @@ def raw_event_dump(spark: SparkSession, data_dir: str, output: str | None = None
     return EventDump(spark, output_folder(spark, output)).drain(stream_raw_logs(spark, data_dir))
 
 
-def stream_event_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_event_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Archive each raw event once, quarantine those that lack headers, and report what is held."""
     return EventArchive(spark, output_folder(spark, output)).drain(stream_raw_logs(spark, data_dir))
 
 
-def stream_rule_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_rule_revisions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Tag each event by the rule file that was in force when it arrived."""
     job = RevisionTags(spark, output_folder(spark, output), rule_revisions(spark, data_dir))
     return job.drain(stream_raw_logs(spark, data_dir))
 
 
-def stream_failure_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_failure_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Warn of sources with five or more failed logins in a sliding window of ten minutes."""
     job = FailureWindows(spark, output_folder(spark, output))
     return job.drain(stream_raw_logs(spark, data_dir))
 
 
-def stream_open_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_open_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a table of who is logged in over SSH right now."""
     return OpenSessions(spark, output_folder(spark, output)).drain(stream_raw_logs(spark, data_dir))
 
 
-def stream_command_logins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_command_logins(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Link each command to the SSH logins of its session, and expose commands without one."""
     job = CommandLogins(spark, output_folder(spark, output))
     return job.drain(stream_raw_logs(spark, data_dir))
@@ -91,13 +102,17 @@ def stream_last_login(spark: SparkSession, data_dir: str, output: str | None = N
     return job.drain(stream_raw_logs(spark, data_dir))
 
 
-def stream_alert_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_alert_incidents(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fold the alerts of one rule and host into incidents that end after ten quiet minutes."""
     job = AlertIncidents(spark, output_folder(spark, output), matcher_in_use(spark, data_dir))
     return job.drain(stream_raw_logs(spark, data_dir))
 
 
-def stream_alert_throttle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_alert_throttle(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Notify at most once per 15 minutes for each rule and host, counting what is held back."""
     job = AlertThrottle(spark, output_folder(spark, output), matcher_in_use(spark, data_dir))
     return job.drain(stream_raw_logs(spark, data_dir))

@@ -22,7 +22,8 @@ def rule_file_load(spark: SparkSession, data_dir: str, output: str | None = None
     revisions = rule_revisions(spark, data_dir)
     loaded = publish(revisions.catalog(), f"{output_folder(spark, output)}/catalog")
     rejected = revisions.rejected().withColumn("status", F.lit("rejected"))
-    report = loaded.withColumn("status", F.lit("loaded")).unionByName(rejected, allowMissingColumns=True)
+    loaded = loaded.withColumn("status", F.lit("loaded"))
+    report = loaded.unionByName(rejected, allowMissingColumns=True)
     return report.select("revision", "status", "rule_name", "priority", "term_groups")
 
 
@@ -50,6 +51,12 @@ def process_logs(spark: SparkSession, data_dir: str, output: str | None = None)
     return publish(results.select(*columns), f"{output_folder(spark, output)}/results")
 
 
+def monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert lines that the stream job gives for stored events, without starting a stream."""
+    logs, matcher = decoded_logs(spark, data_dir), matcher_in_use(spark, data_dir)
+    return processing.monitoring_alerts(logs, matcher).select("event_id", "kind", "event", "line")
+
+
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the activity on its host in the five minutes before and after."""
     return hunting.alert_context(decoded_logs(spark, data_dir), matcher_in_use(spark, data_dir))
@@ -83,10 +90,17 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_review.rule_overlap(decoded_logs(spark, data_dir), catalog_in_use(spark, data_dir))
 
 
+def rule_term_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule terms that never occur, or that fire by accident inside longer addresses and names."""
+    logs, catalog = decoded_logs(spark, data_dir), catalog_in_use(spark, data_dir)
+    return rule_review.term_precision(logs, catalog)
+
+
 def rule_change_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags that the newest usable rule file would add, lose or rename on stored events."""
     _, newest = rule_revisions(spark, data_dir).newest()
-    return rule_review.backtest(decoded_logs(spark, data_dir), catalog_in_use(spark, data_dir), newest)
+    logs, in_use = decoded_logs(spark, data_dir), catalog_in_use(spark, data_dir)
+    return rule_review.backtest(logs, in_use, newest)
 
 
 def suggest_watch_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +111,5 @@ def suggest_watch_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparsed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty fairly drawn events per program that nothing parses or tags, for rule writers."""
-    return rule_review.unparsed_sample(decoded_logs(spark, data_dir), catalog_in_use(spark, data_dir))
+    logs, catalog = decoded_logs(spark, data_dir), catalog_in_use(spark, data_dir)
+    return rule_review.unparsed_sample(logs, catalog)

@@ -32,7 +32,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
         pending = state.where("NOT done")
         if pending.count() == 0:
             return state.drop("done")
-        above = state.select(F.col("node").alias("root"), F.struct("root", "hops", "done").alias("up"))
+        above = state.selectExpr("node AS root", "struct(root, hops, done) AS up")
         advanced = skewed_join(pending, above, ["root"], "left").select(
             "node",
             F.coalesce("up.root", "root"),
@@ -87,7 +87,7 @@ def earliest_arrival(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """The ``score`` of each ``node`` under edges with a ``weight``, with its total weight in and out.
+    """The ``score`` of each ``node`` under edges with a ``weight``, and its weight in and out.
 
     A node without outgoing edges shares its score evenly among all nodes. That only scales the
     solution of ``x = 1 + damping * inflow(x)``, so the steps solve this simpler system, which needs

@@ -146,8 +146,9 @@ def _distinct_in_ranges(
         return spread.where(f"digits % 2 = {digit}").withColumn("digits", F.shiftright("digits", 1))
 
     node = [key, "level", "digits"]
+    numbered_ranges = numbered.where(F.col("_side") == _OPENING)
     parts = range_totals(
-        per_level(numbered.where(F.col("_side") == _OPENING), "opened", 1).select(*node, first, last),
+        per_level(numbered_ranges, "opened", 1).select(*node, first, last),
         per_level(followed, "opened_before", 0),
         node,
         between=(F.col(first), F.col(last)),

@@ -24,7 +24,7 @@ _MISS_CHANCE = 1e-3
 def similar_sets(
     members: DataFrame, threshold: Fraction, min_size: int = 1, max_bucket: int = 1_000
 ) -> DataFrame:
-    """Owners ``first`` < ``second`` whose sets reach the threshold, with ``n_shared`` and ``jaccard``.
+    """Owners ``first`` < ``second`` whose sets are similar, with ``n_shared`` and ``jaccard``.
 
     Every reported value is exact. No pair is missed either, unless more than ``max_bucket``
     different sets start with the same item. Such a crowd is split by MinHash bands, which lose a
@@ -96,7 +96,8 @@ def _split_crowds(
 def _verify(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the items of each small set that the large one has too, and keep the similar pairs."""
     items = items.select("owner", "item")
-    offered = lookup(candidates.withColumn("owner", F.col("small.owner")), items, ["owner"], "inner")
+    by_small = candidates.withColumn("owner", F.col("small.owner"))
+    offered = lookup(by_small, items, ["owner"], "inner")
     asked = offered.withColumn("owner", F.col("large.owner"))
     shared = lookup(asked, items, ["owner", "item"], "left_semi")
     either = F.expr("small.size + large.size - n_shared")
@@ -115,10 +116,8 @@ def _verify(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> Dat
 
 def _expand(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Turn pairs of representatives into pairs of owners, and add the owners of equal sets."""
-    copied = owners.where("owner != representative")
-    pairs = pairs.union(copied.select("representative", "size").distinct().selectExpr(
-        "representative", "representative", "size", "1D"
-    ))
+    shared = owners.where("owner != representative").select("representative", "size").distinct()
+    pairs = pairs.union(shared.select("representative", "representative", "size", F.lit(1.0)))
     ones = owners.selectExpr("representative AS left", "owner AS one")
     others = owners.selectExpr("representative AS right", "owner AS other")
     # Many owners of one set yield many result rows, which must not all come from one task.

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -23,6 +23,8 @@ from auditloom.primitives.joins import lookup
 from auditloom.session import max_broadcast_bytes
 from auditloom.workspace import materialize
 
+_NAME_CHARACTER = "[A-Za-z0-9_-]"
+
 # A plain bit array does not swell in memory as a table does, so it may be this many times larger.
 _FILTER_ALLOWANCE = 4
 _WORDS_PER_TERM = 8
@@ -40,7 +42,7 @@ def substring_join(
     """One row per input row, ``term`` that occurs in its text, and surrounding of that term.
 
     The text column is replaced by ``term``, ``before`` and ``after``; the last two hold the one
-    byte before and the two bytes after the occurrence, for callers that test word boundaries.
+    byte before and the two bytes after the occurrence, for :func:`is_whole_name`.
     Terms are literal and may overlap. Null and empty terms are ignored. With ``lower_texts``, the
     ASCII letters of the texts are lower-cased first.
     """
@@ -70,8 +72,15 @@ def substring_join(
     return confirmed.withColumn("term", F.col("term").cast("string"))
 
 
+def is_whole_name() -> Column:
+    """Whether a row of :func:`substring_join` is a name of its own, or the end of a dotted one."""
+    preceded = F.col("before").cast("string").rlike(_NAME_CHARACTER)
+    continued = F.col("after").cast("string").rlike(rf"\A\.?{_NAME_CHARACTER}")
+    return ~preceded & ~continued
+
+
 class _Chunk:
-    """Consecutive texts of a batch as one byte string, in which any span hashes in constant time."""
+    """Consecutive texts as one byte string, in which any span hashes in constant time."""
 
     def __init__(self, data: bytes, offsets: np.ndarray, first_row: int, weights: np.ndarray):
         self.data, self.offsets, self.first_row = data, offsets, first_row
@@ -188,6 +197,6 @@ def _chunks(column: pa.Array, lower: bool = False) -> Iterator[_Chunk]:
 
 
 def _weights(size: int) -> np.ndarray:
-    """The factor of each byte position, and the factor that makes a hash independent of its start."""
+    """The factor of each byte position, and the one that makes a hash independent of its start."""
     bases = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
     return np.repeat(bases, size, axis=1).cumprod(axis=1) * np.array([[1], [_MIXER]], np.uint64)

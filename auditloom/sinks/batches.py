@@ -32,7 +32,8 @@ class BatchFolders:
         folder = "" if batch_id is None else f"batch_id={batch_id}"
         if not self._store.exists(folder):
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._store.path(folder)).drop("batch_id")
+        stored = self._spark.read.schema(self._schema).parquet(self._store.path(folder))
+        return stored.drop("batch_id")
 
 
 class Journal(EventTable):
@@ -48,7 +49,7 @@ class Journal(EventTable):
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a micro-batch and return its events that no earlier one had, also on a replay."""
-        offered = materialize(batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        offered = materialize(_stamped(batch.distinct(), batch_id))
         all_new = self.is_empty()
         self.append(self.unseen(offered), sort_by=["event_id"])
         if all_new:
@@ -67,7 +68,8 @@ class ChangeLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: Column | str):
         self._columns = as_struct(schema).names
-        self._entries = DailyFolders(spark, path, f"{schema}, batch_id bigint, present boolean", time)
+        entry = f"{schema}, batch_id bigint, present boolean"
+        self._entries = DailyFolders(spark, path, entry, time)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on them reach the Parquet scan."""
@@ -82,10 +84,14 @@ class ChangeLog:
         signed = new.select(*self._columns, F.lit(1).alias("sign"))
         if not self._entries.is_empty():
             both = signed.union(old.select(*self._columns, F.lit(-1)))
-            signed = both.groupBy(*self._columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-        marks = {"batch_id": F.lit(batch_id).cast("bigint"), "present": F.col("sign") > 0}
-        self._entries.append(signed.withColumns(marks))
+            net = both.groupBy(*self._columns).agg(F.sum("sign").alias("sign"))
+            signed = net.where("sign != 0")
+        self._entries.append(_stamped(signed, batch_id).withColumn("present", F.col("sign") > 0))
 
     def _current(self, entries: DataFrame) -> DataFrame:
         latest = F.max_by("present", "batch_id").alias("present")
         return entries.groupBy(*self._columns, "day").agg(latest).where("present").drop("present")
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

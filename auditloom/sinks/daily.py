@@ -32,7 +32,8 @@ class Period:
         shifts = (*range(-reach, reach, DAY), reach)
         instants = (F.timestamp_micros(F.unix_micros(time) + shift) for shift in shifts)
         days = rows.select(F.explode(F.array(*map(utc_day, instants))).alias("day")).distinct()
-        return cls(frozenset(day for (day,) in days.selectExpr("string(day)").collect()), open_ended)
+        names = frozenset(day for (day,) in days.selectExpr("string(day)").collect())
+        return cls(names, open_ended)
 
     def select(self, folders: set[str]) -> set[str]:
         """Those of a table's day folders that belong to the period."""
@@ -45,7 +46,9 @@ class Period:
 class DailyFolders:
     """Rows filed under ``day=``, the UTC date of their ``time``. One job writes at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time: Column | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, time: Column | str
+    ):
         self._spark = spark
         self._store = FileStore(spark, path)
         self._schema = as_struct(schema).add("day", "date")
@@ -57,7 +60,8 @@ class DailyFolders:
         if not folders:
             return empty_frame(self._spark, self._schema)
         paths = [self._store.root] if period is None else map(self._store.path, folders)
-        return self._spark.read.schema(self._schema).option("basePath", self._store.root).parquet(*paths)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._store.root)
+        return reader.parquet(*paths)
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""

@@ -72,7 +72,9 @@ class DatabaseTable:
     hour that repeats when summer time ends cannot be told apart.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, database: Database, name: str, schema: StructType | str
+    ):
         self._spark = spark
         self._database = database
         self._name = name
@@ -112,7 +114,8 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """The stored rows, fetched in parallel by ranges of ``event_id``."""
         with self._statement() as sql:
-            bounds = sql.executeQuery(f"SELECT MIN({self._key}), MAX({self._key}) FROM {self._name}")
+            query = f"SELECT MIN({self._key}), MAX({self._key}) FROM {self._name}"
+            bounds = sql.executeQuery(query)
             bounds.next()
             lowest, highest = bounds.getLong(1), bounds.getLong(2)
         return self._spark.read.option("fetchsize", _BATCH_ROWS).jdbc(
@@ -126,7 +129,7 @@ class DatabaseTable:
         )
 
     def _exists(self, sql: JavaObject) -> bool:
-        """Probe the table. Databases report a missing one in different ways, so any refusal counts."""
+        """Probe the table. Each database reports a missing one its own way, so any error counts."""
         try:
             sql.execute(f"SELECT 1 FROM {self._name} WHERE 1 = 0")
         except Py4JJavaError:

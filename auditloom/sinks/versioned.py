@@ -49,7 +49,8 @@ class VersionedTable:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that the rows fall in."""
         columns = self._partition_by
-        values = rows.select(*columns).distinct().select(*(F.col(c).cast("string") for c in columns))
+        as_text = (F.col(name).cast("string") for name in columns)
+        values = rows.select(*columns).distinct().select(*as_text)
         return {"/".join(map(partition_folder, columns, row)) for row in values.collect()}
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
@@ -58,7 +59,7 @@ class VersionedTable:
 
     @contextmanager
     def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Write ``rows``, offer them as read back for checking, and publish them unless that fails."""
+        """Write ``rows``, offer them as read back for a check, and publish them if it passes."""
         version, manifest = self._stage(rows, None)
         yield self._open(manifest, None)
         self._commit(version, manifest)

@@ -69,7 +69,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "headers": _last_of_each_key(event["headers"]),
         "body": event["body"].cast("binary"),
     }
-    return judged.withColumns({name: F.when(ok, each) for name, each in columns.items()}).drop("_event")
+    if_good = {name: F.when(ok, value) for name, value in columns.items()}
+    return judged.withColumns(if_good).drop("_event")
 
 
 def _with_split(files: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def _last_members_fit(line: Column, event: Column) -> Column:
 
     With its string values emptied, the line is read once more as JSON text per member.
     """
-    members = _parse(F.regexp_replace(line, _JSON_STRING, "$1$2$3"), "event_id string, headers string")
+    emptied = F.regexp_replace(line, _JSON_STRING, "$1$2$3")
+    members = _parse(emptied, "event_id string, headers string")
     return (
         members["_corrupt"].isNull()
         & (members["event_id"] == event["event_id"].cast("string"))
@@ -116,4 +118,5 @@ def _last_of_each_key(headers: Column) -> Column:
             F.map_values(headers), -F.array_position(F.reverse(keys), key).cast("int")
         ),
     )
-    return F.when(F.size(distinct) < F.size(keys), F.map_from_arrays(distinct, values)).otherwise(headers)
+    has_repeats = F.size(distinct) < F.size(keys)
+    return F.when(has_repeats, F.map_from_arrays(distinct, values)).otherwise(headers)

@@ -1,4 +1,4 @@
-"""Stream jobs that judge each event on its own. Rules are loaded once, when a job is created."""
+"""Stream jobs that treat each event on its own. Rules are loaded once, when a job is created."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ class MonitoringAlerts(StreamJob):
 
 
 class ProbeWatch(StreamJob):
-    """Tests each event against the probe rules. All outcomes go to ``statuses``, hits to ``hits``."""
+    """Tests each event against the probe rules: outcomes go to ``statuses``, hits to ``hits``."""
 
     interval = ALERT_INTERVAL
 
@@ -60,7 +60,8 @@ class ProbeWatch(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._statuses.write(batch, batch_id)
-        self.hits.write(self._statuses.read(batch_id).where(F.col("status") == PROBE_FOUND), batch_id)
+        stored = self._statuses.read(batch_id)
+        self.hits.write(stored.where(F.col("status") == PROBE_FOUND), batch_id)
 
     def read(self) -> DataFrame:
         return self._statuses.read()

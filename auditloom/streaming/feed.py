@@ -58,7 +58,8 @@ class BatchCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, width: int = BATCH_WIDTH):
         super().__init__(folder)
-        self._counts = BatchFolders(spark, f"{folder}/counts", "batch_start timestamp, count bigint")
+        schema = "batch_start timestamp, count bigint"
+        self._counts = BatchFolders(spark, f"{folder}/counts", schema)
         self._width = width
 
     def prepare(self, events: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ class AlertIncidents(_AlertHistoryJob):
     New alerts are merged with the stored incidents they can reach, which may extend or unite them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, matcher: RuleMatcher, gap: int = 10 * MINUTE):
+    def __init__(
+        self, spark: SparkSession, folder: str, matcher: RuleMatcher, gap: int = 10 * MINUTE
+    ):
         super().__init__(spark, folder, matcher)
         incident = (
             "rule_name string, host string, started_at timestamp, ended_at timestamp, "
@@ -75,7 +77,8 @@ class AlertThrottle(_AlertHistoryJob):
     ):
         super().__init__(spark, folder, matcher)
         self.notifications = EventTable(spark, f"{folder}/notifications", _ALERT, "received_at")
-        self._ledger = ChangeLog(spark, f"{folder}/ledger", f"{_ALERT}, n_held bigint", "received_at")
+        entry = f"{_ALERT}, n_held bigint"
+        self._ledger = ChangeLog(spark, f"{folder}/ledger", entry, "received_at")
         self._pause = pause
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -110,11 +113,13 @@ class MissedHeartbeats(StreamJob):
         self._runs = VersionedTable(spark, f"{folder}/runs")
         self._runs.create("host string, started_at timestamp, ended_at timestamp")
         self._warnings = VersionedTable(spark, f"{folder}/warnings")
-        self._warnings.create("host string, last_seen timestamp, resumed_at timestamp, silence_us bigint")
+        self._warnings.create(
+            "host string, last_seen timestamp, resumed_at timestamp, silence_us bigint"
+        )
         self._max_silence = max_silence
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        """Heartbeats under their host, and all other events, which only move the clock, under null."""
+        """Heartbeats under their host; all other events, which only move the clock, under null."""
         tested = processing.probe_status(envelope.decode(events), self._probes)
         host = F.when(F.col("status") == PROBE_FOUND, F.lower("host")).alias("host")
         return tested.select(host, "received_at")

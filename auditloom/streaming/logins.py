@@ -151,13 +151,19 @@ class LastLogins(StreamJob):
         self._table.rewrite(newest, lambda stored: self._latest(stored.unionByName(newest)))
 
     def read(self) -> DataFrame:
-        return self._table.read().select("local_user", "event_id", "last_login", "host", "remote_ip")
+        stored = self._table.read()
+        return stored.select("local_user", "event_id", "last_login", "host", "remote_ip")
 
     @staticmethod
     def _as_entries(logins: DataFrame, streamed: bool) -> DataFrame:
         starts = timed_starts(logins).withColumn("streamed", F.lit(streamed))
         return starts.selectExpr(
-            "local_user", "send_timestamp AS last_login", "event_id", "streamed", "host", "remote_ip"
+            "local_user",
+            "send_timestamp AS last_login",
+            "event_id",
+            "streamed",
+            "host",
+            "remote_ip",
         )
 
     @staticmethod
@@ -180,11 +186,12 @@ class CommandLogins(StreamJob):
             "event_id bigint, host string, local_user string, syslogtag string, "
             "send_timestamp timestamp, remote_ip string, is_command boolean"
         )
-        link = "event_id bigint, login_event_id bigint, host string, local_user string, remote_ip string"
-        self._events = Journal(spark, f"{folder}/events", event, "send_timestamp")
-        self._links = ChangeLog(
-            spark, f"{folder}/links", f"{link}, send_timestamp timestamp", "send_timestamp"
+        link = (
+            "event_id bigint, login_event_id bigint, host string, local_user string, "
+            "remote_ip string, send_timestamp timestamp"
         )
+        self._events = Journal(spark, f"{folder}/events", event, "send_timestamp")
+        self._links = ChangeLog(spark, f"{folder}/links", link, "send_timestamp")
         self._within = within
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -206,7 +213,8 @@ class CommandLogins(StreamJob):
         unmatched = fresh.where("is_command").join(of_new_commands, "event_id", "left_anti")
         unmatched = unmatched.withColumns(no_login).select(*of_new_commands.columns)
         retracted = of_old_commands.withColumns(no_login).distinct()
-        self._links.revise(retracted, of_new_commands.union(of_old_commands).union(unmatched), batch_id)
+        added = of_new_commands.union(of_old_commands).union(unmatched)
+        self._links.revise(retracted, added, batch_id)
 
     def read(self) -> DataFrame:
         return self._links.read().drop("send_timestamp")

@@ -29,7 +29,7 @@ class LoginTable:
         return self._table.read().select(*LOGIN_COLUMNS)
 
     def changes(self, incoming: DataFrame) -> DataFrame:
-        """The incoming rows that would alter the table, with the ``stored`` row that each replaces."""
+        """The incoming rows that would alter the table, each with the ``stored`` row, if any."""
         incoming = materialize(_with_block(incoming).distinct())
         row = F.struct(*LOGIN_COLUMNS)
         stored = self._table.read(self._table.partitions_of(incoming))
@@ -70,7 +70,8 @@ class LoginSummary:
         """Take in login rows. One that supersedes a stored row also corrects that row's day."""
         changes = self.logins.changes(increment)
         both_days = F.array(utc_day("send_timestamp"), utc_day("stored.send_timestamp"))
-        touched = self.table.partitions_of(changes.select(F.explode(both_days).alias("day")).dropna())
+        affected = changes.select(F.explode(both_days).alias("day")).dropna()
+        touched = self.table.partitions_of(affected)
         # The summary goes first: after a stop in between, the same changes are found again.
         if touched:
             days = [F.lit(name.removeprefix("day=")).cast("date") for name in touched]
@@ -100,4 +101,5 @@ def _with_block(logins: DataFrame) -> DataFrame:
 
 def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
     replaced = changes.dropna(subset="stored").select("event_id")
-    return stored.join(replaced, "event_id", "left_anti").unionByName(changes.select(*stored.columns))
+    kept = stored.join(replaced, "event_id", "left_anti")
+    return kept.unionByName(changes.select(*stored.columns))

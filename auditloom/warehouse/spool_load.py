@@ -11,8 +11,10 @@ from auditloom.warehouse.audit_tables import AuditTables
 from auditloom.workspace import materialize
 
 
-def ingest_spool(spark: SparkSession, spool_folder: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Publish a spool's good lines as ``events`` and its bad ones as ``quarantine``; return both."""
+def ingest_spool(
+    spark: SparkSession, spool_folder: str, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Publish and return a spool's good lines as ``events`` and its bad ones as ``quarantine``."""
     lines = materialize(spool.parse_lines(spool.read_lines(spark, spool_folder)))
     events = lines.where("ok").select("event_id", "headers", "body")
     bad_lines = lines.where("NOT ok").select("line", "split.file_path")
@@ -28,13 +30,15 @@ class SpoolBackfill(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: AuditTables):
         super().__init__(folder)
-        self.quarantine = BatchFolders(spark, f"{folder}/quarantine", "line string, file_path string")
+        bad_line = "line string, file_path string"
+        self.quarantine = BatchFolders(spark, f"{folder}/quarantine", bad_line)
         self._tables = tables
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         lines = materialize(spool.parse_lines(spool.with_line_order(batch)))
         self.quarantine.write(lines.where("NOT ok").select("line", "split.file_path"), batch_id)
-        self._tables.add_earliest(audit.audit_rows(envelope.decode(lines.where("ok"))), "line_order")
+        rows = audit.audit_rows(envelope.decode(lines.where("ok")))
+        self._tables.add_earliest(rows, "line_order")
 
     def read(self) -> DataFrame:
         return self._tables.read()

@@ -16,7 +16,8 @@ SOURCES = ["203.0.113.1"] * 4 + ["10.0.0.1", "10.0.0.12", "10.0.0.3", "198.51.10
 ODD_SOURCES = [
     *(None, "", "::", "::1", "1::", ":::", "1::2::3", ":1", "1:2:3:4:5:6:7::", "1:2:3:4:5:6:7::8"),
     *("2001:DB8:0:0:0:0:0:1", "1:2:3:4:5:6:7", "::ffff:10.0.0.1", "1:2:3:4:5:6:1.2.3.4", "12345::"),
-    *("1.2.3.4::", "[2001:db8::1]", "fe80::1%eth0", "010.0.0.1", "10.0.0.256", "10.0.0.1\n", "10.0"),
+    *("1.2.3.4::", "[2001:db8::1]", "fe80::1%eth0"),
+    *("010.0.0.1", "10.0.0.256", "10.0.0.1\n", "10.0"),
 ]
 COMMANDS = [
     *("curl -O http://www.Bad.test/x", "/usr/bin/wget notbad.test", "chmod +x x", "./x", "./chmod"),
@@ -31,7 +32,8 @@ BODIES = {
         "pam_unix(sshd:session): session closed for user {user}",
         "Failed password for invalid user {user} from {ip} port 22 ssh2",
         "Failed password for invalid user  from {ip} port 22 ssh2",
-        "Failed password for invalid user Accepted x for {user} from 1.1.1.1 port 1 from {ip} port 2",
+        "Failed password for invalid user Accepted x for {user} from 192.0.2.5 port 1 "
+        "from {ip} port 2",
         "Failed password for invalid user attempting to execute command",
         "Failed publickey for {user} from {ip} port 22 ssh2",
     ],
@@ -195,8 +197,8 @@ def _verdict(chance: random.Random, number: int, events: list[dict]) -> dict:
 
 
 def _indicators(chance: random.Random) -> list[dict]:
-    terms = ["bad.test"] * 8 + [" BAD.test ", "10.0.0.1", "2001:db8::1", "größer", "報", "a", ".test"]
-    terms += ["for root from", "", " ", None]
+    terms = ["bad.test"] * 8 + [" BAD.test ", "10.0.0.1", "2001:db8::1", "größer", "報", "a"]
+    terms += [".test", "for root from", "", " ", None]
     return [
         {
             "indicator_id": number,
@@ -243,10 +245,10 @@ def _inventory() -> list[dict]:
 
 def _blocks() -> list[dict]:
     entries = [
-        *(("0.0.0.0/0", "anywhere"), ("::/0", "six"), ("10.0.0.0/8", None), ("10.0.0.13/30", "lab")),
+        *(("0.0.0.0/0", "four"), ("::/0", "six"), ("10.0.0.0/8", None), ("10.0.0.13/30", "lab")),
         *(("203.0.113.0/24", "east"), ("203.0.113.9/24", "west"), ("2001:DB8::/32", "far")),
         *(("::ffff:10.0.0.0/104", "mapped"), ("::1/128", "self"), ("10.0.0.1/33", "too long")),
-        *(("10.0.0.1", "no length"), ("10.0.0.1/", "blank"), (" 10.0.0.1/32", "padded"), (None, "none")),
+        *(("10.0.0.1", "bare"), ("10.0.0.1/", "blank"), (" 10.0.0.1/32", "padded"), (None, "none")),
     ]
     return [
         {"block_id": number, "block_cidr": cidr, "net_name": f"net{number}", "geo_region": region}

@@ -35,7 +35,9 @@ def event(event_id: int, body: str | bytes | None, time: datetime = ORIGIN, **he
     }
 
 
-def login(event_id: int, message_type: str | None, time: datetime | None = ORIGIN, **columns) -> dict:
+def login(
+    event_id: int, message_type: str | None, time: datetime | None = ORIGIN, **columns
+) -> dict:
     """A row of the login audit table."""
     return {
         "event_id": event_id,
@@ -56,7 +58,8 @@ def rule(name: str, priority: int = 1, **fields) -> dict:
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows in the declared schema of an input table. Needs a running session."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schemas.TABLES[name])))
+    schema = to_arrow_schema(StructType.fromDDL(schemas.TABLES[name]))
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
@@ -73,7 +76,8 @@ def add_file(data_dir: Path, name: str, rows: Iterable[dict]) -> str:
     """Add one Parquet file to a table of a data folder, and return the table's path."""
     table = data_dir / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    number = len(list(table.iterdir()))
+    pq.write_table(arrow_table(name, rows), table / f"part-{number:03d}.parquet")
     return str(table)
 
 

@@ -26,7 +26,8 @@ def source(spark, tmp_path):
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     run("list")
-    described = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line[:1] == " "]
+    lines = capsys.readouterr().out.splitlines()
+    described = [line.split()[0] for line in lines if line.startswith(" ")]
     assert described == list(JOBS)
 
 

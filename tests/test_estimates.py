@@ -6,7 +6,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from auditloom.analytics import activity, feed_health, hunting
 from auditloom.functions.times import elapsed, utc_day

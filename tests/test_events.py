@@ -33,7 +33,7 @@ SSH_CASES = {
         ("ssh_command", "ann", None, None, "ls  -l")
     ),
     "User ann attempting to execute command ls on command line\n": UNPARSED,
-    "User ann attempting to execute command a b on command line": UNPARSED,
+    "User ann attempting to execute command a\u2028b on command line": UNPARSED,
     "User ann attempting to execute command  on command line": UNPARSED,
     "Accepted, then session closed for user ann": UNPARSED,
     "Failed password for ann, an invalid user": UNPARSED,

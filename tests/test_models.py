@@ -90,7 +90,8 @@ def test_clusters_are_tight_and_consistent(spark, request, tmp_path, folder):
 
 def test_equal_accounts_share_a_cluster(spark, tmp_path):
     logins = [login(n, START, local_user=name) for n, name in enumerate("abcdefgg")]
-    rows = sorted(rows_of(learning.account_clusters(spark, write_site(tmp_path, login_history=logins))))
+    data = write_site(tmp_path, login_history=logins)
+    rows = rows_of(learning.account_clusters(spark, data))
     assert_same_rows(rows, [(name, int(name == "g"), 0.0) for name in "abcdefg"])
 
 
@@ -109,7 +110,8 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, site, tmp_pa
 
     week = timedelta(days=7)
     earlier = rows_of(learning.login_volume_forecast(spark, site, cutoff=cutoff - week))
-    repeated = {(place, hour + week // timedelta(microseconds=1)): n for place, hour, n, _ in earlier}
+    shift = week // timedelta(microseconds=1)
+    repeated = {(place, hour + shift): n for place, hour, n, _ in earlier}
     errors = [(forecast - n, repeated[place, hour] - n) for place, hour, n, forecast in rows]
     ours, naive = np.sqrt(np.square(errors).mean(axis=0))
     assert ours <= 0.9 * naive
@@ -117,7 +119,8 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, site, tmp_pa
     assert reported.ratio == pytest.approx(ours / naive)
 
     past = [row for row in history if row["send_timestamp"] and row["send_timestamp"] < cutoff]
-    blind = write_site(tmp_path, login_history=past, host_inventory=stored_rows(site, "host_inventory"))
+    inventory = stored_rows(site, "host_inventory")
+    blind = write_site(tmp_path, login_history=past, host_inventory=inventory)
     expected = [(place, hour, 0, forecast) for place, hour, _, forecast in rows]
     assert_same_rows(rows_of(learning.login_volume_forecast(spark, blind)), expected)
 
@@ -132,7 +135,7 @@ def test_access_scores_rise_from_habit_over_peers_to_strangers(spark, tmp_path):
     ]
     history = [login(n, START, local_user=user, host=host) for n, (user, host) in enumerate(visits)]
     tried = [("RED0", "red-host1"), ("red0", "red-host0"), ("red0", "blue-host0"), ("new", "x")]
-    events = [event(n, f"Accepted key for {user}", host=host) for n, (user, host) in enumerate(tried)]
+    events = [event(n, f"Accepted x for {user}", host=host) for n, (user, host) in enumerate(tried)]
     data = write_site(tmp_path, login_history=history, raw_logs=events * 2)
     scored = learning.unusual_access_scores(spark, data).orderBy("event_id")
     verdicts, scores = zip(*rows_of(scored.select("familiarity", "score")))

@@ -69,7 +69,7 @@ def test_a_sliced_scan_equals_one_window_per_key(skewed, tiny_slices):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcasts, how):
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4)], "key string, n int")
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4)], ["key", "n"])
     joined = lookup(skewed, table, ["key"], how)
     assert_same_rows(rows_of(joined), rows_of(skewed.join(table, "key", how)))
 
@@ -81,7 +81,8 @@ def test_range_profiles_with_few_and_many_ranges(spark, chance, tiny_slices):
     points = [(chance.choice(keys), chance.randrange(30), chance.choice(values)) for _ in range(60)]
     expected = []
     for key, first, last in ranges:
-        if inside := [point[1:] for point in points if point[0] == key and first <= point[1] <= last]:
+        inside = [point[1:] for point in points if point[0] == key and first <= point[1] <= last]
+        if inside:
             times, seen = zip(*inside)
             n_distinct = len(set(seen) - {None})
             expected.append((key, first, last, len(times), min(times), max(times), n_distinct))
@@ -119,7 +120,9 @@ def test_substring_join_finds_every_occurrence(spark, chance):
 @pytest.mark.parametrize("max_bucket", [1000, 5])
 def test_similar_sets(spark, chance, tiny_slices, max_bucket):
     sets = {owner: set(chance.sample(range(11), chance.randint(2, 9))) for owner in range(150)}
-    overlaps = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)}
+    overlaps = {
+        (a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    }
     expected = {
         (*pair, shared, shared / either)
         for pair, (shared, either) in overlaps.items()

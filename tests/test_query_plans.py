@@ -59,7 +59,8 @@ def test_message_type_filters_reach_the_files(spark, small_site, plan_of):
 
 
 def test_the_preview_is_cut_short_before_its_shuffle(spark, small_site, plan_of):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(feed.preview_batches(spark, small_site)))
+    plan = plan_of(feed.preview_batches(spark, small_site))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_an_oversized_table_is_salted_instead_of_broadcast(spark, no_broadcasts, plan_of):
