@@ -10,7 +10,7 @@ from auditloom.operators.audit import is_failure, is_start
 from auditloom.operators.rules import DEFAULT_SENSOR
 from auditloom.primitives.episodes import cell_spans, label_episodes
 from auditloom.primitives.graphs import connected_components
-from auditloom.primitives.joins import lookup
+from auditloom.primitives.joins import lookup, selective_join
 from auditloom.primitives.ranges import range_totals
 from auditloom.primitives.similarity import similar_sets
 from auditloom.workspace import materialize
@@ -88,10 +88,15 @@ def success_after_failures(
     """Session starts that closely follow repeated failures of the same host, account and source."""
     attempt = ["host", "local_user", "remote_ip"]
     columns = ["event_id", *attempt, "send_timestamp"]
+    rows = logins.where(is_start() | is_failure()).select(*columns, "message_type").dropna()
+    # Few sources both fail often and get in, so only their rows need to be put in order.
+    possible = (F.count_if(is_failure()) >= min_failures) & F.bool_or(is_start())
+    suspects = rows.groupBy(*attempt).agg(possible.alias("possible")).where("possible")
+    rows = materialize(selective_join(rows, suspects.select(*attempt), attempt).distinct())
     at = F.unix_micros("send_timestamp")
     counted = range_totals(
-        logins.where(is_start()).select(*columns).dropna().distinct(),
-        logins.where(is_failure()).select(*columns).dropna().distinct(),
+        rows.where(is_start()),
+        rows.where(is_failure()),
         attempt,
         between=(at - within, at - 1),
         at=at,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.addresses import address_bits
-from auditloom.functions.columns import evaluate_once
+from auditloom.functions.columns import array_literal, evaluate_once
 from auditloom.primitives.joins import lookup
 from auditloom.workspace import materialize
 
@@ -19,7 +19,7 @@ def with_network(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
     prefixes = materialize(_block_prefixes(blocks))
     lengths = sorted(length for (length,) in prefixes.select("length").distinct().collect())
     parsed = evaluate_once(addresses, bits=address_bits(F.col("remote_ip")))
-    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.length("bits"))
+    fitting = F.filter(array_literal(lengths, "int"), lambda length: length <= F.length("bits"))
     cut = parsed.withColumn("length", F.explode_outer(fitting)).withColumn("prefix", _prefix())
     narrowest = F.max_by("block", F.when(F.isnotnull("block"), F.col("length"))).alias("block")
     return (

@@ -65,6 +65,10 @@ def _revisions(spark: SparkSession, options: Namespace) -> RuleRevisions:
     return RuleRevisions(files, options.sensor)
 
 
+def _database(options: Namespace) -> Database:
+    return Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE))
+
+
 class _Argument(NamedTuple):
     """How one constructor argument of a stream job is made from command-line options."""
 
@@ -77,6 +81,7 @@ _ARGUMENTS = {
     "folder": _Argument(("output",), lambda _, options: options.output),
     "value": _Argument(("value",), lambda _, options: options.value),
     "parse": _Argument(("no-parse",), lambda _, options: not options.no_parse),
+    "database": _Argument(("url", "user"), lambda _, options: _database(options)),
     "catalog": _Argument(("rules", "sensor"), _catalog),
     "revisions": _Argument(("rule-files", "sensor"), _revisions),
     "matcher": _Argument(
@@ -98,6 +103,7 @@ STREAMS: dict[str, type[StreamJob]] = {
     "probes": alerts.ProbeWatch,
     "revision-tags": alerts.RevisionTags,
     "audit": feed.AuditFeed,
+    "audit-database": feed.DatabaseFeed,
     "archive": feed.EventArchive,
     "counts": feed.BatchCounts,
     "dump": feed.EventDump,
@@ -173,8 +179,7 @@ def _backfill(options: Namespace) -> None:
 def _load_database(options: Namespace) -> None:
     """Insert the audit rows of stored events into a relational database."""
     spark = get_session()
-    database = Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE))
-    tables = AuditDatabase(spark, database)
+    tables = AuditDatabase(spark, _database(options))
     events = read_events(spark, options.source, options.format)
     tables.add(audit.audit_rows(envelope.decode(events)))
     tables.contents().orderBy("audit_table", "day").show(options.show, truncate=False)

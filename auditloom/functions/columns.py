@@ -2,12 +2,26 @@
 
 import json
 import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse a large expression while the Spark context lasts: each node costs a call to the JVM."""
+
+    @lru_cache
+    def for_context(_: SparkContext, *arguments: Hashable) -> Built:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: for_context(SparkContext.getOrCreate(), *arguments))
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
@@ -36,12 +50,17 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array. Unlike ``lit``, it crosses into the JVM in one piece, however long."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def rank_among(value: Column, bounds: Sequence, bound_type: str) -> Column:
     """How many of the ascending ``bounds`` are at or below ``value``, by binary search."""
-    ladder = F.from_json(F.lit(json.dumps(list(bounds))), f"array<{bound_type}>")
+    ladder = array_literal(bounds, bound_type)
     strides = [1 << power for power in range(len(bounds).bit_length(), -1, -1)]
 
     def advance(rank: Column, stride: Column) -> Column:
         return F.when(F.get(ladder, rank + stride - 1) <= value, rank + stride).otherwise(rank)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return F.aggregate(array_literal(strides, "int"), F.lit(0), advance)

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import array_literal
 from auditloom.primitives.joins import lookup
 from auditloom.session import run_concurrently
 from auditloom.sinks.versioned import publish
@@ -35,7 +36,7 @@ def cluster_accounts(profiles: DataFrame, folder: str, n_clusters: int = 5) -> D
     point = F.array(*coordinates).cast("array<double>")
     points = accounts.select("local_user", point.alias("point"))
 
-    centres = F.lit(_centres(points, n_clusters)).cast("array<array<double>>")
+    centres = array_literal(_centres(points, n_clusters), "array<double>")
     distances = F.transform(centres, _distance_to)
     nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
     members = materialize(points.withColumn("cluster_id", nearest))

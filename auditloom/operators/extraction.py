@@ -6,12 +6,11 @@ expressions. Cheap phrase tests pick one layout for an event, so only that layou
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.functions.columns import all_of, evaluate_once, first_case
+from auditloom.functions.columns import all_of, built_once, evaluate_once, first_case
 from auditloom.functions.text import contains_any
 from auditloom.operators import envelope
 from auditloom.operators.envelope import NO_ADDRESS_PHRASES, TEST_ACCOUNT_MARKER
@@ -201,8 +200,7 @@ def _capture_fields(recognised: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     return evaluate_once(captured, kind=kind).withColumns(fields).drop("_layout")
 
 
-# The expressions are built once: each node costs a call into the JVM, and there are hundreds.
-@cache
+@built_once
 def _layout_choice(test_marker: str) -> Column:
     by_route: dict[str, list[tuple[Column, str]]] = {}
     for layout in LAYOUTS:
@@ -224,7 +222,7 @@ def _fits(layout: Layout, test_marker: str) -> Column:
     return all_of(tests)
 
 
-@cache
+@built_once
 def _field_expressions(
     kinds: tuple[str, ...],
 ) -> tuple[dict[str, Column], Column, dict[str, Column]]:

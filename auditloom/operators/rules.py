@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.functions.columns import all_of, any_of, evaluate_once
+from auditloom.functions.columns import all_of, any_of, array_literal, evaluate_once
 from auditloom.functions.text import contains_any
 from auditloom.primitives.joins import fits_broadcast, lookup
 from auditloom.primitives.substrings import substring_join
@@ -128,8 +128,8 @@ def _by_equality(spark: SparkSession, rules: list[_Rule]) -> _Strategy:
             by_body[body].append(rank)
     table = pa.table({"_body": list(by_body), "_ranks": list(by_body.values())})
     bodies = F.broadcast(spark.createDataFrame(table, "_body string, _ranks array<int>"))
-    names = F.lit([rule.rule_name for rule in rules]).cast("array<string>")
-    always = F.lit([n for n, rule in enumerate(rules) if not rule.term_groups]).cast("array<int>")
+    names = array_literal([rule.rule_name for rule in rules], "string")
+    always = array_literal([n for n, rule in enumerate(rules) if not rule.term_groups], "int")
 
     def match(rows: DataFrame, text: Column) -> DataFrame:
         ranks = F.coalesce(F.sort_array(F.concat("_ranks", always)), always)

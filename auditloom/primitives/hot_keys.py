@@ -9,32 +9,56 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import array_literal, rank_among
 from auditloom.session import min_slice_rows, shuffle_width
 
-_SAMPLES_PER_SLICE = 24
+# Slices are hashed to tasks, so it takes several per task to even out the load.
+_SLICES_PER_TASK = 8
+_SAMPLES_PER_SLICE = 8
+_MIN_CUTS = 2
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """The number by which :func:`hot_key_cuts` names a key. Null keys get one too."""
-    return F.xxhash64(*keys)
+class HotKeys:
+    """The oversized keys of a table, and where along an order to cut each into slices.
 
+    The sample, and so the number of cuts, grows with the number of shuffle tasks and not with the
+    data. ``rows`` are read twice and should be materialized; ``order`` holds integer columns. Null
+    keys count like any other. An instance is false if no key needs cutting.
+    """
 
-def hot_key_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
-) -> dict[int, list[list[int | None]]]:
-    """For each oversized key's hash, the ``order`` values that cut it into task-sized slices.
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()):
+        self._key = F.xxhash64(*keys)
+        self._position = F.array(self._key, *order)
+        self._cuts = _sample_cuts(rows.select(self._position))
 
-    A key is oversized when it holds more than one task's fair share of the rows. The sample, and
-    so the number of cuts, grows with the number of shuffle tasks and not with the data. ``rows``
-    are read twice and should be materialized; the ``order`` columns must be integers.
-    """
-    spark = rows.sparkSession
-    total = rows.count()
-    slice_rows = max(total // shuffle_width(spark), min_slice_rows(spark), 1)
-    if total <= slice_rows:
+    def __bool__(self) -> bool:
+        return bool(self._cuts)
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is oversized."""
+        return self._key.isin(*self._cuts)
+
+    def n_slices(self) -> Column:
+        """The number of slices of a row's key."""
+        sizes = array_literal([len(cuts) + 1 for cuts in self._cuts.values()], "bigint")
+        number = rank_among(self._key, list(self._cuts), "bigint")
+        return F.when(self.is_hot(), F.get(sizes, number - 1)).otherwise(1)
+
+    def slice_number(self) -> Column:
+        """The slice that a row falls in, rising along the order; null unless its key is hot."""
+        cuts = [cut for of_key in self._cuts.values() for cut in of_key]
+        return F.when(self.is_hot(), rank_among(self._position, cuts, "array<bigint>"))
+
+
+def _sample_cuts(positions: DataFrame) -> dict[int, list[list[int | None]]]:
+    """The cut positions under each hot key's hash, both in ascending order."""
+    spark, total = positions.sparkSession, positions.count()
+    slice_rows = max(total // (_SLICES_PER_TASK * shuffle_width(spark)), min_slice_rows(spark), 1)
+    if total <= _MIN_CUTS * slice_rows:
         return {}
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(stride / slice_rows, seed=0).select(key_hash(keys), *order).collect()
-    sample.sort(key=lambda row: [(value is not None, value) for value in row])
-    by_key = ((key, [list(row[1:]) for row in run]) for key, run in groupby(sample, lambda r: r[0]))
-    return {key: places[stride::stride] for key, places in by_key if len(places) > stride}
+    sample = [position for (position,) in positions.sample(stride / slice_rows, seed=0).collect()]
+    sample.sort(key=lambda position: [(value is not None, value) for value in position])
+    by_key = groupby(sample, key=lambda position: position[0])
+    cuts = {key: list(run)[stride::stride] for key, run in by_key}
+    return {key: found for key, found in cuts.items() if len(found) >= _MIN_CUTS}

@@ -6,7 +6,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.primitives.hot_keys import hot_key_cuts, key_hash
+from auditloom.primitives.hot_keys import HotKeys
 from auditloom.session import max_broadcast_bytes
 from auditloom.workspace import materialize
 
@@ -44,8 +44,9 @@ def selective_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
     table = materialize(table)
     if not fits_broadcast(table):
         n_words = max_broadcast_bytes(table.sparkSession) // 16 + 1
-        word = F.pmod(F.shiftright(key_hash(keys), 6), n_words)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash(keys), 64))
+        key = F.xxhash64(*keys)
+        word = F.pmod(F.shiftright(key, 6), n_words)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, 64))
         bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
         is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
         facts = facts.join(F.broadcast(bitmap), is_marked, "left_semi")
@@ -69,11 +70,10 @@ def repeated_join(facts: DataFrame, keys: Sequence[str]) -> Join:
 
 
 def _salted(facts: DataFrame, keys: Sequence[str], how: str) -> Join:
-    hot = hot_key_cuts(facts, keys)
+    hot = HotKeys(facts, keys)
     if not hot:
         return lambda table: facts.join(table, list(keys), how)
-    most_slices = max(len(cuts) for cuts in hot.values()) + 1
-    ways = F.when(key_hash(keys).isin(*hot), most_slices).otherwise(1).cast("bigint")
+    ways = hot.n_slices()
     # Row numbers of a checkpoint are the same in every attempt, so a retried task salts alike.
     scattered = facts.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), ways))
 

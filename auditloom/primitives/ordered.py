@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from auditloom.functions.columns import all_of, rank_among
-from auditloom.primitives.hot_keys import hot_key_cuts, key_hash
+from auditloom.functions.columns import all_of
+from auditloom.primitives.hot_keys import HotKeys
 from auditloom.workspace import materialize
 
 Measures = Mapping[str, Column]
@@ -36,18 +36,14 @@ def ordered_scan(
     """
     previous, following, running = previous or {}, following or {}, running or {}
     rows = materialize(rows)
-    places = [_as_integer(rows, name) for name in order]
-    hot = hot_key_cuts(rows, keys, places)
+    hot = HotKeys(rows, keys, [_as_integer(rows, name) for name in order])
     valued = rows.withColumns({**previous, **following, **running})
     if not hot:
         return _scan_windows(valued, keys, order, previous, following, running)
 
-    cuts = [[key, *cut] for key in sorted(hot) for cut in hot[key]]
-    slice_number = rank_among(F.array(key_hash(keys), *places), cuts, "array<bigint>")
-    is_hot = key_hash(keys).isin(*hot)
-    sliced = valued.withColumn("_slice", F.when(is_hot, slice_number))
+    sliced = valued.withColumn("_slice", hot.slice_number())
     within = _scan_windows(sliced, [*keys, "_slice"], order, previous, following, running)
-    across = _carried_over(sliced.where(is_hot), keys, order, previous, following, running)
+    across = _carried_over(sliced.where(hot.is_hot()), keys, order, previous, following, running)
 
     # There are at most two summary rows per cut, so their number is tied to the task count.
     carry = F.col("_carry")

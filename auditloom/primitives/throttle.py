@@ -17,8 +17,8 @@ from auditloom.primitives.ordered import ordered_scan
 from auditloom.session import min_slice_rows
 from auditloom.workspace import materialize, materialize_as_table
 
-# A folded event is two numbers, so one row can hold several of the smallest slices.
-_SLICES_PER_FOLD = 10
+# A folded event is two numbers, so one row can hold many of the smallest slices.
+_SLICES_PER_FOLD = 50
 
 
 def throttle(events: DataFrame, keys: Sequence[str], time: str, pause: int) -> DataFrame:

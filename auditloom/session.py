@@ -46,8 +46,8 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def min_slice_rows(spark: SparkSession) -> int:
-    """The row count below which a key is never worth splitting over several tasks."""
-    return int(spark.conf.get(MIN_SLICE_ROWS, "10000"))
+    """The smallest number of rows that is worth a slice of its own when a hot key is split."""
+    return int(spark.conf.get(MIN_SLICE_ROWS, "2000"))
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -62,7 +62,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line, event, ok = F.col("line"), F.col("_event"), F.col("ok")
     parsed = evaluate_once(lines.where(line.rlike(r"\S")), _event=_parse(line, schemas.SPOOL_EVENT))
     well_typed = event["_corrupt"].isNull() | _last_members_fit(line, event)
-    verdict = event["event_id"].isNotNull() & well_typed & _is_single_value(line)
+    verdict = event["event_id"].isNotNull() & _is_single_value(line) & well_typed
     judged = evaluate_once(parsed, ok=F.coalesce(verdict, F.lit(False)))
     columns = {
         "event_id": event["event_id"],

@@ -1,4 +1,8 @@
-"""Batch and streaming readers that apply the declared schemas."""
+"""Batch and streaming readers that apply the declared schemas.
+
+A malformed file fails the job. JSON lines that may be damaged go through
+:mod:`auditloom.sources.spool`, which sets the bad ones aside.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

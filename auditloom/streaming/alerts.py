@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.functions.columns import rank_among
+from auditloom.functions.columns import array_literal, rank_among
 from auditloom.operators import envelope, processing
 from auditloom.operators.processing import MONITORING_VALUE, PROBE_FOUND
 from auditloom.operators.rules import RuleMatcher
@@ -101,5 +101,5 @@ class RevisionTags(StreamJob):
 
     def _revision_in_force(self) -> Column:
         instants = [instant for instant, _ in self._deployments]
-        revisions = F.lit([revision for _, revision in self._deployments]).cast("array<bigint>")
+        revisions = array_literal([revision for _, revision in self._deployments], "bigint")
         return F.get(revisions, rank_among(F.unix_micros("received_at"), instants, "bigint") - 1)

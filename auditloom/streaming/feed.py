@@ -11,6 +11,7 @@ from auditloom.functions.times import sender_time
 from auditloom.operators import audit, envelope
 from auditloom.sinks.batches import BatchFolders
 from auditloom.sinks.daily import EventTable
+from auditloom.sinks.database import Database
 from auditloom.streaming.job import ALERT_INTERVAL, StreamJob
 from auditloom.warehouse.audit_tables import COMBINED_COLUMNS, AuditDatabase, AuditTables
 from auditloom.workspace import scratch_folder
@@ -73,7 +74,7 @@ class BatchCounts(StreamJob):
 
 
 class AuditFeed(StreamJob):
-    """Feeds both audit tables, in files or in a database, storing each event once."""
+    """Feeds both audit tables, storing each event once."""
 
     def __init__(self, folder: str, tables: AuditTables | AuditDatabase):
         super().__init__(folder)
@@ -89,6 +90,13 @@ class AuditFeed(StreamJob):
         return self._tables.read()
 
 
+class DatabaseFeed(AuditFeed):
+    """Feeds both audit tables of a relational database, storing each event once."""
+
+    def __init__(self, spark: SparkSession, folder: str, database: Database):
+        super().__init__(folder, AuditDatabase(spark, database))
+
+
 class EventArchive(StreamJob):
     """Stores each raw event once: in ``archive`` if it is valid, otherwise in ``quarantine``.
 

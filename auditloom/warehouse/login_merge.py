@@ -1,5 +1,7 @@
 """A login table that takes corrections, and a daily summary that follows it."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,11 @@ _BLOCK_FOLDERS = 512
 
 
 class LoginTable:
-    """Login rows keyed by ``event_id``. An upsert rewrites only the blocks of ids that change."""
+    """Login rows keyed by ``event_id``. An upsert rewrites only the blocks of ids that change.
+
+    Each row also has its ``day``, by which Parquet can skip row groups, and its ``last_change``:
+    the merge that wrote it, with the outcome.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = VersionedTable(spark, path, ["id_block"])
@@ -22,19 +28,27 @@ class LoginTable:
     def set_up(self, history: DataFrame) -> None:
         """Start from the stored history without its repeats, unless the table exists already."""
         if not self._table.exists():
-            self._table.replace(_with_block(history).distinct())
+            unchanged = F.lit(None).cast("struct<merge_id string, outcome string>")
+            self._table.replace(_located(history).withColumn("last_change", unchanged))
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._table.read().select(*LOGIN_COLUMNS)
 
-    def changes(self, incoming: DataFrame) -> DataFrame:
+    def changes(self, incoming: DataFrame, merge_id: str | None = None) -> DataFrame:
         """The incoming rows that would alter the table, each with the ``stored`` row, if any."""
-        incoming = materialize(_with_block(incoming).distinct())
+        incoming = materialize(_located(incoming))
         row = F.struct(*LOGIN_COLUMNS)
         stored = self._table.read(self._table.partitions_of(incoming))
         compared = incoming.join(stored.select("event_id", row.alias("stored")), "event_id", "left")
-        return materialize(compared.where(~row.eqNullSafe(F.col("stored"))))
+        outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome")
+        change = F.struct(F.lit(merge_id).cast("string").alias("merge_id"), outcome)
+        different = compared.where(~row.eqNullSafe(F.col("stored")))
+        return materialize(different.withColumn("last_change", change))
+
+    def after(self, changes: DataFrame) -> DataFrame:
+        """The rows, with their ``day``, as they will be once the changes are applied."""
+        return _overlay(self._table.read(), changes)
 
     def apply(self, changes: DataFrame) -> None:
         """Publish the result of :meth:`changes` in one step."""
@@ -42,11 +56,11 @@ class LoginTable:
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Upsert the rows and return the whole table with each row's ``outcome`` of this merge."""
-        changes = self.changes(incoming)
-        self.apply(changes)
-        outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome")
-        merged = self.read().join(changes.select("event_id", outcome), "event_id", "left")
-        return merged.fillna("kept", "outcome")
+        merge_id = uuid.uuid4().hex
+        self.apply(self.changes(incoming, merge_id))
+        change = F.col("last_change")
+        outcome = F.when(change["merge_id"] == merge_id, change["outcome"]).otherwise("kept")
+        return self._table.read().select(*LOGIN_COLUMNS, outcome.alias("outcome"))
 
 
 class LoginSummary:
@@ -75,7 +89,7 @@ class LoginSummary:
         # The summary goes first: after a stop in between, the same changes are found again.
         if touched:
             days = [F.lit(name.removeprefix("day=")).cast("date") for name in touched]
-            rows = _overlay(self.logins.read(), changes).where(utc_day("send_timestamp").isin(days))
+            rows = self.logins.after(changes).where(F.col("day").isin(days))
             self.table.replace(summarize_logins(rows), touched)
         self.logins.apply(changes)
 
@@ -94,9 +108,11 @@ def summarize_logins(logins: DataFrame) -> DataFrame:
     )
 
 
-def _with_block(logins: DataFrame) -> DataFrame:
+def _located(logins: DataFrame) -> DataFrame:
+    """Login rows without repeats, with their ``day`` and ``id_block``."""
     block = F.pmod(floor_div(F.col("event_id"), _IDS_PER_BLOCK), _BLOCK_FOLDERS)
-    return logins.select(*LOGIN_COLUMNS, block.alias("id_block"))
+    once = logins.select(*LOGIN_COLUMNS).distinct()
+    return once.withColumns({"day": utc_day("send_timestamp"), "id_block": block})
 
 
 def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ BAD_TIMES = [
 
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The site's tables by name."""
+    """The site's tables by name. Events and audit rows are in random order."""
     chance = random.Random(seed)
     events = [_event(chance, number) for number in range(900)]
     events += [_guess(chance, len(events) + number) for number in range(80)]

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,25 @@ def no_broadcasts(configure: Callable[[str, object], None], tiny_slices: None) -
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture(scope="class")
+def side_by_side(request: pytest.FixtureRequest, spark: SparkSession) -> Callable[..., dict]:
+    """Run a check at once for the job ``name`` of every selected test in the class.
+
+    Jobs on small data mostly wait for planning, so several fit in the time of one.
+    """
+    tests = [test for test in request.session.items if test.parent is request.node]
+
+    def run(check: Callable[[SparkSession, str], None], settings: dict) -> dict[str, Future]:
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        with ThreadPoolExecutor(4) as pool:
+            names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+            return {name: pool.submit(check, session, name) for name in names}
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_site() -> str:
     """The smallest sample data folder."""

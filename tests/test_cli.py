@@ -76,11 +76,11 @@ def test_json_stream_and_spool_backfill_share_the_audit_tables(spark, tmp_path):
     assert stored == [[(0,)], [(1,)]]
 
 
-def test_loading_a_database_twice_reports_the_same(source, monkeypatch, capsys):
+def test_stream_and_batch_load_share_a_database(spark, source, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv(cli.PASSWORD_VARIABLE, "made-up")
-    reports = []
-    for _ in range(2):
-        run("load-database", source=source, url="jdbc:derby:memory:cli;create=true", user="auditor")
-        reports.append(capsys.readouterr().out)
-    assert reports[0] == reports[1]
-    assert "LOGIN_DATA_WIDE|2024-06-03|1 " in reports[0] and "run_commands" in reports[0]
+    database = {"url": "jdbc:derby:memory:cli;create=true", "user": "auditor"}
+    earlier = add_file(tmp_path / "earlier", "raw_logs", [event(0, LOGIN), event(2, COMMAND)])
+    run("watch", "audit-database", "--drain", source=earlier, output=tmp_path / "out", **database)
+    run("load-database", source=source, **database)
+    report = capsys.readouterr().out.replace(" ", "")
+    assert "|LOGIN_DATA_WIDE|2024-06-03|2|" in report and "|run_commands|2024-06-03|1|" in report

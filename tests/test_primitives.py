@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from auditloom.functions.addresses import address_bits
 from auditloom.primitives import graphs
-from auditloom.primitives.hot_keys import hot_key_cuts
+from auditloom.primitives.hot_keys import HotKeys
 from auditloom.primitives.joins import lookup
 from auditloom.primitives.ordered import ordered_scan
 from auditloom.primitives.ranges import range_profiles
@@ -39,12 +39,10 @@ def skewed(spark):
     )
 
 
-def test_hot_keys_are_cut_into_even_slices(skewed, tiny_slices):
-    hot = hot_key_cuts(skewed, ["key"], [F.col("id")])
-    assert len(hot) == 2
-    for cuts in hot.values():
-        bounds = [0, *(cut for (cut,) in cuts), 6000]
-        assert max((end - start) / 3 for start, end in pairwise(bounds)) < 1.5 * 6000 / 8
+def test_no_slice_of_a_hot_key_exceeds_half_a_partition(skewed, tiny_slices):
+    hot = HotKeys(skewed, ["key"], [F.col("time"), F.col("id")])
+    sizes = skewed.groupBy("key", hot.slice_number()).count()
+    assert max(size for *_, size in rows_of(sizes)) < 6000 / 8 / 2
 
 
 def test_a_sliced_scan_equals_one_window_per_key(skewed, tiny_slices):
