@@ -57,6 +57,7 @@ def train(labelled: DataFrame, folder: str) -> str | None:
         regParam=_PRIOR_STRENGTH / sum(per_label.values()),
         standardization=False,
         maxIter=_MAX_ITERATIONS,
+        rawPredictionCol="",
     )
     examples = labelled.select(_terms().alias("terms"), F.col("label").cast("double"))
     path = f"{folder}/model-{uuid.uuid4().hex}"

@@ -3,13 +3,13 @@
 Edges have the columns ``source`` and ``target``; results are keyed by ``node``.
 """
 
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.primitives.joins import lookup, repeated_join, skewed_join
@@ -18,6 +18,7 @@ from auditloom.workspace import materialize, materialize_as_table
 _PASSES_PER_TABLE = 5
 _RANK_STEPS_PER_PASS = 8
 _SPREAD_STEPS_PER_PASS = 4
+_ITERATES = ("x0", "x1", "x2", "x3", "x4")
 
 
 def follow_to_root(links: DataFrame) -> DataFrame:
@@ -70,18 +71,15 @@ def earliest_arrival(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     Seeds, edges and the result have the instant in ``at``. An edge counts only if its source was
     reached strictly earlier.
     """
-    leaving = repeated_join(edges.select(F.col("source").alias("node"), "target", "at"), ["node"])
-    reached = materialize(seeds.groupBy("node").agg(F.min("at").alias("since")))
+    edges = materialize(edges.select(F.col("source").alias("node"), "target", "at"))
+    reached = seeds.groupBy("node").agg(F.min("at").alias("since"))
+    nodes = seeds.select("node").union(edges.select("target")).distinct()
+    earliest = F.expr("min(CASE WHEN stays THEN since WHEN at > since THEN at END)")
+    step = _stepper(edges, nodes, ["before", "since"], earliest)
     for number in count(1):
-        known = reached.select("node", "since", F.col("since").alias("before"))
         for _ in range(_SPREAD_STEPS_PER_PASS):
-            arrivals = leaving(reached).where("at > since").select("target", "at", F.lit(None))
-            reached = (
-                known.union(arrivals)
-                .groupBy("node")
-                .agg(F.min("since").alias("since"), F.min("before").alias("before"))
-            )
-        reached = _settle(reached, number)
+            reached = step(reached)
+        reached = _settle(reached.dropna(subset="since"), number)
         if reached.where("NOT since <=> before").count() == 0:
             return reached.select("node", F.col("since").alias("at"))
 
@@ -91,7 +89,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
     A node without outgoing edges shares its score evenly among all nodes. That only scales the
     solution of ``x = 1 + damping * inflow(x)``, so the steps solve this simpler system, which needs
-    no global sum, and the result is normalized. ``tolerance`` bounds the last pass's L1 change.
+    no global sum, and the result is normalized. ``tolerance`` bounds the relative residual.
     """
     edges = materialize(edges)
     ends = edges.select(F.expr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, i, o)"))
@@ -99,26 +97,55 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     nodes = materialize(nodes)
     share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
     weighted = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"])
-    leaving = repeated_join(weighted.select("node", "target", share), ["node"])
+    update = F.expr(f"1 + coalesce(sum({_ITERATES[-1]} * share), 0)")
+    step = _stepper(weighted.select("node", "target", share), nodes, _ITERATES, update)
 
-    passed_on = F.when(F.col("weight_out") > 0, damping).otherwise(0.0).alias("passed_on")
-    ranks, scale = nodes.select("node", F.lit(1.0).alias("score"), passed_on), 1.0
-    inflow = "target", F.expr("score * share"), F.lit(0.0), F.lit(0.0)
-    sums = [F.sum(name).alias(name) for name in ("score", "before", "passed_on")]
+    ranks = nodes.select("node", F.lit(1.0).alias("score"))
     for number in count(1):
-        ranks = ranks.withColumn("score", F.col("score") * scale)
-        base = ranks.selectExpr("node", "1D AS score", "score AS before", "passed_on")
+        state = ranks.withColumns(dict.fromkeys(_ITERATES, F.col("score")))
         for _ in range(_RANK_STEPS_PER_PASS):
-            ranks = base.union(leaving(ranks).select(*inflow)).groupBy("node").agg(*sums)
-        ranks = _settle(ranks, number)
-        [(size, total, retained, change)] = ranks.selectExpr(
-            "count(*)", "sum(score)", "sum(score * (1 - passed_on))", "sum(abs(score - before))"
-        ).collect()
-        if size == 0 or change <= tolerance * total:
-            return nodes.join(ranks.select("node", (F.col("score") / total).alias("score")), "node")
-        # In the solution, what is not passed on equals what is fed in. Restoring that balance
-        # removes the part of the error that decays most slowly.
-        scale = size / retained
+            state = step(state)
+        ranks, residual = _extrapolate(_settle(state, number))
+        if residual <= tolerance:
+            total = ranks.select(F.sum("score")).scalar()
+            return nodes.join(ranks, "node").withColumn("score", F.col("score") / total)
+
+
+def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:
+    """The mix of the latest iterates that has the smallest residual, and that residual's size.
+
+    This is reduced rank extrapolation. It cancels the errors that plain steps wear down slowest,
+    and needs only the few inner products of the iterates' differences.
+    """
+    newest, changes = _ITERATES[-1], [f"({new} - {old})" for old, new in pairwise(_ITERATES)]
+    products = (
+        f"coalesce(sum({one} * {other} / {newest}) / sum({newest}), 0)"
+        for one, other in product(changes, repeat=2)
+    )
+    gram = np.reshape(state.selectExpr(*products).collect()[0], (len(changes), -1))
+    ridge = 1e-14 * np.trace(gram) or 1.0
+    mix = np.linalg.solve(gram + ridge * np.eye(len(gram)), np.ones(len(gram)))
+    mix /= mix.sum()
+    mixed = sum(F.col(name) * part for name, part in zip(_ITERATES[1:], mix.tolist()))
+    ranks = state.select("node", F.greatest(mixed, F.lit(1.0)).alias("score"))
+    return ranks, abs(mix @ gram @ mix) ** 0.5
+
+
+def _stepper(
+    edges: DataFrame, nodes: DataFrame, history: Sequence[str], update: Column
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that sends a state along the edges and aggregates what arrives at each ``node``.
+
+    ``update`` becomes the last of the ``history`` columns, and the others move up by one. They
+    travel on a loop that every node gets, marked ``stays``. A step thus reads the state only once,
+    and several steps chain into one plan of linear size.
+    """
+    loops = nodes.selectExpr("node", "node AS target", "true AS stays")
+    along = repeated_join(edges.unionByName(loops, allowMissingColumns=True), ["node"])
+    arrival = F.col("target").alias("node")
+    values = [F.expr(f"max(if(stays, {new}, NULL)) AS {old}") for old, new in pairwise(history)]
+    values.append(update.alias(history[-1]))
+    return lambda state: along(state).groupBy(arrival).agg(*values)
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ def ordered_scan(
     ``previous`` gives the nearest earlier non-null value of an expression and ``following`` the
     nearest later one, which makes an as-of join out of a union of two tables. ``running`` gives
     the sum up to and including the row. ``order`` names integer or timestamp columns; nulls come
-    first, and rows that tie are taken in no particular order. Null keys form a group.
+    first. Rows that tie cannot be cut apart, so end it with an id. Null keys form a group.
     """
     previous, following, running = previous or {}, following or {}, running or {}
     rows = materialize(rows)

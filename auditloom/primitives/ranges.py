@@ -40,9 +40,9 @@ def range_totals(
     amounts = (value.cast("bigint").alias(name) for name, value in sums.items())
     marks = points.select(*keys, at.alias("_at"), F.lit(_POINT).alias("_side"), *amounts)
     scanned = ordered_scan(
-        ends.unionByName(marks, allowMissingColumns=True),
+        _interleaved(ends, marks),
         keys,
-        ["_at", "_side"],
+        ["_at", "_side", "_tie"],
         previous={"last_at": F.when(side == _POINT, instant)},
         following={"first_at": F.when(side == _POINT, instant)},
         running={name: F.col(name) for name in sums},
@@ -113,6 +113,12 @@ def range_profiles(
     return by_join(lookup(ranges, crowded, [key], "left_anti")).unionByName(counted)
 
 
+def _interleaved(ends: DataFrame, points: DataFrame) -> DataFrame:
+    """Both kinds of rows, with a ``_tie`` number by which even one crowded instant can be cut."""
+    both = ends.unionByName(points, allowMissingColumns=True)
+    return both.withColumn("_tie", F.monotonically_increasing_id())
+
+
 def _distinct_in_ranges(
     ranges: DataFrame, points: DataFrame, key: str, between: tuple[str, str], levels: int
 ) -> DataFrame:
@@ -127,9 +133,9 @@ def _distinct_in_ranges(
     starts = ranges.withColumns({"_instant": F.col(first), "_side": F.lit(_OPENING)})
     valued = points.dropna().distinct().withColumn("_side", F.lit(_POINT))
     numbered = ordered_scan(
-        starts.unionByName(valued, allowMissingColumns=True),
+        _interleaved(starts, valued),
         [key],
-        ["_instant", "_side", last],
+        ["_instant", "_side", "_tie"],
         running={"opened": (F.col("_side") == _OPENING).cast("bigint")},
     )
     numbered = materialize(numbered)

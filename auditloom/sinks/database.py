@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from auditloom.sinks.layout import as_struct, empty_frame
 
@@ -68,8 +69,8 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
 class DatabaseTable:
     """A database table keyed by ``event_id``, created on first use.
 
-    JDBC passes times in the JVM's zone. Run it in UTC if the database stores no offset, or the
-    hour that repeats when summer time ends cannot be told apart.
+    SQL timestamps end with the year 9999 and may repeat an hour when summer time ends. Each time
+    column therefore has an exact twin, ``NAME_us``, in epoch microseconds.
     """
 
     def __init__(
@@ -79,9 +80,11 @@ class DatabaseTable:
         self._database = database
         self._name = name
         self._schema = as_struct(schema)
+        self._times = [each.name for each in self._schema if each.dataType == TimestampType()]
+        self._template = self._encode(empty_frame(spark, self._schema))
         quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier
         self._key = quote("event_id")
-        self._columns = ", ".join(map(quote, self._schema.names))
+        self._columns = ", ".join(map(quote, self._template.columns))
 
     def load(self, rows: DataFrame) -> None:
         """Insert, by column name, the rows whose ``event_id`` is not stored yet.
@@ -98,7 +101,7 @@ class DatabaseTable:
             self._create(staging)
             try:
                 sql.execute(f"ALTER TABLE {staging} ADD arrival INT GENERATED ALWAYS AS IDENTITY")
-                self._insert(rows.select(*self._schema.names), staging)
+                self._insert(self._encode(rows), staging)
                 sql.execute(f"CREATE INDEX {staging}_copy ON {staging} ({key}, arrival)")
                 sql.execute(
                     f"INSERT INTO {self._name} ({self._columns}) "
@@ -118,7 +121,7 @@ class DatabaseTable:
             bounds = sql.executeQuery(query)
             bounds.next()
             lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        return self._spark.read.option("fetchsize", _BATCH_ROWS).jdbc(
+        stored = self._spark.read.option("fetchsize", _BATCH_ROWS).jdbc(
             self._database.url,
             self._name,
             column="event_id",
@@ -127,6 +130,13 @@ class DatabaseTable:
             numPartitions=self._database.connections,
             properties=self._database.credentials(),
         )
+        times = {name: F.timestamp_micros(F.col(f"{name}_us").cast("long")) for name in self._times}
+        return stored.withColumns(times).select(*self._schema.names)
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        exact = {f"{name}_us": F.unix_micros(name) for name in self._times}
+        storable = {name: F.when(F.year(name).between(2, 9998), rows[name]) for name in self._times}
+        return rows.select(*self._schema.names).withColumns(exact | storable)
 
     def _exists(self, sql: JavaObject) -> bool:
         """Probe the table. Each database reports a missing one its own way, so any error counts."""
@@ -137,7 +147,7 @@ class DatabaseTable:
         return True
 
     def _create(self, name: str) -> None:
-        writer = empty_frame(self._spark, self._schema).write
+        writer = self._template.write
         writer.jdbc(self._database.url, name, "errorifexists", self._database.credentials())
 
     def _insert(self, rows: DataFrame, name: str) -> None:

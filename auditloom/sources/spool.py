@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auditloom import schemas
 from auditloom.functions.columns import evaluate_once
+from auditloom.sources.tables import ANY_FILE_AGE
 from auditloom.storage import FileStore
 
 _STRICT_JSON = {
@@ -44,7 +45,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_lines` as a stream, which takes each file once."""
-    return _with_split(spark.readStream.text(folder, recursiveFileLookup=True))
+    reader = spark.readStream.options(**ANY_FILE_AGE)
+    return _with_split(reader.text(folder, recursiveFileLookup=True))
 
 
 def with_line_order(lines: DataFrame) -> DataFrame:

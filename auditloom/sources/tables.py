@@ -18,6 +18,9 @@ _EVENT_SCHEMAS = {
 }
 EVENT_FORMATS = tuple(_EVENT_SCHEMAS)
 
+# By default a stream skips files a week older than its newest, such as a backlog that is moved in.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies in a data folder. It may be one file or a folder of files."""
@@ -43,6 +46,7 @@ def stream_events(
 ) -> DataFrame:
     """Raw events as a stream of the files that land in a folder, or the replay of one file."""
     reader = spark.readStream.format(file_format).schema(_EVENT_SCHEMAS[file_format])
+    reader = reader.options(**ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if FileStore(spark, path).is_file():

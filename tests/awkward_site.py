@@ -7,6 +7,8 @@ copies and dominant keys are the rule. Some text is corrupted on purpose.
 import random
 from datetime import datetime, timedelta, timezone
 
+import yaml
+
 from tests.builders import ABSENT, at, event, login, rule
 
 HOSTS = ["gate"] * 5 + ["GATE", "web", "Db", "größe", "", None]
@@ -74,6 +76,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "alert_verdicts": [_verdict(chance, number, events) for number in range(500)],
         "threat_indicators": _indicators(chance),
         "watch_rules": _rules(),
+        "rule_files": _rule_files(),
         "host_inventory": _inventory(),
         "net_blocks": _blocks(),
     }
@@ -228,6 +231,12 @@ def _rules() -> list[dict]:
     ]
 
 
+def _rule_files() -> list[dict]:
+    reordered = {each["rule_name"]: each for each in [*_rules()[:2:-1], rule("anything")]}
+    texts = ["{}", yaml.safe_dump(reordered, sort_keys=False), "cut: [off"]
+    return [{"revision": n, "deployed_at": at(n), "yaml_text": texts[n]} for n in range(3)]
+
+
 def _inventory() -> list[dict]:
     entries = [
         ("gate", "10.0.0.9", "old"),

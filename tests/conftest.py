@@ -77,7 +77,7 @@ def side_by_side(request: pytest.FixtureRequest, spark: SparkSession) -> Callabl
     """
     tests = [test for test in request.session.items if test.parent is request.node]
 
-    def run(check: Callable[[SparkSession, str], None], settings: dict) -> dict[str, Future]:
+    def run(check: Callable[[SparkSession, str], object], settings: dict) -> dict[str, Future]:
         session = spark.newSession()
         for setting, value in settings.items():
             session.conf.set(setting, value)
@@ -104,3 +104,9 @@ def site() -> str:
 def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The data folder of :mod:`tests.awkward_site`."""
     return write_site(tmp_path_factory.mktemp("awkward"), **awkward_site.tables())
+
+
+@pytest.fixture(params=["site", "awkward"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The sample site and the awkward one in turn."""
+    return request.getfixturevalue(request.param)

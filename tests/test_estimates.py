@@ -16,11 +16,6 @@ from tests.builders import at, event, logs, stored_rows, write_site
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 
-@pytest.fixture(params=["site", "awkward"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_distinct_sources_at_every_level(spark, data_dir):
     sources = defaultdict(set)
     for row in stored_rows(data_dir, "login_history"):
@@ -77,13 +72,13 @@ def test_frequent_addresses(spark, data_dir, configure, share, error):
         assert (share - error) * total <= estimate <= counts[address] <= estimate + error * total
 
 
-def test_the_sample_is_full_fair_and_repeatable(spark, site, tmp_path):
-    kept = set(run_sql("process_logs", site)["event_id"].to_pylist())
+def test_the_sample_is_full_fair_and_repeatable(spark, data_dir, tmp_path):
+    kept = set(run_sql("process_logs", data_dir)["event_id"].to_pylist())
     groups = defaultdict(dict)
-    for event_id, *_, program, body in sorted(set(rows_of(run_sql("decode_logs", site)))):
+    for event_id, *_, program, body in sorted(set(rows_of(run_sql("decode_logs", data_dir)))):
         if event_id not in kept:
             groups[program][event_id] = body
-    sample = rows_of(watchlists.unparsed_sample(spark, site))
+    sample = rows_of(watchlists.unparsed_sample(spark, data_dir))
     assert Counter(row[1] for row in set(sample)) == {p: min(20, len(g)) for p, g in groups.items()}
     places = []
     for event_id, program, body, size in sample:
@@ -91,6 +86,6 @@ def test_the_sample_is_full_fair_and_repeatable(spark, site, tmp_path):
         places.append((list(groups[program]).index(event_id) + 0.5) / size)
     assert abs(sum(places) / len(places) - 0.5) <= 1 / math.sqrt(len(places))
 
-    backwards = {name: stored_rows(site, name)[::-1] for name in ("raw_logs", "watch_rules")}
+    backwards = {name: stored_rows(data_dir, name)[::-1] for name in ("raw_logs", "watch_rules")}
     again = watchlists.unparsed_sample(spark, write_site(tmp_path, **backwards))
     assert_same_rows(rows_of(again), sample)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from auditloom.models.access import AccessModel
 from auditloom.models.templates import mine_templates
 from auditloom.operators import extraction
-from auditloom.plans import learning
+from auditloom.plans import detections, learning
 from auditloom.plans.inputs import decoded_logs
 from auditloom.sinks.versioned import VersionedTable
 from auditloom.sources.tables import read_table
@@ -49,6 +50,17 @@ def test_triage_ranks_later_events_without_seeing_their_labels(spark, site, tmp_
     assert_same_rows(rows_of(again), [(row[0], row[3]) for row in rows])
 
 
+def test_triage_finds_the_planted_signal_behind_noisy_verdicts(spark, awkward):
+    cutoff = at(2 * 24 * 60)
+    scored = learning.alert_triage_model(spark, awkward, cutoff=cutoff)
+    scores = dict(rows_of(scored.select("event_id", "score")))
+    by_truth = {True: [], False: []}
+    for row in stored_rows(awkward, "raw_logs"):
+        if row["received_at"] >= cutoff:
+            by_truth[b"Failed" in (row["body"] or b"")].append(scores[row["event_id"]])
+    assert area_under_roc(by_truth[True], by_truth[False]) >= 0.95
+
+
 def test_triage_is_undecided_without_both_labels(spark, tmp_path):
     verdict = {"verdict_id": 1, "event_id": 1, "decided_at": at(), "malicious": True}
     events = [event(1, "x"), event(2, None) | {"headers": None}]
@@ -69,9 +81,7 @@ def best_clustering_cost(points: np.ndarray) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize("folder", ["site", "awkward"])
-def test_clusters_are_tight_and_consistent(spark, request, tmp_path, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_clusters_are_tight_and_consistent(spark, data_dir, tmp_path):
     profiles = sorted(rows_of(run_sql("account_profiles", data_dir)))
     raw = np.array([[*np.log1p(row[1:6]), row[-1]] for row in profiles])
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
@@ -125,6 +135,37 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, site, tmp_pa
     assert_same_rows(rows_of(learning.login_volume_forecast(spark, blind)), expected)
 
 
+def test_a_steady_rhythm_is_continued_despite_odd_rows(spark, tmp_path):
+    times = [at((day * 24 + 9) * 60) for day in range(-28, 0) if day % 7 < 5]
+    steady = [login(n, START, time, host=None) for n, time in enumerate(times)]
+    odd = [login(-1, START, None), login(-2, None, at(-5)), login(-3, START, at(5), host="New")]
+    inventory = [{"host_id": 1, "host": "new", "site": "opened after the cutoff"}]
+    data = write_site(tmp_path, login_history=steady * 2 + odd, host_inventory=inventory)
+    found = learning.login_volume_forecast(spark, data, cutoff=at()).orderBy("hour_start")
+    expected = [float(hour % 24 == 9 and hour < 5 * 24) for hour in range(168)]
+    assert [forecast for *_, forecast in rows_of(found)] == pytest.approx(expected)
+
+
+def test_host_scores_satisfy_the_page_rank_equations(spark, awkward):
+    registered = sorted(stored_rows(awkward, "host_inventory"), key=lambda row: row["host_id"])
+    owners = {row["host_ip"]: row["host"].lower() for row in registered if row["host_ip"]}
+    hops = {
+        row["event_id"]: (owners[row["remote_ip"]], row["host"].lower())
+        for row in stored_rows(awkward, "login_history")
+        if row["message_type"] == START and None not in (row["host"], row["send_timestamp"])
+        if owners.get(row["remote_ip"]) not in (None, row["host"].lower())
+    }.values()
+    leaving, arriving = map(Counter, zip(*hops))
+    rows = rows_of(detections.host_login_rank(spark, awkward))
+    scores = {host: score for host, score, *_ in rows}
+    assert scores.keys() == leaving.keys() | arriving.keys()
+    unclaimed = sum(scores[host] for host in scores if not leaving[host]) / len(scores)
+    for host, score, n_in, n_out in rows:
+        received = sum(scores[source] / leaving[source] for source, to in hops if to == host)
+        assert score == pytest.approx(0.15 / len(scores) + 0.85 * (received + unclaimed), rel=1e-7)
+        assert (n_in, n_out) == (arriving[host], leaving[host])
+
+
 def test_access_scores_rise_from_habit_over_peers_to_strangers(spark, tmp_path):
     visits = [
         (f"{team}{member}", f"{team}-host{host}")
@@ -175,9 +216,7 @@ def test_planted_templates_are_recovered(spark):
     assert dict(found) == {text.replace("{}", "<*>"): n for text, n in planted.items()}
 
 
-@pytest.mark.parametrize("folder", ["site", "awkward"])
-def test_every_unparsed_message_fits_a_mined_pattern(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_every_unparsed_message_fits_a_mined_pattern(spark, data_dir):
     templates = learning.log_template_mining(spark, data_dir).orderBy(F.desc("n_events")).collect()
     patterns = [(each.programname, re.compile(each.pattern, re.ASCII)) for each in templates]
     unparsed = extraction.unparsed(decoded_logs(spark, data_dir)).where(F.col("body").rlike(r"\S"))

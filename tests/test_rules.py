@@ -93,33 +93,33 @@ def test_an_unreadable_rule_file_is_refused(spark, tmp_path, content):
         read_rules(spark, str(path))
 
 
-def test_whole_body_alerts_use_the_newest_usable_file(spark, small_site):
-    newest = usable_revisions(small_site)[-1]
+def test_whole_body_alerts_use_the_newest_usable_file(spark, data_dir):
+    newest = usable_revisions(data_dir)[-1]
     expected = [
         (row["event_id"], newest["revision"], name)
-        for row in stored_rows(small_site, "raw_logs")
+        for row in stored_rows(data_dir, "raw_logs")
         for name in matching(newest["rules"], text_of(row), whole_body=True)[:1]
         if "Monitoring" in (dict(row["headers"] or []) | {"event": name}).values()
     ]
-    alerts = rows_of(streams.alert_stream_whole_body(spark, small_site))
+    alerts = rows_of(streams.alert_stream_whole_body(spark, data_dir))
     assert expected
     assert_same_rows([alert[:3] for alert in alerts], expected)
     assert all(line.startswith("Filtered:") and f"event={tag}" in line for *_, tag, line in alerts)
 
 
-def test_backtest_counts_the_changed_tags(spark, small_site):
-    newest = usable_revisions(small_site)[-1]["rules"]
-    old = {row[0]: row[2] for row in rows_of(run_sql("tag_first_match", small_site))}
+def test_backtest_counts_the_changed_tags(spark, data_dir):
+    newest = usable_revisions(data_dir)[-1]["rules"]
+    old = {row[0]: row[2] for row in rows_of(run_sql("tag_first_match", data_dir))}
     tags = {
         row["event_id"]: (old.get(row["event_id"]), [*matching(newest, text_of(row)), None][0])
-        for row in stored_rows(small_site, "raw_logs")
+        for row in stored_rows(data_dir, "raw_logs")
     }
     expected = [
         (*pair, count, min(event_id for event_id in tags if tags[event_id] == pair))
         for pair, count in Counter(tags.values()).items()
         if pair[0] != pair[1]
     ]
-    assert_same_rows(rows_of(watchlists.rule_change_backtest(spark, small_site)), expected)
+    assert_same_rows(rows_of(watchlists.rule_change_backtest(spark, data_dir)), expected)
 
 
 def test_events_are_judged_by_the_file_in_force_across_a_restart(spark, tmp_path):

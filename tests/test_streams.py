@@ -1,5 +1,6 @@
 """Stream results must not depend on batching, order or stops. All log lines are made up."""
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from auditloom.plans.index import JOBS, has_sql
 from auditloom.sinks.daily import DailyFolders
 from auditloom.sources.tables import stream_events
 from auditloom.streaming.alerts import MonitoringAlerts, ProbeWatch
-from auditloom.streaming.feed import EventArchive
+from auditloom.streaming.feed import EventArchive, EventDump
 from auditloom.streaming.incidents import AlertIncidents, AlertThrottle
 from auditloom.streaming.logins import CommandLogins, FailureWindows
 from tests import awkward_site
@@ -98,6 +99,14 @@ def test_alerts_flow_while_the_job_runs(spark, tmp_path, catalog, deliver):
     assert lines[3] == "Filtered: header:{event=bad} body:bad.test\nagain"
 
 
+def test_a_backlog_of_old_files_is_not_skipped(spark, tmp_path, deliver):
+    job = EventDump(spark, str(tmp_path / "out"))
+    job.drain(deliver(event(1, "recent")))
+    stream = deliver(event(2, "old"))
+    os.utime(tmp_path / "raw_logs.parquet/part-001.parquet", (1, 1))
+    assert job.drain(stream).count() == 2
+
+
 def test_only_probe_hits_are_delivered(spark, tmp_path, catalog, deliver):
     job = ProbeWatch(spark, str(tmp_path / "out"), catalog)
     job.drain(deliver(event(1, "a heartbeat"), event(2, "bad.test"), event(3, None)))

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from auditloom import schemas
 from auditloom.plans import audit_tables, watchlists
@@ -110,6 +111,9 @@ def test_compaction_keeps_the_old_table_if_counts_differ(spark, tmp_path, logins
 def test_the_database_holds_each_row_once_and_unchanged(spark):
     odd = {"event_id": 1, "command": "é😀 '\"\0" * 20_000, "send_timestamp": at(micros=7)}
     rows = frame(spark, "command_history", [odd, {"event_id": 2, "host": "", "local_user": "a "}])
+    beyond_sql = F.expr("timestamp '9999-12-31 23:59:59-05:00'")
+    moved = {"event_id": F.col("event_id") + 2, "send_timestamp": beyond_sql}
+    rows = rows.union(rows.withColumns(moved))
     with session_database(spark) as database:
         table = DatabaseTable(spark, database, "commands", schemas.COMMAND_AUDIT)
         table.load(rows.where("event_id = 2"))
