@@ -78,7 +78,10 @@ def _salted(facts: DataFrame, keys: Sequence[str], how: str) -> Join:
     scattered = facts.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), ways))
 
     def join(table: DataFrame) -> DataFrame:
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        # Equal keys hash alike only if they have the same type.
+        typed = {key: F.col(key).try_cast(kind) for key, kind in facts.select(*keys).dtypes}
+        every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+        copied = table.withColumns(typed).withColumn("_salt", every_salt)
         return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
     return join

@@ -40,12 +40,11 @@ class Journal(EventTable):
     """The events that a stream job remembers, each once, with the micro-batch that brought it.
 
     It takes the place of operator state where no watermark may ever drop an event: it costs no
-    executor memory, and a micro-batch reads only the days that it touches.
+    executor memory, and a micro-batch reads only the period that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
         super().__init__(spark, path, f"{schema}, batch_id bigint", time)
-        self._time = time
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a micro-batch and return its events that no earlier one had, also on a replay."""

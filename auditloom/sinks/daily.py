@@ -1,7 +1,7 @@
 """Parquet tables with one folder per day that only ever grow."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,29 +19,45 @@ _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 @dataclass(frozen=True)
 class Period:
-    """A part of a daily table: the named UTC days and, if it is open-ended, all later ones."""
+    """The part of a daily table that some rows can affect.
+
+    It consists of the named UTC days, from microsecond ``first`` to ``last``. Without a ``last``,
+    all later days belong to it too. The day ``None`` stands for rows without a time.
+    """
 
     days: frozenset[str | None]
-    open_ended: bool = False
+    first: int
+    last: int | None
 
     @classmethod
-    def around(
-        cls, rows: DataFrame, time: Column | str, reach: int = 0, open_ended: bool = False
-    ) -> "Period":
-        """The days within ``reach`` microseconds of any row's ``time``."""
-        shifts = (*range(-reach, reach, DAY), reach)
-        instants = (F.timestamp_micros(F.unix_micros(time) + shift) for shift in shifts)
-        days = rows.select(F.explode(F.array(*map(utc_day, instants))).alias("day")).distinct()
-        names = frozenset(day for (day,) in days.selectExpr("string(day)").collect())
-        return cls(names, open_ended)
+    def around(cls, rows: DataFrame, time: Column | str, reach: int = 0) -> "Period":
+        """What lies within ``reach`` microseconds of any row's ``time``."""
+        shifted = (F.unix_micros(time) + shift for shift in (*range(-reach, reach, DAY), reach))
+        instants = rows.select(F.explode(F.array(*shifted)).alias("at"))
+        by_day = instants.groupBy(utc_day(F.timestamp_micros("at")).alias("day"))
+        spans = by_day.agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        days = spans.withColumn("day", F.col("day").cast("string")).collect()
+        bounds = [bound for each in days if each.day for bound in (each.first, each.last)] or [0]
+        return cls(frozenset(each.day for each in days), min(bounds), max(bounds))
+
+    def onwards(self) -> "Period":
+        """The same period without an end."""
+        return replace(self, last=None)
 
     def select(self, folders: set[str]) -> set[str]:
         """Those of a table's day folders that belong to the period."""
         named = {partition_folder("day", day) for day in self.days}
-        if self.open_ended and named:
+        if self.last is None and named:
             return {folder for folder in folders if folder >= min(named)}
         return folders & named
 
+    def holds(self, time: Column) -> Column:
+        """A filter by which Parquet skips the row groups outside the period."""
+        inside = time >= F.timestamp_micros(F.lit(self.first))
+        if self.last is not None:
+            inside &= time <= F.timestamp_micros(F.lit(self.last))
+        return inside | time.isNull()
+
 
 class DailyFolders:
     """Rows filed under ``day=``, the UTC date of their ``time``. One job writes at a time."""
@@ -52,16 +68,17 @@ class DailyFolders:
         self._spark = spark
         self._store = FileStore(spark, path)
         self._schema = as_struct(schema).add("day", "date")
-        self._day = utc_day(time)
+        self._time = F.col(time) if isinstance(time, str) else time
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The stored rows with their ``day``. Files outside ``period`` are not even listed."""
         folders = self._folders(period)
         if not folders:
             return empty_frame(self._spark, self._schema)
-        paths = [self._store.root] if period is None else map(self._store.path, folders)
         reader = self._spark.read.schema(self._schema).option("basePath", self._store.root)
-        return reader.parquet(*paths)
+        if period is None:
+            return reader.parquet(self._store.root)
+        return reader.parquet(*map(self._store.path, folders)).where(period.holds(self._time))
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -69,7 +86,7 @@ class DailyFolders:
 
     def append(self, rows: DataFrame, sort_by: Collection[str] = ()) -> None:
         """Add the rows in evenly sized files; a busy day is written by many tasks."""
-        dated = rows.withColumn("day", self._day).select(*self._schema.names)
+        dated = rows.withColumn("day", utc_day(self._time)).select(*self._schema.names)
         arranged = dated.hint("rebalance", "day").sortWithinPartitions("day", *sort_by)
         arranged.write.options(**_COMMIT_PER_TASK).parquet(self._store.root, "append", "day")
 
@@ -93,16 +110,15 @@ class EventTable(DailyFolders):
     def unseen(self, rows: DataFrame, any_day: bool = False) -> DataFrame:
         """The rows whose id is not stored.
 
-        A redelivery is a copy and falls on the same day, so only the offered days and id range are
+        A redelivery is a copy and has the same time, so only the offered period and id range are
         searched. Pass ``any_day`` where one id can come with different times.
         """
         if self.is_empty():
             return rows
         rows = materialize(rows)
-        by_day = rows.groupBy(self._day.cast("string")).agg(F.min("event_id"), F.max("event_id"))
-        if not (offered := by_day.collect()):
+        [(lowest, highest)] = rows.agg(F.min("event_id"), F.max("event_id")).collect()
+        if lowest is None:
             return rows
-        days, lows, highs = zip(*offered)
-        stored = self.read(None if any_day else Period(frozenset(days))).select("event_id")
-        in_range = stored.where(F.col("event_id").between(min(lows), max(highs)))
-        return rows.join(in_range, "event_id", "left_anti")
+        stored = self.read(None if any_day else Period.around(rows, self._time))
+        stored_ids = stored.select("event_id").where(F.col("event_id").between(lowest, highest))
+        return rows.join(stored_ids, "event_id", "left_anti")

@@ -30,7 +30,7 @@ def console_preview(rows: DataFrame, size: int = 10) -> DataStreamWriter:
 
 
 class EventDump(StreamJob):
-    """Appends every event as text to ``lines``."""
+    """Writes out the events as ``lines`` of text."""
 
     interval = ALERT_INTERVAL
 

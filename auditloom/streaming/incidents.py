@@ -33,9 +33,9 @@ class _AlertHistoryJob(StreamJob):
 
 
 class AlertIncidents(_AlertHistoryJob):
-    """Keeps ``incidents``: runs of alerts of one rule and host that are at most ``gap`` apart.
+    """Folds the alerts of one rule and host into incidents that end after a quiet spell.
 
-    New alerts are merged with the stored incidents they can reach, which may extend or unite them.
+    New alerts are merged with the stored ``incidents`` within ``gap`` and can unite two of them.
     """
 
     def __init__(
@@ -51,7 +51,7 @@ class AlertIncidents(_AlertHistoryJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._alerts.admit(batch, batch_id)
-        period = Period.around(fresh, "received_at", self._gap, open_ended=True)
+        period = Period.around(fresh, "received_at", self._gap).onwards()
         stored = _with_earliest(self._incidents.before(batch_id, period), of=fresh)
         reachable = stored.where(elapsed("ended_at", "earliest") <= self._gap).drop("earliest")
 
@@ -66,7 +66,7 @@ class AlertIncidents(_AlertHistoryJob):
 
 
 class AlertThrottle(_AlertHistoryJob):
-    """Notifies at most once per ``pause`` for each rule and host, and counts what it holds back.
+    """Pauses after each notification for a rule and host, and counts the alerts it holds back.
 
     ``notifications`` gets each sent alert once and is never revised. :meth:`read` gives the
     account in ``ledger``, which an alert read out of order replays from the point it falls in.
@@ -83,7 +83,7 @@ class AlertThrottle(_AlertHistoryJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._alerts.admit(batch, batch_id)
-        period = Period.around(fresh, "received_at", self._pause, open_ended=True)
+        period = Period.around(fresh, "received_at", self._pause).onwards()
         stored = _with_earliest(self._ledger.before(batch_id, period), of=fresh)
         unsettled = stored.where(elapsed("received_at", "earliest") < self._pause)
 
@@ -99,10 +99,11 @@ class AlertThrottle(_AlertHistoryJob):
 
 
 class MissedHeartbeats(StreamJob):
-    """Keeps ``warnings``: silences longer than ``max_silence`` in each host's probe messages.
+    """Warns when a host's probe messages stop arriving.
 
-    All it remembers is ``runs``, the stretches without such a silence. The clock is the latest
-    arrival in the feed, so a job that was stopped does not blame the hosts for it.
+    ``warnings`` lists the silences longer than ``max_silence``. All the job remembers is ``runs``,
+    the stretches between them. The clock is the latest arrival in the feed, so a job that was
+    stopped does not blame the hosts for it.
     """
 
     def __init__(

@@ -93,7 +93,7 @@ class FailureWindows(StreamJob):
 
 
 class OpenSessions(StreamJob):
-    """Keeps ``sessions``, the table of SSH sessions whose latest event is a login.
+    """Keeps a table of the SSH ``sessions`` whose latest event is a login.
 
     The state store holds each session's latest event, also after a logout: that is what stops a
     late or redelivered login from reopening it.
@@ -134,7 +134,7 @@ class OpenSessions(StreamJob):
 
 
 class LastLogins(StreamJob):
-    """Keeps ``last_logins``, each account's latest login, starting from the stored history."""
+    """Keeps a table of each account's latest login, starting from the stored history."""
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(folder)
@@ -174,10 +174,11 @@ class LastLogins(StreamJob):
 
 
 class CommandLogins(StreamJob):
-    """Keeps ``links``: each command with every SSH login of its session up to ``within`` before.
+    """Links each command to the SSH logins of its session, whichever arrives first.
 
-    A command without a login is published at once with nulls, and that row is retracted if a login
-    turns up. The table is thus complete whenever the input ends.
+    A login counts up to ``within`` before the command. A command without one is published at once
+    with nulls, and that row is retracted if a login turns up. The table ``links`` is thus complete
+    whenever the input ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: int = 12 * HOUR):

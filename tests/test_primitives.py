@@ -72,6 +72,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcasts, how):
     assert_same_rows(rows_of(joined), rows_of(skewed.join(table, "key", how)))
 
 
+def test_salting_matches_keys_of_different_widths(spark, no_broadcasts):
+    facts = spark.range(500).selectExpr("int(id % 2) AS id")
+    assert lookup(facts, spark.range(0, 2**40, 2**39), ["id"], "inner").count() == 250
+
+
 def test_range_profiles_with_few_and_many_ranges(spark, chance, tiny_slices):
     keys = ["crowded"] * 8 + ["a", "b"]
     ranges = {(chance.choice(keys), chance.randrange(30), chance.randrange(30)) for _ in range(90)}
