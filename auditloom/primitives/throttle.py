@@ -2,49 +2,58 @@
 
 Which event passes depends on the one that passed before, so the rule is sequential. It does start
 afresh after every quiet spell, though: the busy stretches in between are independent. A short one
-is folded in a single row, and a long one is solved by pointer doubling over many tasks.
+is folded in a single row. A long one is cut into blocks, and pointer doubling finds where the chain
+of passed events enters each block.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.functions.times import slot
+from auditloom.functions.times import floor_div, slot
 from auditloom.primitives.episodes import cell_spans, label_episodes
 from auditloom.primitives.joins import lookup, skewed_join
 from auditloom.primitives.ordered import ordered_scan
 from auditloom.session import min_slice_rows
 from auditloom.workspace import materialize, materialize_as_table
 
-# A folded event is two numbers, so one row can hold many of the smallest slices.
-_SLICES_PER_FOLD = 50
+# An event is a few numbers here, so one task can hold many of the smallest slices at once.
+_SLICES_PER_BLOCK = 25
+
+_PLACE = ["stretch", "place"]
 
 
 def throttle(events: DataFrame, keys: Sequence[str], time: str, pause: int) -> DataFrame:
     """The events that come at least ``pause`` microseconds after their key's last passed one.
 
-    Events are distinct and ordered by ``time``, then ``event_id``. The result has those two, the
+    Events are ordered by ``time``, then by their unique ``event_id``. The result has those two, the
     keys and ``n_held``: how many events were held back before the next one passed.
     """
+    block_size = _SLICES_PER_BLOCK * min_slice_rows(events.sparkSession)
     events = materialize(events.select(F.struct(*keys).alias("key"), time, "event_id"))
-    cells = cell_spans(events, ["key"], time, pause, F.count("*").alias("size"))
-    labelled = label_episodes(cells, ["key"], pause)
-    size = F.expr("sum(size) OVER (PARTITION BY key, episode)")
-    is_long = (size > _SLICES_PER_FOLD * min_slice_rows(events.sparkSession)).alias("is_long")
-    stretches = materialize(labelled.select("key", "cell", "episode", is_long))
+    totals = F.count("*").alias("size"), F.min("event_id").alias("smallest_id")
+    cells = label_episodes(cell_spans(events, ["key"], time, pause, *totals), ["key"], pause)
+    whole = Window.partitionBy("key", "episode")
+    stretch = F.min("smallest_id").over(whole).alias("stretch")
+    is_long = (F.sum("size").over(whole) > block_size).alias("is_long")
+    stretches = materialize(cells.select("key", "cell", stretch, is_long))
     placed = lookup(events.withColumn("cell", slot(time, pause)), stretches, ["key", "cell"])
     placed = placed.withColumn("at", F.unix_micros(time))
 
     passed = _by_folding(placed.where("NOT is_long"), pause)
-    if stretches.where("is_long").count():
-        passed = passed.unionByName(_by_doubling(placed.where("is_long"), pause))
+    long_ones = stretches.where("is_long").select("key", "stretch")
+    if long_ones.count():
+        chained = _by_blocks(_links(placed.where("is_long"), pause), block_size)
+        passed = passed.unionByName(chained.join(long_ones.distinct(), "stretch").drop("stretch"))
     return passed.select("event_id", "key.*", F.timestamp_micros("at").alias(time), "n_held")
 
 
 def _by_folding(events: DataFrame, pause: int) -> DataFrame:
-    stretch = F.sort_array(F.collect_list(F.struct("at", "event_id"))).alias("stretch")
-    ordered, passed = F.col("stretch"), F.col("passed")
+    """The passed events of stretches that are known to fit in one block."""
+    in_order = F.sort_array(F.collect_list(F.struct("at", "event_id"))).alias("ordered")
+    ordered, passed = F.col("ordered"), F.col("passed")
 
     def consider(so_far: Column, index: Column) -> Column:
         waited = ordered[index]["at"] - ordered[F.element_at(so_far, -1)]["at"]
@@ -56,37 +65,69 @@ def _by_folding(events: DataFrame, pause: int) -> DataFrame:
 
     indexes = F.sequence(F.lit(0), F.size(ordered) - 1)
     return (
-        events.groupBy("key", "episode")
-        .agg(stretch)
+        events.groupBy("key", "stretch")
+        .agg(in_order)
         .withColumn("passed", F.aggregate(indexes, F.array(F.lit(0)), consider))
         .select("key", F.inline(F.transform(passed, describe)))
     )
 
 
-def _by_doubling(events: DataFrame, pause: int) -> DataFrame:
-    """Point each event to the one that would pass after it, and follow the chain from the first."""
-    stretch = ["key", "episode"]
-    place = [*stretch, "place"]
-    # An event's own mark counts the events before it; its echo counts those before the pause ends.
+def _links(events: DataFrame, pause: int) -> DataFrame:
+    """Each event's ``place`` in its stretch, and the place of the one that would pass ``next``."""
+    # An event's own mark counts the events up to it; its echo counts those before the pause ends.
     marks = F.expr(f"stack(2, at, 1, at + {pause}L, 0) AS (instant, own)")
     counted = ordered_scan(
-        events.select(*stretch, "at", "event_id", marks),
-        stretch,
+        events.select("stretch", "at", "event_id", marks),
+        ["stretch"],
         ["instant", "own", "event_id"],
         running={"seen": F.col("own")},
     )
-    links = materialize_as_table(
-        counted.groupBy(*stretch, "at", "event_id").agg(
-            (F.min("seen") - 1).alias("place"), F.max("seen").alias("next")
-        )
+    return counted.groupBy("stretch", "at", "event_id").agg(
+        (F.min("seen") - 1).alias("place"), F.max("seen").alias("next")
     )
-    chain, jumps = links.where("place = 0").select(*place), links.select(*place, "next")
-    while (reached := materialize(chain.join(jumps, place).select(*stretch, "next"))).count():
+
+
+def _by_blocks(links: DataFrame, block_size: int) -> DataFrame:
+    """The events on the chain of links that starts at each stretch's first event."""
+    block = ["stretch", "block"]
+    links = materialize(links.withColumn("block", floor_div(F.col("place"), block_size)))
+    exits = links.groupBy(*block).applyInArrow(_skip_to_exit, links.schema)
+    entries = _chain(exits.select(*_PLACE, "next")).withColumn("entered", F.lit(True))
+    marked = links.join(entries, _PLACE, "left")
+    walked = marked.groupBy(*block).applyInArrow(_walk_from_entry, marked.schema)
+    return walked.selectExpr("stretch", "at", "event_id", "next - place - 1 AS n_held")
+
+
+def _chain(jumps: DataFrame) -> DataFrame:
+    """The places reached from place 0. Each pass doubles both the chain and the jumps' length."""
+    jumps = materialize_as_table(jumps)
+    chain = jumps.where("place = 0").select(*_PLACE)
+    while (reached := materialize(chain.join(jumps, _PLACE).drop("place"))).count():
         chain = materialize_as_table(chain.union(reached))
-        onward = jumps.selectExpr(*stretch, "place AS next", "next AS beyond")
-        doubled = skewed_join(jumps, onward, [*stretch, "next"], "inner")
+        onward = jumps.selectExpr("stretch", "place AS next", "next AS beyond")
+        doubled = skewed_join(jumps, onward, ["stretch", "next"], "inner")
         # Chains run together, so ever fewer events are the target of a jump; the rest can go.
-        live = doubled.join(chain.union(jumps.drop("place")).distinct(), place, "left_semi")
-        jumps = materialize_as_table(live.selectExpr(*place, "beyond AS next"))
-    on_chain = links.join(chain, place, "left_semi")
-    return on_chain.selectExpr("key", "at", "event_id", "next - place - 1 AS n_held")
+        live = doubled.join(chain.union(jumps.drop("place")).distinct(), _PLACE, "left_semi")
+        jumps = materialize_as_table(live.selectExpr(*_PLACE, "beyond AS next"))
+    return chain
+
+
+def _skip_to_exit(block: pa.Table) -> pa.Table:
+    """Point each link of one block at the first place beyond the block that it leads to."""
+    block = block.sort_by("place")
+    start = block["place"][0].as_py()
+    targets = block["next"].to_numpy() - start
+    while (inside := targets < len(block)).any():
+        targets[inside] = targets[targets[inside]]
+    return block.drop_columns("next").append_column("next", pa.array(targets + start))
+
+
+def _walk_from_entry(block: pa.Table) -> pa.Table:
+    """The links of one block that the chain passes through; none if it jumps over the block."""
+    block = block.sort_by("place")
+    targets = block["next"].to_numpy() - block["place"][0].as_py()
+    visited, index = [], block["entered"].index(True).as_py()
+    while 0 <= index < len(block):
+        visited.append(index)
+        index = targets[index]
+    return block.take(pa.array(visited, pa.int64()))

@@ -141,6 +141,7 @@ def test_similar_sets(spark, chance, tiny_slices, max_bucket):
 def test_throttle_on_short_and_long_stretches(spark, chance, tiny_slices):
     keys = ["busy"] * 6 + [None, "calm"]
     events = [(chance.choice(keys), chance.randrange(300), number) for number in range(500)]
+    events += [("busy", 100 + number % 3, number) for number in range(500, 700)]
     passed = {}
     for key, time, number in sorted(events, key=lambda event: event[1:]):
         so_far = passed.setdefault(key, [])
