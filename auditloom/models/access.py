@@ -73,6 +73,9 @@ class AccessModel:
         popularity = (F.col("n_accounts") + 1) / (n_uses + 1)
         expected = (1 - _POPULARITY_WEIGHT) * F.col("peer_share") + _POPULARITY_WEIGHT * popularity
         chance = (F.col("n_own") + _PEER_WEIGHT * expected) / (F.col("n_logins") + _PEER_WEIGHT)
+        # A new account is a surprise in itself: as rare as first logins were in the history.
+        novelty = accounts.selectExpr("(count(*) + 1) / (coalesce(sum(n_logins), 0) + 1)").scalar()
+        chance *= F.when(F.col("n_logins") == 0, novelty).otherwise(1.0)
         familiarity = (
             F.when(F.col("n_own") > 0, "used before")
             .when(F.col("peer_share") > 0, "used by peers")

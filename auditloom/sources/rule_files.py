@@ -30,7 +30,8 @@ def parse_rule_file(text: str) -> pa.StructArray:
     """
     try:
         document = yaml.safe_load(text)
-    except (yaml.YAMLError, ValueError, LookupError, AttributeError, RecursionError) as error:
+    except Exception as error:
+        # Besides YAMLError, the loader lets through whatever a malformed date or number raises.
         raise RuleFileError(f"Not valid YAML: {error}") from error
     if not isinstance(document, dict):
         raise RuleFileError("The top level must map rule names to rules")
