@@ -1,5 +1,7 @@
 """Group accounts with similar habits."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,8 @@ _COUNTS = ("n_starts", "n_failures", "n_commands", "n_hosts", "n_sources")
 _FEATURES = (*_COUNTS, "off_hours_share")
 
 # Random starts always have enough centres, which the spread-out ones may lack on few points.
-_STARTS = ("k-means||",) * 4 + ("random",) * 2
+_STARTS = ("k-means||", "k-means||", "k-means||", "random")
+_RUNS = 5
 _MAX_ITERATIONS = 100
 _CENTRE_TOLERANCE = 0.005
 
@@ -59,16 +62,16 @@ def _scaling(accounts: DataFrame) -> DataFrame:
 def _centres(points: DataFrame, n_clusters: int) -> list[list[float]]:
     """The centres of the best of several k-means runs, each of which can end in a local optimum."""
     distinct = materialize(points.groupBy("point").agg(F.count("*").alias("weight")))
-    few = distinct.take(n_clusters + 1)
-    if len(few) <= n_clusters:
-        return sorted(row.point for row in few)
+    n_points = distinct.count()
+    if n_points <= n_clusters:
+        return sorted(row.point for row in distinct.collect())
     training = distinct.select(array_to_vector("point").alias("features"), "weight")
 
     def attempt(seed: int) -> tuple[int, float, list[list[float]]]:
         model = KMeans(
             k=n_clusters,
             seed=seed,
-            initMode=_STARTS[seed],
+            initMode=_STARTS[seed % len(_STARTS)],
             weightCol="weight",
             maxIter=_MAX_ITERATIONS,
             tol=_CENTRE_TOLERANCE,
@@ -77,7 +80,10 @@ def _centres(points: DataFrame, n_clusters: int) -> list[list[float]]:
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
         return n_empty, model.summary.trainingCost, centres
 
-    return min(run_concurrently(points.sparkSession, attempt, range(len(_STARTS))))[-1]
+    # On few points a local optimum can be far off, and a run costs next to nothing.
+    n_runs = _RUNS if n_points > 20 * n_clusters else 4 * _RUNS
+    attempts = (partial(attempt, seed) for seed in range(n_runs))
+    return min(run_concurrently(points.sparkSession, *attempts))[-1]
 
 
 def _distance_to(centre: Column) -> Column:

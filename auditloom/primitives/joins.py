@@ -47,7 +47,8 @@ def selective_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> D
         key = F.xxhash64(*keys)
         word = F.pmod(F.shiftright(key, 6), n_words)
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, 64))
-        bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        typed = _typed_like(facts, table, keys)
+        bitmap = typed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
         is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
         facts = facts.join(F.broadcast(bitmap), is_marked, "left_semi")
     return lookup(facts, table, keys, "inner")
@@ -78,10 +79,14 @@ def _salted(facts: DataFrame, keys: Sequence[str], how: str) -> Join:
     scattered = facts.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), ways))
 
     def join(table: DataFrame) -> DataFrame:
-        # Equal keys hash alike only if they have the same type.
-        typed = {key: F.col(key).try_cast(kind) for key, kind in facts.select(*keys).dtypes}
         every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-        copied = table.withColumns(typed).withColumn("_salt", every_salt)
+        copied = _typed_like(facts, table, keys).withColumn("_salt", every_salt)
         return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
     return join
+
+
+def _typed_like(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table with the key types of the facts: equal keys hash alike only within one type."""
+    types = facts.select(*keys).dtypes
+    return table.withColumns({key: F.col(key).try_cast(kind) for key, kind in types})

@@ -1,18 +1,18 @@
 """The Spark session for command-line runs, and the session settings that the library reads."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_BROADCAST_BYTES = "spark.auditloom.maxBroadcastBytes"
 MIN_SLICE_ROWS = "spark.auditloom.minSliceRows"
 
+_CONCURRENT_JOBS = 8
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # A stream checkpoints in every micro-batch, so Spark must drop the checkpoints it is done with.
@@ -56,10 +56,8 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs side by side, so that one fills the gaps that another leaves."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [each.result() for each in running]

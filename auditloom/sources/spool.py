@@ -59,7 +59,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add ``ok`` and the event's columns, which are null for a bad line.
 
     A line is good if it is one JSON object with a 64-bit integer ``event_id`` whose ``headers`` are
-    an object, null or absent. Of repeated members the last counts.
+    an object, null or absent. Of repeated members the last counts. A body or header value that is
+    no string becomes its compact JSON text, and an escaped lone surrogate a question mark.
     """
     line, event, ok = F.col("line"), F.col("_event"), F.col("ok")
     parsed = evaluate_once(lines.where(line.rlike(r"\S")), _event=_parse(line, schemas.SPOOL_EVENT))

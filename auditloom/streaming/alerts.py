@@ -80,6 +80,7 @@ class RevisionTags(StreamJob):
         qualified = F.concat_ws("/", "revision", "rule_name")
         self._matcher = RuleMatcher(revisions.catalog().withColumn("rule_name", qualified))
         super().__init__(folder, self._matcher.row_wise)
+        # Two numbers per file that someone deployed, however large the files and the feed are.
         deployments = revisions.accepted().select(F.unix_micros("deployed_at"), "revision")
         self._deployments = sorted(deployments.collect())
         schema = "event_id bigint, revision bigint, event string"

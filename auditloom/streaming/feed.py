@@ -9,6 +9,7 @@ from auditloom.analytics.feed_health import BATCH_WIDTH, batch_start
 from auditloom.functions.headers import header
 from auditloom.functions.times import sender_time
 from auditloom.operators import audit, envelope
+from auditloom.session import run_concurrently
 from auditloom.sinks.batches import BatchFolders
 from auditloom.sinks.daily import EventTable
 from auditloom.sinks.database import Database
@@ -114,8 +115,11 @@ class EventArchive(StreamJob):
         return envelope.validate(events)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.add(batch.where("valid"))
-        self.quarantine.add(batch.where("NOT valid"))
+        run_concurrently(
+            batch.sparkSession,
+            lambda: self.archive.add(batch.where("valid")),
+            lambda: self.quarantine.add(batch.where("NOT valid")),
+        )
 
     def read(self) -> DataFrame:
         """What is stored, per area and day."""

@@ -14,6 +14,7 @@ from auditloom.functions.times import HOUR, MINUTE, elapsed, slot
 from auditloom.operators import audit, envelope
 from auditloom.operators.audit import SESSION_KEY
 from auditloom.primitives.joins import lookup
+from auditloom.session import run_concurrently
 from auditloom.sinks.batches import ChangeLog, Journal
 from auditloom.sinks.daily import EventTable, Period
 from auditloom.sinks.versioned import VersionedTable
@@ -64,8 +65,11 @@ class FailureWindows(StreamJob):
         batch = materialize(batch)
         clock_error = F.abs(elapsed("send_timestamp", "received_at"))
         timely = F.coalesce(clock_error <= self._max_clock_error, F.lit(False))
-        self.set_aside.add(batch.where(~timely))
-        fresh = self._failures.admit(batch.where(timely), batch_id)
+        fresh, _ = run_concurrently(
+            batch.sparkSession,
+            lambda: self._failures.admit(batch.where(timely), batch_id),
+            lambda: self.set_aside.add(batch.where(~timely)),
+        )
 
         window = ["remote_ip", "window_start"]
         period = Period.around(fresh, "send_timestamp", self._length)

@@ -1,5 +1,6 @@
 """Rows and tables for tests. Every log line, name and address here is made up."""
 
+import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -88,6 +89,21 @@ def write_site(data_dir: Path, **tables: Iterable[dict]) -> str:
     return str(data_dir)
 
 
+def mangled(texts: list[str], insertions: list[str], count: int) -> list[str]:
+    """Texts corrupted on purpose: cut, spliced with another, or given one of the insertions."""
+    chance = random.Random(0)
+
+    def mangle(text: str) -> str:
+        for _ in range(chance.randint(1, 2)):
+            start = chance.randint(0, len(text))
+            end = start + chance.choice([0, 0, 1, 1, 5, 40])
+            filling = chance.choice(["", chance.choice(texts), *insertions])
+            text = text[:start] + filling + text[end:]
+        return text
+
+    return [mangle(text) for text in chance.choices(texts, k=count)]
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of a table in a data folder."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -7,8 +7,8 @@ import pytest
 
 from auditloom.operators import audit, envelope, extraction
 from auditloom.plans import events as event_jobs
-from tests.builders import ABSENT, event, logs, write_site
-from tests.comparison import rows_of
+from tests.builders import ABSENT, event, logs, mangled, write_site
+from tests.comparison import assert_matches_sql, rows_of
 
 DC_LOGIN = "An account was successfully logged on. Subject: Account Name:DC1$ New Logon: "
 DC_FAILURE = "An account failed to log on. Account For Which Logon Failed: "
@@ -143,6 +143,19 @@ def test_events_without_program_headers_are_recovered_once(spark, tmp_path):
     ]
 
 
+def test_mangled_messages_are_read_as_plain_sql_reads_them(spark, tmp_path):
+    insertions = [*" \t\n\r\f\x85\xa0\u2028$:-.7٣😀", "Accepted", "invalid user", "User Logoff"]
+    bodies = [
+        (program, body)
+        for program, cases in {"sshd": SSH_CASES, "NT": WINDOWS_CASES}.items()
+        for body in mangled(list(filter(None, cases)), insertions, 10_000)
+    ]
+    events = [event(n, body, programname=ABSENT, via=via) for n, (via, body) in enumerate(bodies)]
+    data = write_site(tmp_path, raw_logs=events)
+    for job in (event_jobs.parse_logs, event_jobs.infer_program, event_jobs.dc_machine_logoff):
+        assert_matches_sql(job(spark, data), job.__name__, data)
+
+
 def test_very_long_messages_are_handled_whole(spark):
     command = "x" * 500_000
     body = f"User ann attempting to execute command {command} on command line"
