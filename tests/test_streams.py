@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from auditloom.operators.rules import RuleMatcher, rule_catalog
 from auditloom.plans import streams
 from auditloom.plans.index import JOBS, has_sql
-from auditloom.sinks.daily import DailyFolders
 from auditloom.sources.tables import stream_events
 from auditloom.streaming.alerts import MonitoringAlerts, ProbeWatch
 from auditloom.streaming.feed import EventArchive, EventDump
@@ -25,6 +24,16 @@ EXACT_STREAMS = [
     name for name, job in JOBS.items() if job.__module__ == streams.__name__ and has_sql(name)
 ]
 
+# The table that each job with several of them writes last in a micro-batch.
+LAST_TABLES = {
+    "audit_stream": "commands",
+    "stream_event_archive": "quarantine",
+    "stream_failure_windows": "warnings",
+    "stream_command_logins": "links",
+    "stream_alert_incidents": "incidents",
+    "stream_alert_throttle": "ledger",
+}
+
 
 @pytest.fixture
 def catalog(spark):
@@ -61,28 +70,30 @@ class TestExactStreams:
         replayed[name].result()
 
 
-@pytest.mark.parametrize(
-    ("name", "appends_before_stop"),
-    [
-        ("audit_stream", 1),
-        ("stream_failure_windows", 2),
-        ("stream_command_logins", 1),
-        ("stream_alert_incidents", 1),
-        ("stream_alert_throttle", 2),
-    ],
-)
-def test_stop_between_two_writes(spark, tmp_path, monkeypatch, name, appends_before_stop):
+def check_stop(folder: Path, spark: SparkSession, name: str) -> None:
     tables = awkward_site.tables(seed=3)
     events = sorted(tables.pop("raw_logs"), key=lambda row: row["received_at"])
-    data, output = write_site(tmp_path, raw_logs=events[:200], **tables), str(tmp_path / "out")
-    JOBS[name](spark, data, output)
-    add_file(tmp_path, "raw_logs", events[190:])
-
-    allowed = [DailyFolders.append] * appends_before_stop
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="IndexError"):
-        patch.setattr(DailyFolders, "append", lambda *args, **named: allowed.pop()(*args, **named))
-        JOBS[name](spark, data, output)
-    assert_matches_sql(JOBS[name](spark, data, output), name, data)
+    data, output = write_site(folder / name, raw_logs=events[:200], **tables), folder / name / "out"
+    JOBS[name](spark, data, str(output))
+    add_file(folder / name, "raw_logs", events[190:])
+    # A file in place of Spark's staging folder makes the write to that one table fail.
+    obstacle = output / LAST_TABLES[name] / "_temporary"
+    obstacle.touch()
+    with pytest.raises(StreamingQueryException, match="_temporary"):
+        JOBS[name](spark, data, str(output))
+    obstacle.unlink(missing_ok=True)
+    assert_matches_sql(JOBS[name](spark, data, str(output)), name, data)
+
+
+@pytest.fixture(scope="class")
+def stopped(side_by_side, tmp_path_factory):
+    return side_by_side(partial(check_stop, tmp_path_factory.mktemp("stops")), {})
+
+
+@pytest.mark.parametrize("name", LAST_TABLES)
+class TestStreamsWithSeveralTables:
+    def test_stop_between_two_writes(self, stopped, name):
+        stopped[name].result()
 
 
 def test_alerts_flow_while_the_job_runs(spark, tmp_path, catalog, deliver):
