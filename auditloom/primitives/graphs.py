@@ -3,6 +3,7 @@
 Edges have the columns ``source`` and ``target``; results are keyed by ``node``.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count, pairwise, product
 
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.primitives.joins import lookup, repeated_join, skewed_join
-from auditloom.workspace import materialize, materialize_as_table
+from auditloom.workspace import materialize, materialize_as_table, settle
 
-_PASSES_PER_TABLE = 5
+_EDGES_PER_LOT = 500_000
 _RANK_STEPS_PER_PASS = 8
 _SPREAD_STEPS_PER_PASS = 4
 _ITERATES = ("x0", "x1", "x2", "x3", "x4")
@@ -40,31 +41,44 @@ def follow_to_root(links: DataFrame) -> DataFrame:
             F.col("hops") + F.coalesce("up.hops", F.lit(0)),
             F.coalesce("up.done", F.lit(True)),
         )
-        state = _settle(state.where("done").union(advanced), number)
+        state = settle(state.where("done").union(advanced), number)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of an undirected graph, the smallest node of its ``component``.
 
     Each pass hooks every node to its smallest neighbour and merges each resulting tree. Before
-    that, like a combiner, each task shortens the paths that lie within one of its batches. A node
-    without neighbours can be included as an edge to itself.
+    that, like a combiner, each task shortens the paths that lie within one bounded lot of edges. A
+    node without neighbours can be included as an edge to itself.
     """
     edges = materialize(edges.select("source", "target").distinct())
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
     edges = edges.where("source != target")
     for number in count(1):
-        if edges.count() == 0:
+        n_lots = math.ceil(edges.count() / _EDGES_PER_LOT)
+        if n_lots == 0:
             return labels.select("node", "component")
-        edges = materialize(edges.mapInArrow(_as_stars, edges.schema))
+        edges = materialize(edges.coalesce(n_lots).mapInArrow(_as_stars, edges.schema))
         hooks = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("parent"))
-        roots = materialize(follow_to_root(hooks).drop("hops"))
-        labels = _settle(_to_roots(labels, "component", roots), number)
+        roots = materialize(follow_to_root(hooks).drop("hops").coalesce(n_lots))
+        labels = settle(_to_roots(labels, "component", roots), number)
         edges = _to_roots(_to_roots(edges, "source", roots), "target", roots)
         edges = materialize_as_table(edges.where("source != target").distinct())
 
 
+def merge_sets(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Union-find inside a task: each element's smallest fellow, once the pairs in ``ends`` merge.
+
+    ``roots`` is the same for the sets so far, and ``ends`` has two rows of elements.
+    """
+    while (ends := ends[:, roots[ends[0]] != roots[ends[1]]]).size:
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def earliest_arrival(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """When each ``node`` is first reached from the seeds over edges that are used at one instant.
 
@@ -79,7 +93,7 @@ def earliest_arrival(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     for number in count(1):
         for _ in range(_SPREAD_STEPS_PER_PASS):
             reached = step(reached)
-        reached = _settle(reached.dropna(subset="since"), number)
+        reached = settle(reached.dropna(subset="since"), number)
         if reached.where("NOT since <=> before").count() == 0:
             return reached.select("node", F.col("since").alias("at"))
 
@@ -105,7 +119,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         state = ranks.withColumns(dict.fromkeys(_ITERATES, F.col("score")))
         for _ in range(_RANK_STEPS_PER_PASS):
             state = step(state)
-        ranks, residual = _extrapolate(_settle(state, number))
+        ranks, residual = _extrapolate(settle(state, number))
         if residual <= tolerance:
             total = ranks.select(F.sum("score")).scalar()
             return nodes.join(ranks, "node").withColumn("score", F.col("score") / total)
@@ -149,17 +163,25 @@ def _stepper(
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by edges from every node to the smallest one it reaches there."""
+    """Replace each lot of edges by edges from every node to the smallest one it reaches there."""
+    for lot in _lots(batches):
+        nodes = pc.unique(pa.concat_arrays(lot.columns)).sort()
+        ends = np.array([pc.index_in(column, nodes).to_numpy() for column in lot.columns])
+        roots = merge_sets(np.arange(len(nodes)), ends)
+        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"source": nodes.take(leaves), "target": nodes.take(roots[leaves])})
+
+
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches, joined into lots of about ``_EDGES_PER_LOT`` rows."""
+    held = []
     for batch in batches:
-        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        ends = np.array([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
-        parent = np.arange(len(nodes))
-        while (parent[ends[0]] != parent[ends[1]]).any():
-            np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-        leaves = np.flatnonzero(parent != np.arange(len(nodes)))
-        yield pa.record_batch({"source": nodes.take(leaves), "target": nodes.take(parent[leaves])})
+        held.append(batch)
+        if sum(map(len, held)) >= _EDGES_PER_LOT:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -167,12 +189,3 @@ def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     keyed = rows.select(F.struct("*").alias("row"), F.col(column).alias("node"))
     rooted = F.col("row").withField(column, F.coalesce("root", "node")).alias("row")
     return lookup(keyed, roots, ["node"]).select(rooted).select("row.*")
-
-
-def _settle(state: DataFrame, pass_number: int) -> DataFrame:
-    """Cut the lineage after a pass.
-
-    A checkpoint inherits its plan's size estimate, which every join multiplies until the
-    optimizer spends its time on huge numbers. Writing a table now and then resets the estimate.
-    """
-    return materialize(state) if pass_number % _PASSES_PER_TABLE else materialize_as_table(state)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_PASSES_PER_TABLE = 5
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
@@ -59,3 +60,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def settle(state: DataFrame, pass_number: int) -> DataFrame:
+    """Cut the lineage after a pass of an iteration; the first pass has the number 1.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies until the
+    optimizer spends its time on huge numbers. Writing a table now and then resets the estimate.
+    """
+    return materialize(state) if pass_number % _PASSES_PER_TABLE else materialize_as_table(state)
