@@ -7,12 +7,33 @@ hold out a fold of the documents, so that every report also measures its model.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditloom.functions.columns import array_literal
 from auditloom.llm import bpe
+from auditloom.llm.context_mixing import train_context_mixing
 from auditloom.llm.decontamination import find_contamination
+from auditloom.llm.documents import whole_text
 from auditloom.llm.exact_dedup import exact_copies, sha256
 from auditloom.llm.language import train_language_model
+from auditloom.llm.pii.examples import synthetic_examples
+from auditloom.llm.pii.redaction import train_redactor
 from auditloom.llm.quality import train_quality_model
+from auditloom.llm.sharding import assign_shards, links_by_key
+from auditloom.llm.simhash import near_copies
+from auditloom.llm.unigrams import UnigramModel
+from auditloom.llm.url_filter import judge_urls
 from auditloom.sources.tables import table_path
+from auditloom.workspace import materialize
+
+N_SHARDS = 40
+# What a stored document takes besides its text.
+RECORD_BYTES = 16
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -20,6 +41,26 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data; the counts and ``base_sha256`` are of certain ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
+
+    found = train_redactor(synthetic_examples(spark)).redact(read_corpus_table(spark, data_dir))
+    base = F.filter("spans", lambda span: span.certain)
+    return found.select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        sha256(listed(base)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        sha256(F.col("redacted")).alias("redacted_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good text, learned from the labels of two thirds of them."""
     held_out = _in_fold(1, of=3)
@@ -62,6 +103,51 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_digests(bpe.round_trip(read_corpus_table(spark, data_dir), bpe.Codec.load()))
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of near-equal bytes that keep equal texts together."""
+    items = read_corpus_table(spark, data_dir).select(
+        "doc_id",
+        (F.octet_length(whole_text()).cast("bigint") + RECORD_BYTES).alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.unhex(sha256(whole_text())).alias("digest"),
+    )
+    items = materialize(items)
+    return assign_shards(items, links_by_key(items, "digest"), N_SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing and by unigrams of four fifths of them."""
+    held_out = _in_fold(1, of=5)
+    docs = read_corpus_table(spark, data_dir)
+    mixing, unigrams = train_context_mixing(docs.where(~held_out)), UnigramModel(docs.where(~held_out))
+    return unigrams.score(mixing.score(docs), "score", "bits_per_byte").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which of the rules."""
+    rules = spark.range(1).select(F.explode(array_literal(URL_RULES, "array<string>")).alias("rule"))
+    rules = rules.selectExpr("rule[0] AS host", "rule[1] AS path", "rule[2] AS verdict")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that links of up to four bits lead to."""
+    hexadecimal = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return near_copies(read_corpus_table(spark, data_dir)).withColumn("fingerprint", hexadecimal)
+
+
 def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
     """The report on rows from :func:`bpe.round_trip`, followed by the columns ``more``."""
     digests = sha256(F.col("packed_ids")), sha256(F.col("decoded"))
