@@ -149,7 +149,7 @@ def attack_campaigns(logins: DataFrame, max_sources: int = 20) -> DataFrame:
     )
     members = connected_components(edges).toDF("remote_ip", "campaign")
     sizes = members.groupBy("campaign").agg(F.count("*").alias("n_sources"))
-    return lookup(members, sizes, ["campaign"]).select("remote_ip", "campaign", "n_sources")
+    return members.join(sizes, "campaign").select("remote_ip", "campaign", "n_sources")
 
 
 def similar_attack_sources(

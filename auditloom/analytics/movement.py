@@ -24,10 +24,16 @@ def host_hops(logins: DataFrame, inventory: DataFrame) -> DataFrame:
     return hops.where("source != target").distinct()
 
 
-def session_origins(logins: DataFrame, inventory: DataFrame, within: int = 12 * HOUR) -> DataFrame:
+def session_origins(
+    logins: DataFrame,
+    inventory: DataFrame,
+    within: int = 12 * HOUR,
+    fresh_starts: DataFrame | None = None,
+) -> DataFrame:
     """For each session start, the first login of its chain of hops, and the number of hops.
 
-    A hop's parent is the same account's latest earlier login on the machine it came from.
+    A hop's parent is the same account's latest earlier login on the machine it came from. A login
+    whose ``event_id`` is in ``fresh_starts`` begins a chain of its own, wherever it came from.
     """
     starts = timed_starts(logins).dropna(subset="host").selectExpr(
         "event_id", "lower(host) AS host", "local_user", "send_timestamp", "remote_ip"
@@ -47,6 +53,8 @@ def session_origins(logins: DataFrame, inventory: DataFrame, within: int = 12 *
     )
     recent = elapsed("parent.send_timestamp", "send_timestamp") <= within
     links = linked.where(~F.col("arrives") & recent)
+    if fresh_starts is not None:
+        links = links.join(fresh_starts, "event_id", "left_anti")
     chains = follow_to_root(links.selectExpr("event_id AS node", "parent.event_id AS parent"))
     chains = chains.toDF("event_id", "origin_event_id", "hops")
 
@@ -62,10 +70,12 @@ def break_in_commands(logins: DataFrame, commands: DataFrame, inventory: DataFra
     """Commands typed in a session that began with a guessed password, there or some hops earlier.
 
     Only a command that shares its login's tag counts; the account alone could be its real owner.
+    The origin is the nearest guessed login, which may itself have come from another machine.
     """
-    break_ins = success_after_failures(logins).select(F.col("event_id").alias("origin_event_id"))
-    origins = session_origins(logins, inventory).withColumnRenamed("event_id", "login_event_id")
-    sessions = lookup(origins, break_ins, ["origin_event_id"], "left_semi")
+    break_ins = materialize(success_after_failures(logins).select("event_id"))
+    origins = session_origins(logins, inventory, fresh_starts=break_ins)
+    sessions = lookup(origins, break_ins.toDF("origin_event_id"), ["origin_event_id"], "left_semi")
+    sessions = sessions.withColumnRenamed("event_id", "login_event_id")
     attributed = attribute_commands(commands, logins).where("matched_by = 'tag'")
     suspect = selective_join(attributed, sessions, ["login_event_id"])
     found = selective_join(commands, suspect, ["event_id"])
@@ -75,10 +85,11 @@ def break_in_commands(logins: DataFrame, commands: DataFrame, inventory: DataFra
 def lateral_exposure(logins: DataFrame, inventory: DataFrame) -> DataFrame:
     """When each host could first be reached by hops from a host whose password was guessed."""
     guessed = success_after_failures(logins).groupBy(F.lower("host").alias("node"))
-    break_ins = materialize(guessed.agg(F.min("send_timestamp").alias("at")))
-    exposed = earliest_arrival(break_ins, host_hops(logins, inventory))
+    break_ins = materialize(guessed.agg(F.min(F.unix_micros("send_timestamp")).alias("at")))
+    hops = host_hops(logins, inventory).withColumn("at", F.unix_micros("at"))
+    exposed = earliest_arrival(break_ins, hops)
     return exposed.join(break_ins.toDF("node", "broken_at"), "node", "left").selectExpr(
-        "node AS host", "at AS exposed_at", "at <=> broken_at AS direct"
+        "node AS host", "timestamp_micros(at) AS exposed_at", "at <=> broken_at AS direct"
     )
 
 

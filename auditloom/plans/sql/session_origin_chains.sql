@@ -1,20 +1,10 @@
--- uses: stored_starts, address_owners
-WITH RECURSIVE starts AS (
-    SELECT event_id, lower(host) AS host, local_user, sent_us, remote_ip, source
-    FROM stored_starts LEFT JOIN address_owners ON host_ip = remote_ip
-    WHERE host || local_user IS NOT NULL AND sent_us IS NOT NULL
-), links AS MATERIALIZED (
-    SELECT DISTINCT ON (c.event_id) c.event_id, c.remote_ip, p.event_id AS parent
-    FROM starts c LEFT JOIN starts p
-        ON p.host = c.source AND p.local_user = c.local_user
-        AND c.sent_us - p.sent_us BETWEEN 1 AND 43_200_000_000
-    ORDER BY p.sent_us DESC, p.event_id DESC
-), chains AS (
+-- uses: session_links
+WITH RECURSIVE chains AS (
     SELECT event_id, event_id AS origin_event_id, remote_ip AS origin_ip, 0 AS hops
-    FROM links
+    FROM session_links
     WHERE parent IS NULL
     UNION ALL
-    SELECT links.event_id, origin_event_id, origin_ip, hops + 1
-    FROM chains JOIN links ON links.parent = chains.event_id
+    SELECT link.event_id, origin_event_id, origin_ip, hops + 1
+    FROM chains JOIN session_links link ON link.parent = chains.event_id
 )
 SELECT * FROM chains

@@ -18,7 +18,6 @@ from auditloom.workspace import materialize, materialize_as_table, settle
 
 _EDGES_PER_LOT = 500_000
 _RANK_STEPS_PER_PASS = 8
-_SPREAD_STEPS_PER_PASS = 4
 _ITERATES = ("x0", "x1", "x2", "x3", "x4")
 
 
@@ -82,20 +81,28 @@ def merge_sets(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def earliest_arrival(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """When each ``node`` is first reached from the seeds over edges that are used at one instant.
 
-    Seeds, edges and the result have the instant in ``at``. An edge counts only if its source was
-    reached strictly earlier.
+    Seeds, edges and the result have the instant, an integer, in ``at``. An edge counts only if its
+    source was reached strictly earlier.
+
+    Chains run forward in time, so a task that sweeps one bounded lot of consecutive edges follows
+    them through the whole lot at once. A pass then sends on only the nodes that improved, and drops
+    the edges that come too late for their target, which includes all that it used.
     """
-    edges = materialize(edges.select(F.col("source").alias("node"), "target", "at"))
-    reached = seeds.groupBy("node").agg(F.min("at").alias("since"))
-    nodes = seeds.select("node").union(edges.select("target")).distinct()
-    earliest = F.expr("min(CASE WHEN stays THEN since WHEN at > since THEN at END)")
-    step = _stepper(edges, nodes, ["before", "since"], earliest)
+    edges = edges.select("source", "target", "at")
+    improved = materialize(seeds.groupBy("node").agg(F.min("at").alias("since")))
+    reached = improved
     for number in count(1):
-        for _ in range(_SPREAD_STEPS_PER_PASS):
-            reached = step(reached)
-        reached = settle(reached.dropna(subset="since"), number)
-        if reached.where("NOT since <=> before").count() == 0:
+        edges = lookup(edges, improved.toDF("target", "settled"), ["target"])
+        edges = edges.where("settled IS NULL OR at < settled").select("source", "target", "at")
+        edges = settle(lookup(edges, improved.toDF("source", "since"), ["source"]), number)
+        n_edges, n_usable = edges.selectExpr("count(*)", "count_if(at > since)").first()
+        if n_usable == 0:
             return reached.select("node", F.col("since").alias("at"))
+        lots = edges.repartitionByRange(math.ceil(n_edges / _EDGES_PER_LOT), "at", "source", "target")
+        arrivals = lots.sortWithinPartitions("at").mapInArrow(_sweep, improved.schema)
+        earliest = F.min("since").alias("since")
+        improved = settle(arrivals.groupBy("node").agg(earliest), number)
+        reached = settle(reached.union(improved).groupBy("node").agg(earliest), number)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -162,6 +169,21 @@ def _stepper(
     return lambda state: along(state).groupBy(arrival).agg(*values)
 
 
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """When each node is first reached over edges in time order, given ``since`` for some sources."""
+    reached = {}
+    for batch in batches:
+        columns = (batch[name].to_pylist() for name in ("source", "target", "at", "since"))
+        arriving = []
+        for place, (source, target, at, since) in enumerate(zip(*columns)):
+            is_usable = (since is not None and since < at) or reached.get(source, at) < at
+            if is_usable and target not in reached:
+                reached[target] = at
+                arriving.append(place)
+        arrivals = batch.take(pa.array(arriving, pa.int64()))
+        yield pa.record_batch({"node": arrivals["target"], "since": arrivals["at"]})
+
+
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each lot of edges by edges from every node to the smallest one it reaches there."""
     for lot in _lots(batches):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.primitives.hot_keys import HotKeys
-from auditloom.session import max_broadcast_bytes
+from auditloom.session import max_broadcast_bytes, min_slice_rows, shuffle_width
 from auditloom.workspace import materialize
 
 Join = Callable[[DataFrame], DataFrame]
@@ -62,6 +62,33 @@ def skewed_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return _salted(facts, keys, how)(table)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on either side, or on both.
+
+    Such a key's pairs form a grid, which is cut into tiles of bounded size for different tasks.
+    Both sides are read twice and should be materialized.
+    """
+    sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
+    tile_rows = max(min_slice_rows(left.sparkSession), 1)
+    grids = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _row"),
+        F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _column"),
+    )
+    grids = materialize(grids.where("_row * _column > 1"))
+    if grids.count() == 0:
+        return left.join(right, list(keys))
+    tile = [*keys, "_row", "_column"]
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, grids, keys).fillna(1, [own, other])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(shuffle_width(rows.sparkSession), *tile)
+
+    joined = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
+    return joined.drop("_row", "_column")
+
+
 def repeated_join(facts: DataFrame, keys: Sequence[str]) -> Join:
     """An inner join with fixed ``facts``, measured once for all the steps of an iteration."""
     facts = materialize(facts)

@@ -4,50 +4,46 @@ Sets are kept as (``owner``, ``item``) rows throughout, so none has to fit in a
 are reduced to one representative. Candidates come from prefix filtering (Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection", 2008): with items ordered from rare to common, two
 similar sets must share an item near the start, so items that everybody has pair up nobody.
+An item that many sets do start with is spread over tasks. No step loses a pair, at any size.
 """
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.primitives.joins import lookup, skewed_join
+from auditloom.primitives.joins import lookup, skewed_join, tiled_join
 from auditloom.primitives.ordered import ordered_scan
 from auditloom.session import shuffle_width
 from auditloom.workspace import materialize
 
-_HASHES_PER_BAND = 4
-_MISS_CHANCE = 1e-3
 
-
-def similar_sets(
-    members: DataFrame, threshold: Fraction, min_size: int = 1, max_bucket: int = 1_000
-) -> DataFrame:
-    """Owners ``first`` < ``second`` whose sets are similar, with ``n_shared`` and ``jaccard``.
-
-    Every reported value is exact. No pair is missed either, unless more than ``max_bucket``
-    different sets start with the same item. Such a crowd is split by MinHash bands, which lose a
-    pair right at the threshold once in a thousand times, and closer pairs far more rarely.
-    """
+def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+    """All owners ``first`` < ``second`` with similar sets, with ``n_shared`` and ``jaccard``."""
     members = materialize(members.select("owner", "item").distinct())
     owners = materialize(_with_representative(members, min_size))
-    chosen = owners.where("owner = representative").select("owner", "size")
+    chosen = owners.where("owner = representative").select("owner", "size", "bitmap")
     items = materialize(lookup(members, chosen, ["owner"], "inner"))
-    candidates = _candidates(items, threshold, max_bucket)
-    return _expand(_verify(candidates, items, threshold), owners)
+    return _expand(_verify(_candidates(items, threshold), items, threshold), owners)
 
 
 def _with_representative(members: DataFrame, min_size: int) -> DataFrame:
-    """Each owner's ``size`` and the smallest owner with the same 128-bit set fingerprint."""
+    """Each owner's ``size`` and the smallest owner with the same 128-bit set fingerprint.
+
+    Each item flips one bit of ``bitmap``, so two sets differ in at least as many items as bits.
+    """
     halves = (F.sum(F.xxhash64(F.lit(seed), "item").cast("decimal(28)")) for seed in (1, 2))
-    sets = members.groupBy("owner").agg(F.count("*").alias("size"), F.array(*halves).alias("print"))
+    sets = members.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        F.array(*halves).alias("print"),
+        F.expr("bit_xor(shiftleft(1L, hash(item) & 63)) AS bitmap"),
+    )
     sets = materialize(sets.where(F.col("size") >= min_size))
     smallest = sets.groupBy("size", "print").agg(F.min("owner").alias("representative"))
     return lookup(sets, smallest, ["size", "print"]).drop("print")
 
 
-def _candidates(items: DataFrame, threshold: Fraction, max_bucket: int) -> DataFrame:
+def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     """Distinct pairs of a ``small`` and a ``large`` set, each as (size, owner), worth verifying."""
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
     ranked = ordered_scan(
@@ -57,42 +53,17 @@ def _candidates(items: DataFrame, threshold: Fraction, max_bucket: int) -> DataF
         running={"place": F.lit(1)},
     ).withColumn("remaining", F.expr("size - place + 1"))
     in_prefix = _at_least(F.col("remaining"), F.col("size"), threshold) & (F.col("frequency") > 1)
-    prefixes = materialize(ranked.where(in_prefix).select("item", "owner", "size", "remaining"))
-    buckets = _split_crowds(prefixes, items, threshold, max_bucket)
-
-    def side(name: str) -> DataFrame:
-        described = F.struct("size", "owner").alias(name), F.col("remaining").alias(f"{name}_left")
-        return buckets.select("item", "band", *described)
-
-    best = F.least("small_left", "large_left")
-    reachable = _at_least(best, F.expr("small.size + large.size") - best, threshold)
-    met = skewed_join(side("large"), side("small"), ["item", "band"], "inner")
+    prefixes = ranked.where(in_prefix).select("item", F.struct("size", "owner"), "remaining", "bitmap")
+    prefixes = materialize(prefixes.toDF("item", "small", "small_left", "small_bits"))
+    met = tiled_join(prefixes, prefixes.toDF("item", "large", "large_left", "large_bits"), ["item"])
+
+    both = F.expr("small.size + large.size")
+    by_bitmaps = F.floor((both - F.expr("bit_count(small_bits ^ large_bits)")) / 2)
+    best = F.least("small_left", "large_left", by_bitmaps)
+    reachable = _at_least(best, both - best, threshold)
     return met.where(F.expr("small < large") & reachable).select("small", "large").distinct()
 
 
-def _split_crowds(
-    prefixes: DataFrame, items: DataFrame, threshold: Fraction, max_bucket: int
-) -> DataFrame:
-    """Add ``band``: 0 for most rows, and one row per MinHash band under a crowded item."""
-    crowded = prefixes.groupBy("item").count().where(F.col("count") > max_bucket).select("item")
-    whole = F.lit(0).cast("bigint")
-    if crowded.count() == 0:
-        return prefixes.withColumn("band", whole)
-    band_chance = min(float(threshold) ** _HASHES_PER_BAND, 1 - _MISS_CHANCE)
-    n_bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-band_chance))
-    in_crowd = lookup(prefixes, crowded, ["item"], "left_semi")
-    minima = (F.min(F.xxhash64("number", F.lit(n), "item")) for n in range(_HASHES_PER_BAND))
-    bands = (
-        lookup(items, in_crowd.select("owner").distinct(), ["owner"], "left_semi")
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("owner", "number")
-        .agg(F.xxhash64("number", *minima).alias("band"))
-    )
-    banded = lookup(in_crowd, bands.drop("number"), ["owner"], "inner")
-    others = lookup(prefixes, crowded, ["item"], "left_anti").withColumn("band", whole)
-    return materialize(others.unionByName(banded))
-
-
 def _verify(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the items of each small set that the large one has too, and keep the similar pairs."""
     items = items.select("owner", "item")

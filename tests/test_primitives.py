@@ -19,6 +19,7 @@ from auditloom.primitives.ranges import range_profiles
 from auditloom.primitives.similarity import similar_sets
 from auditloom.primitives.substrings import substring_join
 from auditloom.primitives.throttle import throttle
+from auditloom.session import MIN_SLICE_ROWS
 from tests.awkward_site import ODD_SOURCES, SOURCES
 from tests.comparison import assert_same_rows, rows_of
 
@@ -120,22 +121,24 @@ def test_substring_join_finds_every_occurrence(spark, chance):
     assert set(rows_of(found.select("number", "term"))) == expected
 
 
-@pytest.mark.parametrize("max_bucket", [1000, 5])
-def test_similar_sets(spark, chance, tiny_slices, max_bucket):
-    sets = {owner: set(chance.sample(range(11), chance.randint(2, 9))) for owner in range(150)}
-    overlaps = {
-        (a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
-    }
-    expected = {
-        (*pair, shared, shared / either)
-        for pair, (shared, either) in overlaps.items()
-        if 5 * shared >= 3 * either
-    }
-    members = [(owner, item) for owner, items in sets.items() for item in items]
+def check_similar_sets(spark, sets: list[set[int]]) -> None:
+    marks = np.array([[item in own for item in set().union(*sets)] for own in sets], np.float32)
+    shared = (marks @ marks.T).astype(int)
+    either = shared.diagonal() + shared.diagonal()[:, None] - shared
+    pairs = np.argwhere(np.triu(5 * shared >= 3 * either, 1)).tolist()
+    expected = [(a, b, int(shared[a, b]), float(shared[a, b] / either[a, b])) for a, b in pairs]
+    members = [(owner, item) for owner, items in enumerate(sets) for item in items]
     rows = spark.createDataFrame(members * 2, "owner int, item int")
-    found = rows_of(similar_sets(rows, Fraction(3, 5), max_bucket=max_bucket))
-    assert len(found) == len(set(found)) and set(found) <= expected
-    assert len(found) >= (1.0 if max_bucket == 1000 else 0.99) * len(expected)
+    assert_same_rows(rows_of(similar_sets(rows, Fraction(3, 5))), expected)
+
+
+def test_similar_sets_of_many_sizes(spark, chance, tiny_slices):
+    check_similar_sets(spark, [set(chance.sample(range(11), chance.randint(2, 9))) for _ in range(150)])
+
+
+def test_crowded_items_lose_no_similar_pair(spark, chance, configure):
+    configure(MIN_SLICE_ROWS, 300)
+    check_similar_sets(spark, [set(chance.sample(range(20), 8)) for _ in range(3_000)])
 
 
 def test_throttle_on_short_and_long_stretches(spark, chance, tiny_slices):
@@ -160,7 +163,8 @@ def test_long_chains_are_followed_to_their_root(spark, tiny_slices):
     assert_same_rows(rows_of(graphs.follow_to_root(links)), expected)
 
 
-def test_components_of_long_shuffled_paths(spark, chance, configure):
+def test_components_of_long_shuffled_paths(spark, chance, configure, monkeypatch):
+    monkeypatch.setattr(graphs, "_EDGES_PER_LOT", 20)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     nodes = chance.sample(range(200), 200)
     paths = [nodes[:150], nodes[150:199], [nodes[199]] * 2]
@@ -178,6 +182,30 @@ def test_arrival_needs_strictly_later_edges_at_any_depth(spark):
     assert_same_rows(rows_of(reached), [(node, node) for node in range(31)])
 
 
+def test_arrival_improves_across_lots_of_edges(spark, chance, monkeypatch):
+    monkeypatch.setattr(graphs, "_EDGES_PER_LOT", 60)
+    edges = [tuple(chance.randrange(limit) for limit in (60, 60, 40)) for _ in range(300)]
+    seeds = {0: 1, 1: 25, 2: 30}
+    expected = dict(seeds)
+    for source, target, at in sorted(edges, key=lambda edge: edge[2]):
+        if expected.get(source, at) < at:
+            expected[target] = min(at, expected.get(target, at))
+    reached = graphs.earliest_arrival(
+        spark.createDataFrame(list(seeds.items()), "node int, at int"),
+        spark.createDataFrame(edges, "source int, target int, at int"),
+    )
+    assert_same_rows(rows_of(reached), list(expected.items()))
+
+
+def test_a_long_chain_of_arrivals_takes_few_jobs(spark):
+    edges = spark.range(5_000).selectExpr("id AS source", "id + 1 AS target", "id + 1 AS at")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "chain")
+    reached = graphs.earliest_arrival(spark.range(1).selectExpr("id AS node", "id AS at"), edges)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert reached.where("node = at").count() == 5_001
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 30
+
+
 def test_page_rank_solves_its_equations(spark, chance):
     size = 30
     weights = np.zeros((size, size))
