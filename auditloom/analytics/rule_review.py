@@ -7,7 +7,7 @@ from auditloom.functions.text import words
 from auditloom.operators import extraction
 from auditloom.operators.rules import RuleMatcher
 from auditloom.primitives.joins import selective_join
-from auditloom.primitives.substrings import is_whole_name, substring_join
+from auditloom.primitives.substrings import splits_a_name, substring_join
 from auditloom.workspace import materialize
 
 
@@ -84,7 +84,7 @@ def term_precision(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     usage = (
         substring_join(logs.select("event_id", "body"), terms)
         .groupBy("term", "event_id")
-        .agg(F.bool_or(is_whole_name()).alias("meant"))
+        .agg(F.bool_or(~splits_a_name()).alias("meant"))
         .groupBy("term")
         .agg(F.count("*").alias("n_events"), F.count_if(~F.col("meant")).alias("n_accidental"))
     )

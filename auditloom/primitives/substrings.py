@@ -74,11 +74,25 @@ def substring_join(
 
 def is_whole_name() -> Column:
     """Whether a row of :func:`substring_join` is a name of its own, or the end of a dotted one."""
-    preceded = F.col("before").cast("string").rlike(_NAME_CHARACTER)
-    continued = F.col("after").cast("string").rlike(rf"\A\.?{_NAME_CHARACTER}")
+    preceded, continued = _name_around()
     return ~preceded & ~continued
 
 
+def splits_a_name() -> Column:
+    """Whether a row of :func:`substring_join` begins or ends in the middle of a name.
+
+    A term that has a space, slash or dot at one end cannot split a name there.
+    """
+    preceded, continued = _name_around()
+    opens, closes = (F.col("term").rlike(end.format(_NAME_CHARACTER)) for end in (r"\A{}", r"{}\z"))
+    return (opens & preceded) | (closes & continued)
+
+
+def _name_around() -> tuple[Column, Column]:
+    preceded = F.col("before").cast("string").rlike(_NAME_CHARACTER)
+    return preceded, F.col("after").cast("string").rlike(rf"\A\.?{_NAME_CHARACTER}")
+
+
 class _Chunk:
     """Consecutive texts as one byte string, in which any span hashes in constant time."""
 
