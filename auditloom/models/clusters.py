@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import array_literal
-from auditloom.primitives.joins import lookup
 from auditloom.session import run_concurrently
 from auditloom.sinks.versioned import publish
 from auditloom.workspace import materialize
@@ -18,7 +17,7 @@ _FEATURES = (*_COUNTS, "off_hours_share")
 
 # Random starts always have enough centres, which the spread-out ones may lack on few points.
 _STARTS = ("k-means||", "k-means||", "k-means||", "random")
-_RUNS = 5
+_RUNS = 16
 _MAX_ITERATIONS = 100
 _CENTRE_TOLERANCE = 0.005
 
@@ -46,7 +45,7 @@ def cluster_accounts(profiles: DataFrame, folder: str, n_clusters: int = 5) -> D
     mean = F.array(*(F.avg(F.get("point", n)) for n in range(len(_FEATURES)))).alias("mean")
     means = publish(members.groupBy("cluster_id").agg(mean), f"{folder}/cluster_means")
     distance = _distance_to(F.col("mean")).alias("distance")
-    return lookup(members, means, ["cluster_id"]).select("local_user", "cluster_id", distance)
+    return members.join(means, "cluster_id").select("local_user", "cluster_id", distance)
 
 
 def _scaling(accounts: DataFrame) -> DataFrame:
@@ -80,9 +79,7 @@ def _centres(points: DataFrame, n_clusters: int) -> list[list[float]]:
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
         return n_empty, model.summary.trainingCost, centres
 
-    # On few points a local optimum can be far off, and a run costs next to nothing.
-    n_runs = _RUNS if n_points > 20 * n_clusters else 4 * _RUNS
-    attempts = (partial(attempt, seed) for seed in range(n_runs))
+    attempts = (partial(attempt, seed) for seed in range(_RUNS))
     return min(run_concurrently(points.sparkSession, *attempts))[-1]
 
 

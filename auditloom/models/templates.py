@@ -10,7 +10,7 @@ position that shows many different tokens is a field.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditloom.primitives.joins import lookup
+from auditloom.primitives.joins import lookup, selective_join
 from auditloom.workspace import materialize
 
 FIELD = "<*>"
@@ -54,20 +54,27 @@ def _totals() -> list[Column]:
 
 
 def _shapes(logs: DataFrame) -> DataFrame:
-    """The distinct token lists per program once values are masked: far fewer than the events."""
-    events = logs.select("event_id", "programname", "body", "received_at").distinct()
-    spaced = F.trim(F.regexp_replace("body", r"\s+", " "))
-    singles = events.where(F.col("body").rlike(r"\S")).select(
-        "programname",
-        F.regexp_replace(spaced, _VALUE, f"$1{FIELD}").alias("masked"),
-        F.lit(1).alias("n_events"),
-        F.col("received_at").alias("first_seen"),
-        F.col("received_at").alias("last_seen"),
-        F.struct("event_id", "body").alias("example"),
+    """The distinct token lists per program once values are masked: far fewer than the events.
+
+    Events are counted as narrow rows of id and digest. Only one body per shape is then fetched.
+    """
+    events = logs.select("event_id", "programname", "body", "received_at")
+    masked = F.regexp_replace(F.trim(F.regexp_replace("body", r"\s+", " ")), _VALUE, f"$1{FIELD}")
+    digest = F.unhex(F.sha2(F.to_json(F.array("programname", masked)), 256)).alias("digest")
+    sightings = events.where(F.col("body").rlike(r"\S")).select("event_id", "received_at", digest)
+    counts = sightings.distinct().groupBy("digest").agg(
+        F.min("event_id").alias("event_id"),
+        F.count("*").alias("n_events"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
     )
-    shapes = singles.groupBy("programname", "masked").agg(*_totals())
-    tokens = F.regexp_extract_all("masked", F.lit(_TOKEN), 0)
-    return shapes.withColumns({"shape": F.col("example.event_id"), "tokens": tokens}).drop("masked")
+    examples = selective_join(events.drop("received_at"), counts.drop("digest"), ["event_id"])
+    described = {
+        "shape": F.col("event_id"),
+        "example": F.struct("event_id", "body"),
+        "tokens": F.regexp_extract_all(masked, F.lit(_TOKEN), 0),
+    }
+    return examples.distinct().withColumns(described).drop("event_id", "body")
 
 
 def _skeletons(shapes: DataFrame) -> DataFrame:
