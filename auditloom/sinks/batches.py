@@ -1,18 +1,17 @@
 """Stream outputs on which a micro-batch has the same effect however often it is replayed."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.sinks.daily import DailyFolders, EventTable, Period
-from auditloom.sinks.layout import as_struct, empty_frame
+from auditloom.sinks.daily import DailyFolders, EventTable
+from auditloom.sinks.layout import as_struct, empty_frame, lot_folder
+from auditloom.sinks.pruning import Period
 from auditloom.storage import FileStore
 from auditloom.workspace import materialize
 
 
 class BatchFolders:
-    """An append-only output with one Parquet folder per micro-batch, visible only once whole."""
+    """An append-only output: one Parquet folder per micro-batch with rows, visible once whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
@@ -21,19 +20,25 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch, unless an earlier attempt already has."""
-        folder = f"batch_id={batch_id}"
-        if not self._store.exists(folder):
-            staged = f"_pending-{uuid.uuid4().hex}"
-            rows.select(*self._schema.names).write.parquet(self._store.path(staged))
-            self._store.publish(staged, folder)
+        if self._store.exists(self._folder(batch_id)):
+            return
+        with self._store.staging() as staged:
+            stamped = _stamped(rows.select(*self._schema.names), batch_id)
+            stamped.write.parquet(self._store.path(staged), partitionBy="batch_id")
+            if self._store.exists(written := f"{staged}/batch_id={batch_id}"):
+                self._store.publish(written, self._folder(batch_id))
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of all finished micro-batches, or of one."""
-        folder = "" if batch_id is None else f"batch_id={batch_id}"
+        folder = "" if batch_id is None else self._folder(batch_id)
         if not self._store.exists(folder):
             return empty_frame(self._spark, self._schema)
         stored = self._spark.read.schema(self._schema).parquet(self._store.path(folder))
-        return stored.drop("batch_id")
+        return stored.select(*self._schema.names)
+
+    @staticmethod
+    def _folder(batch_id: int) -> str:
+        return f"{lot_folder(batch_id)}/batch_id={batch_id}"
 
 
 class Journal(EventTable):

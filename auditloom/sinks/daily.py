@@ -1,14 +1,17 @@
-"""Parquet tables with one folder per day that only ever grow."""
+"""Parquet tables with one folder per day, which grow by appends and can be compacted."""
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditloom.functions.times import DAY, utc_day
-from auditloom.sinks.layout import as_struct, empty_frame, partition_folder
+from auditloom.functions.times import utc_day
+from auditloom.primitives.joins import fits_broadcast
+from auditloom.sinks.layout import as_struct, empty_frame
+from auditloom.sinks.pruning import Period, near_ids_of
 from auditloom.storage import FileStore
 from auditloom.workspace import materialize
 
@@ -16,51 +19,18 @@ from auditloom.workspace import materialize
 # and the next job that writes to the folder publishes them along with its own.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
-
-@dataclass(frozen=True)
-class Period:
-    """The part of a daily table that some rows can affect.
-
-    It consists of the named UTC days, from microsecond ``first`` to ``last``. Without a ``last``,
-    all later days belong to it too. The day ``None`` stands for rows without a time.
-    """
-
-    days: frozenset[str | None]
-    first: int
-    last: int | None
-
-    @classmethod
-    def around(cls, rows: DataFrame, time: Column | str, reach: int = 0) -> "Period":
-        """What lies within ``reach`` microseconds of any row's ``time``."""
-        shifted = (F.unix_micros(time) + shift for shift in (*range(-reach, reach, DAY), reach))
-        instants = rows.select(F.explode(F.array(*shifted)).alias("at"))
-        by_day = instants.groupBy(utc_day(F.timestamp_micros("at")).alias("day"))
-        spans = by_day.agg(F.min("at").alias("first"), F.max("at").alias("last"))
-        days = spans.withColumn("day", F.col("day").cast("string")).collect()
-        bounds = [bound for each in days if each.day for bound in (each.first, each.last)] or [0]
-        return cls(frozenset(each.day for each in days), min(bounds), max(bounds))
-
-    def onwards(self) -> "Period":
-        """The same period without an end."""
-        return replace(self, last=None)
-
-    def select(self, folders: set[str]) -> set[str]:
-        """Those of a table's day folders that belong to the period."""
-        named = {partition_folder("day", day) for day in self.days}
-        if self.last is None and named:
-            return {folder for folder in folders if folder >= min(named)}
-        return folders & named
-
-    def holds(self, time: Column) -> Column:
-        """A filter by which Parquet skips the row groups outside the period."""
-        inside = time >= F.timestamp_micros(F.lit(self.first))
-        if self.last is not None:
-            inside &= time <= F.timestamp_micros(F.lit(self.last))
-        return inside | time.isNull()
+# Checked replacements wait in one folder. Its marker says that the old days have made way.
+_SWAP = "_swap"
+_MADE_WAY = f"{_SWAP}/_made_way"
+_LIVE = ""
+_WAITING_FOR = {f"{_SWAP}/tier=live/": _LIVE, f"{_SWAP}/tier=archive/": "_archive/"}
 
 
 class DailyFolders:
-    """Rows filed under ``day=``, the UTC date of their ``time``. One job writes at a time."""
+    """Rows filed under ``day=``, the UTC date of their ``time``. One job writes at a time.
+
+    Compaction moves old days below ``_archive``, where only this class still reads them.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, time: Column | str
@@ -72,27 +42,76 @@ class DailyFolders:
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The stored rows with their ``day``. Files outside ``period`` are not even listed."""
-        folders = self._folders(period)
-        if not folders:
-            return empty_frame(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._store.root)
         if period is None:
-            return reader.parquet(self._store.root)
-        return reader.parquet(*map(self._store.path, folders)).where(period.holds(self._time))
+            return self._read_days(lambda _: True)
+        return self._read_days(period.touches).where(period.holds(self._time))
+
+    def read_live_days(self) -> DataFrame:
+        """All rows of the days that are not wholly archived."""
+        self._finish_swap()
+        return self._read_days(self._days_in(_LIVE).__contains__)
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not self._folders(None)
+        return not any(self._days_by_area().values())
 
     def append(self, rows: DataFrame, sort_by: Collection[str] = ()) -> None:
         """Add the rows in evenly sized files; a busy day is written by many tasks."""
+        self._finish_swap()
         dated = rows.withColumn("day", utc_day(self._time)).select(*self._schema.names)
         arranged = dated.hint("rebalance", "day").sortWithinPartitions("day", *sort_by)
         arranged.write.options(**_COMMIT_PER_TASK).parquet(self._store.root, "append", "day")
 
-    def _folders(self, period: Period | None) -> list[str]:
-        folders = {name for name in self._store.children() if name.startswith("day=")}
-        return sorted(period.select(folders) if period else folders)
+    @contextmanager
+    def replacing(self, rows: DataFrame, sort_by: Collection[str] = ()) -> Iterator[DataFrame]:
+        """Write rows with ``tier`` and ``day``, offer them for a check, and then replace their days.
+
+        One rename decides the matter. If the job stops after it, reads already give the new rows
+        and the next write finishes the exchange. The old files are kept below ``_replaced-``.
+        """
+        with self._store.staging() as staged:
+            arranged = rows.hint("rebalance", "tier", "day")
+            arranged = arranged.sortWithinPartitions("tier", "day", *sort_by)
+            arranged.write.parquet(self._store.path(staged), partitionBy=["tier", "day"])
+            yield self._spark.read.schema(rows.schema).parquet(self._store.path(staged))
+            self._store.publish(staged, _SWAP)
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if not self._store.exists(_SWAP):
+            return
+        waiting = {area: self._days_in(area) for area in _WAITING_FOR}
+        if not self._store.exists(_MADE_WAY):
+            for area in _WAITING_FOR.values():
+                for day in self._days_in(area) & set().union(*waiting.values()):
+                    self._store.publish(area + day, f"{_SWAP}/old/{area}{day}")
+            self._store.create_text(_MADE_WAY, "")
+        for area, days in waiting.items():
+            for day in days:
+                self._store.publish(area + day, _WAITING_FOR[area] + day)
+        self._store.publish(_SWAP, f"_replaced-{uuid.uuid4().hex}")
+
+    def _read_days(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        rows = empty_frame(self._spark, self._schema)
+        for area, days in self._days_by_area().items():
+            if wanted := set(filter(is_wanted, days)):
+                is_all = area == _LIVE and wanted == self._days_in(area)
+                folders = [area] if is_all else [area + day for day in sorted(wanted)]
+                reader = self._spark.read.schema(self._schema).option("basePath", self._store.path(area))
+                rows = rows.union(reader.parquet(*map(self._store.path, folders)))
+        return rows
+
+    def _days_by_area(self) -> dict[str, set[str]]:
+        """The day folders that make up the table, also in the middle of an exchange."""
+        settled = {area: self._days_in(area) for area in _WAITING_FOR.values()}
+        if not self._store.exists(_SWAP):
+            return settled
+        waiting = {area: self._days_in(area) for area in _WAITING_FOR}
+        outdated = set() if self._store.exists(_MADE_WAY) else set().union(*waiting.values())
+        return {area: days - outdated for area, days in settled.items()} | waiting
+
+    def _days_in(self, area: str) -> set[str]:
+        return {name for name in self._store.children(area) if name.startswith("day=")}
 
 
 class EventTable(DailyFolders):
@@ -110,15 +129,19 @@ class EventTable(DailyFolders):
     def unseen(self, rows: DataFrame, any_day: bool = False) -> DataFrame:
         """The rows whose id is not stored.
 
-        A redelivery is a copy and has the same time, so only the offered period and id range are
-        searched. Pass ``any_day`` where one id can come with different times.
+        A redelivery is a copy and has the same time, so only the offered periods are searched.
+        Pass ``any_day`` where one id can come with different times.
         """
+        self._finish_swap()
         if self.is_empty():
             return rows
         rows = materialize(rows)
-        [(lowest, highest)] = rows.agg(F.min("event_id"), F.max("event_id")).collect()
-        if lowest is None:
-            return rows
+        stored, offered = self.ids_near(rows, any_day), rows.select("event_id")
+        if fits_broadcast(offered):
+            stored = stored.join(F.broadcast(offered), "event_id", "left_semi")
+        return rows.join(stored, "event_id", "left_anti")
+
+    def ids_near(self, rows: DataFrame, any_day: bool = False) -> DataFrame:
+        """The stored ids that have to be read to tell which of the rows are new."""
         stored = self.read(None if any_day else Period.around(rows, self._time))
-        stored_ids = stored.select("event_id").where(F.col("event_id").between(lowest, highest))
-        return rows.join(stored_ids, "event_id", "left_anti")
+        return stored.where(near_ids_of(rows)).select("event_id")

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -10,13 +10,15 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from auditloom.sinks.layout import as_struct, empty_frame
 
 URL_SETTING = "spark.auditloom.database.url"
 USER_SETTING = "spark.auditloom.database.user"
 PASSWORD_SETTING = "spark.auditloom.database.password"
+CONNECTIONS_SETTING = "spark.auditloom.database.connections"
+DEFAULT_CONNECTIONS = 4
 
 # The SQL state with which Derby confirms that it has released a database.
 _DERBY_RELEASED = "08006"
@@ -25,12 +27,13 @@ _BATCH_ROWS = 5_000
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with its credentials, and how many connections a job may open at once."""
+    """A JDBC address with its credentials, and how much a job may ask of it at once."""
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    connections: int = 4
+    connections: int = DEFAULT_CONNECTIONS
+    rows_per_transaction: int = 500_000
 
     def credentials(self) -> dict[str, str]:
         """The connection properties that were given."""
@@ -48,8 +51,9 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     url, user, password = (
         spark.conf.get(name, None) for name in (URL_SETTING, USER_SETTING, PASSWORD_SETTING)
     )
+    connections = int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
     if url:
-        yield Database(url, user, password)
+        yield Database(url, user, password, connections)
         return
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
@@ -57,7 +61,7 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     connect = spark._jvm.java.sql.DriverManager.getConnection
     connect(f"{url};create=true").close()
     try:
-        yield Database(url)
+        yield Database(url, connections=connections)
     finally:
         try:
             connect(f"{url};drop=true")
@@ -71,56 +75,74 @@ class DatabaseTable:
 
     SQL timestamps end with the year 9999 and may repeat an hour when summer time ends. Each time
     column therefore has an exact twin, ``NAME_us``, in epoch microseconds.
+
+    ``column_types`` gives SQL types by column name. Text columns without one have no length limit,
+    and a value that is too long for its column fails the load instead of being cut.
     """
 
     def __init__(
-        self, spark: SparkSession, database: Database, name: str, schema: StructType | str
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        schema: StructType | str,
+        column_types: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._database = database
         self._name = name
         self._schema = as_struct(schema)
         self._times = [each.name for each in self._schema if each.dataType == TimestampType()]
-        self._template = self._encode(empty_frame(spark, self._schema))
-        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier
-        self._key = quote("event_id")
-        self._columns = ", ".join(map(quote, self._template.columns))
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+        self._quote = dialect.quoteIdentifier
+        self._key = self._quote("event_id")
+        self._staged_types = _default_types(self._encode(empty_frame(spark, self._schema)), dialect)
+        if unknown := set(column_types or {}) - self._staged_types.keys():
+            raise ValueError(f"{name} has no columns {sorted(unknown)}")
+        self._types = self._staged_types | dict(column_types or {})
+
+    def definition(self) -> str:
+        """The statement that creates the table."""
+        return self._create(self._name, self._types)
 
     def load(self, rows: DataFrame) -> None:
         """Insert, by column name, the rows whose ``event_id`` is not stored yet.
 
         A task can commit, lose its executor and run again. Tasks therefore write to a staging
-        table, and one transaction moves the first copy of each new row into the target.
+        table, from which transactions of bounded size move the first copy of each new row into the
+        target. A load that stopped between two of them is completed by repeating it.
         """
         staging = f"staging_{uuid.uuid4().hex[:16]}"
-        key = self._key
+        key, columns = self._key, ", ".join(map(self._quote, self._types))
         with self._statement() as sql:
             if not self._exists(sql):
-                self._create(self._name)
+                sql.execute(self.definition())
                 sql.execute(f"CREATE UNIQUE INDEX {staging}_key ON {self._name} ({key})")
-            self._create(staging)
+            bigint = self._staged_types["event_id"]
+            numbering = f"arrival {bigint} GENERATED ALWAYS AS IDENTITY"
+            sql.execute(self._create(staging, self._staged_types, numbering))
             try:
-                sql.execute(f"ALTER TABLE {staging} ADD arrival INT GENERATED ALWAYS AS IDENTITY")
                 self._insert(self._encode(rows), staging)
                 sql.execute(f"CREATE INDEX {staging}_copy ON {staging} ({key}, arrival)")
-                sql.execute(
-                    f"INSERT INTO {self._name} ({self._columns}) "
-                    f"SELECT {self._columns} FROM {staging} offered "
-                    f"WHERE NOT EXISTS (SELECT 1 FROM {self._name} held "
-                    f"WHERE held.{key} = offered.{key}) "
-                    f"AND NOT EXISTS (SELECT 1 FROM {staging} earlier "
-                    f"WHERE earlier.{key} = offered.{key} AND earlier.arrival < offered.arrival)"
-                )
+                sql.execute(f"CREATE INDEX {staging}_turn ON {staging} (arrival)")
+                first, last = _bounds(sql, staging, "arrival")
+                for start in range(first, last + 1, self._database.rows_per_transaction):
+                    sql.execute(
+                        f"INSERT INTO {self._name} ({columns}) "
+                        f"SELECT {columns} FROM {staging} offered WHERE arrival >= {start} "
+                        f"AND arrival < {start + self._database.rows_per_transaction} "
+                        f"AND NOT EXISTS (SELECT 1 FROM {self._name} held "
+                        f"WHERE held.{key} = offered.{key}) "
+                        f"AND NOT EXISTS (SELECT 1 FROM {staging} earlier "
+                        f"WHERE earlier.{key} = offered.{key} AND earlier.arrival < offered.arrival)"
+                    )
             finally:
                 sql.execute(f"DROP TABLE {staging}")
 
     def read(self) -> DataFrame:
         """The stored rows, fetched in parallel by ranges of ``event_id``."""
         with self._statement() as sql:
-            query = f"SELECT MIN({self._key}), MAX({self._key}) FROM {self._name}"
-            bounds = sql.executeQuery(query)
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
+            lowest, highest = _bounds(sql, self._name, self._key)
         stored = self._spark.read.option("fetchsize", _BATCH_ROWS).jdbc(
             self._database.url,
             self._name,
@@ -146,9 +168,9 @@ class DatabaseTable:
             return False
         return True
 
-    def _create(self, name: str) -> None:
-        writer = self._template.write
-        writer.jdbc(self._database.url, name, "errorifexists", self._database.credentials())
+    def _create(self, name: str, types: Mapping[str, str], *more: str) -> str:
+        columns = [*(f"{self._quote(column)} {kind}" for column, kind in types.items()), *more]
+        return f"CREATE TABLE {name} ({', '.join(columns)})"
 
     def _insert(self, rows: DataFrame, name: str) -> None:
         # Repartitioning, unlike the writer's own limit, leaves the work upstream fully parallel.
@@ -165,3 +187,21 @@ class DatabaseTable:
             yield connection.createStatement()
         finally:
             connection.close()
+
+
+def _default_types(rows: DataFrame, dialect: JavaObject) -> dict[str, str]:
+    """The database's type for each column, but a large object where its text type has a limit."""
+    jdbc = rows.sparkSession._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+    types = {}
+    for column, in_jvm in zip(rows.schema, rows._jdf.schema().fields()):
+        kind = jdbc.getJdbcType(in_jvm.dataType(), dialect).databaseTypeDefinition()
+        is_limited = column.dataType == StringType() and re.search(r"\(\d+\)", kind)
+        types[column.name] = "CLOB" if is_limited else kind
+    return types
+
+
+def _bounds(sql: JavaObject, table: str, column: str) -> tuple[int, int]:
+    """The least and greatest value of an integer column; zeros if it has none."""
+    found = sql.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+    found.next()
+    return found.getLong(1), found.getLong(2)

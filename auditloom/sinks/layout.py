@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ENTRIES_PER_LOT = 1_000
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -21,3 +22,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def partition_folder(column: str, value: str | None) -> str:
     """The name of the folder in which Spark files a date or number, given as text."""
     return f"{column}={_NULL_PARTITION if value is None else value}"
+
+
+def lot_folder(number: int) -> str:
+    """The folder for one of an endless series of entries, since a folder can hold only so many."""
+    return f"lot={number // _ENTRIES_PER_LOT}"

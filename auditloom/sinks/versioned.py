@@ -2,23 +2,22 @@
 
 Overwriting in place deletes the old files before the new ones are safe. Here each write goes to a
 new ``version=`` folder, and a small manifest, published last, lists the folders that make up the
-table. A job that stops earlier leaves the previous version in force.
+table. A job that stops earlier leaves the previous version in force. Manifests are numbered without
+gaps, so the newest is found by a few probes and old versions are never listed.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from auditloom.sinks.layout import as_struct, empty_frame, partition_folder
+from auditloom.sinks.layout import as_struct, empty_frame, lot_folder, partition_folder
 from auditloom.storage import FileStore
 
-_MANIFESTS = "_manifests"
-
 
 class VersionedTable:
     """A table, optionally split by dates, numbers or plain words. One job writes at a time."""
@@ -27,20 +26,21 @@ class VersionedTable:
         self._spark = spark
         self._store = FileStore(spark, path)
         self._partition_by = list(partition_by)
+        self._seen_version = 0
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return bool(self._manifest_names())
+        return self._version() > 0
 
     def create(self, schema: str) -> None:
         """Publish an empty table, unless there is one already."""
         if not self.exists():
-            manifest = {"schema": as_struct(schema).jsonValue(), "versions": {}}
-            self._commit(self._next_version(), manifest)
+            manifest = {"schema": as_struct(schema).jsonValue(), "writes": {}}
+            self._commit(1, manifest)
 
     def folders(self) -> dict[str, str]:
         """The folder of each current partition. Any other data folder is safe to expire."""
-        return {part: self._folder(part, n) for part, n in self._manifest()["versions"].items()}
+        return self._folders(self._manifest())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the frame."""
@@ -53,9 +53,17 @@ class VersionedTable:
         values = rows.select(*columns).distinct().select(*as_text)
         return {"/".join(map(partition_folder, columns, row)) for row in values.collect()}
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of the table, or of the named partitions only."""
-        self._commit(*self._stage(rows, partitions))
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        order_by: Sequence[str] = (),
+    ) -> None:
+        """Make ``rows`` the content of the table, or of the named partitions only.
+
+        With ``order_by``, each file holds one range of that order.
+        """
+        self._commit(*self._stage(rows, partitions, order_by))
 
     @contextmanager
     def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -64,66 +72,68 @@ class VersionedTable:
         yield self._open(manifest, None)
         self._commit(version, manifest)
 
-    def rewrite(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` fall in by ``combine`` of their stored rows."""
-        if touched := self.partitions_of(changes):
-            self.replace(combine(self.read(touched)), touched)
-
-    def _stage(self, rows: DataFrame, partitions: Collection[str] | None) -> tuple[int, dict]:
-        version = self._next_version()
-        arranged = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
-        arranged.write.parquet(self._folder("", version), partitionBy=self._partition_by)
-        versions = dict.fromkeys(self._partitions_in(version), version)
+    def _stage(
+        self, rows: DataFrame, partitions: Collection[str] | None, order_by: Sequence[str] = ()
+    ) -> tuple[int, dict]:
+        version = self._version() + 1
+        # The suffix keeps this attempt apart from any that stopped before it was published.
+        write = f"{lot_folder(version)}/version={version}-{uuid.uuid4().hex}"
+        if order_by:
+            rows = rows.orderBy(*self._partition_by, *order_by)
+        elif self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        rows.write.parquet(self._store.path(write), partitionBy=self._partition_by)
+        writes = dict.fromkeys(self._partitions_in(write), write)
         if partitions is not None:
-            if strays := versions.keys() - set(partitions):
+            if strays := writes.keys() - set(partitions):
                 raise ValueError(f"Rows fall outside the partitions to replace: {sorted(strays)}")
-            current = self._manifest()["versions"]
-            versions |= {part: n for part, n in current.items() if part not in partitions}
-        return version, {"schema": rows.schema.jsonValue(), "versions": versions}
+            current = self._manifest()["writes"]
+            writes |= {part: kept for part, kept in current.items() if part not in partitions}
+        return version, {"schema": rows.schema.jsonValue(), "writes": writes}
 
     def _commit(self, version: int, manifest: dict) -> None:
-        staged = f"{_MANIFESTS}/pending-{uuid.uuid4().hex}"
-        self._store.create_text(staged, json.dumps(manifest))
-        self._store.publish(staged, f"{_MANIFESTS}/{version:012d}.json")
+        with self._store.staging() as staged:
+            self._store.create_text(staged, json.dumps(manifest))
+            self._store.publish(staged, _manifest_name(version))
 
     def _open(self, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        versions = manifest["versions"]
-        wanted = [part for part in versions if partitions is None or part in partitions]
+        schema, folders = StructType.fromJson(manifest["schema"]), self._folders(manifest)
+        wanted = [folders[part] for part in folders if partitions is None or part in partitions]
         if not wanted:
             return empty_frame(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._store.root)
-        folders = (self._folder(part, versions[part]) for part in wanted)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*wanted).select(*schema.names)
 
-    def _partitions_in(self, version: int) -> list[str]:
+    def _partitions_in(self, write: str) -> list[str]:
         parts = [[]]
         for column in self._partition_by:
             parts = [
                 [*part, name]
                 for part in parts
-                for name in self._store.children("/".join([f"version={version}", *part]))
+                for name in self._store.children("/".join([write, *part]))
                 if name.startswith(f"{column}=")
             ]
         return ["/".join(part) for part in parts]
 
-    def _folder(self, partition: str, version: int) -> str:
-        return self._store.path(f"version={version}/{partition}").rstrip("/")
-
-    def _next_version(self) -> int:
-        """A number that no write has used, whether it finished or not."""
-        names = (name.partition("version=")[2] for name in self._store.children())
-        used = [*filter(None, names), *(name.split(".")[0] for name in self._manifest_names())]
-        return max(map(int, used), default=0) + 1
-
-    def _manifest_names(self) -> list[str]:
-        return [name for name in self._store.children(_MANIFESTS) if name.endswith(".json")]
+    def _folders(self, manifest: dict) -> dict[str, str]:
+        writes = manifest["writes"].items()
+        return {part: self._store.path(f"{write}/{part}").rstrip("/") for part, write in writes}
+
+    def _version(self) -> int:
+        """The newest published version, or 0, by a galloping search from the last one seen."""
+        stride = 1
+        while stride:
+            if self._store.exists(_manifest_name(self._seen_version + stride)):
+                self._seen_version += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._seen_version
 
     def _manifest(self) -> dict:
-        names = self._manifest_names()
-        if not names:
+        if not (version := self._version()):
             raise FileNotFoundError(f"No table has been published at {self._store.root}")
-        return json.loads(self._store.read_text(f"{_MANIFESTS}/{names[-1]}"))
+        return json.loads(self._store.read_text(_manifest_name(version)))
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -131,3 +141,7 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     table = VersionedTable(rows.sparkSession, path, partition_by)
     table.replace(rows)
     return table.read()
+
+
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{lot_folder(version)}/{version}.json"

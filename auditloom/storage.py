@@ -1,10 +1,14 @@
 """Small file operations on whatever file system Spark resolves a path to."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class FileStore:
-    """The files at and below one path. Nothing here deletes or overwrites."""
+    """The files at and below one path. Nothing published is deleted or overwritten."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
@@ -47,9 +51,20 @@ class FileStore:
         finally:
             stream.close()
 
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """An unused name in a new hidden folder. What is not published from there goes with it."""
+        own_folder = f"_pending-{uuid.uuid4().hex}"
+        try:
+            yield f"{own_folder}/staged"
+        finally:
+            self._system.delete(self._locate(own_folder), True)
+
     def publish(self, staged: str, name: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
-        if self.exists(name) or not self._system.rename(self._locate(staged), self._locate(name)):
+        target = self._locate(name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._locate(staged), target):
             raise FileExistsError(f"Could not publish {self.path(name)}; is another job writing?")
 
     def _locate(self, name: str):

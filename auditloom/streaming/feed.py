@@ -1,5 +1,7 @@
 """Stream jobs that show, count and store the feed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -94,8 +96,14 @@ class AuditFeed(StreamJob):
 class DatabaseFeed(AuditFeed):
     """Feeds both audit tables of a relational database, storing each event once."""
 
-    def __init__(self, spark: SparkSession, folder: str, database: Database):
-        super().__init__(folder, AuditDatabase(spark, database))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: Database,
+        column_types: Mapping[str, Mapping[str, str]] | None = None,
+    ):
+        super().__init__(folder, AuditDatabase(spark, database, column_types))
 
 
 class EventArchive(StreamJob):

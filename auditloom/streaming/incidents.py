@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditloom.functions.times import HOUR, MINUTE, elapsed
+from auditloom.functions.times import HOUR, MINUTE, elapsed, slot
 from auditloom.operators import envelope, processing
 from auditloom.operators.processing import PROBE_FOUND
 from auditloom.operators.rules import RuleMatcher
@@ -11,13 +11,15 @@ from auditloom.primitives.episodes import cell_spans, merge_spans
 from auditloom.primitives.joins import lookup
 from auditloom.primitives.throttle import throttle
 from auditloom.sinks.batches import ChangeLog, Journal
-from auditloom.sinks.daily import EventTable, Period
-from auditloom.sinks.versioned import VersionedTable
+from auditloom.sinks.daily import EventTable
+from auditloom.sinks.layered import LayeredTable, greatest_per
+from auditloom.sinks.pruning import Period
 from auditloom.streaming.job import StreamJob
 from auditloom.workspace import materialize
 
 _ALERT = "event_id bigint, rule_name string, host string, received_at timestamp"
 _SUBJECT = ("rule_name", "host")
+_SILENCE = ("host", "last_seen", "resumed_at")
 
 
 class _AlertHistoryJob(StreamJob):
@@ -68,8 +70,9 @@ class AlertIncidents(_AlertHistoryJob):
 class AlertThrottle(_AlertHistoryJob):
     """Pauses after each notification for a rule and host, and counts the alerts it holds back.
 
-    ``notifications`` gets each sent alert once and is never revised. :meth:`read` gives the
-    account in ``ledger``, which an alert read out of order replays from the point it falls in.
+    :meth:`read` gives the account in ``ledger``, which an alert read out of order replays from the
+    point it falls in. What went to ``notifications`` cannot be taken back, so an alert that the
+    ledger sends is added there only if no earlier write lies within the pause on either side.
     """
 
     def __init__(
@@ -91,31 +94,58 @@ class AlertThrottle(_AlertHistoryJob):
         alerts = _with_earliest(self._alerts.read(period), of=restarts)
         replayed = alerts.where("received_at >= earliest")
         sent = materialize(throttle(replayed, _SUBJECT, "received_at", self._pause))
-        self.notifications.add(sent)
+        self.notifications.add(self._clear_of_notifications(sent))
         self._ledger.revise(unsettled, sent, batch_id)
 
     def read(self) -> DataFrame:
         return self._ledger.read()
 
+    def _clear_of_notifications(self, alerts: DataFrame) -> DataFrame:
+        """Notifications are a pause apart, so each alert meets at most three in this join."""
+        if self.notifications.is_empty():
+            return alerts
+        subject, own_slot = F.struct(*_SUBJECT), slot("received_at", self._pause)
+        written = self.notifications.read(Period.around(alerts, "received_at", self._pause)).select(
+            subject.alias("subject"),
+            F.explode(F.sequence(own_slot - 1, own_slot + 1)).alias("slot"),
+            F.col("received_at").alias("notified_at"),
+        )
+        is_near = (subject == F.col("subject")) & (own_slot == F.col("slot"))
+        is_too_near = is_near & (F.abs(elapsed("notified_at", "received_at")) < self._pause)
+        return alerts.join(written, is_too_near, "left_anti")
+
 
 class MissedHeartbeats(StreamJob):
     """Warns when a host's probe messages stop arriving.
 
     ``warnings`` lists the silences longer than ``max_silence``. All the job remembers is ``runs``,
     the stretches between them. The clock is the latest arrival in the feed, so a job that was
-    stopped does not blame the hosts for it.
+    stopped does not blame the hosts for it. A micro-batch writes only its own heartbeats and the
+    warnings that begin or end; the length of a lasting silence is worked out on reading.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, catalog: DataFrame, max_silence: int = 6 * HOUR
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: DataFrame,
+        max_silence: int = 6 * HOUR,
+        whole_body: bool = False,
     ):
-        self._probes = processing.probe_matcher(catalog)
+        self._probes = processing.probe_matcher(catalog, whole_body)
         super().__init__(folder, self._probes.row_wise)
-        self._runs = VersionedTable(spark, f"{folder}/runs")
-        self._runs.create("host string, started_at timestamp, ended_at timestamp")
-        self._warnings = VersionedTable(spark, f"{folder}/warnings")
-        self._warnings.create(
-            "host string, last_seen timestamp, resumed_at timestamp, silence_us bigint"
+        self._runs = LayeredTable(
+            spark,
+            f"{folder}/runs",
+            "host string, started_at timestamp, ended_at timestamp",
+            lambda spans: merge_spans(spans, ["host"], max_silence),
+        )
+        self._warnings = LayeredTable(
+            spark,
+            f"{folder}/warnings",
+            "host string, last_seen timestamp, resumed_at timestamp, batch_id bigint, stands boolean",
+            greatest_per(*_SILENCE),
+            visible="stands",
         )
         self._max_silence = max_silence
 
@@ -126,22 +156,24 @@ class MissedHeartbeats(StreamJob):
         return tested.select(host, "received_at")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        cells = cell_spans(batch, ["host"], "received_at", self._max_silence).drop("cell")
-        spans = cells.unionByName(self._runs.read())
-        self._runs.replace(merge_spans(spans, ["host"], self._max_silence))
-
-        runs = self._runs.read()
-        now = runs.select(F.max("ended_at")).scalar()
+        self._runs.update(cell_spans(batch, ["host"], "received_at", self._max_silence))
+        runs = materialize(self._runs.read())
         resumed_at = F.lead("started_at").over(Window.partitionBy("host").orderBy("started_at"))
-        silences = (
-            runs.dropna(subset="host")
-            .select("host", F.col("ended_at").alias("last_seen"), resumed_at.alias("resumed_at"))
-            .withColumn("silence_us", elapsed("last_seen", F.coalesce("resumed_at", now)))
-        )
-        self._warnings.replace(silences.where(F.col("silence_us") > self._max_silence))
+        silences = runs.dropna(subset="host").select("host", "ended_at", resumed_at).toDF(*_SILENCE)
+        due = _with_length(silences, runs).where(F.col("silence_us") > self._max_silence)
+
+        standing = self._warnings.read().selectExpr(*_SILENCE, "-1 AS sign")
+        signs = standing.union(due.selectExpr(*_SILENCE, "1")).groupBy(*_SILENCE)
+        changed = signs.agg(F.sum("sign").alias("sign")).where("sign != 0")
+        self._warnings.update(changed.selectExpr("*", f"{batch_id}L AS batch_id", "sign > 0 AS stands"))
 
     def read(self) -> DataFrame:
-        return self._warnings.read()
+        return _with_length(self._warnings.read().select(*_SILENCE), self._runs.read())
+
+
+def _with_length(silences: DataFrame, runs: DataFrame) -> DataFrame:
+    now = runs.select(F.max("ended_at")).scalar()
+    return silences.withColumn("silence_us", elapsed("last_seen", F.coalesce("resumed_at", now)))
 
 
 def _with_earliest(rows: DataFrame, of: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ Their times come from the senders' clocks, some of which are years off. A waterm
 jump ahead and drop good events, so these jobs revise their results instead.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +11,15 @@ from auditloom.analytics.accounts import timed_starts
 from auditloom.functions.times import HOUR, MINUTE, elapsed, slot
 from auditloom.operators import audit, envelope
 from auditloom.operators.audit import SESSION_KEY
-from auditloom.primitives.joins import lookup
+from auditloom.primitives.joins import lookup, selective_join, tiled_join
 from auditloom.session import run_concurrently
 from auditloom.sinks.batches import ChangeLog, Journal
-from auditloom.sinks.daily import EventTable, Period
-from auditloom.sinks.versioned import VersionedTable
+from auditloom.sinks.daily import EventTable
+from auditloom.sinks.layered import LayeredTable, greatest_per
+from auditloom.sinks.pruning import Period
 from auditloom.streaming.job import StreamJob
 from auditloom.workspace import materialize
 
-_KEY_BUCKETS = 16
-
 
 class FailureWindows(StreamJob):
     """Warns of sources with many failed logins in a sliding window of the time of sending.
@@ -100,17 +97,19 @@ class OpenSessions(StreamJob):
     """Keeps a table of the SSH ``sessions`` whose latest event is a login.
 
     The state store holds each session's latest event, also after a logout: that is what stops a
-    late or redelivered login from reopening it.
+    late or redelivered login from reopening it. A micro-batch writes only the sessions it touches.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._sessions = VersionedTable(spark, f"{folder}/sessions", ["bucket"])
-        self._sessions.create(
-            "host string, local_user string, syslogtag string, event_id bigint, "
-            "started_at timestamp, remote_ip string, bucket bigint"
+        latest_event = (
+            "host string, local_user string, syslogtag string, send_timestamp timestamp, "
+            "event_id bigint, remote_ip string, opens boolean"
+        )
+        self._sessions = LayeredTable(
+            spark, f"{folder}/sessions", latest_event, greatest_per(*SESSION_KEY), visible="opens"
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -120,39 +119,35 @@ class OpenSessions(StreamJob):
         return placed.groupBy(*SESSION_KEY).agg(F.max(event).alias("latest"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(_with_bucket(batch, SESSION_KEY))
-        opened = changed.where("latest.opens").selectExpr(
-            *SESSION_KEY,
-            "latest.event_id",
-            "latest.send_timestamp AS started_at",
-            "latest.remote_ip",
-            "bucket",
-        )
-        self._sessions.rewrite(
-            changed,
-            lambda stored: stored.join(changed, list(SESSION_KEY), "left_anti").unionByName(opened),
-        )
+        self._sessions.update(batch.select(*SESSION_KEY, "latest.*"))
 
     def read(self) -> DataFrame:
-        return self._sessions.read().drop("bucket")
+        logins = self._sessions.read().withColumnRenamed("send_timestamp", "started_at")
+        return logins.select(*SESSION_KEY, "event_id", "started_at", "remote_ip")
 
 
 class LastLogins(StreamJob):
-    """Keeps a table of each account's latest login, starting from the stored history."""
+    """Keeps a table of each account's latest login, starting from the stored history.
+
+    A micro-batch writes one row for each account that logs in during it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(folder)
-        self._table = VersionedTable(spark, f"{folder}/last_logins", ["bucket"])
-        if not self._table.exists():
-            self._table.replace(self._latest(self._as_entries(history, streamed=False)))
+        entry = (
+            "local_user string, last_login timestamp, event_id bigint, streamed boolean, "
+            "host string, remote_ip string"
+        )
+        self._table = LayeredTable(spark, f"{folder}/last_logins", entry, greatest_per("local_user"))
+        if self._table.is_empty():
+            self._table.update(self._as_entries(history, streamed=False))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         starts = audit.login_rows(envelope.decode(events), audit.START_KINDS)
         return self._as_entries(starts, streamed=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        newest = materialize(self._latest(batch))
-        self._table.rewrite(newest, lambda stored: self._latest(stored.unionByName(newest)))
+        self._table.update(batch)
 
     def read(self) -> DataFrame:
         stored = self._table.read()
@@ -170,19 +165,13 @@ class LastLogins(StreamJob):
             "remote_ip",
         )
 
-    @staticmethod
-    def _latest(entries: DataFrame) -> DataFrame:
-        entry = F.struct("last_login", "event_id", "streamed", "host", "remote_ip")
-        latest = entries.groupBy("local_user").agg(F.max(entry).alias("latest"))
-        return _with_bucket(latest.select("local_user", "latest.*"), ["local_user"])
-
 
 class CommandLogins(StreamJob):
     """Links each command to the SSH logins of its session, whichever arrives first.
 
     A login counts up to ``within`` before the command. A command without one is published at once
     with nulls, and that row is retracted if a login turns up. The table ``links`` is thus complete
-    whenever the input ends.
+    whenever the input ends. A micro-batch takes from the journal only its own sessions' events.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: int = 12 * HOUR):
@@ -207,6 +196,7 @@ class CommandLogins(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._events.admit(batch, batch_id)
         near = self._events.read(Period.around(fresh, "send_timestamp", self._within))
+        near = materialize(selective_join(near, fresh.select(*SESSION_KEY).distinct(), SESSION_KEY))
         earlier = near.where(F.col("batch_id") < batch_id)
         of_new_commands = materialize(self._link(commands=fresh, logins=near))
         of_old_commands = self._link(commands=earlier, logins=fresh)
@@ -234,7 +224,7 @@ class CommandLogins(StreamJob):
         )
         slotted = commands.where("is_command").withColumn("slot", own_slot)
         return (
-            lookup(slotted, offers, [*SESSION_KEY, "slot"], "inner")
+            tiled_join(slotted, offers, [*SESSION_KEY, "slot"])
             .where(elapsed("login.send_timestamp", "send_timestamp").between(0, self._within))
             .selectExpr(
                 "event_id",
@@ -245,7 +235,3 @@ class CommandLogins(StreamJob):
                 "send_timestamp",
             )
         )
-
-
-def _with_bucket(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), _KEY_BUCKETS))

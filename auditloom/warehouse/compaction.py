@@ -1,15 +1,24 @@
 """Rewrite an append-only audit table without repeats, split into a live and an archive tier."""
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom.functions.times import utc_day
+from auditloom.sinks.daily import DailyFolders
+from auditloom.sinks.layout import as_struct, empty_frame
 from auditloom.sinks.versioned import VersionedTable
+from auditloom.storage import FileStore
 from auditloom.workspace import materialize
 
 _LAYOUT = ("tier", "day")
+_ACCOUNT = (
+    "tier string, day date, n_rows bigint, n_removed bigint, min_event_id bigint, "
+    "max_event_id bigint"
+)
 
 
 class RowCountError(RuntimeError):
@@ -17,18 +26,35 @@ class RowCountError(RuntimeError):
 
 
 def compact(spark: SparkSession, path: str, cutoff: datetime) -> DataFrame:
-    """Compact the versioned table at ``path``, archiving the rows sent before ``cutoff``.
+    """Compact the audit table at ``path``, archiving the rows sent before ``cutoff``.
 
-    Each tier becomes a folder of days. Both replace the old table in one step, and only if their
-    files account for every event. The result is that account, per tier and day.
+    It is either the day folders that loads and streams append to, of which wholly archived days are
+    left alone, or a versioned table. Each tier becomes a folder of days. Both replace the old rows
+    in one step, and only if their files account for every event. The result is that account, per
+    tier and rewritten day. No other job may write to the table meanwhile.
     """
-    table = VersionedTable(spark, path, _LAYOUT)
+    versioned, store = VersionedTable(spark, path, _LAYOUT), FileStore(spark, path)
+    if versioned.exists():
+        return _rewrite(versioned.read(), versioned.replacing, cutoff)
+    if not store.exists():
+        raise FileNotFoundError(f"No audit table at {path}")
+    if not any(name.startswith("day=") for name in store.children()):
+        return empty_frame(spark, as_struct(_ACCOUNT))
+    days = DailyFolders(spark, path, spark.read.parquet(path).drop("day").schema, "send_timestamp")
+    return _rewrite(days.read_live_days(), lambda rows: days.replacing(rows, ["event_id"]), cutoff)
+
+
+def _rewrite(
+    rows: DataFrame,
+    replacing: Callable[[DataFrame], AbstractContextManager[DataFrame]],
+    cutoff: datetime,
+) -> DataFrame:
     tier = F.when(F.col("send_timestamp") < F.lit(cutoff), "archive").otherwise("live")
-    old = table.read().withColumns({"tier": tier, "day": utc_day("send_timestamp")})
-    with table.replacing(old.distinct()) as rewritten:
+    old = rows.withColumns({"tier": tier, "day": utc_day("send_timestamp")})
+    with replacing(old.distinct()) as rewritten:
         account = materialize(_reconcile(old, rewritten))
         if wrong := account.where("NOT n_rows <=> n_events").take(5):
-            raise RowCountError(f"{path} is left as it was; counts differ in {wrong}")
+            raise RowCountError(f"The table is left as it was; counts differ in {wrong}")
     return account.selectExpr(
         "part.*", "n_rows", "n_before - n_rows AS n_removed", "min_event_id", "max_event_id"
     )

@@ -16,14 +16,15 @@ _BLOCK_FOLDERS = 512
 
 
 class LoginTable:
-    """Login rows keyed by ``event_id``. An upsert rewrites only the blocks of ids that change.
+    """Login rows keyed by ``event_id``, filed by block of ids and then by ``day``.
 
-    Each row also has its ``day``, by which Parquet can skip row groups, and its ``last_change``:
-    the merge that wrote it, with the outcome.
+    An id is looked up in its block alone, a day is read without the others, and an upsert rewrites
+    only the folders that change. Each row has its ``last_change``: the merge that wrote it, with
+    the outcome.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, ["id_block"])
+        self._table = VersionedTable(spark, path, ["id_block", "day"])
 
     def set_up(self, history: DataFrame) -> None:
         """Start from the stored history without its repeats, unless the table exists already."""
@@ -39,20 +40,22 @@ class LoginTable:
         """The incoming rows that would alter the table, each with the ``stored`` row, if any."""
         incoming = materialize(_located(incoming))
         row = F.struct(*LOGIN_COLUMNS)
-        stored = self._table.read(self._table.partitions_of(incoming))
+        blocks = {name.partition("/")[0] for name in self._table.partitions_of(incoming)}
+        stored = self._read_folders(blocks)
         compared = incoming.join(stored.select("event_id", row.alias("stored")), "event_id", "left")
         outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome")
         change = F.struct(F.lit(merge_id).cast("string").alias("merge_id"), outcome)
         different = compared.where(~row.eqNullSafe(F.col("stored")))
         return materialize(different.withColumn("last_change", change))
 
-    def after(self, changes: DataFrame) -> DataFrame:
-        """The rows, with their ``day``, as they will be once the changes are applied."""
-        return _overlay(self._table.read(), changes)
+    def after(self, changes: DataFrame, day_folders: set[str]) -> DataFrame:
+        """The rows of some days, and the changed rows, as they will be once those are applied."""
+        return _overlay(self._read_folders(day_folders), changes)
 
     def apply(self, changes: DataFrame) -> None:
         """Publish the result of :meth:`changes` in one step."""
-        self._table.rewrite(changes, lambda stored: _overlay(stored, changes))
+        if touched := self._table.partitions_of(_places_of(changes)):
+            self._table.replace(_overlay(self._table.read(touched), changes), touched)
 
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Upsert the rows and return the whole table with each row's ``outcome`` of this merge."""
@@ -62,6 +65,10 @@ class LoginTable:
         outcome = F.when(change["merge_id"] == merge_id, change["outcome"]).otherwise("kept")
         return self._table.read().select(*LOGIN_COLUMNS, outcome.alias("outcome"))
 
+    def _read_folders(self, names: set[str]) -> DataFrame:
+        """The rows below the block or day folders with these names."""
+        return self._table.read({each for each in self._table.folders() if names & {*each.split("/")}})
+
 
 class LoginSummary:
     """Starts, ends, failures and accounts per day and host, kept current increment by increment.
@@ -83,14 +90,10 @@ class LoginSummary:
     def refresh(self, increment: DataFrame) -> None:
         """Take in login rows. One that supersedes a stored row also corrects that row's day."""
         changes = self.logins.changes(increment)
-        both_days = F.array(utc_day("send_timestamp"), utc_day("stored.send_timestamp"))
-        affected = changes.select(F.explode(both_days).alias("day")).dropna()
-        touched = self.table.partitions_of(affected)
+        touched = self.table.partitions_of(_places_of(changes).dropna())
         # The summary goes first: after a stop in between, the same changes are found again.
         if touched:
-            days = [F.lit(name.removeprefix("day=")).cast("date") for name in touched]
-            rows = self.logins.after(changes).where(F.col("day").isin(days))
-            self.table.replace(summarize_logins(rows), touched)
+            self.table.replace(summarize_logins(self.logins.after(changes, touched)), touched)
         self.logins.apply(changes)
 
 
@@ -115,6 +118,12 @@ def _located(logins: DataFrame) -> DataFrame:
     return once.withColumns({"day": utc_day("send_timestamp"), "id_block": block})
 
 
+def _places_of(changes: DataFrame) -> DataFrame:
+    """The block and day that each changed row goes to, and those that it leaves."""
+    left = changes.dropna(subset="stored").select("id_block", utc_day("stored.send_timestamp"))
+    return changes.select("id_block", "day").union(left)
+
+
 def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
     replaced = changes.dropna(subset="stored").select("event_id")
     kept = stored.join(replaced, "event_id", "left_anti")
