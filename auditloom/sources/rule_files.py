@@ -29,16 +29,15 @@ def parse_rule_file(text: str) -> pa.StructArray:
     Entries that are no mapping, fields that are no list and terms that are no string are ignored.
     """
     try:
-        document = yaml.safe_load(text)
+        document = _load_with_names_as_written(text)
     except Exception as error:
         # Besides YAMLError, the loader lets through whatever a malformed date or number raises.
         raise RuleFileError(f"Not valid YAML: {error}") from error
     if not isinstance(document, dict):
         raise RuleFileError("The top level must map rule names to rules")
-    by_name = {str(name): rule for name, rule in document.items()}
     rules = [
         (name, priority, *(_strings(rule.get(field)) for field in _LIST_FIELDS))
-        for priority, (name, rule) in enumerate(by_name.items(), start=1)
+        for priority, (name, rule) in enumerate(document.items(), start=1)
         if isinstance(rule, dict)
     ]
     try:
@@ -95,6 +94,20 @@ class RuleRevisions:
         return revision, self.catalog().where(F.col("revision") == F.lit(revision))
 
 
+def _load_with_names_as_written(text: str) -> object:
+    """Load a document, but keep top-level keys such as ``007`` or ``on`` as the text they are."""
+    loader = yaml.SafeLoader(text)
+    root = loader.get_single_node()
+    if not isinstance(root, yaml.MappingNode):
+        return None
+    loader.flatten_mapping(root)
+    root.value = [
+        (yaml.ScalarNode(loader.DEFAULT_SCALAR_TAG, loader.construct_scalar(name)), rule)
+        for name, rule in root.value
+    ]
+    return loader.construct_document(root)
+
+
 def _strings(value: object) -> list[str] | None:
     return [item for item in value if isinstance(item, str)] if isinstance(value, list) else None
 

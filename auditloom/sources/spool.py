@@ -1,41 +1,51 @@
 """Landed JSON-lines event files, read line by line so that a bad line harms no other."""
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditloom import schemas
 from auditloom.functions.columns import evaluate_once
+from auditloom.sources.json_lines import parse_events
 from auditloom.sources.tables import ANY_FILE_AGE
 from auditloom.storage import FileStore
+from auditloom.workspace import materialize
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
-}
+# Where a delivery records its lines' ids. Readers of the spool skip names with an underscore.
+_LINE_IDS = "_landed/line_ids"
 
-# A member name with its colon, or else a string value with its quotes as separate groups.
-_JSON_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
+# The layout of ordinary lines: a short id, headers and body of text, and only flat extra members.
+_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
+_HEADER = f" *{_TEXT} *: *(?:{_TEXT}|null) *"
+_MEMBER = (
+    rf' *(?:"event_id" *: *{_INTEGER}|"body" *: *(?:{_TEXT}|null)'
+    rf'|"headers" *: *(?:null|\{{(?:{_HEADER}(?:,{_HEADER})*+)?\}})'
+    rf'|"(?!(?:event_id|headers|body)")\w*+" *: *(?:{_TEXT}|{_INTEGER}|null|true|false)) *'
+)
+_ORDINARY_LINE = rf"\A\{{{_MEMBER}(?:,{_MEMBER})*+\}}\z"
 
 
 def land_lines(spool_lines: DataFrame, folder: str) -> None:
-    """Write a table of lines into the spool folder as one new delivery.
+    """Write the lines of a table whose ``line_id`` is new to the spool folder, as one delivery.
 
     File paths, and the lines in each file, sort in the order of delivery and then ``line_id``.
     """
-    store = FileStore(spool_lines.sparkSession, folder)
-    staged = f"_landing-{uuid.uuid4().hex}"
+    spark = spool_lines.sparkSession
+    store = FileStore(spark, folder)
+    earlier = [name for name in store.children() if name.startswith("delivery-")]
     lines = spool_lines.select("line_id", "line_text").dropna(subset="line_text")
-    lines.orderBy("line_id").select("line_text").write.text(store.path(staged))
-    store.publish(staged, f"delivery-{max(deliveries(store), default=0) + 1:09d}")
-
-
-def deliveries(spool: FileStore) -> list[int]:
-    """The numbers of the deliveries that :func:`land_lines` has completed in a spool folder."""
-    names = (name for name in spool.children() if name.startswith("delivery-"))
-    return [int(name.removeprefix("delivery-")) for name in names]
+    if earlier:
+        landed = spark.read.schema("line_id bigint").parquet(store.path(f"delivery-*/{_LINE_IDS}"))
+        lines = materialize(lines.join(landed, "line_id", "left_anti"))
+        if lines.count() == 0:
+            return
+    # A byte-order mark that opens a file is read as the file's, so no line may put one there.
+    text = F.regexp_replace("line_text", "\\A\ufeff", "\n\ufeff")
+    number = int(earlier[-1].removeprefix("delivery-")) + 1 if earlier else 1
+    with store.staging() as staged:
+        lines.orderBy("line_id").select(text).write.text(store.path(staged))
+        lines.select("line_id").write.parquet(store.path(f"{staged}/{_LINE_IDS}"))
+        store.publish(staged, f"delivery-{number:09d}")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,66 +70,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line is good if it is one JSON object with a 64-bit integer ``event_id`` whose ``headers`` are
     an object, null or absent. Of repeated members the last counts. A body or header value that is
-    no string becomes its compact JSON text, and an escaped lone surrogate a question mark.
+    no string is taken as it is written, and an escaped lone surrogate becomes a question mark.
+
+    Ordinary lines are parsed in the JVM. All others go to an exact reader, which has the last word.
     """
-    line, event, ok = F.col("line"), F.col("_event"), F.col("ok")
-    parsed = evaluate_once(lines.where(line.rlike(r"\S")), _event=_parse(line, schemas.SPOOL_EVENT))
-    well_typed = event["_corrupt"].isNull() | _last_members_fit(line, event)
-    verdict = event["event_id"].isNotNull() & _is_single_value(line) & well_typed
-    judged = evaluate_once(parsed, ok=F.coalesce(verdict, F.lit(False)))
-    columns = {
-        "event_id": event["event_id"],
-        "headers": _last_of_each_key(event["headers"]),
-        "body": event["body"].cast("binary"),
-    }
-    if_good = {name: F.when(ok, value) for name, value in columns.items()}
-    return judged.withColumns(if_good).drop("_event")
+    line, fast = F.make_valid_utf8("line"), F.col("_fast")
+    parsed = F.from_json(line, f"{schemas.SPOOL_EVENT}, _error string", {"columnNameOfCorruptRecord": "_error"})
+    tried = evaluate_once(lines.where(line.rlike(r"\S")), _fast=F.when(line.rlike(_ORDINARY_LINE), parsed))
+    keys = F.map_keys(fast["headers"])
+    is_exact = fast["event_id"].isNotNull() & fast["_error"].isNull() & keys.eqNullSafe(F.array_distinct(keys))
+    exact = F.arrow_udf(parse_events, schemas.SPOOL_EVENT)(F.when(~is_exact, line))
+    event = F.col("_event")
+    judged = evaluate_once(tried, _event=F.when(is_exact, fast.dropFields("_error")).otherwise(exact))
+    columns = {"ok": event.isNotNull(), "event_id": event["event_id"], "headers": event["headers"]}
+    return judged.withColumns(columns | {"body": event["body"].cast("binary")}).drop("_fast", "_event")
 
 
 def _with_split(files: DataFrame) -> DataFrame:
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     return files.select(F.col("value").alias("line"), split.alias("split"))
-
-
-def _parse(line: Column, schema: str) -> Column:
-    return F.from_json(line, f"{schema}, _corrupt string", _STRICT_JSON)
-
-
-def _is_single_value(line: Column) -> Column:
-    """Whether nothing follows the first JSON value, which is where ``from_json`` stops reading.
-
-    The line must make a one-element array, and must not close that array by itself.
-    """
-
-    def elements(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), line, F.lit(ending)))
-
-    return (elements("]") == 1) & (elements(",0]") == 2)
-
-
-def _last_members_fit(line: Column, event: Column) -> Column:
-    """Whether a type error concerned only members that a later one of the same name replaces.
-
-    With its string values emptied, the line is read once more as JSON text per member.
-    """
-    emptied = F.regexp_replace(line, _JSON_STRING, "$1$2$3")
-    members = _parse(emptied, "event_id string, headers string")
-    return (
-        members["_corrupt"].isNull()
-        & (members["event_id"] == event["event_id"].cast("string"))
-        & F.coalesce(members["headers"].startswith("{"), F.lit(True))
-    )
-
-
-def _last_of_each_key(headers: Column) -> Column:
-    """``from_json`` leaves repeated keys in a map; keep the last value of each."""
-    keys = F.map_keys(headers)
-    distinct = F.array_distinct(keys)
-    values = F.transform(
-        distinct,
-        lambda key: F.element_at(
-            F.map_values(headers), -F.array_position(F.reverse(keys), key).cast("int")
-        ),
-    )
-    has_repeats = F.size(distinct) < F.size(keys)
-    return F.when(has_repeats, F.map_from_arrays(distinct, values)).otherwise(headers)
