@@ -17,7 +17,7 @@ from auditloom.functions.times import (
 )
 from auditloom.operators import envelope, extraction
 from auditloom.primitives.joins import lookup
-from auditloom.primitives.ordered import ordered_scan
+from auditloom.primitives.ordered import lower_medians, ordered_scan
 from auditloom.workspace import materialize
 
 BATCH_WIDTH = 400 * MILLISECOND
@@ -104,14 +104,7 @@ def host_clock_skew(
     delay = elapsed("send_timestamp", "received_at").alias("delay")
     events = logs.select("event_id", F.lower("host").alias("host"), delay).dropna().distinct()
     delays = materialize(events.groupBy("host", "delay").count())
-    ranked = ordered_scan(delays, ["host"], ["delay"], running={"up_to": F.col("count")})
-    sizes = delays.groupBy("host").agg(F.sum("count").alias("n_events"))
-    medians = (
-        lookup(ranked, sizes, ["host"])
-        .where("2 * up_to >= n_events")
-        .groupBy("host", "n_events")
-        .agg(F.min("delay").alias("median_delay_us"))
-    )
+    medians = lower_medians(delays, "host", "delay").toDF("host", "n_events", "median_delay_us")
     is_late = F.col("delay") - F.col("median_delay_us") > lateness
     return (
         lookup(delays, medians, ["host"])

@@ -16,15 +16,18 @@ from auditloom.operators.processing import MONITORING_VALUE
 from auditloom.operators.rules import DEFAULT_SENSOR, RuleMatcher, rule_catalog
 from auditloom.plans.index import JOBS, TOPICS
 from auditloom.session import get_session
-from auditloom.sinks.database import Database
-from auditloom.sinks.versioned import publish
+from auditloom.sinks.database import DEFAULT_CONNECTIONS, Database
+from auditloom.sinks.versioned import VersionedTable, publish
 from auditloom.sources import spool
 from auditloom.sources.rule_files import RuleFileError, RuleRevisions, read_rules
 from auditloom.sources.tables import EVENT_FORMATS, read_events, stream_events
-from auditloom.streaming import alerts, feed, incidents, logins
+from auditloom.streaming import alerts, feed, incidents, logins, monitoring
 from auditloom.streaming.job import ALERT_INTERVAL, StreamJob
-from auditloom.warehouse.audit_tables import AuditDatabase, AuditTables
+from auditloom.warehouse.audit_tables import AuditDatabase, AuditTables, audit_table
+from auditloom.warehouse.column_sizes import column_types
+from auditloom.warehouse.compaction import compact
 from auditloom.warehouse.spool_load import SpoolBackfill
+from auditloom.warehouse.word_index import WordIndex
 
 PASSWORD_VARIABLE = "AUDITLOOM_DB_PASSWORD"
 
@@ -52,6 +55,12 @@ _OPTIONS = {
     "spool": {"required": True, "help": "folder of landed JSON-lines files"},
     "url": {"required": True, "help": "JDBC address of the database"},
     "user": {"help": f"database user; the password is taken from ${PASSWORD_VARIABLE}"},
+    "connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "most to open at once"},
+    "column-types": {"help": "the 'columns' folder that the job audit_database_schema wrote"},
+    "table": {"required": True, "help": "folder of an audit table"},
+    "cutoff": {"required": True, "type": _instant, "help": "archive the rows sent before this time"},
+    "index": {"required": True, "help": "the 'index' folder that the job log_search_index wrote"},
+    "quiet": {"action": "store_true", "help": "store the screens without printing them"},
     "show": {"type": int, "default": 10, "help": "number of rows to print"},
 }
 
@@ -66,7 +75,13 @@ def _revisions(spark: SparkSession, options: Namespace) -> RuleRevisions:
 
 
 def _database(options: Namespace) -> Database:
-    return Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE))
+    password = os.environ.get(PASSWORD_VARIABLE)
+    return Database(options.url, options.user, password, options.connections)
+
+
+def _column_types(spark: SparkSession, options: Namespace) -> dict | None:
+    path = options.column_types
+    return column_types(VersionedTable(spark, path).read()) if path else None
 
 
 class _Argument(NamedTuple):
@@ -81,7 +96,11 @@ _ARGUMENTS = {
     "folder": _Argument(("output",), lambda _, options: options.output),
     "value": _Argument(("value",), lambda _, options: options.value),
     "parse": _Argument(("no-parse",), lambda _, options: not options.no_parse),
-    "database": _Argument(("url", "user"), lambda _, options: _database(options)),
+    "whole_body": _Argument(("whole-body",), lambda _, options: options.whole_body),
+    "show": _Argument(("show",), lambda _, options: options.show),
+    "quiet": _Argument(("quiet",), lambda _, options: options.quiet),
+    "database": _Argument(("url", "user", "connections"), lambda _, options: _database(options)),
+    "column_types": _Argument(("column-types",), _column_types),
     "catalog": _Argument(("rules", "sensor"), _catalog),
     "revisions": _Argument(("rule-files", "sensor"), _revisions),
     "matcher": _Argument(
@@ -94,13 +113,15 @@ _ARGUMENTS = {
     ),
     "history": _Argument(
         ("logins",),
-        lambda spark, options: spark.read.schema(schemas.LOGIN_AUDIT).parquet(options.logins),
+        lambda spark, options: audit_table(spark, "login", options.logins).read(),
     ),
 }
 
 STREAMS: dict[str, type[StreamJob]] = {
     "alerts": alerts.MonitoringAlerts,
+    "console": monitoring.AlertConsole,
     "probes": alerts.ProbeWatch,
+    "probe-latency": monitoring.ProbeLatency,
     "revision-tags": alerts.RevisionTags,
     "audit": feed.AuditFeed,
     "audit-database": feed.DatabaseFeed,
@@ -179,12 +200,24 @@ def _backfill(options: Namespace) -> None:
 def _load_database(options: Namespace) -> None:
     """Insert the audit rows of stored events into a relational database."""
     spark = get_session()
-    tables = AuditDatabase(spark, _database(options))
+    tables = AuditDatabase(spark, _database(options), _column_types(spark, options))
     events = read_events(spark, options.source, options.format)
     tables.add(audit.audit_rows(envelope.decode(events)))
     tables.contents().orderBy("audit_table", "day").show(options.show, truncate=False)
 
 
+def _compact(options: Namespace) -> None:
+    """Rewrite an audit table in few files, without repeats, and archive its old days."""
+    account = compact(get_session(), options.table, options.cutoff)
+    account.orderBy("tier", "day").show(options.show, truncate=False)
+
+
+def _search(options: Namespace) -> None:
+    """List the newest events that hold all the given words."""
+    found = WordIndex(get_session(), options.index).find(" ".join(options.words))
+    found.orderBy("received_at", "event_id", ascending=False).show(options.show, truncate=False)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="auditloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -213,7 +246,10 @@ def _parser() -> ArgumentParser:
 
     add("preview", _preview, ["source", "format", "drain", "show"])
     add("backfill", _backfill, ["spool", *_options_of(SpoolBackfill)])
-    add("load-database", _load_database, ["source", "format", "url", "user", "show"])
+    database = ["url", "user", "connections", "column-types"]
+    add("load-database", _load_database, ["source", "format", *database, "show"])
+    add("compact", _compact, ["table", "cutoff", "show"])
+    add("search", _search, ["index", "show"]).add_argument("words", nargs="+", metavar="WORD")
     return parser
 
 

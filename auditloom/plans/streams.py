@@ -1,7 +1,6 @@
 """Stream jobs, run until the stored events are drained."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from auditloom.operators.rules import RuleMatcher
 from auditloom.plans.inputs import catalog_in_use, matcher_in_use, rule_revisions
@@ -10,6 +9,7 @@ from auditloom.streaming.alerts import MonitoringAlerts, ProbeWatch, RevisionTag
 from auditloom.streaming.feed import AuditFeed, BatchCounts, EventArchive, EventDump
 from auditloom.streaming.incidents import AlertIncidents, AlertThrottle, MissedHeartbeats
 from auditloom.streaming.logins import CommandLogins, FailureWindows, LastLogins, OpenSessions
+from auditloom.streaming.monitoring import AlertConsole, ProbeLatency
 from auditloom.warehouse.audit_tables import AuditTables
 from auditloom.workspace import output_folder
 
@@ -17,7 +17,7 @@ from auditloom.workspace import output_folder
 def alert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job: parse or tag each event and emit the monitoring alerts as lines of text."""
     job = MonitoringAlerts(spark, output_folder(spark, output), matcher_in_use(spark, data_dir))
-    return job.drain(stream_raw_logs(spark, data_dir))
+    return job.drain(stream_raw_logs(spark, data_dir)).drop("revision")
 
 
 def alert_stream_whole_body(
@@ -26,10 +26,19 @@ def alert_stream_whole_body(
     """Monitoring alerts for events whose whole body is a term of the newest usable rule file."""
     revision, catalog = rule_revisions(spark, data_dir).newest()
     matcher = RuleMatcher(catalog, whole_body=True)
-    job = MonitoringAlerts(spark, output_folder(spark, output), matcher, parse=False)
+    folder = output_folder(spark, output)
+    job = MonitoringAlerts(spark, folder, matcher, parse=False, revision=revision)
     alerts = job.drain(stream_raw_logs(spark, data_dir))
-    used = F.lit(revision).cast("bigint").alias("revision")
-    return alerts.select("event_id", used, "event", "line")
+    return alerts.select("event_id", "revision", "event", "line")
+
+
+def alert_console_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The alert screens of the operator on duty: the first ten alerts of each 400 ms interval."""
+    matcher = matcher_in_use(spark, data_dir)
+    job = AlertConsole(spark, output_folder(spark, output), matcher, quiet=True)
+    return job.drain(stream_raw_logs(spark, data_dir))
 
 
 def audit_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,6 +56,15 @@ def monitoring_probe_stream(
     return job.drain(stream_raw_logs(spark, data_dir))
 
 
+def probe_latency_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """How long each hour's probe messages, known by their whole body, took to arrive."""
+    catalog = catalog_in_use(spark, data_dir)
+    job = ProbeLatency(spark, output_folder(spark, output), catalog, whole_body=True)
+    return job.drain(stream_raw_logs(spark, data_dir))
+
+
 def batch_counts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the events that arrive in each interval of 400 ms."""
     return BatchCounts(spark, output_folder(spark, output)).drain(stream_raw_logs(spark, data_dir))

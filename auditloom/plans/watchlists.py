@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditloom.analytics import hunting, rule_review
+from auditloom.analytics import attribution, hunting, rule_review
 from auditloom.operators import processing
 from auditloom.operators.rules import DEFAULT_SENSOR, RuleMatcher
 from auditloom.plans.inputs import catalog_in_use, decoded_logs, matcher_in_use, rule_revisions
@@ -62,6 +62,12 @@ def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return hunting.alert_context(decoded_logs(spark, data_dir), matcher_in_use(spark, data_dir))
 
 
+def alert_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account and workstation last seen at each address that an alert mentions."""
+    logs, history = decoded_logs(spark, data_dir), read_table(spark, data_dir, "login_history")
+    return attribution.attribute_addresses(logs, matcher_in_use(spark, data_dir), history)
+
+
 def large_watchlist_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event and threat-indicator term that occurs in it, for lists of millions of terms."""
     indicators = read_table(spark, data_dir, "threat_indicators")

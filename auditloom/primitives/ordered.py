@@ -13,6 +13,7 @@ from pyspark.sql.types import TimestampType
 
 from auditloom.functions.columns import all_of
 from auditloom.primitives.hot_keys import HotKeys
+from auditloom.primitives.joins import lookup
 from auditloom.workspace import materialize
 
 Measures = Mapping[str, Column]
@@ -54,6 +55,18 @@ def ordered_scan(
     return joined.withColumns(nearest | sums).drop("_slice", "_carry")
 
 
+def lower_medians(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key's ``total`` and exact ``median``, from the ``count`` of each of its integer values.
+
+    Of two middle values it takes the lower.
+    """
+    counts = materialize(counts)
+    ranked = ordered_scan(counts, [key], [value], running={"up_to": F.col("count")})
+    totals = counts.groupBy(key).agg(F.sum("count").alias("total"))
+    upper_half = lookup(ranked, totals, [key]).where("2 * up_to >= total")
+    return upper_half.groupBy(key, "total").agg(F.min(value).alias("median"))
+
+
 def _scan_windows(
     rows: DataFrame,
     keys: Sequence[str],

@@ -13,7 +13,11 @@ from auditloom.streaming.job import ALERT_INTERVAL, StreamJob
 
 
 class MonitoringAlerts(StreamJob):
-    """The main job: parse or tag each event, and append the monitoring alerts to ``alerts``."""
+    """The main job: parse or tag each event, and append the monitoring alerts to ``alerts``.
+
+    Each alert is stored with the ``revision`` of the rules that raised it, if they have one. The
+    first ``show`` alerts of each micro-batch are also printed.
+    """
 
     interval = ALERT_INTERVAL
 
@@ -24,19 +28,26 @@ class MonitoringAlerts(StreamJob):
         matcher: RuleMatcher,
         value: str = MONITORING_VALUE,
         parse: bool = True,
+        revision: int | None = None,
+        show: int = 0,
     ):
         super().__init__(folder, matcher.row_wise)
-        schema = "event_id bigint, kind string, event string, line string"
+        schema = "event_id bigint, kind string, event string, line string, revision bigint"
         self._alerts = BatchFolders(spark, f"{folder}/alerts", schema)
-        self._matcher, self._value, self._parse = matcher, value, parse
+        self._matcher, self._value, self._parse, self._show = matcher, value, parse, show
+        self._revision = F.lit(revision).cast("bigint").alias("revision")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         logs = envelope.decode(events)
         alerts = processing.monitoring_alerts(logs, self._matcher, self._value, self._parse)
-        return alerts.select("event_id", "kind", "event", "line")
+        return alerts.select("event_id", "kind", "event", "line", self._revision)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._alerts.write(batch, batch_id)
+        if self._show:
+            leading = self._alerts.read(batch_id).orderBy("event_id").take(self._show + 1)
+            for place, alert in enumerate(leading):
+                print(alert.line if place < self._show else "...", flush=True)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -47,8 +58,10 @@ class ProbeWatch(StreamJob):
 
     interval = ALERT_INTERVAL
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
-        self._probes = processing.probe_matcher(catalog)
+    def __init__(
+        self, spark: SparkSession, folder: str, catalog: DataFrame, whole_body: bool = False
+    ):
+        self._probes = processing.probe_matcher(catalog, whole_body)
         super().__init__(folder, self._probes.row_wise)
         schema = "event_id bigint, status string, received_at timestamp"
         self.hits = BatchFolders(spark, f"{folder}/hits", schema)

@@ -7,7 +7,7 @@ import pytest
 from auditloom import cli
 from auditloom.plans.index import JOBS
 from auditloom.sinks.versioned import VersionedTable
-from tests.builders import add_file, event
+from tests.builders import add_file, event, write_site
 from tests.comparison import assert_matches_sql, rows_of
 
 LOGIN = "Accepted password for ann from 192.0.2.1"
@@ -47,15 +47,24 @@ def test_run_publishes_the_whole_result(spark, small_site, tmp_path):
 @pytest.mark.parametrize(
     ("flags", "expected"), [([], [1, 3, 4]), (["--whole-body", "--no-parse"], [3])]
 )
-def test_alerts_from_a_yaml_rule_file(spark, tmp_path, source, flags, expected):
+def test_alerts_from_a_yaml_rule_file(spark, tmp_path, capsys, source, flags, expected):
     rules = tmp_path / "rules.yaml"
     rules.write_text("ops: {sensors: [lab], patterns: [ping]}")
     options = {"source": source, "rules": rules, "sensor": "lab", "value": "ops"}
-    run("watch", "alerts", "--drain", *flags, output=tmp_path / "out", **options)
+    run("watch", "alerts", "--drain", *flags, output=tmp_path / "out", show=2, **options)
+    printed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert printed == ["Filtered:", "Filtered:", "..."][: len(expected)]
     alerts = spark.read.parquet(str(tmp_path / "out/alerts"))
     assert sorted(alert.event_id for alert in alerts.collect()) == expected
 
 
+def test_probes_can_be_known_by_their_whole_body(spark, tmp_path, source):
+    rules = tmp_path / "rules.yaml"
+    rules.write_text("MONITORING-patterns: {sensors: [csl], patterns: [ping]}")
+    run("watch", "probes", "--drain", "--whole-body", source=source, rules=rules, output=tmp_path / "out")
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/hits")).select("event_id")) == [(3,)]
+
+
 def test_a_missing_rule_file_stops_the_job_before_it_starts(tmp_path, source):
     with pytest.raises(SystemExit, match="No rule file"):
         run("watch", "alerts", source=source, rules=tmp_path / "none", output=tmp_path / "out")
@@ -84,3 +93,14 @@ def test_stream_and_batch_load_share_a_database(spark, source, tmp_path, monkeyp
     run("load-database", source=source, **database)
     report = capsys.readouterr().out.replace(" ", "")
     assert "|LOGIN_DATA_WIDE|2024-06-03|2|" in report and "|run_commands|2024-06-03|1|" in report
+
+
+def test_the_database_is_loaded_with_the_sized_columns(spark, tmp_path, capsys):
+    long_command = COMMAND.replace("ls", "é" * 2_001)
+    data = write_site(tmp_path, raw_logs=[event(1, LOGIN), event(2, long_command)])
+    run("run", "audit_database_schema", data=data, output=tmp_path / "out")
+    script = (tmp_path / "out/definitions/tables-0001.sql").read_text()
+    assert '"remote_ip" VARCHAR(18)' in script and '"command" CLOB' in script
+    database = {"url": "jdbc:derby:memory:sized;create=true", "column_types": tmp_path / "out/columns"}
+    run("load-database", source=f"{data}/raw_logs.parquet", connections=1, **database)
+    assert "|2001" in capsys.readouterr().out

@@ -7,7 +7,8 @@ import pytest
 
 from auditloom.operators import audit, envelope, extraction
 from auditloom.plans import events as event_jobs
-from tests.builders import ABSENT, event, logs, mangled, write_site
+from auditloom.plans import feed
+from tests.builders import ABSENT, at, event, logs, mangled, write_site
 from tests.comparison import assert_matches_sql, rows_of
 
 DC_LOGIN = "An account was successfully logged on. Subject: Account Name:DC1$ New Logon: "
@@ -166,3 +167,36 @@ def test_very_long_messages_are_handled_whole(spark):
 def test_unknown_kinds_are_refused(spark):
     with pytest.raises(ValueError, match="ssh_logon"):
         extraction.extract(logs(spark, []), ["ssh_logon"])
+
+
+def test_windows_noise_logon_ids_and_machine_logoffs(spark, tmp_path):
+    bodies = [
+        f"Logon ID:0x1 {DC_LOGIN}Account Name:Ann Logon ID:0x3E7a Linked Logon ID:0x2{place()}",
+        f"Successful Logon: User Name:Bo Logon ID:(0x0,0x5F){place()}",
+        f"{DC_LOGIN}Account Name:Cy{place('')}",
+        "User Logoff: User Name:PC-7$ Logon ID:(0x0,0x5F)",
+        "User Logoff: User Name:Bo",
+        f"{DC_LOGIN}Account Name:Ann{place(address=' -')}",
+        f"{DC_FAILURE}Account Name:sambatestCS{place(address='-')}",
+    ]
+    events = [event(number, body, programname="NT") for number, body in enumerate(bodies)]
+    data = write_site(tmp_path, raw_logs=[*events, event(7, bodies[3]), event(8, bodies[6])])
+    clean = [(number, False, False) for number in range(5)]
+    noise = event_jobs.windows_noise(spark, data)
+    assert sorted(rows_of(noise)) == [*clean, (5, True, False), (6, True, True)]
+    assert sorted(rows_of(event_jobs.windows_logon_ids(spark, data))) == [
+        (0, "dc_ws_login", "Ann", "0x3E7a"),
+        (1, "ts_login", "Bo", "0x5F"),
+        (2, "dc_login", "Cy", None),
+    ]
+    assert rows_of(event_jobs.dc_machine_logoff(spark, data)) == [(3, "gate", "PC-7")]
+
+
+def test_the_preview_shows_the_first_ten_of_each_interval(spark, tmp_path):
+    crowded = [event(20 - place, "early", at(micros=place)) for place in range(11)]
+    full = [event(number, "late", at(micros=400_000)) for number in range(30, 40)]
+    shown = feed.preview_batches(spark, write_site(tmp_path, raw_logs=full + crowded))
+    assert rows_of(shown.orderBy("batch_start", "place").drop("batch_start", "body")) == [
+        *((place, 21 - place, True) for place in range(1, 11)),
+        *((place, 29 + place, False) for place in range(1, 11)),
+    ]

@@ -142,3 +142,31 @@ def test_events_are_judged_by_the_file_in_force_across_a_restart(spark, tmp_path
         *[(10, 1, "one/a"), (11, 1, "one/a"), (25, 1, "one/a")],
         *[(30, 11, "eleven"), (30, 11, "eleven"), (55, 12, "twelve")],
     ]
+
+
+def test_rule_names_stay_as_they_are_written(spark, tmp_path):
+    names = ["007", "1.10", "1.1", "1", "on", "~", "2024-13-45"]
+    text = "".join(f"{name}: {{sensors: [csl]}}\n" for name in [*names, "'1.1'"])
+    files = [{"revision": 1, "deployed_at": at(), "yaml_text": text}]
+    loaded = watchlists.rule_file_load(spark, write_site(tmp_path, rule_files=files))
+    assert sorted(rows_of(loaded.select("priority", "rule_name"))) == list(enumerate(names, 1))
+
+
+def test_an_alert_keeps_the_revision_that_raised_it(spark, tmp_path):
+    for revision, term in ((1, "ping"), (2, "pong")):
+        text = f"Monitoring: {{sensors: [csl], patterns: [{term}]}}"
+        add_file(tmp_path, "rule_files", [{"revision": revision, "deployed_at": at(), "yaml_text": text}])
+        add_file(tmp_path, "raw_logs", [event(10 * revision, term)])
+        alerts = streams.alert_stream_whole_body(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(rows_of(alerts.select("event_id", "revision"))) == [(10, 1), (20, 2)]
+
+
+def test_a_term_is_accidental_only_where_it_splits_a_name(spark, tmp_path):
+    bodies = ["query abc.onion", "sh</dev/tcp/192.0.2.17/80", "subquery x.onions", "to 192.0.2.1."]
+    expected = [(".onion", 2, 1), ("/dev/tcp/", 1, 0), ("192.0.2.1", 2, 1), ("query ", 2, 1), ("z", 0, 0)]
+    data = write_site(
+        tmp_path,
+        raw_logs=[event(*numbered) for numbered in enumerate(bodies)],
+        watch_rules=[rule("all", patterns=[term for term, _, _ in expected])],
+    )
+    assert sorted(rows_of(watchlists.rule_term_precision(spark, data).drop("rule_name"))) == expected

@@ -4,6 +4,7 @@ import os
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
@@ -14,10 +15,11 @@ from auditloom.plans.index import JOBS, has_sql
 from auditloom.sources.tables import stream_events
 from auditloom.streaming.alerts import MonitoringAlerts, ProbeWatch
 from auditloom.streaming.feed import EventArchive, EventDump
-from auditloom.streaming.incidents import AlertIncidents, AlertThrottle
-from auditloom.streaming.logins import CommandLogins, FailureWindows
+from auditloom.streaming.incidents import AlertIncidents, AlertThrottle, MissedHeartbeats
+from auditloom.streaming.logins import CommandLogins, FailureWindows, LastLogins, OpenSessions
+from auditloom.streaming.monitoring import AlertConsole, ProbeLatency
 from tests import awkward_site
-from tests.builders import ABSENT, add_file, at, event, frame, rule, write_site
+from tests.builders import ABSENT, add_file, at, event, frame, login, rule, write_site
 from tests.comparison import assert_matches_sql, rows_of
 
 EXACT_STREAMS = [
@@ -47,14 +49,24 @@ def deliver(spark, tmp_path):
     return lambda *events: stream_events(spark, add_file(tmp_path, "raw_logs", events))
 
 
+def forget_last_commit(output: Path) -> None:
+    """Make it look as if the job had died right after writing its last micro-batch."""
+    commits = output / "_checkpoint" / "commits"
+    last = max(int(record.name) for record in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def rows_written(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def check_replay(folder: Path, spark: SparkSession, name: str) -> None:
     tables = awkward_site.tables(seed=2)
     events = tables.pop("raw_logs")
     data, output = write_site(folder / name, raw_logs=events[::2], **tables), folder / name / "out"
     JOBS[name](spark, data, str(output))
-    # Without its commit record, the batch looks as if the job had died right after writing it.
-    for record in (output / "_checkpoint" / "commits").iterdir():
-        record.unlink()
+    forget_last_commit(output)
     add_file(folder / name, "raw_logs", events[1::2])
     assert_matches_sql(JOBS[name](spark, data, str(output)), name, data)
 
@@ -145,8 +157,8 @@ def test_a_late_login_claims_its_command(spark, tmp_path, deliver):
     job = CommandLogins(spark, str(tmp_path / "out"))
     command = event(2, "User ann attempting to execute command ls on command line", at(60))
     assert rows_of(job.drain(deliver(command))) == [(2, None, "gate", "ann", None)]
-    login = event(1, "Accepted password for ann from 192.0.2.1", at(60 - 12 * 60))
-    assert rows_of(job.drain(deliver(login, command))) == [(2, 1, "gate", "ann", "192.0.2.1")]
+    start = event(1, "Accepted password for ann from 192.0.2.1", at(60 - 12 * 60))
+    assert rows_of(job.drain(deliver(start, command))) == [(2, 1, "gate", "ann", "192.0.2.1")]
 
 
 def test_a_late_alert_unites_two_incidents(spark, tmp_path, catalog, deliver):
@@ -162,3 +174,69 @@ def test_held_back_alerts_do_not_notify_again(spark, tmp_path, catalog, deliver)
         ledger = job.drain(deliver(*(event(minute, "bad.test", at(minute)) for minute in minutes)))
     assert sorted(rows_of(ledger.select("event_id", "n_held"))) == [(0, 2), (15, 0)]
     assert sorted(rows_of(job.notifications.read().select("event_id"))) == [(0,), (15,)]
+
+
+def test_a_late_alert_that_shifts_the_chain_adds_no_close_notification(
+    spark, tmp_path, catalog, deliver
+):
+    job = AlertThrottle(spark, str(tmp_path / "out"), RuleMatcher(catalog))
+    for minutes in ([5, 16, 20, 31, 35], [0, 50, -15]):
+        stream = deliver(*(event(minute, "bad.test", at(minute), host=None) for minute in minutes))
+        job.drain(stream)
+    forget_last_commit(tmp_path / "out")
+    ledger = job.drain(stream).select("event_id", "n_held")
+    assert sorted(rows_of(ledger)) == [(-15, 0), (0, 1), (16, 1), (31, 1), (50, 0)]
+    assert sorted(row.event_id for row in job.notifications.read().collect()) == [-15, 5, 20, 35, 50]
+
+
+def test_upserts_write_only_what_changed(spark, tmp_path, deliver):
+    def logins(numbers, minute):
+        return (event(minute * 10**6 + n, f"Accepted key for u{n}", at(minute)) for n in numbers)
+
+    history = [login(-n, "session start", local_user=f"u{n}") for n in range(20_000)]
+    jobs = {
+        tmp_path / "a": LastLogins(spark, str(tmp_path / "a"), frame(spark, "login_history", history)),
+        tmp_path / "b": OpenSessions(spark, str(tmp_path / "b")),
+    }
+    for numbers, minute in ((range(20_000), 1), (range(100), 2)):
+        stream = deliver(*logins(numbers, minute))
+        for folder, job in jobs.items():
+            before, table = rows_written(folder), job.drain(stream)
+            assert rows_written(folder) - before == len(numbers)
+            counts = table.selectExpr("count(*)", f"count_if(event_id >= {minute * 10**6})")
+            assert rows_of(counts) == [(20_000, len(numbers))]
+
+
+def test_heartbeats_write_only_what_changed(spark, tmp_path, catalog, deliver):
+    job = MissedHeartbeats(spark, str(tmp_path / "out"), catalog)
+    beats = (event(n, "heartbeat", host=f"h{n}") for n in range(500))
+    assert job.drain(deliver(*beats, event(500, "other", at(400)))).count() == 500
+    before = rows_written(tmp_path / "out")
+    warnings = job.drain(deliver(event(501, "heartbeat", at(420), host="h7")))
+    assert rows_written(tmp_path / "out") - before == 3
+    summary = warnings.selectExpr("count(*)", "count(resumed_at)", "min(silence_us) DIV 60000000")
+    assert rows_of(summary) == [(500, 1, 420)]
+
+
+def test_a_screen_is_printed_again_when_its_interval_gains_alerts(
+    spark, tmp_path, catalog, deliver, capsys
+):
+    job = AlertConsole(spark, str(tmp_path / "out"), RuleMatcher(catalog), value="bad", show=2)
+    for numbers in ([2, 3], [1]):
+        alerts = (event(n, f"bad.test {n}", at(micros=400_000 + n)) | {"headers": None} for n in numbers)
+        screens = job.drain(deliver(*alerts))
+    heading, line = "--- 2024-06-03 00:00:00.400 UTC ---", "Filtered: header:{event=bad} body:bad.test"
+    first, second = f"{heading}\n{line} 2\n{line} 3", f"{heading}\n{line} 1\n{line} 2\n..."
+    assert capsys.readouterr().out == f"{first}\n\n{second}\n\n"
+    assert rows_of(screens.drop("batch_start")) == [(3, (1, 2), second)]
+
+
+def test_a_late_probe_corrects_its_hour(spark, tmp_path, catalog, deliver):
+    def probe(number, delay, body="heartbeat", **headers):
+        return event(number, body, at(number), **headers) | {"received_at": at(number, delay)}
+
+    job = ProbeLatency(spark, str(tmp_path / "out"), catalog, whole_body=True)
+    job.drain(deliver(probe(1, 30), probe(2, 10), probe(3, 99, "a heartbeat"), probe(4, 0, timestamp="?")))
+    hours = job.drain(deliver(probe(1, 30), probe(5, -5, host="B"), probe(6, 40), probe(7, 0, timestamp="")))
+    figures = hours.orderBy("hour_start").drop("hour_start", "last_received_at")
+    assert rows_of(figures) == [(2, 1, None, None), (4, 2, 10, 40)]

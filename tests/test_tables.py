@@ -1,21 +1,28 @@
 """Tables must survive reruns, retries and stops. All rows and credentials are made up."""
 
+from contextlib import suppress
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from auditloom import schemas
 from auditloom.plans import audit_tables, watchlists
-from auditloom.sinks.database import DatabaseTable, session_database
+from auditloom.sinks import layered
+from auditloom.sinks.batches import BatchFolders
+from auditloom.sinks.database import CONNECTIONS_SETTING, Database, DatabaseTable, session_database
+from auditloom.sinks.layered import LayeredTable, greatest_per
 from auditloom.sinks.versioned import VersionedTable
 from auditloom.storage import FileStore
 from auditloom.warehouse.audit_tables import audit_table
 from auditloom.warehouse.compaction import RowCountError, compact
 from auditloom.warehouse.login_merge import LoginSummary, LoginTable
+from auditloom.warehouse.word_index import WordIndex
 from auditloom.workspace import materialize, shared_folder
-from tests.builders import at, frame, login
+from tests.builders import at, event, frame, login, logs
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 START = "session start"
@@ -108,6 +115,118 @@ def test_compaction_keeps_the_old_table_if_counts_differ(spark, tmp_path, logins
     assert table.folders() == folders
 
 
+@pytest.mark.parametrize("renames_before_stop", [0, 2, 5, None])
+def test_appended_days_are_compacted_in_place(
+    spark, tmp_path, monkeypatch, logins, renames_before_stop
+):
+    rows = [login(n, START, at(n * DAY / 2)) for n in range(4)] + [login(9, None, None)]
+    table, publish, renames = audit_table(spark, "login", str(tmp_path)), FileStore.publish, []
+    table.append(logins(*rows))
+    table.append(logins(*rows[1:]))
+
+    def publish_or_stop(*arguments):
+        renames.append(stop() if len(renames) == renames_before_stop else publish(*arguments))
+
+    with monkeypatch.context() as patch, suppress(Stopped):
+        patch.setattr(FileStore, "publish", publish_or_stop)
+        compact(spark, str(tmp_path), cutoff=at(DAY + 1))
+    expected = rows + rows[1:] if renames_before_stop == 0 else rows
+    assert_same_rows(rows_of(table.read().drop("day")), rows_of(logins(*expected)))
+
+    compact(spark, str(tmp_path), cutoff=at(DAY + 1))
+    assert len(table.read().inputFiles()) == 4
+    table.add(logins(*rows, login(10, START, at(DAY + 2))))
+    assert table.read().count() == 6
+    live = spark.read.parquet(str(tmp_path))
+    assert sorted(row.event_id for row in live.collect()) == [3, 9, 10]
+
+
+def test_one_old_redelivery_or_wrong_clock_widens_no_read(spark, tmp_path, logins):
+    rows = [login(number, START, at(number / 4)) for number in range(8_000)]
+    table = audit_table(spark, "login", str(tmp_path))
+    table.add(logins(*rows))
+    batch = logins(*rows[-50:], rows[3], login(2**62, START, at(2_000 * DAY)))
+    assert table.ids_near(batch).count() == 51
+    assert rows_of(table.unseen(batch).select("event_id")) == [(2**62,)]
+    assert table.unseen(logins(*(login(n * 1_000, START, at(n * 250)) for n in range(5_000)))).count() == 4_992
+
+
+def test_an_increment_reads_and_writes_only_its_days_of_logins(spark, tmp_path, logins):
+    table = LoginTable(spark, str(tmp_path))
+    table.set_up(logins(*(login(n, START, at(day * DAY)) for n, day in enumerate([-9_000, 0, 1, 2_000]))))
+    before, changes = set(table.read().inputFiles()), table.changes(logins(login(7, START, at(DAY))))
+    assert len(table.after(changes, {"day=2024-06-04"}).inputFiles()) == 1
+    table.apply(changes)
+    assert len(before & set(table.read().inputFiles())) == 3
+
+
+def test_layers_are_merged_and_hidden_rows_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered, "_MERGED_AT_ONCE", 2)
+    schema = "key int, turn int, alive boolean"
+    table, n_layers = LayeredTable(spark, str(tmp_path), schema, greatest_per("key"), "alive"), []
+    for turn, key in enumerate([1, 2, 1, 3, 2]):
+        table.update(spark.sql(f"SELECT {key} AS key, {turn} AS turn, {turn != 2} AS alive"))
+        n_layers.append(len(VersionedTable(spark, str(tmp_path)).folders()))
+    assert n_layers == [1, 1, 2, 1, 2]
+    assert sorted(rows_of(table.read())) == [(2, 4, True), (3, 3, True)]
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 3
+
+
+def test_thousands_of_versions_are_never_listed(spark, tmp_path, monkeypatch):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    manifest = (tmp_path / "_manifests/lot=0/1.json").read_text()
+    for version in range(2, 3_500):
+        (lot := tmp_path / f"_manifests/lot={version // 1_000}").mkdir(exist_ok=True)
+        (lot / f"{version}.json").write_text(manifest)
+    probes, exists = [], FileStore.exists
+    monkeypatch.setattr(FileStore, "children", stop)
+    monkeypatch.setattr(FileStore, "exists", lambda *given: probes.append(given) or exists(*given))
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(2))
+    assert table.read().count() == 2 and len(probes) < 60
+    assert (tmp_path / "_manifests/lot=3/3500.json").exists()
+
+
+def test_batch_folders_are_nested_and_empty_batches_leave_none(spark, tmp_path):
+    output = BatchFolders(spark, str(tmp_path), "id bigint")
+    for batch_id, n_rows in ((1, 0), (999, 1), (1_000, 2), (1_000, 5)):
+        output.write(spark.range(n_rows), batch_id)
+    folders = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*"))
+    assert folders == ["lot=0/batch_id=999", "lot=1/batch_id=1000"]
+    assert [output.read(each).count() for each in (None, 1, 1_000)] == [3, 0, 2]
+
+
+def test_the_word_index_finds_events_by_all_their_words(spark, tmp_path):
+    bodies = ["Name:Bob from 10.0.0.1.", "bob ..Émile.. 10.0.0.12", None, "BOB, bob and 10.0.0.1"]
+    events, index = [event(*numbered) for numbered in enumerate(bodies)], WordIndex(spark, str(tmp_path))
+    for increment in (events[:3], events[1:] * 2):
+        index.add(logs(spark, increment))
+    files = index.vocabulary().inputFiles()
+    index.add(logs(spark, events))
+    assert sorted(index.vocabulary().inputFiles()) == sorted(files)
+    counts = {"name": 1, "bob": 3, "from": 1, "10.0.0.1": 2, "Émile": 1, "10.0.0.12": 1, "and": 1}
+    assert dict(rows_of(index.vocabulary().select("word", "n_events"))) == counts
+    assert sorted(row.event_id for row in index.find("10.0.0.1 Bob bob").collect()) == [0, 3]
+
+
+def test_the_database_takes_column_types_and_moves_rows_in_chunks(spark, configure):
+    configure(CONNECTIONS_SETTING, 2)
+    rows = frame(spark, "command_history", [{"event_id": n, "host": "h" * n or None} for n in range(9)])
+    with session_database(spark) as database:
+        database = replace(database, rows_per_transaction=3)
+        table = DatabaseTable(spark, database, "t", schemas.COMMAND_AUDIT, {"host": "VARCHAR(7)"})
+        table.load(rows.union(rows).where("event_id < 8"))
+        with pytest.raises(Py4JJavaError, match="truncation"):
+            table.load(rows)
+        assert table.read().rdd.getNumPartitions() == 2
+        assert_same_rows(rows_of(table.read()), rows_of(rows.where("event_id < 8")))
+
+
+def test_text_columns_have_no_limit_by_default(spark):
+    table = DatabaseTable(spark, Database("jdbc:oracle:thin:@made.up"), "t", schemas.COMMAND_AUDIT)
+    assert '"event_id" NUMBER(19), "command" CLOB' in table.definition()
+
+
 def test_the_database_holds_each_row_once_and_unchanged(spark):
     odd = {"event_id": 1, "command": "é😀 '\"\0" * 20_000, "send_timestamp": at(micros=7)}
     rows = frame(spark, "command_history", [odd, {"event_id": 2, "host": "", "local_user": "a "}])
