@@ -2,7 +2,10 @@
 
 Copies meet first inside a task's batch, then in one of several salted groups of their digest, and
 only the winners of those meet globally. Digests merely bring rows together: every stage compares
-whole texts, so a collision cannot merge different ones. A row that loses travels on without text.
+whole texts, so a collision cannot merge different ones.
+
+A row whose fate is settled travels on without text. Only frequent digests get more than one salt,
+so for all others the second stage settles it, and their texts cross the network once.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,12 +17,16 @@ from pyspark.sql import functions as F
 
 from auditloom.llm.arrays import chunks
 from auditloom.llm.documents import whole_text
+from auditloom.session import shuffle_width
 
 Rewrite = Callable[[Column], Column]
 
 _LOCAL_BYTES = 16 << 20
 # Neighbouring ids tend to lie in one file. Giving them one salt lets them combine locally.
 _IDS_PER_SALT_BITS = 12
+_ONLY_SALT = -1
+_SAMPLES_PER_TASK = 64
+_FREQUENT_IN_SAMPLE = 4
 
 
 def collapse_white_space(text: Column) -> Column:
@@ -44,7 +51,9 @@ def exact_copies(
     one row of each group is ``kept``, one with the smallest id, and null ids come last. A repeated
     row is a copy like any other. No other column is read.
     """
-    rows = _knockout(docs.select("doc_id", "text"), normalize, digest, n_salts)
+    salted = _salted_stages(docs.select("doc_id", "text"), normalize, digest, n_salts)
+    undecided = F.when(F.col("salt") != _ONLY_SALT, F.col("row"))
+    rows = _global_stage(salted.withColumn("row", undecided), normalize)
     salt_group = Window.partitionBy("digest", "salt", "salt_winner")
     outcome = F.when(F.col("won_salt"), F.struct(F.col("winner").alias("keep_id"), "size"))
     members = rows.withColumn("outcome", F.max(outcome).over(salt_group)).select(
@@ -62,25 +71,39 @@ def drop_exact_copies(
     n_salts: int = 256,
 ) -> DataFrame:
     """The rows that :func:`exact_copies` keeps, with all their columns unchanged."""
-    return _knockout(docs, normalize, digest, n_salts).where("won").select("row.*")
+    winners = _salted_stages(docs, normalize, digest, n_salts).where("won")
+    return _global_stage(winners, normalize).where("won").select("row.*")
 
 
-def _knockout(docs: DataFrame, normalize: Rewrite, digest: Rewrite, n_salts: int) -> DataFrame:
-    """One row per local winner, with its ``members`` and how it fared in the later stages."""
-    # The salt depends on the id alone, so a retried task sends each document the same way.
+def _salted_stages(docs: DataFrame, normalize: Rewrite, digest: Rewrite, n_salts: int) -> DataFrame:
+    """One row per local winner, with its ``members`` and whether it ``won`` its salted group."""
+    entrants = docs.select(F.struct("*").alias("row"), "doc_id", normalize(whole_text()).alias("content"))
+    entrants = entrants.withColumn("digest", digest(F.col("content")))
+    # The salt depends on the row alone, so a retried task sends each document the same way.
     id_block = F.shiftright(F.col("doc_id").cast("bigint"), _IDS_PER_SALT_BITS)
-    entrants = docs.select(
-        F.struct("*").alias("row"),
-        "doc_id",
-        F.pmod(F.xxhash64(id_block), n_salts).alias("salt"),
-        normalize(whole_text()).alias("content"),
-    ).withColumn("digest", digest(F.col("content")))
+    is_frequent = F.col("digest").isin(_frequent_values(docs, digest(normalize(whole_text()))))
+    salt = F.when(is_frequent, F.pmod(F.xxhash64(id_block), n_salts)).otherwise(_ONLY_SALT)
+    entrants = entrants.withColumn("salt", salt)
+
     layout = entrants.drop("content").withColumn("members", F.array("doc_id")).schema
     local = entrants.mapInArrow(_combine_locally, layout.toNullable())
+    local = local.withColumns({"size": F.size("members"), "won": F.lit(True)})
+    return _combine(local, F.col("salt"), normalize)
+
+
+def _global_stage(salted: DataFrame, normalize: Rewrite) -> DataFrame:
+    """Let the winners of a digest's salts meet. All other rows stay with their salted group."""
+    rows = salted.withColumns({"salt_winner": F.col("winner"), "won_salt": F.col("won")})
+    is_settled = ~F.col("won") | (F.col("salt") == _ONLY_SALT)
+    return _combine(rows, F.when(is_settled, F.struct("salt", "salt_winner")), normalize)
+
 
-    salted = _combine(local.withColumn("size", F.size("members")), F.col("salt"), normalize)
-    salted = salted.withColumnsRenamed({"winner": "salt_winner", "won": "won_salt"})
-    return _combine(salted, F.when(~F.col("won_salt"), F.col("salt")), normalize)
+def _frequent_values(rows: DataFrame, value: Column) -> list:
+    """The values that would fill a good part of a task. No result depends on this sample."""
+    n_samples = _SAMPLES_PER_TASK * shuffle_width(rows.sparkSession)
+    sample = rows.sample(min(n_samples / max(rows.count(), 1), 1.0), seed=0)
+    frequent = sample.groupBy(value).count().where(F.col("count") >= _FREQUENT_IN_SAMPLE)
+    return [row[0] for row in frequent.collect()]
 
 
 def _combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,12 +126,13 @@ def _combine(rows: DataFrame, venue: Column, normalize: Rewrite) -> DataFrame:
     # Most texts are alone under their digest, and those need not be normalized again.
     met = met.withColumn("rivals", rivals)
     met = met.withColumn("content", F.when(F.col("rivals") > 1, normalize(whole_text())))
-    equal = Window.partitionBy("digest", "venue", "content").orderBy(F.asc_nulls_last("doc_id"))
+    equal = Window.partitionBy("digest", "venue", "content")
+    equal = equal.orderBy(F.desc("won"), F.asc_nulls_last("doc_id"))
     everyone = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     outcome = {
         "winner": F.min("doc_id").over(everyone),
-        "size": F.sum("size").over(everyone),
-        "won": (F.row_number().over(equal) == 1) & F.col("row").isNotNull(),
+        "size": F.sum(F.when(F.col("won"), F.col("size"))).over(everyone),
+        "won": F.col("won") & (F.row_number().over(equal) == 1),
     }
     decided = met.withColumns(outcome).drop("venue", "text", "rivals", "content")
     return decided.withColumn("row", F.when(F.col("won"), F.col("row")))

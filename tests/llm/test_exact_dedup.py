@@ -35,9 +35,10 @@ def test_groups_equal_those_of_a_dictionary(spark, rows):
     assert_same_rows(rows_of(exact_copies(docs, n_salts=7)), list(by_dictionary(rows)))
 
 
-def test_colliding_digests_merge_nothing(spark):
+@pytest.mark.parametrize("n_digests", [2, 300])
+def test_colliding_digests_merge_nothing(spark, n_digests):
     rows = crowded_rows()
-    found = exact_copies(documents(spark, rows), digest=lambda text: F.length(text) % 2, n_salts=3)
+    found = exact_copies(documents(spark, rows), digest=lambda text: F.crc32(text) % n_digests)
     assert_same_rows(rows_of(found.drop("digest")), [row[:4] for row in by_dictionary(rows)])
 
 
