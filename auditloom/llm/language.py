@@ -39,6 +39,7 @@ class LanguageModel:
     priors: np.ndarray
     weights: np.ndarray
     uses_script: np.ndarray
+    script_table: np.ndarray
 
     def identify(self, docs: DataFrame, switch_penalty: float = 12.0) -> DataFrame:
         """Add ``lang_spans``, ``lang_pred`` and its ``score``, from each row's text alone.
@@ -57,11 +58,10 @@ class LanguageModel:
         return docs.where(self._verdict(switch_penalty)["score"] >= min_score)
 
     def _verdict(self, switch_penalty: float) -> Column:
-        table = script_table()
         # A chunk holds one score per word and language.
         chunk_bytes = min(_CHUNK_BYTES, 8 * _CHUNK_BYTES // max(len(self.languages), 1))
         return map_texts(
-            lambda texts: self._label(ScriptWords(texts, table), switch_penalty),
+            lambda texts: self._label(ScriptWords(texts, self.script_table), switch_penalty),
             _RESULT,
             chunk_bytes,
         )
@@ -143,6 +143,7 @@ def train_language_model(docs: DataFrame, min_script_share: float = 0.05) -> Lan
         np.log(_shares(letters.sum(axis=1) + 1)).astype(np.float32),
         np.log(smoothed).astype(np.float32),
         _shares(letters) >= min_script_share,
+        table,
     )
 
 

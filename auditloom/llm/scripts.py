@@ -2,7 +2,6 @@
 
 import sys
 import unicodedata
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +44,6 @@ SCRIPTS = ("None", "Other", *SCRIPT_RANGES)
 LETTER = 0x80
 
 
-@cache
 def script_table() -> np.ndarray:
     """For each code point, its position in :data:`SCRIPTS`, plus :data:`LETTER` for a letter."""
     is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
