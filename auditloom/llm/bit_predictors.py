@@ -39,7 +39,7 @@ def stretches(text: bytes) -> Iterator[np.ndarray]:
 
 
 class Contexts:
-    """One table of ``2 ** slot_bits`` slots for the last 1 to 7 bytes, for each of the ``orders``."""
+    """A table of ``2 ** slot_bits`` slots for each of the ``orders``: contexts of 1 to 7 bytes."""
 
     def __init__(self, orders: tuple[int, ...] = (1, 2, 3, 5), slot_bits: int = 17):
         if not all(0 < order <= _HISTORY_BYTES for order in orders):

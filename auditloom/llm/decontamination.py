@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditloom.functions.text import ascii_lower
 from auditloom.llm import arrays
-from auditloom.llm.documents import document_key, filter_by_key, lower_ascii, map_texts, whole_text
+from auditloom.llm.documents import document_key, filter_by_key, map_texts, whole_text
 from auditloom.primitives.joins import lookup
 from auditloom.workspace import materialize
 
@@ -85,7 +86,7 @@ def drop_contaminated(
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each ``item_id`` with the ``text`` of each of its windows, words joined by one space."""
-    words = F.regexp_extract_all(lower_ascii(whole_text()), F.lit(_WORD), 0).alias("words")
+    words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0).alias("words")
     items = benchmark.select("item_id", words)
     last_start = F.greatest(F.size("words") - overlap.window_words + 1, F.lit(1))
     placed = items.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))

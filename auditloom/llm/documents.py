@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from itertools import count
-from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,11 +19,6 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A to Z, and nothing else, in lower case."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def document_key() -> Column:
     """A join key for a document that also works where ids are null or used for several texts."""
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))

@@ -77,11 +77,12 @@ def drop_exact_copies(
 
 def _salted_stages(docs: DataFrame, normalize: Rewrite, digest: Rewrite, n_salts: int) -> DataFrame:
     """One row per local winner, with its ``members`` and whether it ``won`` its salted group."""
-    entrants = docs.select(F.struct("*").alias("row"), "doc_id", normalize(whole_text()).alias("content"))
+    content = normalize(whole_text())
+    entrants = docs.select(F.struct("*").alias("row"), "doc_id", content.alias("content"))
     entrants = entrants.withColumn("digest", digest(F.col("content")))
     # The salt depends on the row alone, so a retried task sends each document the same way.
     id_block = F.shiftright(F.col("doc_id").cast("bigint"), _IDS_PER_SALT_BITS)
-    is_frequent = F.col("digest").isin(_frequent_values(docs, digest(normalize(whole_text()))))
+    is_frequent = F.col("digest").isin(_frequent_values(docs, digest(content)))
     salt = F.when(is_frequent, F.pmod(F.xxhash64(id_block), n_salts)).otherwise(_ONLY_SALT)
     entrants = entrants.withColumn("salt", salt)
 

@@ -42,10 +42,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data; the counts and ``base_sha256`` are of certain ones."""
+    """Each document's spans of personal data; the counts and base digest are of certain ones."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
@@ -72,7 +73,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ in white space at most, and which one stays."""
-    return exact_copies(read_corpus_table(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
+    groups = exact_copies(read_corpus_table(spark, data_dir))
+    return groups.withColumnRenamed("digest", "text_sha256")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +115,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     items = materialize(items)
     return assign_shards(items, links_by_key(items, "digest"), N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability by context mixing and by unigrams of four fifths of them."""
+    """Each document's log10 probability by context mixing and by unigrams, from four fifths."""
     held_out = _in_fold(1, of=5)
     docs = read_corpus_table(spark, data_dir)
-    mixing, unigrams = train_context_mixing(docs.where(~held_out)), UnigramModel(docs.where(~held_out))
+    training = docs.where(~held_out)
+    mixing, unigrams = train_context_mixing(training), UnigramModel(training)
     return unigrams.score(mixing.score(docs), "score", "bits_per_byte").select(
         "doc_id",
         held_out.alias("held_out"),
@@ -136,7 +145,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which of the rules."""
-    rules = spark.range(1).select(F.explode(array_literal(URL_RULES, "array<string>")).alias("rule"))
+    rules = spark.tvf.explode(array_literal(URL_RULES, "array<string>")).toDF("rule")
     rules = rules.selectExpr("rule[0] AS host", "rule[1] AS path", "rule[2] AS verdict")
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).drop("url")
@@ -158,3 +167,17 @@ def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
 def _in_fold(remainder: int, of: int) -> Column:
     """Whether a row's id falls in one fold out of several. A null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
+
+
+JOBS = (
+    personal_data,
+    quality_scores,
+    exact_duplicates,
+    benchmark_overlap,
+    document_languages,
+    token_round_trip,
+    document_shards,
+    language_model_scores,
+    url_verdicts,
+    near_duplicates,
+)

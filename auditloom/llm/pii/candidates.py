@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import built_once, first_case
-from auditloom.llm.pii.expressions import digits_of, let, luhn_remainder, running
+from auditloom.llm.pii.expressions import digits_of, luhn_remainder, running
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "secret")
 

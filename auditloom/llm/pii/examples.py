@@ -50,13 +50,14 @@ _FORMATS = {
     ("phone", _ANNOUNCED): "%##-####|%#########|%#######|0%##/#######|%## ### ###|%## ### ####",
     ("phone", _NEVER): (
         "20##-0%-1#|1#.0%.19##|0%/2#/20##|20##-0%-2# 1#|19##-20##|(19##-19##)|%.###.###|% ### ###|"
-        "%.######|0.#######|%##.#####|978-#-###-#####-#|%# %# %# %# %#|% % % % % % % %|%.#.####.###|"
+        "%.######|0.#######|%##.#####|978-#-###-#####-#|%.#.####.###|"
+        "%# %# %# %# %#|% % % % % % % %|"
         "%##.%##.%#.%##|%##.%##.%##.%##|%#.%.%##.%#|%####-####|%##-%#-####-%#|%###-%##-%##-####"
     ),
     ("national_id", _SILENT): "%##-%#-####|0##-%#-####",
     ("national_id", _ANNOUNCED): "%## %# ####",
     ("secret", _ELSEWHERE): f"ghp_#{'*' * 35}|sk-#{'*' * 31}|AKIA#{'*' * 15}",
-    ("secret", _ANNOUNCED): "|".join(["^" * 32, "^" * 40, "^" * 64, "#" + "*" * 23, "#" + "*" * 39]),
+    ("secret", _ANNOUNCED): f"{'^' * 32}|{'^' * 40}|{'^' * 64}|#{'*' * 23}|#{'*' * 39}",
     ("secret", _NEVER): "~~~~-~~~~~-~~~-20##-~~~~~~|~~~/~~~~~/~~~~#/~~~~~~~~|~~~~~_~~~~~~_~~~~~~~#",
 }
 _LINKS = (" ", ": ", " is ", " number ", " me on ", "=", ' = "', " ~~~~ ")

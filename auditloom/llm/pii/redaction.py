@@ -98,7 +98,8 @@ def _labelled_candidates(examples: DataFrame) -> DataFrame:
     texts = examples.select(whole_text().alias("text"), "spans")
     proposed = texts.select("*", F.inline(candidates("text"))).where("NOT certain")
     held_out = (F.xxhash64("text") % _CALIBRATION_FOLDS == 0).alias("held_out")
-    return proposed.select("kind", "features", F.exists("spans", agrees).alias("is_right"), held_out)
+    is_right = F.exists("spans", agrees).alias("is_right")
+    return proposed.select("kind", "features", is_right, held_out)
 
 
 def _outermost(spans: Column) -> Column:
@@ -127,9 +128,9 @@ def _redacted(text: Column, spans: Column) -> Column:
         def piece(start: Column, at: Column) -> Column:
             span = F.get(spans, at)
             end = F.coalesce(4 * span.start, F.length(source.wide))
-            clear = F.concat(byte_order_mark, F.substring(source.wide, 4 * start + 1, end - 4 * start))
-            label = F.when(span.start >= start, F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
-            return F.concat_ws("", F.decode(clear, "UTF-32"), label)
+            clear = F.substring(source.wide, 4 * start + 1, end - 4 * start)
+            label = F.when(span.start >= start, F.format_string("[%s]", F.upper(span.kind)))
+            return F.concat_ws("", F.decode(F.concat(byte_order_mark, clear), "UTF-32"), label)
 
         return F.array_join(F.transform(source.reach, piece), "")
 

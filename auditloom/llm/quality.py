@@ -46,7 +46,8 @@ class HashedNgrams:
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row offsets, buckets and values; a value is the root of the n-gram's rate per word."""
         words = arrays.split_words(texts, _BYTE_CLASSES)
-        spellings, owner = words.spellings.view(pa.large_string()), arrays.owners(words.text_offsets)
+        spellings = words.spellings.view(pa.large_string())
+        owner = arrays.owners(words.text_offsets)
         forms = arrays.hash_values(pc.ascii_lower(spellings))[words.ids], _shapes(words, owner)
         cells = [np.arange(len(texts)) * self.size + self.size - 1]
         for form in forms:
@@ -85,7 +86,8 @@ class Ftrl:
         (z, n), weights = state, self.weights(state)
         gradient = (_logistic(weights @ values) - label) * values
         grown = n + gradient**2
-        return np.array([z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights, grown])
+        pull = (np.sqrt(grown) - np.sqrt(n)) / self.alpha
+        return np.array([z + gradient - pull * weights, grown])
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,8 @@ def train_quality_model(
     targets = labels.groupBy("doc_id").agg(F.avg(F.col(label).cast("double")).alias("label"))
     targets = materialize(bounded_sample(targets.dropna(), F.col("doc_id"), max_examples))
     n_learners = max(math.ceil(targets.count() / _EXAMPLES_PER_LEARNER), 1)
-    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(targets), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    examples = texts.join(F.broadcast(targets), "doc_id")
     examples = examples.distinct().repartition(n_learners, "doc_id")
     examples = materialize(examples.sortWithinPartitions(F.xxhash64("doc_id", "text")))
 

@@ -8,7 +8,7 @@ Documents without links then fill the shards up to one level. Texts are never sh
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import array_literal, first_case, rank_among
@@ -28,7 +28,7 @@ _PATIENCE = 2
 
 
 def links_by_key(items: DataFrame, key: str) -> DataFrame:
-    """Links (``source``, ``target``) from each document to the smallest id with an equal ``key``."""
+    """Links (``source``, ``target``) from each document to the smallest id with its ``key``."""
     keyed = items.select(F.col(key).alias("key"), F.col("doc_id").alias("source"))
     hubs = keyed.groupBy("key").agg(F.min("source").alias("target"), F.max("source").alias("last"))
     links = lookup(keyed, hubs.where("target < last").drop("last"), ["key"], "inner")
@@ -57,7 +57,9 @@ def assign_shards(
     lines = _Lines(lookup(rows, _turns(edges), ["node"]), mean)
 
     seeded = lines.pour(linked=True, loads=np.zeros(n_shards))
-    nodes = seeded.groupBy("node", "turn").agg(F.sum("size").alias("size"), F.min("shard").alias("shard"))
+    nodes = seeded.groupBy("node", "turn").agg(
+        F.sum("size").alias("size"), F.min("shard").alias("shard")
+    )
     nodes, loads = _propagate(materialize(nodes), edges, n_shards, mean * (1 + slack), max_rounds)
     moved = lookup(seeded.drop("shard"), nodes.select("node", "shard"), ["node"])
     placed = moved.unionByName(lines.pour(linked=False, loads=loads)).select("row", "shard", "draw")
@@ -68,7 +70,7 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write rows with ``shard`` and ``slot`` to a new folder: one subfolder a shard, in slot order."""
+    """Write rows with ``shard`` and ``slot`` to a new folder, by shard and in slot order."""
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

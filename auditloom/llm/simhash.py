@@ -2,7 +2,7 @@
 
 Searching every tree with every fingerprint would take quadratic time. So the 64 bits are cut into
 blocks: fingerprints within the radius agree on all but that many blocks, and share a bucket for at
-least one choice of the agreeing ones. A shard holds the trees of some buckets, and its trees go only
+least one choice of the agreeing ones. A shard holds the trees of some buckets, and these go only
 to the tasks with that shard's probes: by broadcast while they are measured to be small, and else
 through a shuffle. A crowded shard is tiled into trees of bounded size. No link is lost either way.
 """
@@ -86,7 +86,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -
 def link_fingerprints(prints: DataFrame, radius: int, tree_size: int = 8_192) -> DataFrame:
     """Edges (``source``, ``target``) that connect distinct fingerprints just as all links would.
 
-    A task merges the links that it finds into stars, so a dense cluster does not give all its pairs.
+    A task merges the links that it finds into stars, so a dense cluster never gives all its pairs.
     """
     if not 0 <= radius < 64:
         raise ValueError("The radius must be from 0 to 63 bits")
@@ -100,7 +100,8 @@ def link_fingerprints(prints: DataFrame, radius: int, tree_size: int = 8_192) ->
     tile = F.expr("pmod(xxhash64(fingerprint), coalesce(n_tiles, 1)) AS tile")
     tiles = lookup(entries, crowded.where("n_tiles > 1"), ["shard"]).groupBy("shard", tile)
     tiles = tiles.agg(F.expr("sort_array(collect_list(struct(bucket, fingerprint))) AS nodes"))
-    tiles = tiles.selectExpr("shard", "tile", "nodes.bucket AS buckets", "nodes.fingerprint AS prints")
+    tiles = tiles.select("shard", "tile", "nodes.bucket", "nodes.fingerprint")
+    tiles = tiles.toDF("shard", "tile", "buckets", "prints")
     grow = F.arrow_udf(_grow_trees, "array<bigint>")
     trees = materialize(tiles.withColumn("edges", grow("buckets", "prints")))
 
@@ -136,12 +137,12 @@ def block_masks(radius: int, n_prints: int) -> list[int]:
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
     """Each row's ``key`` and fingerprint; and the ``first`` row for those shared or linked."""
-    prints = docs.select(document_key().alias("key"), fingerprint(shingle_words).alias("fingerprint"))
+    prints = docs.select(document_key(), fingerprint(shingle_words)).toDF("key", "fingerprint")
     prints = materialize(prints)
     first = F.expr("min(struct(key.doc_id IS NULL AS last, key)) AS first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("n_rows")))
     components = connected_components(link_fingerprints(distinct, radius))
-    groups = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    groups = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     groups = groups.where("n_rows > 1 OR component IS NOT NULL")
     groups = materialize(groups.withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = groups.groupBy("component").agg(F.min("first").alias("first"))
@@ -150,7 +151,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFram
 
 
 def _grow_trees(buckets: pa.Array, prints: pa.Array) -> pa.Array:
-    tiles = ((one.values.to_numpy(), other.values.to_numpy()) for one, other in zip(buckets, prints))
+    tiles = ([cell.values.to_numpy() for cell in row] for row in zip(buckets, prints))
     return pa.array([build_forest(*tile) for tile in tiles], pa.list_(pa.int64()))
 
 

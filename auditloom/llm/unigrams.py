@@ -83,7 +83,8 @@ class UnigramModel:
         def look_up(texts: pa.Array) -> pa.Array:
             words = _words(texts)
             tokens = _with_end(words.spellings)
-            counts = frequent["n"].take(pc.index_in(tokens, frequent["token"])).fill_null(0).to_numpy()
+            places = pc.index_in(tokens, frequent["token"])
+            counts = frequent["n"].take(places).fill_null(0).to_numpy()
             gains, owner = np.log10(counts / _ADDED_COUNT + 1), arrays.owners(words.text_offsets)
             missed = np.flatnonzero((counts == 0)[words.ids])
             cells, repeats = np.unique_counts(owner[missed] * len(tokens) + words.ids[missed])

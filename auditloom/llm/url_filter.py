@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import array_literal
-from auditloom.llm.documents import lower_ascii
+from auditloom.functions.text import ascii_lower
 from auditloom.primitives.joins import lookup
 from auditloom.workspace import materialize
 
@@ -24,7 +24,7 @@ _AFTER_ALL = b"\xff"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the deciding ``rule`` and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` have ``host``, ``path`` and ``verdict`` (``allow`` or ``block``). One fits its host
     and all subdomains, where the path starts with its own. The longest wins, then the one with the
@@ -37,7 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     host, path = (F.regexp_extract(F.col("url").cast("string"), _HOST_AND_PATH, n) for n in (1, 2))
     located = pages.select(
         F.struct("*").alias("page"),
-        F.coalesce(lower_ascii(host), F.lit("")).alias("host"),
+        F.coalesce(ascii_lower(host), F.lit("")).alias("host"),
         F.coalesce(path, F.lit("")).alias("path"),
     )
     decided = _deciding_rules(located.select("host", "path").distinct(), _canonical(rules))
@@ -53,14 +53,14 @@ def _canonical(rules: DataFrame) -> DataFrame:
     verdict = F.col("verdict")
     unknown = F.raise_error(F.concat(F.lit("A rule must allow or block, not "), verdict))
     return rules.where("host != '' AND verdict IS NOT NULL").select(
-        _host_key(lower_ascii(F.col("host"))).alias("scope"),
+        _host_key(ascii_lower(F.col("host"))).alias("scope"),
         F.coalesce("path", F.lit("")).alias("path"),
         F.when(verdict.isin(ALLOW, BLOCK), verdict == BLOCK).otherwise(unknown).alias("blocks"),
     )
 
 
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    by_host = urls.select(_host_key(F.col("host")).alias("key"), F.struct("host", "path").alias("url"))
+    by_host = urls.select(_host_key(F.col("host")), F.struct("host", "path")).toDF("key", "url")
     hosts = _sweep(by_host, rules.selectExpr("scope AS prefix", "false AS blocks"))
 
     # A host has no slash, so the first one in these keys ends the scope.
@@ -73,7 +73,8 @@ def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.concat(_reverse_labels(scope), path).alias("rule")
     best = F.max(F.struct(F.length("prefix"), F.length(scope), "blocks", rule))
     verdict = F.when(best["blocks"], BLOCK).otherwise(ALLOW)
-    return innermost.groupBy("host", "path").agg(best["rule"].alias("rule"), verdict.alias("verdict"))
+    decided = innermost.groupBy("host", "path").agg(best["rule"], verdict)
+    return decided.toDF("host", "path", "rule", "verdict")
 
 
 def _sweep(points: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -127,12 +128,11 @@ def _running_xor(events: DataFrame, columns: list[str]) -> DataFrame:
     so_far = Window.partitionBy("range").orderBy("place", "url")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
     carried = ranges.join(F.broadcast(totals.select("range", carry.alias("carry"))), "range")
-    return carried.withColumns(
-        {
-            name: F.zeroifnull(F.bit_xor(name).over(so_far)).bitwiseXOR(F.zeroifnull(f"carry.{name}"))
-            for name in columns
-        }
-    )
+
+    def accumulated(name: str) -> Column:
+        return F.zeroifnull(F.bit_xor(name).over(so_far)).bitwiseXOR(F.zeroifnull(f"carry.{name}"))
+
+    return carried.withColumns({name: accumulated(name) for name in columns})
 
 
 def _host_key(host: Column) -> Column:

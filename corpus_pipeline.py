@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet in the shared folder and reread."""
+    """Apply the stages to ``documents``; each is written as Parquet to the shared folder."""
     folder, docs = scratch_folder(spark, "corpus"), read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

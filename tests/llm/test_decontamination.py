@@ -59,7 +59,8 @@ def test_partial_containment_without_broadcasts(spark, no_broadcasts):
 
 
 def test_odd_rows(spark):
-    items = [(1, None), (2, "?!"), (3, "ONE"), (3, "ONE"), (None, "an id"), (4, "on and on long words")]
+    items = [(1, None), (2, "?!"), (3, "ONE"), (3, "ONE"), (None, "an id")]
+    items.append((4, "on and on long words"))
     check(spark, ODD_ROWS, items, Overlap())
 
 

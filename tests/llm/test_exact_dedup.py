@@ -24,7 +24,8 @@ def by_dictionary(rows):
 
 def crowded_rows():
     draw = random.Random(1)
-    texts = ["hot copy", "hot  copy", "hot\n\tcopy", "hot copy ", " hot copy", "Hot copy", "hot\xa0copy"]
+    texts = ["hot copy", "hot  copy", "hot\n\tcopy"]
+    texts += ["hot copy ", " hot copy", "Hot copy", "hot\xa0copy"]
     rows = [(draw.randrange(10**9), draw.choice(texts)) for _ in range(3_000)]
     return rows + [(number, f"text {number // 3}") for number in range(900)]
 
@@ -43,7 +44,8 @@ def test_colliding_digests_merge_nothing(spark, n_digests):
 
 
 def test_kept_rows_are_unchanged(spark):
-    rows = [(9_000, "a b"), (2, "a\n b"), (2, "a\n b"), (None, "a b"), (7, None), (8, ""), (None, "c")]
+    rows = [(9_000, "a b"), (2, "a\n b"), (2, "a\n b"), (None, "a b")]
+    rows += [(7, None), (8, ""), (None, "c")]
     kept = drop_exact_copies(with_clashing_columns(documents(spark, rows)))
     expected = with_clashing_columns(documents(spark, [(2, "a\n b"), (7, None), (None, "c")]))
     assert kept.dtypes == expected.dtypes

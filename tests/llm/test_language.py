@@ -19,7 +19,8 @@ HINDI = "आज मौसम अच्छा है"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [("en", ENGLISH), ("de", GERMAN), ("ru", RUSSIAN), ("hi", HINDI), (None, "x"), ("en", None)]
+    rows = [("en", ENGLISH), ("de", GERMAN), ("ru", RUSSIAN), ("hi", HINDI)]
+    rows += [(None, "x"), ("en", None)]
     return train_language_model(spark.createDataFrame(rows, "lang string, text string"))
 
 
@@ -31,7 +32,8 @@ def test_held_out_accuracy(spark, site):
 
 
 def test_spans_of_mixed_text(spark, model):
-    parts = [(ENGLISH, "en"), (GERMAN.title(), "de"), ("погода", "ru"), ("मौसम है", "hi"), (ENGLISH, "en")]
+    parts = [(ENGLISH, "en"), (GERMAN.title(), "de"), ("погода", "ru"), ("मौसम है", "hi")]
+    parts.append(parts[0])
     text = "🙂 " + " -- ".join(part for part, _ in parts) + "."
     row = model.identify(documents(spark, [(0, GERMAN), (1, text)]).coalesce(1)).collect()[1]
     assert [(text[span.start : span.end], span.lang) for span in row.lang_spans] == parts
@@ -69,7 +71,8 @@ def test_odd_rows(spark, model):
 
 
 def test_rejected_documents_go(spark, model):
-    rows = [(1, ENGLISH), (1, ENGLISH), (2, None), (3, "12 34"), (4, f"{ENGLISH} {GERMAN} {RUSSIAN}")]
+    mixed = f"{ENGLISH} {GERMAN} {RUSSIAN}"
+    rows = [(1, ENGLISH), (1, ENGLISH), (2, None), (3, "12 34"), (4, mixed)]
     kept = model.keep_identified(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(rows_of(kept), rows_of(with_clashing_columns(documents(spark, rows[:2]))))
 

@@ -25,7 +25,10 @@ def passes_luhn(value):
 PLAIN_PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= n_digits(value) <= 19 and passes_luhn(value)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+",
+        lambda value: 14 <= n_digits(value) <= 19 and passes_luhn(value),
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= n_digits(value) <= 15),
 }
 
@@ -52,7 +55,8 @@ def redacted(spark, redactor, texts):
 
 def test_sample_documents(spark, site):
     report = jobs.personal_data(spark, site)
-    assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString())
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan)
     found = {row.doc_id: row for row in report.collect()}
     for doc_id, text in sample_rows(site):
         row, spans = found.pop(doc_id), by_plain_patterns(text)
@@ -67,7 +71,8 @@ def test_sample_documents(spark, site):
 
 def test_certain_spans_equal_the_plain_patterns(spark, redactor):
     draw = random.Random(6)
-    pieces = [*"a_.@+- ()1é🙂", "b@c.d", "1.2.3.", "0255", "256", "4111 1111 1111 1111", "+1 555 010 0199"]
+    pieces = [*"a_.@+- ()1é🙂", "b@c.d", "1.2.3.", "0255", "256"]
+    pieces += ["4111 1111 1111 1111", "+1 555 010 0199"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(2_000)]
     for row in redactor.redact(documents(spark, enumerate(texts))).collect():
         certain = [(span.kind, span.start, span.end) for span in row.spans if span.certain]
@@ -101,7 +106,8 @@ def test_look_alikes_are_left_alone(spark, redactor):
 def test_precision_and_recall_on_unseen_examples(spark, redactor):
     unseen = synthetic_examples(spark, 15_000).subtract(synthetic_examples(spark))
     rows = redactor.redact(unseen.withColumn("truth", F.size("spans") > 0)).collect()
-    outcomes = [(row.truth, bool(row.spans)) for row in rows if not any(s.certain for s in row.spans)]
+    judged = (row for row in rows if not any(span.certain for span in row.spans))
+    outcomes = [(row.truth, bool(row.spans)) for row in judged]
     right = outcomes.count((True, True))
     assert right >= 0.97 * (right + outcomes.count((False, True))) > 500
     assert right >= 0.95 * (right + outcomes.count((True, False)))

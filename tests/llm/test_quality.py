@@ -36,7 +36,8 @@ def test_odd_rows_and_partitioning(spark):
     labels = [(1, 0), (2, 0), (4, 1), (4, 0), (5, 1), (5, 1), (6, None), (None, 1), (8, 0), (99, 1)]
     labels = spark.createDataFrame(labels, LABELS)
     model = train_quality_model(docs, labels, epochs=2)
-    assert np.allclose(model.weights, train_quality_model(docs.repartition(3), labels, epochs=2).weights)
+    again = train_quality_model(docs.repartition(3), labels, epochs=2)
+    assert np.allclose(model.weights, again.weights)
     scores = rows_of(model.score(docs).select("doc_id", "score"))
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[1] == dict(scores)[2] < 0.5 < dict(scores)[5]

@@ -59,8 +59,10 @@ def test_a_hot_group_is_split_alike_in_any_partitioning(spark, no_broadcasts):
 
 @pytest.mark.parametrize("n_rows", [0, 6])
 def test_odd_rows(spark, tmp_path, n_rows):
-    rows = [(1, 5, "a"), (1, 5, "a"), (2, None, None), (None, 7, "b"), (None, 0, "c"), (3, 10**12, "d")]
-    items = spark.createDataFrame(rows[:n_rows], ITEMS).selectExpr("*", "'old' AS shard", "1 AS row")
+    rows = [(1, 5, "a"), (1, 5, "a"), (2, None, None)]
+    rows += [(None, 7, "b"), (None, 0, "c"), (3, 10**12, "d")]
+    items = spark.createDataFrame(rows[:n_rows], ITEMS)
+    items = items.selectExpr("*", "'old' AS shard", "1 AS row")
     links = spark.createDataFrame([(1, 2), (2, 1), (1, 1), (None, 3), (3, 99)], LINKS)
     placed = assign_shards(items, links, 8)
     assert sorted((row[:3] for row in placed.collect()), key=str) == sorted(rows[:n_rows], key=str)

@@ -66,7 +66,8 @@ def test_odd_rows(spark, rows):
 
 def test_one_row_of_each_component_stays(spark):
     long = " ".join(f"word{number}" for number in range(2_000))
-    kept = [(1, None), (3, f"{long} more"), (5, "twice"), (7, "one id"), (7, "two texts"), (None, "x")]
+    kept = [(1, None), (3, f"{long} more"), (5, "twice")]
+    kept += [(7, "one id"), (7, "two texts"), (None, "x")]
     dropped = [(2, " "), (4, long), (None, long.upper()), (5, "twice"), (7, "TWICE")]
     found = drop_near_copies(with_clashing_columns(documents(spark, dropped + kept)))
     assert_same_rows(rows_of(found), rows_of(with_clashing_columns(documents(spark, kept))))

@@ -46,7 +46,8 @@ def test_nested_rules_over_many_ranges(spark, configure, no_broadcasts):
 
     rules = [(host(3), path(4), draw.choice(["allow", "block"])) for _ in range(200)]
     urls = [(number, f"http://{host(4)}{path(6)}?q=/x") for number in range(1_500)]
-    check(spark, urls + [(number, f"https://a.a{path(9)}") for number in range(700)], rules, "block")
+    urls += [(number, f"https://a.a{path(9)}") for number in range(700)]
+    check(spark, urls, rules, "block")
 
 
 def test_odd_urls_and_rules(spark):
