@@ -30,7 +30,8 @@ def attribute_addresses(
     starts = materialize(selective_join(_starts(logs, history), mentioned, ["address"]).distinct())
 
     # Logins sort before alerts of the same instant, because those have no value in is_alert.
-    both = mentions.withColumn("is_alert", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+    both = mentions.withColumn("is_alert", F.lit(True))
+    both = both.unionByName(starts, allowMissingColumns=True)
     latest = {
         "login": F.when(F.isnull("is_alert"), F.struct("at", "event_id", "local_user")),
         "named": F.when(F.isnotnull("workstation"), F.struct("at", "workstation")),
@@ -39,7 +40,9 @@ def attribute_addresses(
 
     periods = mentions.selectExpr("address", f"at - {within}L AS since", "at AS until")
     points = starts.select("address", "at", "local_user")
-    users = range_profiles(periods, points, "address", between=("since", "until"), at="at", of="local_user")
+    users = range_profiles(
+        periods, points, "address", between=("since", "until"), at="at", of="local_user"
+    )
     users = users.selectExpr("address", "until AS at", "n_distinct")
 
     def if_recent(found: str, field: str) -> Column:
@@ -59,8 +62,13 @@ def attribute_addresses(
 def _starts(logs: DataFrame, history: DataFrame) -> DataFrame:
     """Session starts from both sources. A newly parsed row supersedes a stored one with its id."""
     columns = ["event_id", "message_type", "send_timestamp", "local_user", "remote_ip"]
-    incoming = materialize(audit.audit_rows(logs, audit.LOGIN_KINDS).select(*columns, "workstation"))
+    incoming = audit.audit_rows(logs, audit.LOGIN_KINDS)
+    incoming = materialize(incoming.select(*columns, "workstation"))
     stored = timed_starts(history).select(*columns).join(incoming, "event_id", "left_anti")
     return timed_starts(incoming).unionByName(stored, allowMissingColumns=True).selectExpr(
-        "event_id", "remote_ip AS address", "unix_micros(send_timestamp) AS at", "local_user", "workstation"
+        "event_id",
+        "remote_ip AS address",
+        "unix_micros(send_timestamp) AS at",
+        "local_user",
+        "workstation",
     )

@@ -58,7 +58,7 @@ _OPTIONS = {
     "connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "most to open at once"},
     "column-types": {"help": "the 'columns' folder that the job audit_database_schema wrote"},
     "table": {"required": True, "help": "folder of an audit table"},
-    "cutoff": {"required": True, "type": _instant, "help": "archive the rows sent before this time"},
+    "cutoff": {"required": True, "type": _instant, "help": "archive rows sent before this time"},
     "index": {"required": True, "help": "the 'index' folder that the job log_search_index wrote"},
     "quiet": {"action": "store_true", "help": "store the screens without printing them"},
     "show": {"type": int, "default": 10, "help": "number of rows to print"},

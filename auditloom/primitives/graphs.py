@@ -98,7 +98,8 @@ def earliest_arrival(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         n_edges, n_usable = edges.selectExpr("count(*)", "count_if(at > since)").first()
         if n_usable == 0:
             return reached.select("node", F.col("since").alias("at"))
-        lots = edges.repartitionByRange(math.ceil(n_edges / _EDGES_PER_LOT), "at", "source", "target")
+        n_lots = math.ceil(n_edges / _EDGES_PER_LOT)
+        lots = edges.repartitionByRange(n_lots, "at", "source", "target")
         arrivals = lots.sortWithinPartitions("at").mapInArrow(_sweep, improved.schema)
         earliest = F.min("since").alias("since")
         improved = settle(arrivals.groupBy("node").agg(earliest), number)
@@ -170,7 +171,7 @@ def _stepper(
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """When each node is first reached over edges in time order, given ``since`` for some sources."""
+    """When each node is first reached over edges in time order, given some sources' ``since``."""
     reached = {}
     for batch in batches:
         columns = (batch[name].to_pylist() for name in ("source", "target", "at", "since"))

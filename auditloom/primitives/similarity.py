@@ -53,7 +53,8 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
         running={"place": F.lit(1)},
     ).withColumn("remaining", F.expr("size - place + 1"))
     in_prefix = _at_least(F.col("remaining"), F.col("size"), threshold) & (F.col("frequency") > 1)
-    prefixes = ranked.where(in_prefix).select("item", F.struct("size", "owner"), "remaining", "bitmap")
+    described = F.struct("size", "owner"), "remaining", "bitmap"
+    prefixes = ranked.where(in_prefix).select("item", *described)
     prefixes = materialize(prefixes.toDF("item", "small", "small_left", "small_bits"))
     met = tiled_join(prefixes, prefixes.toDF("item", "large", "large_left", "large_bits"), ["item"])
 

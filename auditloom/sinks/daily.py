@@ -64,7 +64,7 @@ class DailyFolders:
 
     @contextmanager
     def replacing(self, rows: DataFrame, sort_by: Collection[str] = ()) -> Iterator[DataFrame]:
-        """Write rows with ``tier`` and ``day``, offer them for a check, and then replace their days.
+        """Write rows with ``tier`` and ``day``, offer them for a check, then replace their days.
 
         One rename decides the matter. If the job stops after it, reads already give the new rows
         and the next write finishes the exchange. The old files are kept below ``_replaced-``.
@@ -97,7 +97,8 @@ class DailyFolders:
             if wanted := set(filter(is_wanted, days)):
                 is_all = area == _LIVE and wanted == self._days_in(area)
                 folders = [area] if is_all else [area + day for day in sorted(wanted)]
-                reader = self._spark.read.schema(self._schema).option("basePath", self._store.path(area))
+                reader = self._spark.read.schema(self._schema)
+                reader = reader.option("basePath", self._store.path(area))
                 rows = rows.union(reader.parquet(*map(self._store.path, folders)))
         return rows
 

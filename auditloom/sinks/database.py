@@ -134,7 +134,8 @@ class DatabaseTable:
                         f"AND NOT EXISTS (SELECT 1 FROM {self._name} held "
                         f"WHERE held.{key} = offered.{key}) "
                         f"AND NOT EXISTS (SELECT 1 FROM {staging} earlier "
-                        f"WHERE earlier.{key} = offered.{key} AND earlier.arrival < offered.arrival)"
+                        f"WHERE earlier.{key} = offered.{key} "
+                        "AND earlier.arrival < offered.arrival)"
                     )
             finally:
                 sql.execute(f"DROP TABLE {staging}")

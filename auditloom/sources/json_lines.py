@@ -37,7 +37,8 @@ def _event(line: str) -> dict | None:
     if (named := {} if headers == "null" else _members(headers)) is None:
         return None
     values = [(name, _as_text(value)) for name, value in named.items()]
-    return {"event_id": int(number), "headers": values, "body": _as_text(members.get("body", "null"))}
+    body = _as_text(members.get("body", "null"))
+    return {"event_id": int(number), "headers": values, "body": body}
 
 
 def _members(text: str) -> dict[str, str] | None:

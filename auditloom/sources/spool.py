@@ -75,15 +75,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Ordinary lines are parsed in the JVM. All others go to an exact reader, which has the last word.
     """
     line, fast = F.make_valid_utf8("line"), F.col("_fast")
-    parsed = F.from_json(line, f"{schemas.SPOOL_EVENT}, _error string", {"columnNameOfCorruptRecord": "_error"})
-    tried = evaluate_once(lines.where(line.rlike(r"\S")), _fast=F.when(line.rlike(_ORDINARY_LINE), parsed))
+    options = {"columnNameOfCorruptRecord": "_error"}
+    parsed = F.from_json(line, f"{schemas.SPOOL_EVENT}, _error string", options)
+    filled = lines.where(line.rlike(r"\S"))
+    tried = evaluate_once(filled, _fast=F.when(line.rlike(_ORDINARY_LINE), parsed))
+
     keys = F.map_keys(fast["headers"])
-    is_exact = fast["event_id"].isNotNull() & fast["_error"].isNull() & keys.eqNullSafe(F.array_distinct(keys))
+    is_whole = fast["event_id"].isNotNull() & fast["_error"].isNull()
+    is_exact = is_whole & keys.eqNullSafe(F.array_distinct(keys))
     exact = F.arrow_udf(parse_events, schemas.SPOOL_EVENT)(F.when(~is_exact, line))
     event = F.col("_event")
-    judged = evaluate_once(tried, _event=F.when(is_exact, fast.dropFields("_error")).otherwise(exact))
-    columns = {"ok": event.isNotNull(), "event_id": event["event_id"], "headers": event["headers"]}
-    return judged.withColumns(columns | {"body": event["body"].cast("binary")}).drop("_fast", "_event")
+    chosen = F.when(is_exact, fast.dropFields("_error")).otherwise(exact)
+    columns = {
+        "ok": event.isNotNull(),
+        "event_id": event["event_id"],
+        "headers": event["headers"],
+        "body": event["body"].cast("binary"),
+    }
+    return evaluate_once(tried, _event=chosen).withColumns(columns).drop("_fast", "_event")
 
 
 def _with_split(files: DataFrame) -> DataFrame:

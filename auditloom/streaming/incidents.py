@@ -143,7 +143,7 @@ class MissedHeartbeats(StreamJob):
         self._warnings = LayeredTable(
             spark,
             f"{folder}/warnings",
-            "host string, last_seen timestamp, resumed_at timestamp, batch_id bigint, stands boolean",
+            "host string, last_seen timestamp, resumed_at timestamp, batch_id long, stands boolean",
             greatest_per(*_SILENCE),
             visible="stands",
         )
@@ -165,7 +165,8 @@ class MissedHeartbeats(StreamJob):
         standing = self._warnings.read().selectExpr(*_SILENCE, "-1 AS sign")
         signs = standing.union(due.selectExpr(*_SILENCE, "1")).groupBy(*_SILENCE)
         changed = signs.agg(F.sum("sign").alias("sign")).where("sign != 0")
-        self._warnings.update(changed.selectExpr("*", f"{batch_id}L AS batch_id", "sign > 0 AS stands"))
+        entries = changed.selectExpr("*", f"{batch_id}L AS batch_id", "sign > 0 AS stands")
+        self._warnings.update(entries)
 
     def read(self) -> DataFrame:
         return _with_length(self._warnings.read().select(*_SILENCE), self._runs.read())

@@ -138,7 +138,8 @@ class LastLogins(StreamJob):
             "local_user string, last_login timestamp, event_id bigint, streamed boolean, "
             "host string, remote_ip string"
         )
-        self._table = LayeredTable(spark, f"{folder}/last_logins", entry, greatest_per("local_user"))
+        latest = greatest_per("local_user")
+        self._table = LayeredTable(spark, f"{folder}/last_logins", entry, latest)
         if self._table.is_empty():
             self._table.update(self._as_entries(history, streamed=False))
 

@@ -66,7 +66,7 @@ class AlertConsole(StreamJob):
         return self._screens.read().select("batch_start", "n_alerts", shown_ids, "screen")
 
     def _combined(self, parts: DataFrame) -> DataFrame:
-        # Spark applies a limit on row numbers before the shuffle, so a flooded interval stays small.
+        # Spark limits row numbers before the shuffle, so a flooded interval stays small.
         place = F.row_number().over(Window.partitionBy("batch_start").orderBy("alert"))
         leading = (
             parts.select("batch_start", F.explode("shown").alias("alert"))
@@ -79,7 +79,7 @@ class AlertConsole(StreamJob):
         return counts.join(leading, "batch_start", "left").withColumn("screen", self._screen())
 
     def _screen(self) -> Column:
-        utc = F.expr("timestampadd(MICROSECOND, unix_micros(batch_start), timestamp_ntz '1970-01-01')")
+        utc = F.expr("timestampadd(MICROSECOND, unix_micros(batch_start), timestamp_ntz '1970')")
         heading = F.date_format(utc, "'--- 'yyyy-MM-dd HH:mm:ss.SSS' UTC ---'")
         more = F.when(F.col("n_alerts") > self._show, "...")
         return F.concat_ws("\n", heading, "shown.line", more)
@@ -97,7 +97,10 @@ class ProbeLatency(StreamJob):
     ):
         self._matcher = processing.probe_matcher(catalog, whole_body)
         super().__init__(folder, self._matcher.row_wise)
-        probe = "event_id bigint, host string, hour_start timestamp, delay bigint, received_at timestamp"
+        probe = (
+            "event_id bigint, host string, hour_start timestamp, delay bigint, "
+            "received_at timestamp"
+        )
         hour = (
             "hour_start timestamp, n_probes bigint, n_hosts bigint, median_delay_us bigint, "
             "max_delay_us bigint, last_received_at timestamp"

@@ -67,7 +67,8 @@ class LoginTable:
 
     def _read_folders(self, names: set[str]) -> DataFrame:
         """The rows below the block or day folders with these names."""
-        return self._table.read({each for each in self._table.folders() if names & {*each.split("/")}})
+        below = {part for part in self._table.folders() if names.intersection(part.split("/"))}
+        return self._table.read(below)
 
 
 class LoginSummary:

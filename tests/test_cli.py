@@ -61,7 +61,8 @@ def test_alerts_from_a_yaml_rule_file(spark, tmp_path, capsys, source, flags, ex
 def test_probes_can_be_known_by_their_whole_body(spark, tmp_path, source):
     rules = tmp_path / "rules.yaml"
     rules.write_text("MONITORING-patterns: {sensors: [csl], patterns: [ping]}")
-    run("watch", "probes", "--drain", "--whole-body", source=source, rules=rules, output=tmp_path / "out")
+    options = {"source": source, "rules": rules, "output": tmp_path / "out"}
+    run("watch", "probes", "--drain", "--whole-body", **options)
     assert rows_of(spark.read.parquet(str(tmp_path / "out/hits")).select("event_id")) == [(3,)]
 
 
@@ -101,6 +102,9 @@ def test_the_database_is_loaded_with_the_sized_columns(spark, tmp_path, capsys):
     run("run", "audit_database_schema", data=data, output=tmp_path / "out")
     script = (tmp_path / "out/definitions/tables-0001.sql").read_text()
     assert '"remote_ip" VARCHAR(18)' in script and '"command" CLOB' in script
-    database = {"url": "jdbc:derby:memory:sized;create=true", "column_types": tmp_path / "out/columns"}
+    database = {
+        "url": "jdbc:derby:memory:sized;create=true",
+        "column_types": tmp_path / "out/columns",
+    }
     run("load-database", source=f"{data}/raw_logs.parquet", connections=1, **database)
     assert "|2001" in capsys.readouterr().out

@@ -9,18 +9,23 @@ START = "session start"
 
 def test_a_password_guessed_in_mid_chain_is_a_break_in(spark, tmp_path):
     sources = {"jump": "192.0.2.1", "web": "10.0.0.0", "db": "10.0.0.1"}
-    inventory = [{"host_id": n, "host": host, "host_ip": f"10.0.0.{n}"} for n, host in enumerate(sources)]
+    inventory = [
+        {"host_id": n, "host": host, "host_ip": f"10.0.0.{n}"} for n, host in enumerate(sources)
+    ]
     chain = [
         login(n, START, at(10 * n), host=host, remote_ip=source)
         for n, (host, source) in enumerate(sources.items())
     ]
-    guesses = [login(10 + n, "failed login", at(5 + n), host="web", remote_ip="10.0.0.0") for n in range(5)]
+    guesses = [
+        login(10 + n, "failed login", at(5 + n), host="web", remote_ip="10.0.0.0") for n in range(5)
+    ]
     commands = [
         login(20 + n, None, at(10 * n + 1), host=host, command=f"on {host}")
         for n, host in enumerate(sources)
     ]
     tables = {"login_history": chain + guesses, "command_history": commands}
-    found = detections.break_in_commands(spark, write_site(tmp_path, host_inventory=inventory, **tables))
+    data = write_site(tmp_path, host_inventory=inventory, **tables)
+    found = detections.break_in_commands(spark, data)
     assert_same_rows(
         rows_of(found.select("command", "origin_event_id", "origin_ip", "hops")),
         [("on web", 1, "10.0.0.0", 0), ("on db", 1, "10.0.0.0", 1)],
@@ -45,5 +50,8 @@ def test_an_address_is_attributed_to_its_last_login_of_the_day_before(spark, tmp
     )
     assert_same_rows(
         rows_of(watchlists.alert_account_attribution(spark, data)),
-        [(9, "192.0.2.1", "scans", 4, "cy", "Pc7", 3), (9, "192.0.2.2", "scans", None, None, None, 0)],
+        [
+            (9, "192.0.2.1", "scans", 4, "cy", "Pc7", 3),
+            (9, "192.0.2.2", "scans", None, None, None, 0),
+        ],
     )

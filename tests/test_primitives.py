@@ -3,7 +3,7 @@
 import ipaddress
 import random
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -133,7 +133,8 @@ def check_similar_sets(spark, sets: list[set[int]]) -> None:
 
 
 def test_similar_sets_of_many_sizes(spark, chance, tiny_slices):
-    check_similar_sets(spark, [set(chance.sample(range(11), chance.randint(2, 9))) for _ in range(150)])
+    sets = [set(chance.sample(range(11), chance.randint(2, 9))) for _ in range(150)]
+    check_similar_sets(spark, sets)
 
 
 def test_crowded_items_lose_no_similar_pair(spark, chance, configure):

@@ -155,7 +155,8 @@ def test_rule_names_stay_as_they_are_written(spark, tmp_path):
 def test_an_alert_keeps_the_revision_that_raised_it(spark, tmp_path):
     for revision, term in ((1, "ping"), (2, "pong")):
         text = f"Monitoring: {{sensors: [csl], patterns: [{term}]}}"
-        add_file(tmp_path, "rule_files", [{"revision": revision, "deployed_at": at(), "yaml_text": text}])
+        file = {"revision": revision, "deployed_at": at(), "yaml_text": text}
+        add_file(tmp_path, "rule_files", [file])
         add_file(tmp_path, "raw_logs", [event(10 * revision, term)])
         alerts = streams.alert_stream_whole_body(spark, str(tmp_path), str(tmp_path / "out"))
     assert sorted(rows_of(alerts.select("event_id", "revision"))) == [(10, 1), (20, 2)]
@@ -163,10 +164,12 @@ def test_an_alert_keeps_the_revision_that_raised_it(spark, tmp_path):
 
 def test_a_term_is_accidental_only_where_it_splits_a_name(spark, tmp_path):
     bodies = ["query abc.onion", "sh</dev/tcp/192.0.2.17/80", "subquery x.onions", "to 192.0.2.1."]
-    expected = [(".onion", 2, 1), ("/dev/tcp/", 1, 0), ("192.0.2.1", 2, 1), ("query ", 2, 1), ("z", 0, 0)]
+    expected = [(".onion", 2, 1), ("/dev/tcp/", 1, 0), ("192.0.2.1", 2, 1), ("query ", 2, 1)]
+    expected.append(("unused", 0, 0))
     data = write_site(
         tmp_path,
         raw_logs=[event(*numbered) for numbered in enumerate(bodies)],
         watch_rules=[rule("all", patterns=[term for term, _, _ in expected])],
     )
-    assert sorted(rows_of(watchlists.rule_term_precision(spark, data).drop("rule_name"))) == expected
+    report = watchlists.rule_term_precision(spark, data)
+    assert sorted(rows_of(report.drop("rule_name"))) == expected

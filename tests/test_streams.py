@@ -186,7 +186,8 @@ def test_a_late_alert_that_shifts_the_chain_adds_no_close_notification(
     forget_last_commit(tmp_path / "out")
     ledger = job.drain(stream).select("event_id", "n_held")
     assert sorted(rows_of(ledger)) == [(-15, 0), (0, 1), (16, 1), (31, 1), (50, 0)]
-    assert sorted(row.event_id for row in job.notifications.read().collect()) == [-15, 5, 20, 35, 50]
+    notified = sorted(row.event_id for row in job.notifications.read().collect())
+    assert notified == [-15, 5, 20, 35, 50]
 
 
 def test_upserts_write_only_what_changed(spark, tmp_path, deliver):
@@ -194,8 +195,9 @@ def test_upserts_write_only_what_changed(spark, tmp_path, deliver):
         return (event(minute * 10**6 + n, f"Accepted key for u{n}", at(minute)) for n in numbers)
 
     history = [login(-n, "session start", local_user=f"u{n}") for n in range(20_000)]
+    stored = frame(spark, "login_history", history)
     jobs = {
-        tmp_path / "a": LastLogins(spark, str(tmp_path / "a"), frame(spark, "login_history", history)),
+        tmp_path / "a": LastLogins(spark, str(tmp_path / "a"), stored),
         tmp_path / "b": OpenSessions(spark, str(tmp_path / "b")),
     }
     for numbers, minute in ((range(20_000), 1), (range(100), 2)):
@@ -223,9 +225,12 @@ def test_a_screen_is_printed_again_when_its_interval_gains_alerts(
 ):
     job = AlertConsole(spark, str(tmp_path / "out"), RuleMatcher(catalog), value="bad", show=2)
     for numbers in ([2, 3], [1]):
-        alerts = (event(n, f"bad.test {n}", at(micros=400_000 + n)) | {"headers": None} for n in numbers)
+        alerts = (
+            event(n, f"bad.test {n}", at(micros=400_000 + n)) | {"headers": None} for n in numbers
+        )
         screens = job.drain(deliver(*alerts))
-    heading, line = "--- 2024-06-03 00:00:00.400 UTC ---", "Filtered: header:{event=bad} body:bad.test"
+    heading = "--- 2024-06-03 00:00:00.400 UTC ---"
+    line = "Filtered: header:{event=bad} body:bad.test"
     first, second = f"{heading}\n{line} 2\n{line} 3", f"{heading}\n{line} 1\n{line} 2\n..."
     assert capsys.readouterr().out == f"{first}\n\n{second}\n\n"
     assert rows_of(screens.drop("batch_start")) == [(3, (1, 2), second)]
@@ -236,7 +241,9 @@ def test_a_late_probe_corrects_its_hour(spark, tmp_path, catalog, deliver):
         return event(number, body, at(number), **headers) | {"received_at": at(number, delay)}
 
     job = ProbeLatency(spark, str(tmp_path / "out"), catalog, whole_body=True)
-    job.drain(deliver(probe(1, 30), probe(2, 10), probe(3, 99, "a heartbeat"), probe(4, 0, timestamp="?")))
-    hours = job.drain(deliver(probe(1, 30), probe(5, -5, host="B"), probe(6, 40), probe(7, 0, timestamp="")))
+    early = probe(1, 30), probe(2, 10), probe(3, 99, "a heartbeat"), probe(4, 0, timestamp="?")
+    late = probe(1, 30), probe(5, -5, host="B"), probe(6, 40), probe(7, 0, timestamp="")
+    job.drain(deliver(*early))
+    hours = job.drain(deliver(*late))
     figures = hours.orderBy("hour_start").drop("hour_start", "last_received_at")
     assert rows_of(figures) == [(2, 1, None, None), (4, 2, 10, 40)]

@@ -148,13 +148,15 @@ def test_one_old_redelivery_or_wrong_clock_widens_no_read(spark, tmp_path, login
     batch = logins(*rows[-50:], rows[3], login(2**62, START, at(2_000 * DAY)))
     assert table.ids_near(batch).count() == 51
     assert rows_of(table.unseen(batch).select("event_id")) == [(2**62,)]
-    assert table.unseen(logins(*(login(n * 1_000, START, at(n * 250)) for n in range(5_000)))).count() == 4_992
+    scattered = logins(*(login(n * 1_000, START, at(n * 250)) for n in range(5_000)))
+    assert table.unseen(scattered).count() == 4_992
 
 
 def test_an_increment_reads_and_writes_only_its_days_of_logins(spark, tmp_path, logins):
     table = LoginTable(spark, str(tmp_path))
-    table.set_up(logins(*(login(n, START, at(day * DAY)) for n, day in enumerate([-9_000, 0, 1, 2_000]))))
-    before, changes = set(table.read().inputFiles()), table.changes(logins(login(7, START, at(DAY))))
+    table.set_up(logins(*(login(abs(day), START, at(day * DAY)) for day in (-9_000, 0, 1, 2_000))))
+    before = set(table.read().inputFiles())
+    changes = table.changes(logins(login(7, START, at(DAY))))
     assert len(table.after(changes, {"day=2024-06-04"}).inputFiles()) == 1
     table.apply(changes)
     assert len(before & set(table.read().inputFiles())) == 3
@@ -198,7 +200,8 @@ def test_batch_folders_are_nested_and_empty_batches_leave_none(spark, tmp_path):
 
 def test_the_word_index_finds_events_by_all_their_words(spark, tmp_path):
     bodies = ["Name:Bob from 10.0.0.1.", "bob ..Émile.. 10.0.0.12", None, "BOB, bob and 10.0.0.1"]
-    events, index = [event(*numbered) for numbered in enumerate(bodies)], WordIndex(spark, str(tmp_path))
+    events = [event(*numbered) for numbered in enumerate(bodies)]
+    index = WordIndex(spark, str(tmp_path))
     for increment in (events[:3], events[1:] * 2):
         index.add(logs(spark, increment))
     files = index.vocabulary().inputFiles()
@@ -211,7 +214,8 @@ def test_the_word_index_finds_events_by_all_their_words(spark, tmp_path):
 
 def test_the_database_takes_column_types_and_moves_rows_in_chunks(spark, configure):
     configure(CONNECTIONS_SETTING, 2)
-    rows = frame(spark, "command_history", [{"event_id": n, "host": "h" * n or None} for n in range(9)])
+    hosts = [{"event_id": n, "host": "h" * n or None} for n in range(9)]
+    rows = frame(spark, "command_history", hosts)
     with session_database(spark) as database:
         database = replace(database, rows_per_transaction=3)
         table = DatabaseTable(spark, database, "t", schemas.COMMAND_AUDIT, {"host": "VARCHAR(7)"})
