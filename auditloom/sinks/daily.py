@@ -40,6 +40,15 @@ class DailyFolders:
         self._schema = as_struct(schema).add("day", "date")
         self._time = F.col(time) if isinstance(time, str) else time
 
+    @classmethod
+    def with_live_days(cls, spark: SparkSession, path: str, time: str) -> "DailyFolders | None":
+        """The table at ``path`` with the columns of its files, unless all of it is archived."""
+        store = FileStore(spark, path)
+        _finish_swap(store)
+        if not _days_in(store, _LIVE):
+            return None
+        return cls(spark, path, spark.read.parquet(path).drop("day").schema, time)
+
     def read(self, period: Period | None = None) -> DataFrame:
         """The stored rows with their ``day``. Files outside ``period`` are not even listed."""
         if period is None:
@@ -48,8 +57,7 @@ class DailyFolders:
 
     def read_live_days(self) -> DataFrame:
         """All rows of the days that are not wholly archived."""
-        self._finish_swap()
-        return self._read_days(self._days_in(_LIVE).__contains__)
+        return self._read_days(_days_in(self._store, _LIVE).__contains__)
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -57,7 +65,7 @@ class DailyFolders:
 
     def append(self, rows: DataFrame, sort_by: Collection[str] = ()) -> None:
         """Add the rows in evenly sized files; a busy day is written by many tasks."""
-        self._finish_swap()
+        _finish_swap(self._store)
         dated = rows.withColumn("day", utc_day(self._time)).select(*self._schema.names)
         arranged = dated.hint("rebalance", "day").sortWithinPartitions("day", *sort_by)
         arranged.write.options(**_COMMIT_PER_TASK).parquet(self._store.root, "append", "day")
@@ -75,27 +83,13 @@ class DailyFolders:
             arranged.write.parquet(self._store.path(staged), partitionBy=["tier", "day"])
             yield self._spark.read.schema(rows.schema).parquet(self._store.path(staged))
             self._store.publish(staged, _SWAP)
-        self._finish_swap()
-
-    def _finish_swap(self) -> None:
-        if not self._store.exists(_SWAP):
-            return
-        waiting = {area: self._days_in(area) for area in _WAITING_FOR}
-        if not self._store.exists(_MADE_WAY):
-            for area in _WAITING_FOR.values():
-                for day in self._days_in(area) & set().union(*waiting.values()):
-                    self._store.publish(area + day, f"{_SWAP}/old/{area}{day}")
-            self._store.create_text(_MADE_WAY, "")
-        for area, days in waiting.items():
-            for day in days:
-                self._store.publish(area + day, _WAITING_FOR[area] + day)
-        self._store.publish(_SWAP, f"_replaced-{uuid.uuid4().hex}")
+        _finish_swap(self._store)
 
     def _read_days(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         rows = empty_frame(self._spark, self._schema)
         for area, days in self._days_by_area().items():
             if wanted := set(filter(is_wanted, days)):
-                is_all = area == _LIVE and wanted == self._days_in(area)
+                is_all = area == _LIVE and wanted == _days_in(self._store, area)
                 folders = [area] if is_all else [area + day for day in sorted(wanted)]
                 reader = self._spark.read.schema(self._schema)
                 reader = reader.option("basePath", self._store.path(area))
@@ -104,16 +98,13 @@ class DailyFolders:
 
     def _days_by_area(self) -> dict[str, set[str]]:
         """The day folders that make up the table, also in the middle of an exchange."""
-        settled = {area: self._days_in(area) for area in _WAITING_FOR.values()}
+        settled = {area: _days_in(self._store, area) for area in _WAITING_FOR.values()}
         if not self._store.exists(_SWAP):
             return settled
-        waiting = {area: self._days_in(area) for area in _WAITING_FOR}
+        waiting = {area: _days_in(self._store, area) for area in _WAITING_FOR}
         outdated = set() if self._store.exists(_MADE_WAY) else set().union(*waiting.values())
         return {area: days - outdated for area, days in settled.items()} | waiting
 
-    def _days_in(self, area: str) -> set[str]:
-        return {name for name in self._store.children(area) if name.startswith("day=")}
-
 
 class EventTable(DailyFolders):
     """A daily table that holds each ``event_id`` once, however often it is offered.
@@ -133,7 +124,7 @@ class EventTable(DailyFolders):
         A redelivery is a copy and has the same time, so only the offered periods are searched.
         Pass ``any_day`` where one id can come with different times.
         """
-        self._finish_swap()
+        _finish_swap(self._store)
         if self.is_empty():
             return rows
         rows = materialize(rows)
@@ -146,3 +137,23 @@ class EventTable(DailyFolders):
         """The stored ids that have to be read to tell which of the rows are new."""
         stored = self.read(None if any_day else Period.around(rows, self._time))
         return stored.where(near_ids_of(rows)).select("event_id")
+
+
+def _finish_swap(store: FileStore) -> None:
+    """Put checked replacements, if any are waiting, in the place of their days."""
+    if not store.exists(_SWAP):
+        return
+    waiting = {area: _days_in(store, area) for area in _WAITING_FOR}
+    if not store.exists(_MADE_WAY):
+        for area in _WAITING_FOR.values():
+            for day in _days_in(store, area) & set().union(*waiting.values()):
+                store.publish(area + day, f"{_SWAP}/old/{area}{day}")
+        store.create_text(_MADE_WAY, "")
+    for area, days in waiting.items():
+        for day in days:
+            store.publish(area + day, _WAITING_FOR[area] + day)
+    store.publish(_SWAP, f"_replaced-{uuid.uuid4().hex}")
+
+
+def _days_in(store: FileStore, area: str) -> set[str]:
+    return {name for name in store.children(area) if name.startswith("day=")}

@@ -28,6 +28,10 @@ class FileStore:
         """Whether a plain file is there."""
         return self._system.isFile(self._locate(name))
 
+    def size(self) -> int:
+        """The bytes in all files at and below the path."""
+        return self._system.getContentSummary(self._locate("")).getLength()
+
     def children(self, name: str = "") -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
         if not self.exists(name):

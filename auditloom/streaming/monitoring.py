@@ -11,6 +11,7 @@ from auditloom.operators.rules import RuleMatcher
 from auditloom.primitives.joins import lookup
 from auditloom.primitives.ordered import lower_medians
 from auditloom.sinks.batches import ChangeLog, Journal
+from auditloom.sinks.layered import LayeredTable, greatest_per
 from auditloom.sinks.pruning import Period
 from auditloom.streaming.job import ALERT_INTERVAL, StreamJob
 from auditloom.workspace import materialize
@@ -36,10 +37,11 @@ class AlertConsole(StreamJob):
     ):
         super().__init__(folder, matcher.row_wise)
         screen = (
-            "batch_start timestamp, n_alerts bigint, screen string, "
+            "batch_start timestamp, batch_id bigint, n_alerts bigint, screen string, "
             "shown array<struct<received_at timestamp, event_id bigint, line string>>"
         )
-        self._screens = ChangeLog(spark, f"{folder}/screens", screen, "batch_start")
+        latest = greatest_per("batch_start")
+        self._screens = LayeredTable(spark, f"{folder}/screens", screen, latest)
         self._matcher, self._value, self._show, self._quiet = matcher, value, show, quiet
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -52,14 +54,16 @@ class AlertConsole(StreamJob):
         period = Period.around(batch, "batch_start")
         if not period.spans:
             return
-        touched = batch.select("batch_start").distinct()
-        outdated = self._screens.before(batch_id, period).join(touched, "batch_start", "left_semi")
-        screens = self._combined(batch.union(outdated.select(*batch.columns)))
+        stored = self._screens.read().where(period.holds(F.col("batch_start")))
+        stored = materialize(stored.join(batch.select("batch_start").distinct(), "batch_start"))
+        is_replay = stored.where(F.col("batch_id") == batch_id).count() > 0
+        if is_replay:
+            return
+        screens = materialize(self._combined(batch.union(stored.select(*batch.columns))))
         if not self._quiet:
-            screens = materialize(screens)
             for row in screens.orderBy("batch_start").select("screen").toLocalIterator():
                 print(row.screen, end="\n\n", flush=True)
-        self._screens.revise(outdated, screens, batch_id)
+        self._screens.update(screens.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
         shown_ids = F.col("shown.event_id").alias("shown_ids")

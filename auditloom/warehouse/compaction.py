@@ -33,14 +33,13 @@ def compact(spark: SparkSession, path: str, cutoff: datetime) -> DataFrame:
     in one step, and only if their files account for every event. The result is that account, per
     tier and rewritten day. No other job may write to the table meanwhile.
     """
-    versioned, store = VersionedTable(spark, path, _LAYOUT), FileStore(spark, path)
+    versioned = VersionedTable(spark, path, _LAYOUT)
     if versioned.exists():
         return _rewrite(versioned.read(), versioned.replacing, cutoff)
-    if not store.exists():
+    if not FileStore(spark, path).exists():
         raise FileNotFoundError(f"No audit table at {path}")
-    if not any(name.startswith("day=") for name in store.children()):
+    if (days := DailyFolders.with_live_days(spark, path, "send_timestamp")) is None:
         return empty_frame(spark, as_struct(_ACCOUNT))
-    days = DailyFolders(spark, path, spark.read.parquet(path).drop("day").schema, "send_timestamp")
     return _rewrite(days.read_live_days(), lambda rows: days.replacing(rows, ["event_id"]), cutoff)
 
 

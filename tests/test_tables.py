@@ -10,11 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from auditloom import schemas
+from auditloom.functions.times import HOUR
 from auditloom.plans import audit_tables, watchlists
 from auditloom.sinks import layered
 from auditloom.sinks.batches import BatchFolders
 from auditloom.sinks.database import CONNECTIONS_SETTING, Database, DatabaseTable, session_database
 from auditloom.sinks.layered import LayeredTable, greatest_per
+from auditloom.sinks.pruning import Period
 from auditloom.sinks.versioned import VersionedTable
 from auditloom.storage import FileStore
 from auditloom.warehouse.audit_tables import audit_table
@@ -134,7 +136,7 @@ def test_appended_days_are_compacted_in_place(
     assert_same_rows(rows_of(table.read().drop("day")), rows_of(logins(*expected)))
 
     compact(spark, str(tmp_path), cutoff=at(DAY + 1))
-    assert len(table.read().inputFiles()) == 4
+    assert len(table.read().inputFiles()) == 4 and not (tmp_path / "_swap").exists()
     table.add(logins(*rows, login(10, START, at(DAY + 2))))
     assert table.read().count() == 6
     live = spark.read.parquet(str(tmp_path))
@@ -152,6 +154,16 @@ def test_one_old_redelivery_or_wrong_clock_widens_no_read(spark, tmp_path, login
     assert table.unseen(scattered).count() == 4_992
 
 
+def test_a_period_holds_only_the_surroundings_of_its_rows(spark, tmp_path, logins):
+    table = audit_table(spark, "login", str(tmp_path))
+    hourly = (login(hour, START, at(60 * hour)) for hour in range(240))
+    table.add(logins(*hourly, login(-1, None, None)))
+    batch = logins(*(login(0, START, at(60 * hour)) for hour in (5, 230, -200_000)))
+    near = table.read(Period.around(batch, "send_timestamp", reach=HOUR))
+    assert sorted(row.event_id for row in near.collect()) == [4, 5, 6, 229, 230, 231]
+    assert len(near.inputFiles()) == 2
+
+
 def test_an_increment_reads_and_writes_only_its_days_of_logins(spark, tmp_path, logins):
     table = LoginTable(spark, str(tmp_path))
     table.set_up(logins(*(login(abs(day), START, at(day * DAY)) for day in (-9_000, 0, 1, 2_000))))
