@@ -64,7 +64,7 @@ def find_contamination(
     """
     windows = materialize(_windows(benchmark, overlap))
     lengths, hits = _occurrences(docs, windows, overlap)
-    hits = materialize(hits)
+    hits = materialize(hits.distinct())
     sources = lookup(hits.select("key", "text").distinct(), windows, ["text"], "inner")
     items = sources.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return lengths.join(_spans(hits).join(items, "key"), "key", "left").selectExpr(

@@ -22,6 +22,7 @@ from auditloom.llm.simhash import near_copies
 from auditloom.llm.unigrams import UnigramModel
 from auditloom.llm.url_filter import judge_urls
 from auditloom.sources.tables import table_path
+from auditloom.storage import FileStore
 from auditloom.workspace import materialize
 
 N_SHARDS = 40
@@ -35,10 +36,21 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+_MIN_TASK_BYTES = 2 << 20
+_MAX_DEALT_BYTES = 256 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """``documents``, ``labels``, ``benchmark`` or ``pages``, with all the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """``documents``, ``labels``, ``benchmark`` or ``pages``, with all the columns that it has.
+
+    A small table in fewer files than there are cores is dealt out, or most cores would stay idle.
+    """
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    size = FileStore(spark, path).size()
+    if 2 * _MIN_TASK_BYTES <= size <= _MAX_DEALT_BYTES and len(table.inputFiles()) < cores:
+        return table.repartition(min(cores, size // _MIN_TASK_BYTES))
+    return table
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
