@@ -4,7 +4,11 @@ Searching every tree with every fingerprint would take quadratic time. So the 64
 blocks: fingerprints within the radius agree on all but that many blocks, and share a bucket for at
 least one choice of the agreeing ones. A shard holds the trees of some buckets, and these go only
 to the tasks with that shard's probes: by broadcast while they are measured to be small, and else
-through a shuffle. A crowded shard is tiled into trees of bounded size. No link is lost either way.
+through a shuffle.
+
+A huge group of near copies crowds a few buckets. Their shards are cut into tiles of bounded size,
+and a fingerprint stops probing further tiles once it has joined its bucket's main component. Any
+link that still matters has an end outside that component, and is found from there.
 """
 
 import math
@@ -31,6 +35,7 @@ _CHUNK_BYTES = 4 << 20
 _SHINGLES_PER_STEP = 50_000
 _EXPECTED_BUCKET_SIZE = 512
 _MAX_TABLES = 128
+_TILE_GROWTH = 8
 
 
 def fingerprint(shingle_words: int = 4) -> Column:
@@ -84,10 +89,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -
 
 
 def link_fingerprints(prints: DataFrame, radius: int, tree_size: int = 8_192) -> DataFrame:
-    """Edges (``source``, ``target``) that connect distinct fingerprints just as all links would.
-
-    A task merges the links that it finds into stars, so a dense cluster never gives all its pairs.
-    """
+    """Each of the distinct fingerprints that has links, with the smallest in its ``component``."""
     if not 0 <= radius < 64:
         raise ValueError("The radius must be from 0 to 63 bits")
     n_prints = prints.count()
@@ -96,27 +98,21 @@ def link_fingerprints(prints: DataFrame, radius: int, tree_size: int = 8_192) ->
     entries = prints.select("fingerprint", F.explode(array_literal(masks, "bigint")).alias("mask"))
     entries = entries.selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket")
     entries = entries.withColumn("shard", F.pmod("bucket", n_shards))
-    crowded = entries.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("n_tiles"))
-    tile = F.expr("pmod(xxhash64(fingerprint), coalesce(n_tiles, 1)) AS tile")
-    tiles = lookup(entries, crowded.where("n_tiles > 1"), ["shard"]).groupBy("shard", tile)
-    tiles = tiles.agg(F.expr("sort_array(collect_list(struct(bucket, fingerprint))) AS nodes"))
-    tiles = tiles.select("shard", "tile", "nodes.bucket", "nodes.fingerprint")
-    tiles = tiles.toDF("shard", "tile", "buckets", "prints")
-    grow = F.arrow_udf(_grow_trees, "array<bigint>")
-    trees = materialize(tiles.withColumn("edges", grow("buckets", "prints")))
-
-    probes = trees.drop("edges").toDF("shard", "probe_tile", "probe_buckets", "probe_prints")
-    met = probes.join(F.broadcast(trees) if fits_broadcast(trees) else trees, "shard")
-    met = met.where("probe_tile >= tile")
-    met = met.repartition(shuffle_width(prints.sparkSession), "shard", "tile", "probe_tile")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in zip(*batch.columns):
-                yield _stars(*(cell.values.to_numpy() for cell in row), radius)
-
-    met = met.select("buckets", "prints", "edges", "probe_buckets", "probe_prints")
-    return met.mapInArrow(search, "source bigint, target bigint")
+    edges = F.arrow_udf(_grow_trees, "array<bigint>")("buckets", "prints")
+    trees = materialize(_tiled(entries, tree_size).withColumn("edges", edges))
+    components = _components(_search(trees, trees.where("tile = 0"), radius))
+
+    nodes = F.inline(F.arrays_zip("buckets", "prints")).alias("bucket", "fingerprint")
+    strays, mains = trees.where("n_tiles > 1").select("shard", nodes), None
+    searched, n_tiles = 1, trees.agg(F.max("n_tiles")).first()[0] or 0
+    while searched < n_tiles:
+        strays = materialize(_labelled(strays, components))
+        mains = _labelled(_main_members(strays) if mains is None else mains, components)
+        strays = lookup(strays, mains, ["bucket", "component"], "left_anti")
+        further = trees.where(F.col("tile").between(searched, searched * _TILE_GROWTH - 1))
+        links = _search(_tiled(strays, tree_size), further, radius)
+        components, searched = _components(links.union(components)), searched * _TILE_GROWTH
+    return components
 
 
 def block_masks(radius: int, n_prints: int) -> list[int]:
@@ -141,8 +137,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFram
     prints = materialize(prints)
     first = F.expr("min(struct(key.doc_id IS NULL AS last, key)) AS first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("n_rows")))
-    components = connected_components(link_fingerprints(distinct, radius))
-    groups = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+    groups = distinct.join(link_fingerprints(distinct, radius), "fingerprint", "left")
     groups = groups.where("n_rows > 1 OR component IS NOT NULL")
     groups = materialize(groups.withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = groups.groupBy("component").agg(F.min("first").alias("first"))
@@ -150,6 +145,52 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFram
     return prints, named.drop("component")
 
 
+def _tiled(entries: DataFrame, tile_size: int) -> DataFrame:
+    """One row per ``shard`` and ``tile``, with its sorted ``buckets`` and their ``prints``."""
+    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    sized = lookup(entries, sizes.where("n_tiles > 1"), ["shard"]).fillna(1, ["n_tiles"])
+    tile = F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("tile")
+    tiles = sized.groupBy("shard", "n_tiles", tile)
+    tiles = tiles.agg(F.expr("sort_array(collect_list(struct(bucket, fingerprint))) AS nodes"))
+    unzipped = {"buckets": F.col("nodes.bucket"), "prints": F.col("nodes.fingerprint")}
+    return tiles.withColumns(unzipped).drop("nodes")
+
+
+def _search(probes: DataFrame, trees: DataFrame, radius: int) -> DataFrame:
+    """Edges that connect what tiles of probes find in the trees of their shard.
+
+    A task merges its links into stars, so a dense cluster never gives all its pairs.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield _stars(*(cell.values.to_numpy() for cell in row), radius)
+
+    probes = probes.selectExpr("shard", "struct(tile, buckets, prints) AS probe")
+    met = probes.join(F.broadcast(trees) if fits_broadcast(trees) else trees, "shard")
+    met = met.repartition(shuffle_width(trees.sparkSession), "shard", "tile", "probe.tile")
+    met = met.select("buckets", "prints", "edges", "probe.buckets", "probe.prints")
+    met = met.toDF("buckets", "prints", "edges", "probe_buckets", "probe_prints")
+    return met.mapInArrow(search, "source bigint, target bigint")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return materialize(connected_components(links).toDF("fingerprint", "component"))
+
+
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows with the current ``component`` of their fingerprint."""
+    joined = rows.drop("component").join(components, "fingerprint", "left")
+    return joined.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _main_members(entries: DataFrame) -> DataFrame:
+    """For each ``bucket``, one ``fingerprint`` of the component that most of its entries are in."""
+    sizes = entries.groupBy("bucket", "component").count().groupBy("bucket")
+    return sizes.agg(F.expr("max(struct(count, component)).component AS fingerprint"))
+
+
 def _grow_trees(buckets: pa.Array, prints: pa.Array) -> pa.Array:
     tiles = ([cell.values.to_numpy() for cell in row] for row in zip(buckets, prints))
     return pa.array([build_forest(*tile) for tile in tiles], pa.list_(pa.int64()))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from auditloom.llm import jobs
+from auditloom.llm import jobs, simhash
 from auditloom.llm.bk_trees import Forest, build_forest
 from auditloom.llm.simhash import block_masks, drop_near_copies, link_fingerprints, near_copies
 from tests.comparison import assert_same_rows, rows_of
@@ -76,8 +76,23 @@ def test_one_row_of_each_component_stays(spark):
 def test_tiled_trees_lose_no_link(spark, no_broadcasts):
     prints = clustered_prints(1_200)
     table = spark.createDataFrame(pa.table({"fingerprint": prints}))
-    links = rows_of(link_fingerprints(table, radius=4, tree_size=40))
-    assert components(prints.tolist(), links) == by_all_pairs(prints.tolist())
+    groups = by_all_pairs(prints.tolist())
+    expected = [(own, min(group)) for own, group in groups.items() if len(group) > 1]
+    assert_same_rows(rows_of(link_fingerprints(table, radius=4, tree_size=16)), expected)
+
+
+def test_a_dense_group_soon_stops_probing(spark, monkeypatch):
+    n_probes, search = [], simhash._search
+
+    def counting(probes, *rest):
+        n_probes.append(probes.selectExpr("sum(size(prints))").first()[0] or 0)
+        return search(probes, *rest)
+
+    monkeypatch.setattr(simhash, "_search", counting)
+    dense = spark.range(4_096).toDF("fingerprint")
+    linked = link_fingerprints(dense, radius=4, tree_size=1_024)
+    assert linked.where("component = 0").count() == 4_096
+    assert n_probes[0] == 5 * 4_096 and n_probes[1:] and not any(n_probes[1:])
 
 
 def test_a_tree_finds_exactly_what_lies_within_the_radius():
