@@ -72,7 +72,10 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows that :func:`exact_copies` keeps, with all their columns unchanged."""
     winners = _salted_stages(docs, normalize, digest, n_salts).where("won")
-    return _global_stage(winners, normalize).where("won").select("row.*")
+    # Both branches read the same shuffle files.
+    settled = winners.where(F.col("salt") == _ONLY_SALT).select("row.*")
+    finalists = _global_stage(winners.where(F.col("salt") != _ONLY_SALT), normalize)
+    return settled.union(finalists.where("won").select("row.*"))
 
 
 def _salted_stages(docs: DataFrame, normalize: Rewrite, digest: Rewrite, n_salts: int) -> DataFrame:

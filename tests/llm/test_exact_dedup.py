@@ -50,3 +50,12 @@ def test_kept_rows_are_unchanged(spark):
     expected = with_clashing_columns(documents(spark, [(2, "a\n b"), (7, None), (None, "c")]))
     assert kept.dtypes == expected.dtypes
     assert_same_rows(rows_of(kept), rows_of(expected))
+
+
+def test_dropping_scans_the_texts_once(spark):
+    rows = crowded_rows()
+    kept = drop_exact_copies(documents(spark, rows))
+    expected = [doc_id for doc_id, _, _, stays, _ in by_dictionary(rows) if stays]
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("MapInArrow") == 1 and "ReusedExchange" in final_plan
