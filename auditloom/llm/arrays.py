@@ -100,3 +100,8 @@ def hash_ngrams(hashes: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarr
 def struct_of(**fields: object) -> pa.StructArray:
     """A struct column made of the named columns."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """The probabilities that log odds stand for. This form cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(margins / 2)

@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from auditloom.llm.arrays import logistic
+
 # Larger feature values are not told apart.
 _LEVELS = 128
 
@@ -81,11 +83,6 @@ def fit_sigmoid(
     return float(line[0]), float(line[1])
 
 
-def logistic(margins: np.ndarray) -> np.ndarray:
-    """The probabilities that log odds stand for."""
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
 def _moments(margins: np.ndarray, positives: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The loss's negative gradient and its curvature, per row."""
     expected = logistic(margins)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.functions.columns import array_literal, first_case
+from auditloom.llm.arrays import logistic
 from auditloom.llm.documents import bounded_sample, spare_name, whole_text
 from auditloom.llm.pii import boosting
 from auditloom.llm.pii.candidates import KINDS, candidates
@@ -77,7 +78,7 @@ def train_redactor(
     kinds = np.array([row.kind for row in sorted(bins)], str)
     margins, positives, totals = np.reshape([row[1:] for row in sorted(bins)], (-1, 3)).T
     slope, intercept = boosting.fit_sigmoid(margins, positives, totals)
-    probabilities = boosting.logistic(slope * margins + intercept)
+    probabilities = logistic(slope * margins + intercept)
 
     def threshold(kind: str) -> float:
         for limit in np.arange(50, 100) / 100:

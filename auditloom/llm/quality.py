@@ -84,7 +84,7 @@ class Ftrl:
     def update(self, state: np.ndarray, values: np.ndarray, label: float) -> np.ndarray:
         """The state of an example's coordinates after learning from it."""
         (z, n), weights = state, self.weights(state)
-        gradient = (_logistic(weights @ values) - label) * values
+        gradient = (arrays.logistic(weights @ values) - label) * values
         grown = n + gradient**2
         pull = (np.sqrt(grown) - np.sqrt(n)) / self.alpha
         return np.array([z + gradient - pull * weights, grown])
@@ -106,7 +106,7 @@ class QualityModel:
         def dot_products(texts: pa.Array) -> pa.Array:
             offsets, buckets, values = self.features.of(texts)
             margins = np.add.reduceat(self.weights[buckets] * values, offsets[:-1])
-            return arrays.struct_of(score=_logistic(margins))
+            return arrays.struct_of(score=arrays.logistic(margins))
 
         return with_fields(docs, map_texts(dot_products, "score double", _CHUNK_BYTES))
 
@@ -175,7 +175,3 @@ def _shapes(words: arrays.Words, owner: np.ndarray) -> np.ndarray:
         repeats = (words.ids[gap:] == words.ids[:-gap]) & (owner[gap:] == owner[:-gap])
         shapes[gap:] += repeats * np.uint64(gap)
     return (shapes + 1) * arrays.MIXER
-
-
-def _logistic(margin: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margin / 2)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from auditloom.llm import jobs
+from auditloom.llm import jobs, quality
 from auditloom.llm.quality import Ftrl, train_quality_model
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, sample_table, with_clashing_columns
@@ -14,7 +14,9 @@ from tests.llm.corpus import ODD_ROWS, documents, sample_table, with_clashing_co
 LABELS = "doc_id bigint, quality int"
 
 
-def test_held_out_accuracy(spark, site):
+@pytest.mark.parametrize("examples_per_learner", [1_000, 60])
+def test_held_out_accuracy(spark, site, monkeypatch, examples_per_learner):
+    monkeypatch.setattr(quality, "_EXAMPLES_PER_LEARNER", examples_per_learner)
     scored = {row.doc_id: row for row in jobs.quality_scores(spark, site).collect()}
     assert len(scored) == len(sample_table(site))
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 3 == 1) for n, row in scored.items())
