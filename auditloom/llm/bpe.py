@@ -1,34 +1,32 @@
 """Byte-level BPE encoding and decoding with an existing vocabulary.
 
 The operators work row by row and shuffle nothing, so ids, repeated rows and partitioning have no
-effect. A task encodes each distinct word once and remembers a bounded number of them.
+effect. A task takes its texts in chunks, and encodes the distinct words of a chunk all at once.
 """
 
 import heapq
 import json
 import os
-import struct
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditloom.llm.arrays import chunks, flatten, struct_of
+from auditloom.llm.arrays import chunks, flatten, offsets_of, struct_of
 from auditloom.llm.documents import whole_text, with_fields
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How byte-level vocabularies cut a text into words before merging.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_NO_MERGE = 1 << 31
 _SHORT_WORD_BYTES = 128
-_REMEMBERED_WORDS = 300_000
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 class Codec:
@@ -37,8 +35,10 @@ class Codec:
     def __init__(
         self, tokens: dict[bytes, int], merges: list[tuple[bytes, bytes]], specials: dict[str, int]
     ):
-        self._ids = tokens
-        self._ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self._byte_ids = np.array([tokens[bytes([byte])] for byte in range(256)], "<i4")
+        self._merges = _Merges(
+            [(tokens[left], tokens[right], tokens[left + right]) for left, right in merges]
+        )
         self._specials = specials
         longest_first = map(regex.escape, sorted(specials, key=len, reverse=True))
         self._special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -69,31 +69,35 @@ class Codec:
             {added["content"]: added["id"] for added in settings["added_tokens"]},
         )
 
-    def encoder(self) -> Callable[[str], bytes]:
-        """A function from a text to its packed ids. A special token's text becomes that token."""
-        known = _WordMemory(self._encode_word)
-
-        def encode_text(text: str) -> bytes:
-            packed = []
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. A special token's spelling becomes that token."""
+        words, ends = [], [0]
+        for text in texts.to_pylist():
             for part in self._special.split(text):
-                if part in self._specials:
-                    packed.append(struct.pack("<I", self._specials[part]))
-                else:
-                    packed.extend(map(known.__getitem__, _WORD.findall(part, concurrent=False)))
-            return b"".join(packed)
-
-        return encode_text
+                words += [part] if part in self._specials else _WORD.findall(part, concurrent=False)
+            ends.append(len(words))
+        coded = pa.array(words, pa.large_string()).dictionary_encode()
+        data, offsets = flatten(self._encode_words(coded.dictionary).take(coded.indices))
+        return _binary(offsets[ends], data)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. Unknown ids are skipped, and a broken character becomes U+FFFD."""
         tokens = self._spellings.take(ids[(ids >= 0) & (ids < len(self._spellings))])
         return flatten(tokens)[0].tobytes().decode(errors="replace")
 
-    def _encode_word(self, text: str) -> bytes:
-        word = text.encode()
-        merge = _merge_by_scan if len(word) <= _SHORT_WORD_BYTES else _merge_by_heap
-        ids = [self._ids[word[start:end]] for start, end in pairwise(merge(word, self._ranks))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = flatten(words)
+        # A word's tokens overwrite the ids of its first bytes, and the rest are struck out.
+        ids, starts, lengths = self._byte_ids.take(data), offsets[:-1], np.diff(offsets)
+        for spelling, number in self._specials.items():
+            if (at := words.index(spelling).as_py()) >= 0:
+                ids[starts[at]], lengths[at] = number, 1
+        is_short = lengths <= _SHORT_WORD_BYTES
+        lengths[is_short] = self._merges.apply_by_scan(ids, starts[is_short], lengths[is_short])
+        for at in np.flatnonzero(~is_short):
+            lengths[at] = self._merges.apply_by_heap(ids[starts[at] : offsets[at + 1]])
+        is_token = np.arange(len(ids)) < np.repeat(starts + lengths, np.diff(offsets))
+        return _binary(4 * offsets_of(lengths), ids[is_token])
 
 
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:
@@ -136,65 +140,95 @@ def _encoded(codec: Codec, finish: Callable[[pa.Array], pa.Array], result_type:
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = codec.encoder()
         for texts in batches:
             for chunk in chunks(texts, _CHUNK_BYTES):
-                yield finish(pa.array(map(encode_text, texts[chunk].to_pylist()), pa.binary()))
+                yield finish(codec.encode(texts[chunk]))
 
     return apply(whole_text())
 
 
-class _WordMemory(dict):
-    """The encodings of short words seen lately. It starts afresh when it is full."""
-
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._encode_word = encode_word
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        packed = self._encode_word(word)
-        if len(word) <= _SHORT_WORD_BYTES:
-            self[word] = packed
-        return packed
-
-
-def _merge_by_scan(word: bytes, merges: dict[tuple[bytes, bytes], int]) -> list[int]:
-    """The boundaries of a word's tokens.
-
-    ``ranks[i]`` is the rank of the merge that would delete ``bounds[i]``. For a short word,
-    scanning this contiguous array for its minimum is faster than keeping it ordered.
-    """
-    bounds = list(range(len(word) + 1))
-    ranks = [merges.get((word[at - 1 : at], word[at : at + 1]), _NO_MERGE) for at in bounds]
-    while (lowest := min(ranks)) != _NO_MERGE:
-        gone = ranks.index(lowest)
-        del bounds[gone], ranks[gone]
-        for neighbour in (gone - 1, gone):
-            if 0 < neighbour < len(bounds) - 1:
-                start, middle, end = bounds[neighbour - 1 : neighbour + 2]
-                ranks[neighbour] = merges.get((word[start:middle], word[middle:end]), _NO_MERGE)
-    return bounds
-
-
-def _merge_by_heap(word: bytes, merges: dict[tuple[bytes, bytes], int]) -> list[int]:
-    """The same boundaries as :func:`_merge_by_scan`, without its quadratic time on long words."""
-    before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-    ranks: list[int | None] = [_NO_MERGE] * (len(word) + 1)
-    queue: list[int] = []
-
-    def refresh(at: int) -> None:
-        if 0 < at < len(word):
-            ranks[at] = merges.get((word[before[at] : at], word[at : after[at]]), _NO_MERGE)
-            if ranks[at] != _NO_MERGE:
-                heapq.heappush(queue, ranks[at] * len(word) + at)
-
-    for at in range(len(word)):
-        refresh(at)
-    while queue:
-        rank, at = divmod(heapq.heappop(queue), len(word))
-        if ranks[at] == rank:
-            ranks[at], after[before[at]], before[after[at]] = None, after[at], before[at]
-            refresh(before[at])
-            refresh(after[at])
-    return [at for at, rank in enumerate(ranks) if rank is not None]
+def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+class _Merges:
+    """Which pairs of tokens merge, and into what. The lowest rank goes first, then the leftmost."""
+
+    def __init__(self, by_rank: list[tuple[int, int, int]]):
+        left, right, self._results = np.array(by_rank, np.int64).reshape(-1, 3).T
+        self._pairs, self._none = pd.Index(left << 32 | right), len(by_rank)
+
+    def apply_by_scan(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge the short words at ``starts`` in place, and return their new lengths.
+
+        Each word is a row of parts, with a contiguous row of the ranks of the boundaries between
+        them. A step scans every row for its minimum, deletes that boundary and refreshes the two
+        ranks beside it. Rows shrink together, and shorter words join when the width reaches theirs.
+        """
+        widest, merged_lengths = lengths.max(initial=1), np.ones_like(lengths)
+        adjacent = self._ranks(ids[:-1], ids[1:])
+        words = np.empty(0, np.int64)
+        parts, ranks = np.empty((0, widest), np.int32), np.empty((0, widest - 1), np.int32)
+        for width in range(widest, 1, -1):
+            joining = np.flatnonzero(lengths == width)
+            cells = starts[joining, None] + np.arange(width)
+            words, parts = np.concatenate([words, joining]), np.concatenate([parts, ids[cells]])
+            ranks = np.concatenate([ranks, adjacent[cells[:, :-1]]])
+
+            at = ranks.argmin(axis=1)
+            done = ranks[np.arange(len(at)), at] == self._none
+            ids[starts[words[done], None] + np.arange(width)] = parts[done]
+            merged_lengths[words[done]] = width
+            words = words[~done]
+            parts, ranks = self._delete_boundaries(parts[~done], ranks[~done], at[~done])
+        ids[starts[words]] = parts[:, 0]
+        return merged_lengths
+
+    def apply_by_heap(self, ids: np.ndarray) -> int:
+        """The same for one long word, on which repeated scans would take quadratic time."""
+        parts, size, queue = [*ids.tolist(), -1], len(ids), []
+        before, after = list(range(-1, size)), list(range(1, size + 2))
+
+        def rank_after(at: int) -> int | None:
+            return self._rank_of.get(parts[at] << 32 | parts[after[at]]) if at >= 0 else None
+
+        def offer(at: int) -> None:
+            if (rank := rank_after(at)) is not None:
+                heapq.heappush(queue, rank * size + at)
+
+        for at in range(size):
+            offer(at)
+        while queue:
+            rank, at = divmod(heapq.heappop(queue), size)
+            if rank_after(at) == rank:
+                gone = after[at]
+                parts[at], parts[gone] = int(self._results[rank]), -1
+                after[at], before[after[gone]] = after[gone], at
+                offer(before[at])
+                offer(at)
+        tokens = [part for part in parts if part >= 0]
+        ids[: len(tokens)] = tokens
+        return len(tokens)
+
+    def _delete_boundaries(
+        self, parts: np.ndarray, ranks: np.ndarray, at: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        rows, width = np.arange(len(at)), ranks.shape[1]
+        parts[rows, at + 1] = self._results[ranks[rows, at]]
+        is_before = np.arange(width) < at[:, None]
+        parts = np.where(is_before, parts[:, :-1], parts[:, 1:])
+        ranks = np.where(is_before[:, :-1], ranks[:, :-1], ranks[:, 1:])
+        beside = np.concatenate([at - 1, at])
+        exists = (beside >= 0) & (beside < width - 1)
+        rows, beside = np.tile(rows, 2)[exists], beside[exists]
+        ranks[rows, beside] = self._ranks(parts[rows, beside], parts[rows, beside + 1])
+        return parts, ranks
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found = self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
+        return np.where(found < 0, self._none, found).astype(np.int32)
+
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs)}

@@ -5,6 +5,7 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -45,12 +46,13 @@ def test_odd_rows(spark, library, codec, rows):
 
 
 def test_random_texts_and_long_words(library, codec):
-    draw, encode = random.Random(2), codec.encoder()
+    draw = random.Random(2)
     pieces = [*"aeths  '\n\t0.é漢🙂\x1c\x85\xa0​²", "'ll", "'S", "<|endoftext|>", "<|end", "ing"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(2_000)]
     texts += ["".join(draw.choices("aetionhs", k=draw.randrange(100, 400))) for _ in range(100)]
-    for text in [*texts, " " * 1_001, "=" * 777]:
-        ids = np.frombuffer(encode(text), "<i4")
+    texts += [" " * 1_001, "=" * 777]
+    for text, packed in zip(texts, codec.encode(pa.array(texts)).to_pylist(), strict=True):
+        ids = np.frombuffer(packed, "<i4")
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
         assert codec.decode(ids) == text
 
