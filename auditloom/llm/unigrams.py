@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
-from auditloom.llm.documents import document_key, map_texts, whole_text
-from auditloom.primitives.joins import lookup
+from auditloom.llm.documents import map_texts, whole_text
 from auditloom.workspace import materialize
 
 _WORD_BYTES = bytes(byte not in arrays.WHITE_SPACE for byte in range(256))
@@ -58,17 +57,18 @@ class UnigramModel:
         null or empty text has just the end token, and repeated rows each get their row.
         """
         own = F.struct("doc_id", *carried).alias("own")
-        partial = docs.select(own, document_key().alias("key"), self._look_up().alias("found"))
-        partial = materialize(partial.select("own", "key", "found.*"))
-        rare = partial.select("key", "others").where("size(others) > 0").distinct()
-        rare = rare.select("key", F.inline("others"))
-        rare = lookup(rare, self._rare, ["token"], "inner").groupBy("key").agg(
+        partial = docs.select(own, self._look_up().alias("found")).select("own", "found.*")
+        # Row numbers of a checkpoint are the same in every attempt.
+        partial = materialize(partial).withColumn("row", F.monotonically_increasing_id())
+        # A rare word that floods the scored texts is a skewed join key, which Spark splits.
+        rare = partial.select("row", F.inline("others"))
+        rare = rare.join(self._rare, "token").groupBy("row").agg(
             F.sum("repeats").alias("n_rare"),
             F.sum(F.col("repeats") * F.log10(F.col("n") / _ADDED_COUNT + 1)).alias("rare_gain"),
         )
         unknown = -math.log10(self.n_tokens / _ADDED_COUNT + self.n_distinct + 1)
         base_score = F.col("n_tokens") * unknown + F.col("gain") + F.zeroifnull("rare_gain")
-        return partial.join(rare, "key", "left").select(
+        return partial.join(rare, "row", "left").select(
             "own.doc_id",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
