@@ -1,4 +1,4 @@
-"""Hashed-context predictors of the bits of a text, and the logistic mixer that combines them.
+"""Hashed-context predictors of the bits of a text.
 
 A byte is coded as two nibbles. For each context, a hash table counts the nibbles that followed,
 which gives the odds of each of their four bits. All odds here are those of the bit that really
@@ -6,13 +6,14 @@ came, so a table cell holds the four of its own nibble and one lookup serves fou
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 
 from auditloom.llm.arrays import MIXER
 
 NIBBLES = 16
+# Log odds are stored as bytes, in sixteenths.
+ODDS_SCALE = 16
 
 # No UTF-8 text has this byte. It is the context before a text, and is predicted at its end.
 _BOUNDARY = b"\xff"
@@ -20,14 +21,11 @@ _HISTORY_BYTES = 7
 # Texts are worked through in stretches, which are also how far back a repeat is noticed.
 _STRETCH_BYTES = 1 << 15
 _REPEAT_ORDER = 6
-# Log odds are stored as bytes, in sixteenths.
-_ODDS_SCALE = 16
 _ADDED_COUNT = 0.4
 
-_BITS_PER_UPDATE = 2_048
-_ONLINE_RATE, _MAX_ONLINE_STEP = 0.002, 0.2
-_TRAINING_RATE = 0.05
-_CONFIDENCE_LEVELS = 24
+# By a byte's difference from the one expected: a vote on each bit up to the first wrong one.
+_WRONG_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8)
+_VOTES = ((1 - 2 * _WRONG_BITS) * (_WRONG_BITS.cumsum(axis=1) == _WRONG_BITS)).view(np.int64)
 
 
 def stretches(text: bytes) -> Iterator[np.ndarray]:
@@ -38,60 +36,63 @@ def stretches(text: bytes) -> Iterator[np.ndarray]:
         yield windows[start : start + _STRETCH_BYTES].copy()
 
 
+def repeat_votes(windows: np.ndarray) -> np.ndarray:
+    """1, -1 or 0 for each bit: whether it is as when its context last came up in the stretch."""
+    # Sorting words of context hash, position and byte puts each next to its last occurrence.
+    hashes = (windows << 8 >> (64 - 8 * _REPEAT_ORDER)) * MIXER >> 32 << 32
+    positions = np.arange(0, len(windows) << 8, 256, np.uint64)
+    ordered = np.sort(hashes | positions | windows >> 56).view(np.int64)
+    differences = ordered[1:] ^ ordered[:-1]
+    seen = np.flatnonzero(differences.view(np.uint64) < 1 << 32)
+    votes = np.zeros(len(windows), np.int64)
+    votes[ordered[1:][seen] >> 8 & (_STRETCH_BYTES - 1)] = _VOTES.take(differences[seen] & 0xFF)
+    return votes.view(np.int8)
+
+
 class Contexts:
     """A table of ``2 ** slot_bits`` slots for each of the ``orders``: contexts of 1 to 7 bytes."""
 
     def __init__(self, orders: tuple[int, ...] = (1, 2, 3, 5), slot_bits: int = 17):
         if not all(0 < order <= _HISTORY_BYTES for order in orders):
             raise ValueError(f"A context has from 1 to {_HISTORY_BYTES} bytes")
-        self.n_orders, self._cell_bits = len(orders), slot_bits + 4
-        self.n_cells = self.n_orders << self._cell_bits
+        self.n_orders, self._slot_bits = len(orders), slot_bits
+        self.n_cells = NIBBLES * self.n_orders << slot_bits
+        self.n_gates = (self.n_orders + 1) * (NIBBLES + 1)
         self._unused_bits = (64 - 8 * np.array(orders, np.uint64))[:, None]
-        self._table_starts = np.arange(self.n_orders)[:, None] << self._cell_bits
-        # The slot of a byte's second nibble also depends on its first.
+        self._used = np.uint64((1 << 64) - (1 << 8 * (_HISTORY_BYTES - max(orders))))
+        self._table_starts = np.arange(self.n_orders, dtype=np.uint64)[:, None] << slot_bits
+        # A byte's cells are the halves of one word. The second's slot depends on the first nibble.
         first, second = np.divmod(np.arange(256, dtype=np.uint64), NIBBLES)
-        self._second_cells = self._slots(first + 1) | second.view(np.int64)
-        # By the difference from an expected byte: for each bit up to the first wrong one, a vote.
-        wrong = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8)
-        votes = 2 * _ODDS_SCALE * (1 - 2 * wrong) * (wrong.cumsum(axis=1) == wrong)
-        self._repeat_votes = votes.view(np.int64).ravel()
-
-    def cells(self, windows: np.ndarray) -> np.ndarray:
-        """For each order, the table cell of each nibble of a stretch."""
-        symbols = (windows >> 56).view(np.int64)
-        slots = self._slots((windows << 8 >> self._unused_bits) + MIXER) | self._table_starts
-        cells = np.empty((self.n_orders, 2 * len(windows)), np.int64)
-        np.bitwise_xor(slots, symbols >> 4, out=cells[:, 0::2])
-        np.bitwise_xor(slots, self._second_cells.take(symbols), out=cells[:, 1::2])
-        return cells
+        self._cell_pairs = first | (NIBBLES * self._slots(first + 257) | second) << 32
+
+    def ngrams(self, windows: np.ndarray) -> np.ndarray:
+        """The windows without the history that no table looks at."""
+        return windows & self._used
+
+    def count(self, counts: np.ndarray, windows: np.ndarray) -> None:
+        """Add the nibbles of many stretches to ``counts``, visiting the tables once per n-gram."""
+        distinct, repeats = np.unique(self.ngrams(windows), return_counts=True)
+        for cells in self._cells(distinct):
+            np.add.at(counts, cells, repeats.repeat(2))
 
     def predict(self, odds: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every predictor's log odds for each bit of a stretch, and the gate of each nibble.
+        """Every table's log odds for each bit of some windows, and the gate of each nibble.
 
-        The last predictor expects the byte that followed the same context earlier in the stretch.
         A gate tells how many tables know the context and, within a byte, its first nibble.
         """
-        inputs = np.empty((self.n_orders + 1, 2 * len(windows)), np.int32)
-        odds.take(self.cells(windows), out=inputs[:-1], mode="wrap")
-        inputs[-1] = self._repeats(windows).view(np.int32)
-        inputs = inputs.view(np.int8)
-        gates = (inputs[:-1, ::4] != 0).sum(axis=0, dtype=np.int16) * (NIBBLES + 1)
-        gates[1::2] += (windows >> 60).astype(np.int16) + 1
-        return inputs, gates
+        packed = odds.take(self._cells(windows), mode="wrap")
+        gates = (packed << 24 != 0).sum(axis=0, dtype=np.uint8) * (NIBBLES + 1)
+        gates[1::2] += (windows >> 60).astype(np.uint8) + 1
+        return packed.view(np.int8), gates
 
-    def _slots(self, contexts: np.ndarray) -> np.ndarray:
-        return (contexts * MIXER >> (64 - self._cell_bits)).view(np.int64) & -NIBBLES
+    def _cells(self, windows: np.ndarray) -> np.ndarray:
+        """For each order, the table cell of each nibble."""
+        slots = self._slots(windows << 8 >> self._unused_bits) | self._table_starts
+        nibbles = self._cell_pairs.take(windows.view(np.uint8)[7::8])
+        return (slots * (NIBBLES | NIBBLES << 32) ^ nibbles).view(np.uint32)
 
-    def _repeats(self, windows: np.ndarray) -> np.ndarray:
-        # Sorting words of context hash, position and byte puts each next to its last occurrence.
-        hashes = (windows << 8 >> (64 - 8 * _REPEAT_ORDER)) * MIXER >> 32 << 32
-        positions = np.arange(len(windows), dtype=np.uint64) << 8
-        ordered = np.sort(hashes | positions | windows >> 56).view(np.int64)
-        differences = ordered[1:] ^ ordered[:-1]
-        seen = np.flatnonzero(differences >> 32 == 0)
-        votes = np.zeros(len(windows), np.int64)
-        votes[ordered[seen + 1] >> 8 & 0xFFFFFF] = self._repeat_votes[differences[seen] & 0xFF]
-        return votes
+    def _slots(self, contexts: np.ndarray) -> np.ndarray:
+        return contexts * MIXER >> (64 - self._slot_bits)
 
 
 def odds_table(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -101,76 +102,5 @@ def odds_table(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         agreeing = counts.reshape(-1, 2, 8 >> bit).sum(axis=2)
         own = np.maximum(agreeing - left_out, 0)
         log_odds = np.log((own + _ADDED_COUNT) / (agreeing[:, ::-1] + _ADDED_COUNT))
-        by_bit.append(np.repeat(np.rint(log_odds * _ODDS_SCALE).clip(-127, 127), 8 >> bit))
+        by_bit.append(np.repeat(np.rint(log_odds * ODDS_SCALE).clip(-127, 127), 8 >> bit))
     return np.stack(by_bit, axis=1).astype(np.int8).view(np.int32).ravel()
-
-
-@dataclass
-class Mixer:
-    """A weight per predictor, gate and bit; and a correction per bit and level of confidence."""
-
-    weights: np.ndarray
-    corrections: np.ndarray
-
-    @classmethod
-    def untrained(cls, contexts: Contexts) -> "Mixer":
-        """A mixer that averages the tables which know a context."""
-        n_known = np.arange(contexts.n_orders + 1).repeat(NIBBLES + 1)
-        weights = np.full((contexts.n_orders + 1, len(n_known), 4), 0.2, np.float32)
-        weights[:-1] = 1 / np.maximum(n_known, 1)[:, None]
-        return cls(weights, np.ones(8 * _CONFIDENCE_LEVELS, np.float32))
-
-    def bits(self, predictions: Iterator[tuple[np.ndarray, np.ndarray]]) -> float:
-        """The code length of one text, given the predictions for its stretches.
-
-        The trust in each predictor starts at 1 and follows the gradient of the bits read so far.
-        """
-        trust, nats = np.ones(len(self.weights), np.float32), 0.0
-        for inputs, gates in predictions:
-            weighted = self._weigh(inputs, gates)
-            mixed = np.empty(weighted.shape[1], np.float32)
-            for start in range(0, len(mixed), _BITS_PER_UPDATE):
-                block = weighted[:, start : start + _BITS_PER_UPDATE]
-                logits = np.matmul(trust, block, out=mixed[start : start + _BITS_PER_UPDATE])
-                step = _ONLINE_RATE * (block @ _missed(logits))
-                trust += np.minimum(np.maximum(step, -_MAX_ONLINE_STEP), _MAX_ONLINE_STEP)
-            refined = mixed * self.corrections.take(self._levels(mixed))
-            surprise = np.log(1 + np.exp(-np.abs(refined))) - np.minimum(refined, 0)
-            nats += float(surprise.sum())
-        return nats / np.log(2)
-
-    def learn(self, predictions: Iterator[tuple[np.ndarray, np.ndarray]]) -> int:
-        """Take an AdaGrad step after each stretch, and return the number of steps."""
-        parameters = self.weights, self.corrections
-        squares, n_steps = [np.ones_like(each) for each in parameters], 0
-        for n_steps, (inputs, gates) in enumerate(predictions, 1):
-            for values, squared, gradient in zip(parameters, squares, self._slopes(inputs, gates)):
-                squared += gradient**2
-                values += _TRAINING_RATE * gradient / np.sqrt(squared)
-        return n_steps
-
-    def _slopes(self, inputs: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How the log likelihood of a stretch grows with the weights and with the corrections."""
-        mixed = self._weigh(inputs, gates).sum(axis=0)
-        missed, used = _missed(mixed) / _ODDS_SCALE, (4 * gates[:, None] + np.arange(4)).ravel()
-        by_weight = [np.bincount(used, missed * each, self.weights[0].size) for each in inputs]
-        levels = self._levels(mixed)
-        remaining = _missed(mixed * self.corrections.take(levels))
-        by_correction = np.bincount(levels, remaining * mixed, self.corrections.size)
-        return np.reshape(by_weight, self.weights.shape), by_correction
-
-    def _weigh(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        weighted = (self.weights / _ODDS_SCALE).take(gates, axis=1).reshape(inputs.shape)
-        return np.multiply(weighted, inputs, out=weighted)
-
-    @staticmethod
-    def _levels(mixed: np.ndarray) -> np.ndarray:
-        confidence = np.minimum(2 * np.abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.uint8)
-        # Eight levels fit in a word, so one addition offsets them by their bit's place in the byte.
-        places = (np.arange(8, dtype=np.uint8) * _CONFIDENCE_LEVELS).view(np.uint64)
-        return (confidence.view(np.uint64) + places).view(np.uint8)
-
-
-def _missed(logits: np.ndarray) -> np.ndarray:
-    """The probability that was given to the bit which did not come."""
-    return 0.5 - 0.5 * np.tanh(0.5 * logits)
