@@ -143,15 +143,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     training = docs.where(~held_out)
     mixing, unigrams = train_context_mixing(training), UnigramModel(training)
-    return unigrams.score(mixing.score(docs), "score", "bits_per_byte").select(
+    return unigrams.score(docs.withColumn("mixing", mixing.scores()), "mixing").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(unigrams.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
-        "score",
-        "bits_per_byte",
+        "mixing.*",
     )
 
 
