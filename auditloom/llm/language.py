@@ -98,13 +98,13 @@ class LanguageModel:
     def _spelling_scores(self, found: ScriptWords) -> np.ndarray:
         """Each spelling's log likelihood per language; minus infinity outside its candidates."""
         candidates = (self.uses_script | ~self.uses_script.any(axis=0))[:, found.scripts]
-        spelling, buckets = found.ngrams(_MAX_ORDER, _BUCKET_BITS)
-        scores = np.full(candidates.T.shape, -np.inf, np.float32)
-        for language in np.flatnonzero(candidates.any(axis=1)):
-            # Every character lies in n-grams of each order, so their sum overstates the evidence.
-            summed = np.bincount(spelling, self.weights[language].take(buckets)) / _MAX_ORDER
-            np.copyto(scores[:, language], summed, where=candidates[language])
-        return scores
+        scores = np.where(candidates, 0.0, -np.inf)
+        for spelling, buckets in found.ngrams(_MAX_ORDER, _BUCKET_BITS):
+            for language in np.flatnonzero(candidates.any(axis=1)):
+                weights = self.weights[language].take(buckets)
+                scores[language] += np.bincount(spelling, weights, scores.shape[1])
+        # Every character lies in n-grams of each order, so their sum overstates the evidence.
+        return np.ascontiguousarray(scores.T / _MAX_ORDER, np.float32)
 
 
 def train_language_model(docs: DataFrame, min_script_share: float = 0.05) -> LanguageModel:
@@ -200,9 +200,12 @@ def _forward_pass(
 def _tally(found: ScriptWords) -> np.ndarray:
     """The count of each n-gram bucket, followed by the letters of each script."""
     occurrences = found.words.spelling_counts()
-    spelling, buckets = found.ngrams(_MAX_ORDER, _BUCKET_BITS)
+    ngrams = sum(
+        np.bincount(buckets, occurrences[spelling], _BUCKETS)
+        for spelling, buckets in found.ngrams(_MAX_ORDER, _BUCKET_BITS)
+    )
     letters = np.bincount(found.scripts, occurrences * found.letters, len(SCRIPTS))
-    return np.concatenate([np.bincount(buckets, occurrences[spelling], _BUCKETS), letters])
+    return np.concatenate([ngrams, letters])
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -79,11 +80,11 @@ class ScriptWords:
         self.lengths = np.diff(self._offsets)
         self.letters = np.diff(arrays.offsets_of(entries >= LETTER)[self._offsets])
 
-    def ngrams(self, max_order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The spelling and the hash bucket of every character n-gram, word ends included."""
+    def ngrams(self, max_order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per order: the spelling and hash bucket of each character n-gram, word ends included."""
         both_ends = np.concatenate([self._offsets[:-1], self._offsets[1:]])
         padded = np.insert(self._points, both_ends, ord(" ")) * arrays.MIXER
         owner = arrays.owners(arrays.offsets_of(self.lengths + 2))
-        found = [arrays.hash_ngrams(padded, owner, order + 1) for order in range(max_order)]
-        positions, hashes = map(np.concatenate, zip(*found))
-        return owner[positions], (hashes >> (64 - bits)).view(np.int64)
+        for order in range(1, max_order + 1):
+            positions, hashes = arrays.hash_ngrams(padded, owner, order)
+            yield owner[positions], (hashes >> (64 - bits)).view(np.int64)
