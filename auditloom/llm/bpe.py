@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,24 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How byte-level vocabularies cut a text into words before merging.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The letters and numbers added to Unicode after version 16, which tokenizer files take for symbols.
+_RECENT = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+# Subtracting them slows the search, so only the texts that hold one are cut with this pattern.
+_WORD_WITHOUT_RECENT = regex.compile(
+    regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_RECENT}]", _WORD.pattern), regex.VERSION1
+)
 _SHORT_WORD_BYTES = 128
 _CHUNK_BYTES = 2 << 20
 
@@ -72,9 +91,11 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. A special token's spelling becomes that token."""
         words, ends = [], [0]
-        for text in texts.to_pylist():
+        recent = pc.match_substring_regex(texts, _RECENT)
+        for text, has_recent in zip(texts.to_pylist(), recent.to_pylist()):
+            word = _WORD_WITHOUT_RECENT if has_recent else _WORD
             for part in self._special.split(text):
-                words += [part] if part in self._specials else _WORD.findall(part, concurrent=False)
+                words += [part] if part in self._specials else word.findall(part, concurrent=False)
             ends.append(len(words))
         coded = pa.array(words, pa.large_string()).dictionary_encode()
         data, offsets = flatten(self._encode_words(coded.dictionary).take(coded.indices))

@@ -3,10 +3,13 @@
 import os
 import random
 import struct
+import sys
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from auditloom.llm import bpe, jobs
@@ -57,6 +60,15 @@ def test_random_texts_and_long_words(library, codec):
         assert codec.decode(ids) == text
 
 
+def test_every_letter_number_and_space_of_unicode(library, codec):
+    known = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe starts a word of its own, unless the character before it counts as a symbol.
+    texts = ["'s".join(some) + "'s" for some in batched(known, 200)]
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    for packed, encoding in zip(codec.encode(pa.array(texts)).to_pylist(), expected, strict=True):
+        assert np.frombuffer(packed, "<i4").tolist() == encoding.ids
+
+
 def test_ids_that_spell_no_text(spark, library, codec):
     cut_off = library.encode("a🙂", add_special_tokens=False).ids[:-1]
     lists = [(1, cut_off), (2, None), (3, [64, None, 99_999, -1, 65])]
