@@ -8,20 +8,20 @@ A row whose fate is settled travels on without text. Only frequent digests get m
 so for all others the second stage settles it, and their texts cross the network once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from auditloom.llm.arrays import chunks
+from auditloom.llm.arrays import as_bytes
 from auditloom.llm.documents import whole_text
 from auditloom.session import shuffle_width
 
 Rewrite = Callable[[Column], Column]
 
-_LOCAL_BYTES = 16 << 20
 # Neighbouring ids tend to lie in one file. Giving them one salt lets them combine locally.
 _IDS_PER_SALT_BITS = 12
 _ONLY_SALT = -1
@@ -89,8 +89,11 @@ def _salted_stages(docs: DataFrame, normalize: Rewrite, digest: Rewrite, n_salts
     salt = F.when(is_frequent, F.pmod(F.xxhash64(id_block), n_salts)).otherwise(_ONLY_SALT)
     entrants = entrants.withColumn("salt", salt)
 
-    layout = entrants.drop("content").withColumn("members", F.array("doc_id")).schema
-    local = entrants.mapInArrow(_combine_locally, layout.toNullable())
+    # Only ids come back from Python. They depend on the batch, so Spark must not repeat the call.
+    id_list = ArrayType(entrants.schema["doc_id"].dataType)
+    members = F.arrow_udf(_combine_locally, id_list).asNondeterministic()
+    local = entrants.withColumn("members", members("content", "salt", "doc_id"))
+    local = local.where("members IS NOT NULL").drop("content")
     local = local.withColumns({"size": F.size("members"), "won": F.lit(True)})
     return _combine(local, F.col("salt"), normalize)
 
@@ -110,17 +113,15 @@ def _frequent_values(rows: DataFrame, value: Column) -> list:
     return [row[0] for row in frequent.collect()]
 
 
-def _combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the first row by id of each content and salt, and list all their ids in that order."""
-    for whole in batches:
-        for chunk in chunks(whole["content"], _LOCAL_BYTES):
-            batch = whole[chunk]
-            keys = {"content": batch["content"].dictionary_encode().indices, "salt": batch["salt"]}
-            table = pa.table({**keys, "doc_id": batch["doc_id"], "at": np.arange(len(batch))})
-            grouped = table.sort_by("doc_id").group_by(list(keys), use_threads=False)
-            groups = grouped.aggregate([("at", "first"), ("doc_id", "list")])
-            winners = batch.drop_columns("content").take(groups["at_first"].combine_chunks())
-            yield winners.append_column("members", groups["doc_id_list"].combine_chunks())
+def _combine_locally(contents: pa.Array, salts: pa.Array, ids: pa.Array) -> pa.Array:
+    """For the first row by id of each content and salt, all their ids in that order; else null."""
+    keys, own_ids = list(zip(as_bytes(contents), salts.to_pylist())), ids.to_pylist()
+    groups, members = {}, [None] * len(ids)
+    for at in pc.sort_indices(ids).to_pylist():
+        if keys[at] not in groups:
+            members[at] = groups[keys[at]] = []
+        groups[keys[at]].append(own_ids[at])
+    return pa.array(members, pa.list_(ids.type))
 
 
 def _combine(rows: DataFrame, venue: Column, normalize: Rewrite) -> DataFrame:

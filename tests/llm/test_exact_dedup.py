@@ -58,4 +58,4 @@ def test_dropping_scans_the_texts_once(spark):
     expected = [doc_id for doc_id, _, _, stays, _ in by_dictionary(rows) if stays]
     assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
     final_plan = kept._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert final_plan.count("MapInArrow") == 1 and "ReusedExchange" in final_plan
+    assert final_plan.count("ArrowEvalPython") == 1 and "ReusedExchange" in final_plan
