@@ -4,8 +4,9 @@ Gated weights combine the corpus tables. A second layer, which keeps learning wh
 weighs that against the text's own repeats. A last stage corrects the confidence of the result.
 """
 
-from collections.abc import Iterable
-from itertools import pairwise
+import math
+from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +16,16 @@ from auditloom.llm.bit_predictors import NIBBLES, ODDS_SCALE, Contexts, repeat_v
 # The bits of a stretch after which the second layer adapts: soon at first, when it knows least.
 _FIRST_UPDATES = (0, 512, 1_536, 3_584)
 _BITS_PER_UPDATE = 8_192
-_ONLINE_RATES = np.array([0.0007, 0.015], np.float32)
-_MAX_ONLINE_STEPS = np.array([0.2, 1.0], np.float32)
+_TABLE_RATE, _MAX_TABLE_STEP = 0.0007, 0.2
+_REPEAT_RATE, _MAX_REPEAT_STEP = 0.015, 1.0
 _TRAINING_RATE = 0.05
 
 # Confidence is measured in halves of a logit, up to a limit, apart for each bit of a byte.
 _LEVELS = 24
 _LEVEL_OFFSETS = (np.arange(8, dtype=np.uint8) * _LEVELS).view(np.uint64)
 _MAX_LOGIT = _LEVELS / 2 - 0.01
+_STEPS_PER_LOGIT = 32
+_MAX_STEPS = int(_MAX_LOGIT * _STEPS_PER_LOGIT)
 
 
 class Mixer(NamedTuple):
@@ -47,22 +50,6 @@ class Mixer(NamedTuple):
         terms *= inputs
         return terms.sum(axis=0, dtype=np.int16) * np.float32(1 / (scale * ODDS_SCALE))
 
-    def bits(self, contexts: Contexts, odds: np.ndarray, text: Iterable[np.ndarray]) -> float:
-        """The code length of a text's stretches. Trust follows the gradient of the bits so far."""
-        trust, nats = self.trust.copy(), 0.0
-        for windows in text:
-            joint = self.combine(*contexts.predict(odds, windows))
-            sources, mixed = np.array([joint, repeat_votes(windows)]), np.empty_like(joint)
-            later = range(_BITS_PER_UPDATE, len(mixed) + _BITS_PER_UPDATE, _BITS_PER_UPDATE)
-            for start, end in pairwise((*_FIRST_UPDATES, *later)):
-                block = sources[:, start:end]
-                step = _ONLINE_RATES * (block @ _missed(np.matmul(trust, block, mixed[start:end])))
-                trust += np.minimum(np.maximum(step, -_MAX_ONLINE_STEPS), _MAX_ONLINE_STEPS)
-            mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, mixed)
-            mixed *= (-self.corrections).take(_levels(mixed), mode="wrap")
-            nats += float(np.log(1 + np.exp(mixed)).sum())
-        return nats / np.log(2)
-
     def learn(self, contexts: Contexts, odds: np.ndarray, texts: Iterable[bytes]) -> int:
         """Take an AdaGrad step after each stretch of the texts, and return the number of steps."""
         squares, n_steps = [np.ones_like(values) for values in self], 0
@@ -88,6 +75,54 @@ class Mixer(NamedTuple):
         )
 
 
+class Coder:
+    """Measures texts with a fitted mixer, looking up each bit's error and cost by its logit.
+
+    Logits are rounded to the nearest step on both sides of zero, so the probabilities of a bit and
+    of its opposite still add up to one.
+    """
+
+    def __init__(self, contexts: Contexts, odds: np.ndarray, mixer: Mixer):
+        self._contexts, self._odds, self._mixer = contexts, odds, mixer
+        logits = np.arange(-_MAX_STEPS, _MAX_STEPS + 1, dtype=np.float32) / _STEPS_PER_LOGIT
+        self._missed = _missed(logits)
+        by_place = logits.repeat(8)
+        corrected = by_place * mixer.corrections.take(_levels(by_place))
+        self._costs = np.logaddexp(0, -corrected) / math.log(2)
+
+    def bits(self, text: Iterable[np.ndarray]) -> float:
+        """The code length of a text's stretches. Trust follows the gradient of the bits so far."""
+        (in_tables, in_repeats), total = self._mixer.trust.tolist(), 0.0
+        for windows in text:
+            # The third row moves every logit to the middle of its place in the tables.
+            sources = np.empty((3, 8 * len(windows)), np.float32)
+            sources[0] = self._mixer.combine(*self._contexts.predict(self._odds, windows))
+            sources[1], sources[2] = repeat_votes(windows), _MAX_STEPS + 0.5
+            steps = np.empty(sources.shape[1], np.int32)
+            for block in _blocks(len(steps)):
+                own = sources[:, block]
+                trust = _STEPS_PER_LOGIT * in_tables, _STEPS_PER_LOGIT * in_repeats, 1
+                steps[block] = np.array(trust, np.float32) @ own
+                missed = self._missed.take(steps[block], mode="clip")
+                by_tables, by_repeats = (own[:2] @ missed).tolist()
+                in_tables += _limited(_TABLE_RATE * by_tables, _MAX_TABLE_STEP)
+                in_repeats += _limited(_REPEAT_RATE * by_repeats, _MAX_REPEAT_STEP)
+            cells = steps.clip(0, 2 * _MAX_STEPS) << 3 | np.arange(len(steps), dtype=np.int32) & 7
+            total += float(self._costs.take(cells, mode="clip").sum())
+        return total
+
+
+def _blocks(n_bits: int) -> Iterator[slice]:
+    """The runs of a stretch's bits between two updates."""
+    first = (start for start in _FIRST_UPDATES if start < n_bits)
+    later = range(_BITS_PER_UPDATE, n_bits, _BITS_PER_UPDATE)
+    return starmap(slice, pairwise((*first, *later, n_bits)))
+
+
+def _limited(step: float, limit: float) -> float:
+    return max(-limit, min(step, limit))
+
+
 def _levels(logits: np.ndarray) -> np.ndarray:
     # Eight levels fit in a word, so one addition offsets each by its bit's place in the byte.
     return (np.abs((2 * logits).astype(np.int8)).view(np.uint64) + _LEVEL_OFFSETS).view(np.uint8)
