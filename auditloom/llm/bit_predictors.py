@@ -1,15 +1,19 @@
-"""Hashed-context predictors of the bits of a text.
+"""Predictors of the bits of a text from the bytes before them.
 
-A byte is coded as two nibbles. For each context, a hash table counts the nibbles that followed,
-which gives the odds of each of their four bits. All odds here are those of the bit that really
-came, so a table cell holds the four of its own nibble and one lookup serves four bits.
+A byte is coded as two nibbles. Each context has its own slots, which count the nibbles that
+followed and so give the odds of each of their four bits. All odds here are those of the bit that
+really came, so a table cell holds the four of its own nibble and one lookup serves four bits.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from auditloom.llm.arrays import MIXER
+from auditloom.llm.arrays import MIXER, flatten
 
 NIBBLES = 16
 # Log odds are stored as bytes, in sixteenths.
@@ -23,6 +27,10 @@ _STRETCH_BYTES = 1 << 15
 _REPEAT_ORDER = 6
 _ADDED_COUNT = 0.4
 
+# The bits of a nibble choose among 2, 4, 8 and 16 branches. These are the four of each nibble.
+_BRANCHES = 30
+_PATHS = [(2 << bit) - 2 + (nibble >> 3 - bit) for nibble in range(NIBBLES) for bit in range(4)]
+
 # By a byte's difference from the one expected: a vote on each bit up to the first wrong one.
 _WRONG_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8)
 _VOTES = ((1 - 2 * _WRONG_BITS) * (_WRONG_BITS.cumsum(axis=1) == _WRONG_BITS)).view(np.int64)
@@ -49,58 +57,110 @@ def repeat_votes(windows: np.ndarray) -> np.ndarray:
     return votes.view(np.int8)
 
 
+def nibbles(windows: np.ndarray) -> np.ndarray:
+    """The two nibbles of each window's byte, one after the other."""
+    symbols = windows.view(np.uint8)[7::8]
+    return np.column_stack([symbols >> 4, symbols & 15]).view(np.int8).ravel()
+
+
+class Prediction(NamedTuple):
+    """For some ``windows``, every order's log odds for each bit, and the gate of each nibble.
+
+    A gate tells how many orders know the context and, within a byte, its first nibble.
+    """
+
+    windows: np.ndarray
+    inputs: np.ndarray
+    gates: np.ndarray
+
+
+class OddsTable:
+    """A hash table of ``rows`` with a distinct ``slot`` and its ``odds``, built on first use."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows
+
+    def __getstate__(self) -> dict:
+        return {"rows": self.rows}
+
+    def find(self, slots: np.ndarray) -> np.ndarray:
+        """The place of each slot, or -1."""
+        return self._index.get_indexer(slots.view(np.uint64) * MIXER)
+
+    def odds(self, places: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        """The packed log odds of the four bits of a nibble at each place. At -1 they are even."""
+        return self._cells.take(places * NIBBLES + followers)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        # An odd factor spreads the keys and keeps them distinct.
+        return pd.Index(self.rows["slot"].to_numpy().view(np.uint64) * MIXER)
+
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        odds = flatten(self.rows["odds"].combine_chunks())[0]
+        branches = np.pad(odds, (0, _BRANCHES)).reshape(-1, _BRANCHES)
+        return branches.take(_PATHS, axis=1).view(np.int32).ravel()
+
+
 class Contexts:
-    """A table of ``2 ** slot_bits`` slots for each of the ``orders``: contexts of 1 to 7 bytes."""
+    """The contexts that predict a byte: for each of the ``orders``, the 1 to 7 bytes before it."""
 
-    def __init__(self, orders: tuple[int, ...] = (1, 2, 3, 5), slot_bits: int = 17):
+    def __init__(self, orders: tuple[int, ...] = (1, 2, 3, 5)):
         if not all(0 < order <= _HISTORY_BYTES for order in orders):
             raise ValueError(f"A context has from 1 to {_HISTORY_BYTES} bytes")
-        self.n_orders, self._slot_bits = len(orders), slot_bits
-        self.n_cells = NIBBLES * self.n_orders << slot_bits
+        self.n_orders, self._orders = len(orders), orders
         self.n_gates = (self.n_orders + 1) * (NIBBLES + 1)
-        self._unused_bits = (64 - 8 * np.array(orders, np.uint64))[:, None]
         self._used = np.uint64((1 << 64) - (1 << 8 * (_HISTORY_BYTES - max(orders))))
-        self._table_starts = np.arange(self.n_orders, dtype=np.uint64)[:, None] << slot_bits
-        # A byte's cells are the halves of one word. The second's slot depends on the first nibble.
-        first, second = np.divmod(np.arange(256, dtype=np.uint64), NIBBLES)
-        self._cell_pairs = first | (NIBBLES * self._slots(first + 257) | second) << 32
 
     def ngrams(self, windows: np.ndarray) -> np.ndarray:
-        """The windows without the history that no table looks at."""
+        """The windows without the history that no order looks at."""
         return windows & self._used
 
-    def count(self, counts: np.ndarray, windows: np.ndarray) -> None:
-        """Add the nibbles of many stretches to ``counts``, visiting the tables once per n-gram."""
-        distinct, repeats = np.unique(self.ngrams(windows), return_counts=True)
-        for cells in self._cells(distinct):
-            np.add.at(counts, cells, repeats.repeat(2))
-
-    def predict(self, odds: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every table's log odds for each bit of some windows, and the gate of each nibble.
-
-        A gate tells how many tables know the context and, within a byte, its first nibble.
-        """
-        packed = odds.take(self._cells(windows), mode="wrap")
+    def slots(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each order, the slot of each nibble."""
+        for order in self._orders:
+            second = _second_slots(windows, order)
+            yield np.column_stack([second & -2 * NIBBLES, second]).ravel()
+
+    def missing(self, frequent: OddsTable, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position and the key of each slot of the windows that is not frequent, in order."""
+        # No slot of a window was counted less often than the second one of its longest context.
+        doubtful = np.flatnonzero(frequent.find(_second_slots(windows, max(self._orders))) < 0)
+        slots = np.column_stack(list(self.slots(windows[doubtful]))).ravel()
+        missed = np.flatnonzero(frequent.find(slots) < 0)
+        return doubtful[missed // (2 * self.n_orders)], slots[missed]
+
+    def predict(
+        self, frequent: OddsTable, rare: OddsTable | None, windows: np.ndarray
+    ) -> Prediction:
+        """Look up the windows. A context that is in neither table gives even odds."""
+        followers = nibbles(windows)
+        packed = np.empty((self.n_orders, len(followers)), np.int32)
+        for own, slots in zip(packed, self.slots(windows)):
+            places = frequent.find(slots)
+            own[:] = frequent.odds(places, followers)
+            if rare is not None:
+                missed = np.flatnonzero(places < 0)
+                own[missed] = rare.odds(rare.find(slots[missed]), followers[missed])
         gates = (packed << 24 != 0).sum(axis=0, dtype=np.uint8) * (NIBBLES + 1)
         gates[1::2] += (windows >> 60).astype(np.uint8) + 1
-        return packed.view(np.int8), gates
-
-    def _cells(self, windows: np.ndarray) -> np.ndarray:
-        """For each order, the table cell of each nibble."""
-        slots = self._slots(windows << 8 >> self._unused_bits) | self._table_starts
-        nibbles = self._cell_pairs.take(windows.view(np.uint8)[7::8])
-        return (slots * (NIBBLES | NIBBLES << 32) ^ nibbles).view(np.uint32)
-
-    def _slots(self, contexts: np.ndarray) -> np.ndarray:
-        return contexts * MIXER >> (64 - self._slot_bits)
+        return Prediction(windows, packed.view(np.int8), gates)
 
 
-def odds_table(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-    """The packed log odds of each cell's four bits, as if it had ``left_out`` fewer counts."""
+def branch_odds(counts: np.ndarray, left_out: int = 0) -> pa.Array:
+    """The log odds of every slot's branches, as if each had ``left_out`` fewer counts."""
     by_bit = []
     for bit in range(4):
         agreeing = counts.reshape(-1, 2, 8 >> bit).sum(axis=2)
         own = np.maximum(agreeing - left_out, 0)
         log_odds = np.log((own + _ADDED_COUNT) / (agreeing[:, ::-1] + _ADDED_COUNT))
-        by_bit.append(np.repeat(np.rint(log_odds * ODDS_SCALE).clip(-127, 127), 8 >> bit))
-    return np.stack(by_bit, axis=1).astype(np.int8).view(np.int32).ravel()
+        by_bit.append(np.rint(log_odds * ODDS_SCALE).clip(-127, 127).reshape(-1, 2 << bit))
+    buffers = [None, pa.py_buffer(np.hstack(by_bit).astype(np.int8))]
+    return pa.Array.from_buffers(pa.binary(_BRANCHES), len(counts), buffers).cast(pa.binary())
+
+
+def _second_slots(windows: np.ndarray, order: int) -> np.ndarray:
+    """Keys of a 1, the context, a 1 and the first nibble, whose own slot ends in five zeros."""
+    contexts = windows << 8 >> 64 - 8 * order
+    return (contexts << 5 | windows >> 60 | (1 << 8 * order + 5 | NIBBLES)).view(np.int64)

@@ -143,7 +143,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     training = docs.where(~held_out)
     mixing, unigrams = train_context_mixing(training), UnigramModel(training)
-    return unigrams.score(docs.withColumn("mixing", mixing.scores()), "mixing").select(
+    return unigrams.score(mixing.with_scores(docs, "mixing"), "mixing").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -6,12 +6,12 @@ weighs that against the text's own repeats. A last stage corrects the confidence
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise, starmap
+from itertools import chain, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
-from auditloom.llm.bit_predictors import NIBBLES, ODDS_SCALE, Contexts, repeat_votes, stretches
+from auditloom.llm.bit_predictors import NIBBLES, ODDS_SCALE, Contexts, Prediction, repeat_votes
 
 # The bits of a stretch after which the second layer adapts: soon at first, when it knows least.
 _FIRST_UPDATES = (0, 512, 1_536, 3_584)
@@ -50,11 +50,11 @@ class Mixer(NamedTuple):
         terms *= inputs
         return terms.sum(axis=0, dtype=np.int16) * np.float32(1 / (scale * ODDS_SCALE))
 
-    def learn(self, contexts: Contexts, odds: np.ndarray, texts: Iterable[bytes]) -> int:
+    def learn(self, texts: Iterable[Iterable[Prediction]]) -> int:
         """Take an AdaGrad step after each stretch of the texts, and return the number of steps."""
         squares, n_steps = [np.ones_like(values) for values in self], 0
-        for n_steps, windows in enumerate((each for text in texts for each in stretches(text)), 1):
-            slopes = self._slopes(*contexts.predict(odds, windows), repeat_votes(windows))
+        for n_steps, (windows, inputs, gates) in enumerate(chain.from_iterable(texts), 1):
+            slopes = self._slopes(inputs, gates, repeat_votes(windows))
             for values, squared, slope in zip(self, squares, slopes):
                 squared += slope**2
                 values += _TRAINING_RATE * slope / np.sqrt(squared)
@@ -82,21 +82,21 @@ class Coder:
     of its opposite still add up to one.
     """
 
-    def __init__(self, contexts: Contexts, odds: np.ndarray, mixer: Mixer):
-        self._contexts, self._odds, self._mixer = contexts, odds, mixer
+    def __init__(self, mixer: Mixer):
+        self._mixer = mixer
         logits = np.arange(-_MAX_STEPS, _MAX_STEPS + 1, dtype=np.float32) / _STEPS_PER_LOGIT
         self._missed = _missed(logits)
         by_place = logits.repeat(8)
         corrected = by_place * mixer.corrections.take(_levels(by_place))
         self._costs = np.logaddexp(0, -corrected) / math.log(2)
 
-    def bits(self, text: Iterable[np.ndarray]) -> float:
+    def bits(self, text: Iterable[Prediction]) -> float:
         """The code length of a text's stretches. Trust follows the gradient of the bits so far."""
         (in_tables, in_repeats), total = self._mixer.trust.tolist(), 0.0
-        for windows in text:
+        for windows, inputs, gates in text:
             # The third row moves every logit to the middle of its place in the tables.
             sources = np.empty((3, 8 * len(windows)), np.float32)
-            sources[0] = self._mixer.combine(*self._contexts.predict(self._odds, windows))
+            sources[0] = self._mixer.combine(inputs, gates)
             sources[1], sources[2] = repeat_votes(windows), _MAX_STEPS + 0.5
             steps = np.empty(sources.shape[1], np.int32)
             for block in _blocks(len(steps)):
