@@ -1,7 +1,7 @@
 """The logistic mixer that turns several predictions of a bit into one probability.
 
-Gated weights combine the corpus tables. A second layer, which keeps learning while a text is read,
-weighs that against the text's own repeats. A last stage corrects the confidence of the result.
+Gated weights scale the corpus tables. A second layer, which keeps learning while a text is read,
+weighs each of them and the text's own repeats. A last stage corrects the result's confidence.
 """
 
 import math
@@ -15,8 +15,8 @@ from auditloom.llm.bit_predictors import NIBBLES, ODDS_SCALE, Contexts, Predicti
 
 # The bits of a stretch after which the second layer adapts: soon at first, when it knows least.
 _FIRST_UPDATES = (0, 512, 1_536, 3_584)
-_BITS_PER_UPDATE = 8_192
-_TABLE_RATE, _MAX_TABLE_STEP = 0.0007, 0.2
+_BITS_PER_UPDATE = 2_048
+_TABLE_RATE, _MAX_TABLE_STEP = 0.002, 0.2
 _REPEAT_RATE, _MAX_REPEAT_STEP = 0.015, 1.0
 _TRAINING_RATE = 0.05
 
@@ -29,7 +29,7 @@ _MAX_STEPS = int(_MAX_LOGIT * _STEPS_PER_LOGIT)
 
 
 class Mixer(NamedTuple):
-    """Weights per table, gate and bit; starting ``trust`` in both sources; and ``corrections``."""
+    """Weights per table, gate and bit; starting ``trust`` in each source; and ``corrections``."""
 
     weights: np.ndarray
     trust: np.ndarray
@@ -40,15 +40,17 @@ class Mixer(NamedTuple):
         """A mixer that averages the tables which know a context."""
         n_known = np.arange(contexts.n_gates) // (NIBBLES + 1)
         weights = np.tile(1 / np.maximum(n_known, 1)[:, None], (contexts.n_orders, 1, 4))
-        return cls(*map(np.float32, (weights, [1.0, 0.4], np.ones(8 * _LEVELS))))
-
-    def combine(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """The tables' joint logit for each bit, summed in 16-bit fixed point."""
-        scale = 250 / max(float(np.abs(self.weights).sum(axis=0).max()), 1.0)
-        weights = np.rint(scale * self.weights).astype(np.int16).view(np.int64)
-        terms = weights.take(gates, axis=1, mode="wrap").view(np.int16).reshape(inputs.shape)
-        terms *= inputs
-        return terms.sum(axis=0, dtype=np.int16) * np.float32(1 / (scale * ODDS_SCALE))
+        trust = [1.0] * contexts.n_orders + [0.4]
+        return cls(*map(np.float32, (weights, trust, np.ones(8 * _LEVELS))))
+
+    def sources(self, inputs: np.ndarray, gates: np.ndarray, votes: np.ndarray) -> np.ndarray:
+        """A row of weighted logits for each table, and then the row of repeat votes."""
+        sources = np.empty((len(inputs) + 1, len(votes)), np.float32)
+        by_nibble = sources[:-1].reshape(len(inputs), -1, 4)
+        (self.weights / ODDS_SCALE).take(gates, axis=1, out=by_nibble, mode="wrap")
+        sources[:-1] *= inputs
+        sources[-1] = votes
+        return sources
 
     def learn(self, texts: Iterable[Iterable[Prediction]]) -> int:
         """Take an AdaGrad step after each stretch of the texts, and return the number of steps."""
@@ -62,8 +64,8 @@ class Mixer(NamedTuple):
 
     def _slopes(self, inputs: np.ndarray, gates: np.ndarray, votes: np.ndarray) -> "Mixer":
         """How the log likelihood of a stretch, at each stage, grows with that stage's values."""
-        sources = np.array([self.combine(inputs, gates), votes])
-        missed = _missed(sources[0]) / ODDS_SCALE
+        sources = self.sources(inputs, gates, votes)
+        missed = _missed(sources[:-1].sum(axis=0)) / ODDS_SCALE
         used = np.arange(self.weights[0].size).reshape(-1, 4)[gates].ravel()
         by_weight = [np.bincount(used, missed * each, self.weights[0].size) for each in inputs]
         mixed = (self.trust @ sources).clip(-_MAX_LOGIT, _MAX_LOGIT)
@@ -83,7 +85,11 @@ class Coder:
     """
 
     def __init__(self, mixer: Mixer):
-        self._mixer = mixer
+        self._mixer, n_tables = mixer, len(mixer.weights)
+        # Trust is kept in steps, so that mixing gives each logit's place in the lookup tables.
+        self._rates = _STEPS_PER_LOGIT * np.float32([_TABLE_RATE] * n_tables + [_REPEAT_RATE])
+        limits = [_MAX_TABLE_STEP] * n_tables + [_MAX_REPEAT_STEP]
+        self._limits = _STEPS_PER_LOGIT * np.float32(limits)
         logits = np.arange(-_MAX_STEPS, _MAX_STEPS + 1, dtype=np.float32) / _STEPS_PER_LOGIT
         self._missed = _missed(logits)
         by_place = logits.repeat(8)
@@ -92,21 +98,16 @@ class Coder:
 
     def bits(self, text: Iterable[Prediction]) -> float:
         """The code length of a text's stretches. Trust follows the gradient of the bits so far."""
-        (in_tables, in_repeats), total = self._mixer.trust.tolist(), 0.0
+        trust, total = _STEPS_PER_LOGIT * self._mixer.trust, 0.0
+        lowest, highest = -self._limits, self._limits
         for windows, inputs, gates in text:
-            # The third row moves every logit to the middle of its place in the tables.
-            sources = np.empty((3, 8 * len(windows)), np.float32)
-            sources[0] = self._mixer.combine(inputs, gates)
-            sources[1], sources[2] = repeat_votes(windows), _MAX_STEPS + 0.5
+            sources = self._mixer.sources(inputs, gates, repeat_votes(windows))
             steps = np.empty(sources.shape[1], np.int32)
             for block in _blocks(len(steps)):
                 own = sources[:, block]
-                trust = _STEPS_PER_LOGIT * in_tables, _STEPS_PER_LOGIT * in_repeats, 1
-                steps[block] = np.array(trust, np.float32) @ own
-                missed = self._missed.take(steps[block], mode="clip")
-                by_tables, by_repeats = (own[:2] @ missed).tolist()
-                in_tables += _limited(_TABLE_RATE * by_tables, _MAX_TABLE_STEP)
-                in_repeats += _limited(_REPEAT_RATE * by_repeats, _MAX_REPEAT_STEP)
+                steps[block] = trust @ own + (_MAX_STEPS + 0.5)
+                slopes = own @ self._missed.take(steps[block], mode="clip")
+                trust += np.minimum(np.maximum(self._rates * slopes, lowest), highest)
             cells = steps.clip(0, 2 * _MAX_STEPS) << 3 | np.arange(len(steps), dtype=np.int32) & 7
             total += float(self._costs.take(cells, mode="clip").sum())
         return total
@@ -115,12 +116,8 @@ class Coder:
 def _blocks(n_bits: int) -> Iterator[slice]:
     """The runs of a stretch's bits between two updates."""
     first = (start for start in _FIRST_UPDATES if start < n_bits)
-    later = range(_BITS_PER_UPDATE, n_bits, _BITS_PER_UPDATE)
-    return starmap(slice, pairwise((*first, *later, n_bits)))
-
-
-def _limited(step: float, limit: float) -> float:
-    return max(-limit, min(step, limit))
+    starts = sorted({*first, *range(0, n_bits, _BITS_PER_UPDATE)})
+    return starmap(slice, pairwise((*starts, n_bits)))
 
 
 def _levels(logits: np.ndarray) -> np.ndarray:
