@@ -22,7 +22,7 @@ ODDS_SCALE = 16
 # No UTF-8 text has this byte. It is the context before a text, and is predicted at its end.
 _BOUNDARY = b"\xff"
 _HISTORY_BYTES = 7
-# Texts are worked through in stretches, which are also how far back a repeat is noticed.
+# Texts are worked through in stretches, to keep the arrays small. A position fits in 16 bits.
 _STRETCH_BYTES = 1 << 15
 _REPEAT_ORDER = 6
 _ADDED_COUNT = 0.4
@@ -44,17 +44,38 @@ def stretches(text: bytes) -> Iterator[np.ndarray]:
         yield windows[start : start + _STRETCH_BYTES].copy()
 
 
-def repeat_votes(windows: np.ndarray) -> np.ndarray:
-    """1, -1 or 0 for each bit: whether it is as when its context last came up in the stretch."""
-    # Sorting words of context hash, position and byte puts each next to its last occurrence.
-    hashes = (windows << 8 >> (64 - 8 * _REPEAT_ORDER)) * MIXER >> 32 << 32
-    positions = np.arange(0, len(windows) << 8, 256, np.uint64)
-    ordered = np.sort(hashes | positions | windows >> 56).view(np.int64)
-    differences = ordered[1:] ^ ordered[:-1]
-    seen = np.flatnonzero(differences.view(np.uint64) < 1 << 32)
-    votes = np.zeros(len(windows), np.int64)
-    votes[ordered[1:][seen] >> 8 & (_STRETCH_BYTES - 1)] = _VOTES.take(differences[seen] & 0xFF)
-    return votes.view(np.int8)
+class Repeats:
+    """Remembers the byte that last followed each context of one text, however far back."""
+
+    def __init__(self):
+        # Words of context and byte, in runs sorted by context. Later runs are newer and shorter.
+        self._runs: list[np.ndarray] = []
+
+    def votes(self, windows: np.ndarray) -> np.ndarray:
+        """1, -1 or 0 for each bit of the next stretch: whether it is as its context last had it."""
+        # Sorting words of context and position puts each next to its last occurrence.
+        contexts = windows << 8 >> (64 - 8 * _REPEAT_ORDER)
+        ordered = np.sort(contexts << 16 | np.arange(len(windows), dtype=np.uint64))
+        positions = ordered.view(np.int64) & 0xFFFF
+        words = (contexts << 8 | windows >> 56).view(np.int64).take(positions)
+        differences = np.append(256, words[1:] ^ words[:-1])
+        for run in reversed(self._runs):
+            new = np.flatnonzero(differences >= 256)
+            places = run.searchsorted(words[new] | 0xFF, "right") - 1
+            differences[new] = words[new] ^ run.take(places)
+        seen = np.flatnonzero(differences < 256)
+        votes = np.zeros(len(windows), np.int64)
+        votes[positions[seen]] = _VOTES.take(differences[seen])
+        self._remember(words)
+        return votes.view(np.int8)
+
+    def _remember(self, words: np.ndarray) -> None:
+        # Merging only runs of like size keeps the work on a long text from growing quadratically.
+        while self._runs and len(self._runs[-1]) < 2 * len(words):
+            words = np.append(self._runs.pop(), words)
+            words = words[np.argsort(words >> 8, kind="stable")]
+            words = words[np.append(words[1:] ^ words[:-1], 256) >= 256]
+        self._runs.append(words)
 
 
 def nibbles(windows: np.ndarray) -> np.ndarray:

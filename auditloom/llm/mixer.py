@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from auditloom.llm.bit_predictors import NIBBLES, ODDS_SCALE, Contexts, Prediction, repeat_votes
+from auditloom.llm.bit_predictors import NIBBLES, ODDS_SCALE, Contexts, Prediction, Repeats
 
 # The bits of a stretch after which the second layer adapts: soon at first, when it knows least.
 _FIRST_UPDATES = (0, 512, 1_536, 3_584)
@@ -55,8 +55,8 @@ class Mixer(NamedTuple):
     def learn(self, texts: Iterable[Iterable[Prediction]]) -> int:
         """Take an AdaGrad step after each stretch of the texts, and return the number of steps."""
         squares, n_steps = [np.ones_like(values) for values in self], 0
-        for n_steps, (windows, inputs, gates) in enumerate(chain.from_iterable(texts), 1):
-            slopes = self._slopes(inputs, gates, repeat_votes(windows))
+        for n_steps, stretch in enumerate(chain.from_iterable(map(_with_votes, texts)), 1):
+            slopes = self._slopes(*stretch)
             for values, squared, slope in zip(self, squares, slopes):
                 squared += slope**2
                 values += _TRAINING_RATE * slope / np.sqrt(squared)
@@ -100,8 +100,8 @@ class Coder:
         """The code length of a text's stretches. Trust follows the gradient of the bits so far."""
         trust, total = _STEPS_PER_LOGIT * self._mixer.trust, 0.0
         lowest, highest = -self._limits, self._limits
-        for windows, inputs, gates in text:
-            sources = self._mixer.sources(inputs, gates, repeat_votes(windows))
+        for stretch in _with_votes(text):
+            sources = self._mixer.sources(*stretch)
             steps = np.empty(sources.shape[1], np.int32)
             for block in _blocks(len(steps)):
                 own = sources[:, block]
@@ -113,6 +113,12 @@ class Coder:
         return total
 
 
+def _with_votes(text: Iterable[Prediction]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The inputs, gates and repeat votes of each stretch of one text."""
+    repeats = Repeats()
+    return ((inputs, gates, repeats.votes(windows)) for windows, inputs, gates in text)
+
+
 def _blocks(n_bits: int) -> Iterator[slice]:
     """The runs of a stretch's bits between two updates."""
     first = (start for start in _FIRST_UPDATES if start < n_bits)

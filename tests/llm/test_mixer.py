@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from auditloom.llm.bit_predictors import Contexts, Prediction, stretches
+from auditloom.llm.bit_predictors import Contexts, Prediction, Repeats, stretches
 from auditloom.llm.mixer import Coder, Mixer
 
 
@@ -25,3 +25,22 @@ def test_weights_adapt_every_256_bytes():
     noise = random.Random(3).randbytes(3_072)
     totals = [bits(noise[: end - 1], [16, 0, 0, 0]) for end in range(1_024, 3_073, 256)]
     assert np.all(np.diff(totals, 2) < -1)
+
+
+def test_a_repeat_is_noticed_across_stretches():
+    passage = random.Random(4).randbytes(2_000)
+    for n_stretches in (1, 2, 7):
+        before = passage + random.Random(5).randbytes((n_stretches << 15) - len(passage))
+        assert bits(before + passage, [0] * 4) - bits(before, [0] * 4) < 2 * len(passage)
+
+
+def test_votes_follow_the_latest_byte_after_each_context():
+    text = bytes(random.Random(6).choices(b"\x00abcd\xf0", k=170_000))
+    padded, latest, expected = b"\xff" * 6 + text + b"\xff", {}, []
+    for end in range(6, len(padded)):
+        context, votes = padded[end - 6 : end], []
+        if context in latest:
+            votes = [1] * (8 - (latest[context] ^ padded[end]).bit_length()) + [-1]
+        expected += (votes + [0] * 8)[:8]
+        latest[context] = padded[end]
+    assert np.array_equal(np.concatenate([*map(Repeats().votes, stretches(text))]), expected)
