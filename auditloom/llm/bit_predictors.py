@@ -31,9 +31,11 @@ _ADDED_COUNT = 0.4
 _BRANCHES = 30
 _PATHS = [(2 << bit) - 2 + (nibble >> 3 - bit) for nibble in range(NIBBLES) for bit in range(4)]
 
-# By a byte's difference from the one expected: a vote on each bit up to the first wrong one.
-_WRONG_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8)
-_VOTES = ((1 - 2 * _WRONG_BITS) * (_WRONG_BITS.cumsum(axis=1) == _WRONG_BITS)).view(np.int64)
+# A byte's match is the number of its first bits that are as expected, or 9 if none was expected.
+N_MATCHES = 10
+_MATCHES = np.int8([8 - difference.bit_length() for difference in range(256)] + [9])
+# By match: a vote on each bit up to the first wrong one.
+_VOTES = np.int8([([1] * n + [-1] + [0] * 7)[:8] for n in range(9)] + [[0] * 8]).view(np.int64)
 
 
 def stretches(text: bytes) -> Iterator[np.ndarray]:
@@ -53,6 +55,10 @@ class Repeats:
 
     def votes(self, windows: np.ndarray) -> np.ndarray:
         """1, -1 or 0 for each bit of the next stretch: whether it is as its context last had it."""
+        return match_votes(self.matches(windows))
+
+    def matches(self, windows: np.ndarray) -> np.ndarray:
+        """The match of each byte of the next stretch with what last followed its context."""
         # Sorting words of context and position puts each next to its last occurrence.
         contexts = windows << 8 >> (64 - 8 * _REPEAT_ORDER)
         ordered = np.sort(contexts << 16 | np.arange(len(windows), dtype=np.uint64))
@@ -63,11 +69,10 @@ class Repeats:
             new = np.flatnonzero(differences >= 256)
             places = run.searchsorted(words[new] | 0xFF, "right") - 1
             differences[new] = words[new] ^ run.take(places)
-        seen = np.flatnonzero(differences < 256)
-        votes = np.zeros(len(windows), np.int64)
-        votes[positions[seen]] = _VOTES.take(differences[seen])
+        matches = np.empty(len(windows), np.int8)
+        matches[positions] = _MATCHES.take(differences, mode="clip")
         self._remember(words)
-        return votes.view(np.int8)
+        return matches
 
     def _remember(self, words: np.ndarray) -> None:
         # Merging only runs of like size keeps the work on a long text from growing quadratically.
@@ -78,6 +83,11 @@ class Repeats:
         self._runs.append(words)
 
 
+def match_votes(matches: np.ndarray) -> np.ndarray:
+    """The eight repeat votes that each match stands for."""
+    return _VOTES.take(matches).view(np.int8)
+
+
 def nibbles(windows: np.ndarray) -> np.ndarray:
     """The two nibbles of each window's byte, one after the other."""
     symbols = windows.view(np.uint8)[7::8]

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
 from auditloom.llm.bit_predictors import (
+    N_MATCHES,
     NIBBLES,
     Contexts,
     OddsTable,
     Prediction,
+    Repeats,
     branch_odds,
     nibbles,
     stretches,
@@ -69,13 +71,27 @@ class CorpusOdds:
         lists = materialize_as_table(lists)
         return docs.join(lists, key == lists["key"], "left").drop(lists["key"])
 
+    def rare_by_lot(self, ngrams: DataFrame) -> DataFrame:
+        """For rows of ``lot`` and ``ngram``: the ``lot``, each rare ``slot`` and its ``odds``."""
+        contexts, frequent = self.contexts, self.frequent
+
+        def missing(batches: Batches) -> Batches:
+            for batch in batches:
+                windows = batch["ngram"].to_numpy().view(np.uint64)
+                positions, slots = contexts.missing(frequent, windows)
+                yield pa.record_batch({"lot": batch["lot"].take(positions), "slot": slots})
+
+        wanted = ngrams.select("lot", "ngram").mapInArrow(missing, "lot bigint, slot bigint")
+        if self.rare is None:
+            return wanted.limit(0).withColumn("odds", F.lit(b""))
+        return wanted.join(self.rare, "slot").select("lot", "slot", "odds")
+
     def reader(self) -> Callable[[pa.Array, pa.Array], Iterator[Iterator[Prediction]]]:
         """A function for tasks, which predicts each text given its list from :meth:`with_rare`."""
         contexts, frequent = self.contexts, self.frequent
 
         def predict(texts: pa.Array, joined: pa.Array) -> Iterator[tuple[int, Prediction]]:
-            listed = pa.Table.from_struct_array(joined.flatten())
-            rare = OddsTable(listed.take(np.unique(listed["slot"], return_index=True)[1]))
+            rare = distinct_odds(pa.Table.from_struct_array(joined.flatten()))
             for numbers, offsets, windows in _lots(texts):
                 places, ngrams = pd.factorize(contexts.ngrams(windows))
                 _, inputs, gates = contexts.predict(frequent, rare, ngrams)
@@ -110,9 +126,40 @@ class CorpusOdds:
         return map_texts(missing, "array<bigint>", _CHUNK_BYTES)
 
 
-def count_contexts(docs: DataFrame, contexts: Contexts, max_frequent: int) -> list[CorpusOdds]:
-    """The odds for new texts, and for counted ones with each bit's own count left out."""
-    table = materialize_as_table(_slot_odds(docs, contexts))
+def distinct_odds(listed: pa.Table) -> OddsTable:
+    """The table of joined rows, among which a slot may come several times."""
+    return OddsTable(listed.take(np.unique(listed["slot"], return_index=True)[1]))
+
+
+def count_ngrams(docs: DataFrame, contexts: Contexts) -> DataFrame:
+    """How many bytes of the texts, ``n``, have each ``ngram`` and ``match`` with their own past.
+
+    That is all the predictors see of a byte, so these rows stand for the texts in training.
+    """
+
+    def count(batches: Batches) -> Batches:
+        held = nothing = [(np.empty(0, np.int64), np.empty(0, np.int64))] * N_MATCHES
+        for windows, matches in _matched(text for batch in batches for text in batch["text"]):
+            ngrams = contexts.ngrams(windows).view(np.int64)
+            held = [_counted(*own, ngrams[matches == match]) for match, own in enumerate(held)]
+            if sum(len(counts) for _, counts in held) >= _HELD_NGRAMS:
+                yield from rows(held)
+                held = nothing
+        yield from rows(held)
+
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> Batches:
+        for match, (ngrams, counts) in enumerate(held):
+            matches = np.full(len(ngrams), match, np.int8)
+            yield pa.record_batch({"ngram": ngrams, "match": matches, "n": counts})
+
+    texts = docs.select(whole_text().alias("text"))
+    ngrams = texts.mapInArrow(count, "ngram bigint, match tinyint, n bigint")
+    return materialize_as_table(ngrams.groupBy("ngram", "match").agg(F.sum("n").alias("n")))
+
+
+def count_contexts(ngrams: DataFrame, contexts: Contexts, max_frequent: int) -> list[CorpusOdds]:
+    """The odds for new texts, and for the counted ``ngrams`` with each bit's own count left out."""
+    table = materialize_as_table(_slot_odds(ngrams, contexts))
     octave = F.length(F.bin("n"))
     n_slots, highest_rare = 0, 0
     for number, n_more in sorted(table.groupBy(octave).count().collect(), reverse=True):
@@ -129,23 +176,13 @@ def count_contexts(docs: DataFrame, contexts: Contexts, max_frequent: int) -> li
     return [split("odds"), split("unseen_odds")]
 
 
-def _slot_odds(docs: DataFrame, contexts: Contexts) -> DataFrame:
-    """Each ``slot`` of the texts, its count ``n``, and its ``odds`` and ``unseen_odds``.
+def _slot_odds(ngrams: DataFrame, contexts: Contexts) -> DataFrame:
+    """Each ``slot`` of the n-grams, its count ``n``, and its ``odds`` and ``unseen_odds``.
 
     N-grams are summed before they are spread over their slots, so a frequent context costs little
     more than a rare one.
     """
 
-    def count(batches: Batches) -> Batches:
-        ngrams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for _, _, windows in _lots(text for batch in batches for text in batch["text"]):
-            distinct, repeats = np.unique(contexts.ngrams(windows), return_counts=True)
-            ngrams, counts = _summed(np.append(ngrams, distinct), np.append(counts, repeats))
-            if len(ngrams) >= _HELD_NGRAMS:
-                yield pa.record_batch({"ngram": ngrams.view(np.int64), "n": counts})
-                ngrams, counts = ngrams[:0], counts[:0]
-        yield pa.record_batch({"ngram": ngrams.view(np.int64), "n": counts})
-
     def spread(batches: Batches) -> Batches:
         for batch in batches:
             ngrams = batch["ngram"].to_numpy().view(np.uint64)
@@ -159,22 +196,36 @@ def _slot_odds(docs: DataFrame, contexts: Contexts) -> DataFrame:
             odds = {"odds": branch_odds(counts), "unseen_odds": branch_odds(counts, left_out=1)}
             yield pa.record_batch({"slot": batch["slot"], "n": counts.sum(axis=1)} | odds)
 
-    ngrams = docs.select(whole_text().alias("text")).mapInArrow(count, "ngram bigint, n bigint")
-    ngrams = ngrams.groupBy("ngram").agg(F.sum("n").alias("n"))
     cells = ngrams.mapInArrow(spread, "slot bigint, nibble tinyint, n bigint")
     by_nibble = (F.expr(f"sum(if(nibble = {each}, n, 0)) AS n{each}") for each in range(NIBBLES))
     layout = "slot bigint, n bigint, odds binary, unseen_odds binary"
     return cells.groupBy("slot").agg(*by_nibble).mapInArrow(convert, layout)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the total count of each."""
+def _counted(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order and their counts, once each of ``more`` is counted too."""
+    if not len(more):
+        return keys, counts
+    distinct, repeats = np.unique(more, return_counts=True)
+    keys, counts = np.append(keys, distinct), np.append(counts, repeats)
     order = keys.argsort(kind="stable")
     keys = keys[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
+def _matched(texts: Iterable[pa.Scalar]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows of each lot, and the match of each with the past of its own text."""
+    current, repeats = 0, Repeats()
+    for numbers, offsets, windows in _lots(texts):
+        matches = np.empty(len(windows), np.int8)
+        for number, start, end in zip(numbers, offsets, offsets[1:]):
+            if number != current:
+                current, repeats = number, Repeats()
+            matches[start:end] = repeats.matches(windows[start:end])
+        yield windows, matches
+
+
 def _lots(texts: Iterable[pa.Scalar]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
     """Stretches joined into lots of bounded size: their texts' numbers, offsets and windows."""
     numbers, held, offsets = [], [], [0]

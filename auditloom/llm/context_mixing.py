@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
-from auditloom.llm.bit_predictors import Contexts, stretches
-from auditloom.llm.context_counts import Batches, CorpusOdds, count_contexts
-from auditloom.llm.documents import bounded_sample, spare_name, whole_text, with_fields
+from auditloom.llm.bit_predictors import Contexts, match_votes, stretches
+from auditloom.llm.context_counts import CorpusOdds, count_contexts, count_ngrams, distinct_odds
+from auditloom.llm.documents import spare_name, whole_text, with_fields
 from auditloom.llm.mixer import Coder, Mixer
-from auditloom.workspace import materialize
 
-_MIXER_LEARNERS = 4
+_NGRAMS_PER_LOT = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -64,38 +63,38 @@ class ContextMixingModel:
 
 
 def train_context_mixing(
-    docs: DataFrame,
-    contexts: Contexts = Contexts(),
-    mixer_rows: int = 2_000,
-    max_frequent: int = 1 << 19,
+    docs: DataFrame, contexts: Contexts = Contexts(), *, max_frequent: int = 1 << 19
 ) -> ContextMixingModel:
     """Count the contexts of all rows, repeated ones included, and fit the mixer to the counts.
 
-    The mixer's starting weights, a small classifier of bits, are fitted on at most ``mixer_rows``
-    texts, drawn by the hash of their id. Each bit is left out of the counts that predict it, or
-    the mixer would trust long contexts more than they deserve on new texts. Without rows to learn
-    from, only a text's own repeats cost less than eight bits a byte.
+    The mixer's starting weights are fitted on every bit of every text. Each bit is left out of the
+    counts that predict it, or the mixer would trust long contexts more than they deserve on new
+    texts. Without rows to learn from, only a text's own repeats cost less than eight bits a byte.
 
     At most ``max_frequent`` slots of contexts are copied to the tasks; no score depends on it.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    odds, unseen_odds = count_contexts(docs, contexts, max_frequent)
-    read = unseen_odds.reader()
-
-    def fit(batches: Batches) -> Batches:
-        mixer = Mixer.untrained(contexts)
-        predicted = (text for batch in batches for text in read(batch["text"], batch["rare"]))
-        if n_steps := mixer.learn(predicted):
-            learned = {name: [values.ravel()] for name, values in mixer._asdict().items()}
-            yield pa.record_batch(learned | {"n_steps": [n_steps]})
-
-    sample = materialize(bounded_sample(texts, F.col("doc_id"), mixer_rows))
-    sample = unseen_odds.with_rare(sample, "rare").repartition(_MIXER_LEARNERS, "doc_id")
-    sample = sample.sortWithinPartitions(F.xxhash64("doc_id", "text"))
-    layout = "weights array<float>, trust array<float>, corrections array<float>, n_steps bigint"
-    mixer, learners = Mixer.untrained(contexts), sample.mapInArrow(fit, layout).toArrow()
-    if learners:
-        for name, values in mixer._asdict().items():
-            learned = np.stack(learners[name].to_numpy())
-            values.flat = np.average(learned, axis=0, weights=learners["n_steps"])
-    return ContextMixingModel(odds, mixer)
+    ngrams = count_ngrams(docs, contexts)
+    odds, unseen_odds = count_contexts(ngrams, contexts, max_frequent)
+    return ContextMixingModel(odds, _fit_mixer(ngrams, unseen_odds))
+
+
+def _fit_mixer(ngrams: DataFrame, odds: CorpusOdds) -> Mixer:
+    """Deal all the counted n-grams into lots of bounded size, fit each, and pool the fits."""
+    contexts, frequent, untrained = odds.contexts, odds.frequent, Mixer.untrained(odds.contexts)
+    n_lots = math.ceil(ngrams.count() / _NGRAMS_PER_LOT)
+    if n_lots == 0:
+        return untrained
+
+    def fit(lot: pa.Table, rare: pa.Table) -> pa.Table:
+        # A fixed order gives the same rounding in every run.
+        lot = lot.sort_by([("ngram", "ascending"), ("match", "ascending")])
+        windows, matches, counts = (lot[name].to_numpy() for name in ("ngram", "match", "n"))
+        predicted = contexts.predict(frequent, distinct_odds(rare), windows.view(np.uint64))
+        evidence = untrained.evidence(predicted, match_votes(matches), counts)
+        return pa.table({"place": np.arange(len(evidence)), "term": evidence})
+
+    lots = ngrams.withColumn("lot", F.pmod(F.xxhash64("ngram"), n_lots))
+    paired = lots.groupBy("lot").cogroup(odds.rare_by_lot(lots).groupBy("lot"))
+    terms = paired.applyInArrow(fit, "place bigint, term double")
+    evidence = terms.groupBy("place").agg(F.sum("term").alias("term")).toArrow()
+    return untrained.fitted(evidence.sort_by("place")["term"].to_numpy())

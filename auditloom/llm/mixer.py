@@ -6,7 +6,7 @@ weighs each of them and the text's own repeats. A last stage corrects the result
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise, starmap
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,10 @@ _FIRST_UPDATES = (0, 512, 1_536, 3_584)
 _BITS_PER_UPDATE = 2_048
 _TABLE_RATE, _MAX_TABLE_STEP = 0.002, 0.2
 _REPEAT_RATE, _MAX_REPEAT_STEP = 0.015, 1.0
-_TRAINING_RATE = 0.05
+
+_NEWTON_STEPS, _MAX_NEWTON_STEP, _SETTLED_STEP = 30, 0.5, 0.002
+# How firmly a value keeps to its untrained one, which matters only where bits are few.
+_PRIOR_PRECISION = 10.0
 
 # Confidence is measured in halves of a logit, up to a limit, apart for each bit of a byte.
 _LEVELS = 24
@@ -52,29 +55,36 @@ class Mixer(NamedTuple):
         sources[-1] = votes
         return sources
 
-    def learn(self, texts: Iterable[Iterable[Prediction]]) -> int:
-        """Take an AdaGrad step after each stretch of the texts, and return the number of steps."""
-        squares, n_steps = [np.ones_like(values) for values in self], 0
-        for n_steps, stretch in enumerate(chain.from_iterable(map(_with_votes, texts)), 1):
-            slopes = self._slopes(*stretch)
-            for values, squared, slope in zip(self, squares, slopes):
-                squared += slope**2
-                values += _TRAINING_RATE * slope / np.sqrt(squared)
-        return n_steps
-
-    def _slopes(self, inputs: np.ndarray, gates: np.ndarray, votes: np.ndarray) -> "Mixer":
-        """How the log likelihood of a stretch, at each stage, grows with that stage's values."""
-        sources = self.sources(inputs, gates, votes)
-        missed = _missed(sources[:-1].sum(axis=0)) / ODDS_SCALE
-        used = np.arange(self.weights[0].size).reshape(-1, 4)[gates].ravel()
-        by_weight = [np.bincount(used, missed * each, self.weights[0].size) for each in inputs]
-        mixed = (self.trust @ sources).clip(-_MAX_LOGIT, _MAX_LOGIT)
-        remaining = _missed(mixed * self.corrections.take(_levels(mixed)))
-        return Mixer(
-            np.reshape(by_weight, self.weights.shape),
-            sources @ _missed(mixed),
-            np.bincount(_levels(mixed), remaining * mixed, self.corrections.size),
-        )
+    def evidence(self, predicted: Prediction, votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Fit each stage in turn to some bytes, each of which came ``counts`` times.
+
+        The result holds the normal equations of the fitted values. Those of several lots of bytes
+        can be added up, and :meth:`fitted` solves them.
+        """
+        _, inputs, gates = predicted
+        counts = counts.astype(np.float64).repeat(8)
+        weights, trust, corrections = self._by_group()
+        groups = np.arange(len(weights)).reshape(-1, 4)[gates].ravel()
+        first = _regress_groups(weights, inputs / np.float32(ODDS_SCALE), groups, counts)
+        gated = self._replace(weights=_solve(first, self.weights.shape))
+        sources = gated.sources(inputs, gates, votes)
+        second = _regress(trust[0], sources, counts)
+        mixed = (_solve(second, trust.shape) @ sources).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        third = _regress_groups(corrections, mixed, _levels(mixed[0]), counts)
+        return np.concatenate([first, second, third], axis=None)
+
+    def fitted(self, evidence: np.ndarray) -> "Mixer":
+        """The mixer for summed :meth:`evidence`: each lot counts as far as it pins a value down."""
+        stages = []
+        for values, (n_groups, width) in zip(self, map(np.shape, self._by_group())):
+            own, evidence = np.split(evidence, [n_groups * width * (width + 1)])
+            stages.append(_solve(own.reshape(n_groups, width, width + 1), values.shape))
+        return Mixer(*stages)
+
+    def _by_group(self) -> tuple[np.ndarray, ...]:
+        """Each stage's values, with a row for every group of them that a bit uses together."""
+        weights = self.weights.reshape(len(self.weights), -1).T
+        return weights, self.trust[None], self.corrections[:, None]
 
 
 class Coder:
@@ -113,6 +123,39 @@ class Coder:
         return total
 
 
+def _regress_groups(
+    priors: np.ndarray, inputs: np.ndarray, groups: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The equations of a separate regression for each group of bits."""
+    order = groups.astype(np.uint16).argsort(kind="stable")
+    members = np.split(order, np.bincount(groups, minlength=len(priors)).cumsum()[:-1])
+    fits = (_regress(prior, inputs[:, own], counts[own]) for prior, own in zip(priors, members))
+    return np.stack(list(fits))
+
+
+def _regress(prior: np.ndarray, inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The normal equations of a logistic regression on counted bits, right-hand side last."""
+    inputs = np.ascontiguousarray(inputs, np.float64)
+    # Newton's steps start from even odds, where the likelihood curves most and they are short.
+    values, ridge = np.zeros(len(prior)), _PRIOR_PRECISION * np.eye(len(prior))
+    for _ in range(_NEWTON_STEPS):
+        missed = _missed(values @ inputs)
+        errors = counts * missed
+        curvature = (inputs * (errors * (1 - missed))) @ inputs.T + ridge
+        step = np.linalg.solve(curvature, inputs @ errors + ridge @ (prior - values))
+        length = np.abs(step).max()
+        values += step / max(length / _MAX_NEWTON_STEP, 1)
+        if length < _SETTLED_STEP:
+            break
+    return np.column_stack([curvature, curvature @ values])
+
+
+def _solve(equations: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """The values of a stage, in the mixer's layout, from the equations of its groups."""
+    solved = np.linalg.solve(equations[..., :-1], equations[..., -1:])
+    return np.ascontiguousarray(solved.T, np.float32).reshape(shape)
+
+
 def _with_votes(text: Iterable[Prediction]) -> Iterator[tuple[np.ndarray, ...]]:
     """The inputs, gates and repeat votes of each stretch of one text."""
     repeats = Repeats()

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from auditloom.llm import jobs
+from auditloom.llm import context_mixing, jobs
 from auditloom.llm.bit_predictors import Contexts, stretches
 from auditloom.llm.context_mixing import ContextMixingModel, train_context_mixing
 from auditloom.llm.mixer import Mixer
@@ -76,6 +76,27 @@ def test_fitting_the_mixer_helps_on_new_texts(model, unseen):
     assert sum(map(model.bits, unseen)) < 0.98 * sum(map(averaging.bits, unseen))
 
 
+def test_the_mixer_learns_from_every_text_whatever_its_id(spark):
+    # Random words, made up for the test. Only the last text repeats itself.
+    chance = random.Random(8)
+    texts = ["".join(chance.choices("abcdefgh", k=5)) for _ in range(6_000)]
+    texts.append("".join(chance.choices("ijklmnop", k=200)) * 3)
+    one, other = (
+        train_context_mixing(documents(spark, enumerate(each))).mixer
+        for each in (texts, texts[::-1])
+    )
+    assert one.trust[-1] > Mixer.untrained(Contexts()).trust[-1] + 0.1
+    for values, same in zip(one, other):
+        assert values == pytest.approx(same, abs=1e-6)
+
+
+def test_a_mixer_pooled_from_lots_is_as_good(spark, small_site, monkeypatch, model, unseen):
+    monkeypatch.setattr(context_mixing, "_NGRAMS_PER_LOT", 1 << 14)
+    pooled = train_context_mixing(documents(spark, sample_rows(small_site)[:150]))
+    assert not np.array_equal(pooled.mixer.weights, model.mixer.weights)
+    assert sum(map(pooled.bits, unseen)) < 1.01 * sum(map(model.bits, unseen))
+
+
 def test_the_model_adapts_within_a_text(model):
     noise = random.Random(11).randbytes(20_000)
     early, late = model.bits(noise[:250]), model.bits(noise) - model.bits(noise[:-250])
