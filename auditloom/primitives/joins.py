@@ -90,11 +90,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def repeated_join(facts: DataFrame, keys: Sequence[str]) -> Join:
-    """An inner join with fixed ``facts``, measured once for all the steps of an iteration."""
-    facts = materialize(facts)
-    if fits_broadcast(facts):
-        return lambda table: table.join(F.broadcast(facts), list(keys))
-    return _salted(facts, keys, "inner")
+    """An inner join with fixed ``facts``, measured once for all the steps of an iteration.
+
+    Neither side is broadcast, however small: it would pass through the driver again in each pass.
+    """
+    join = _salted(materialize(facts), keys, "inner")
+    return lambda table: join(table.hint("merge"))
 
 
 def _salted(facts: DataFrame, keys: Sequence[str], how: str) -> Join:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from auditloom.functions.addresses import address_bits
 from auditloom.primitives import graphs
 from auditloom.primitives.hot_keys import HotKeys
-from auditloom.primitives.joins import lookup
+from auditloom.primitives.joins import lookup, repeated_join
 from auditloom.primitives.ordered import ordered_scan
 from auditloom.primitives.ranges import range_profiles
 from auditloom.primitives.similarity import similar_sets
@@ -222,6 +222,17 @@ def test_page_rank_solves_its_equations(spark, chance):
     assert (weight_in, weight_out) == (tuple(weights.sum(axis=0)), tuple(weights.sum(axis=1)))
 
 
+@pytest.mark.parametrize("slice_rows", [2, 2_000], ids=["hot key", "even keys"])
+def test_the_steps_of_an_iteration_broadcast_nothing(spark, configure, slice_rows):
+    configure(MIN_SLICE_ROWS, slice_rows)
+    edges = spark.range(200).selectExpr("if(id < 150, 0, id) AS node", "id + 1 AS target")
+    along, state = repeated_join(edges, ["node"]), spark.range(1).toDF("node")
+    for _ in range(3):
+        state = along(state).selectExpr("target AS node").distinct()
+    assert state.collect() == [(152,)]
+    assert "Broadcast" not in state._jdf.queryExecution().executedPlan().toString()
+
+
 def test_addresses_parse_like_the_standard_library(spark, chance):
     def bits(text: str | None) -> str | None:
         try:
