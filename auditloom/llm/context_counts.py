@@ -28,13 +28,13 @@ from auditloom.llm.bit_predictors import (
     stretches,
 )
 from auditloom.llm.documents import map_texts, whole_text
-from auditloom.workspace import materialize_as_table
+from auditloom.workspace import materialize_as_table, releasing_shuffles
 
 Batches = Iterator[pa.RecordBatch]
 
 _CHUNK_BYTES = 1 << 20
 _HELD_NGRAMS = 1 << 20
-_JOINED = "array<struct<slot:bigint,odds:binary>>"
+_JOINED = "struct<slot:array<bigint>,odds:array<binary>>"
 
 
 @dataclass(frozen=True)
@@ -65,10 +65,14 @@ class CorpusOdds:
         # Texts with equal hashes only share a longer list. Copies are a skewed join key, which
         # Spark splits because the lists are stored first.
         key = F.xxhash64(whole_text())
-        wanted = docs.select(key.alias("key"), F.explode(self._missing()).alias("slot")).distinct()
-        lists = wanted.join(self.rare, "slot").groupBy("key")
-        lists = lists.agg(F.collect_list(F.struct("slot", "odds")).alias(name))
-        lists = materialize_as_table(lists)
+        with releasing_shuffles(docs.sparkSession):
+            wanted = docs.select(key.alias("key"), self._missing().alias("slots")).distinct()
+            wanted = wanted.select("key", F.explode_outer("slots").alias("slot"))
+            # A text's slots are scattered over all tasks, so they are listed only where they meet.
+            lists = wanted.join(self.rare, "slot").repartition("key").groupBy("key")
+            lists = lists.agg(F.collect_list(F.struct("slot", "odds")).alias("found"))
+            lists = lists.select("key", F.struct("found.slot", "found.odds").alias(name))
+            lists = materialize_as_table(lists)
         return docs.join(lists, key == lists["key"], "left").drop(lists["key"])
 
     def rare_by_lot(self, ngrams: DataFrame) -> DataFrame:
@@ -91,7 +95,8 @@ class CorpusOdds:
         contexts, frequent = self.contexts, self.frequent
 
         def predict(texts: pa.Array, joined: pa.Array) -> Iterator[tuple[int, Prediction]]:
-            rare = distinct_odds(pa.Table.from_struct_array(joined.flatten()))
+            slots, odds = (lists.flatten() for lists in joined.flatten())
+            rare = distinct_odds(pa.table({"slot": slots, "odds": odds}))
             for numbers, offsets, windows in _lots(texts):
                 places, ngrams = pd.factorize(contexts.ngrams(windows))
                 _, inputs, gates = contexts.predict(frequent, rare, ngrams)

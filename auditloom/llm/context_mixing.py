@@ -20,6 +20,7 @@ from auditloom.llm.bit_predictors import Contexts, match_votes, stretches
 from auditloom.llm.context_counts import CorpusOdds, count_contexts, count_ngrams, distinct_odds
 from auditloom.llm.documents import spare_name, whole_text, with_fields
 from auditloom.llm.mixer import Coder, Mixer
+from auditloom.workspace import releasing_shuffles
 
 _NGRAMS_PER_LOT = 1 << 16
 
@@ -73,9 +74,10 @@ def train_context_mixing(
 
     At most ``max_frequent`` slots of contexts are copied to the tasks; no score depends on it.
     """
-    ngrams = count_ngrams(docs, contexts)
-    odds, unseen_odds = count_contexts(ngrams, contexts, max_frequent)
-    return ContextMixingModel(odds, _fit_mixer(ngrams, unseen_odds))
+    with releasing_shuffles(docs.sparkSession):
+        ngrams = count_ngrams(docs, contexts)
+        odds, unseen_odds = count_contexts(ngrams, contexts, max_frequent)
+        return ContextMixingModel(odds, _fit_mixer(ngrams, unseen_odds))
 
 
 def _fit_mixer(ngrams: DataFrame, odds: CorpusOdds) -> Mixer:

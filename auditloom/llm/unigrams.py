@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
 from auditloom.llm.documents import map_texts, whole_text
-from auditloom.workspace import materialize
+from auditloom.workspace import materialize, releasing_shuffles
 
 _WORD_BYTES = bytes(byte not in arrays.WHITE_SPACE for byte in range(256))
 # The token that ends every text. No word is empty.
@@ -35,9 +35,10 @@ class UnigramModel:
     def __init__(self, docs: DataFrame, max_frequent: int = 400_000):
         texts = docs.select(whole_text().alias("text"))
         counts = texts.mapInArrow(_count_tokens, "token binary, n bigint").groupBy("token")
-        counts = materialize(counts.agg(F.sum("n").alias("n")))
         octave = F.length(F.bin("n"))
-        octaves = counts.groupBy(octave).agg(F.count("*"), F.sum("n")).collect()
+        with releasing_shuffles(docs.sparkSession):
+            counts = materialize(counts.agg(F.sum("n").alias("n")))
+            octaves = counts.groupBy(octave).agg(F.count("*"), F.sum("n")).collect()
 
         self.n_tokens, self.n_distinct, highest_rare = 0, 0, 0
         for number, n_distinct, n_tokens in sorted(octaves, reverse=True):
@@ -57,9 +58,10 @@ class UnigramModel:
         null or empty text has just the end token, and repeated rows each get their row.
         """
         own = F.struct("doc_id", *carried).alias("own")
-        partial = docs.select(own, self._look_up().alias("found")).select("own", "found.*")
-        # Row numbers of a checkpoint are the same in every attempt.
-        partial = materialize(partial).withColumn("row", F.monotonically_increasing_id())
+        with releasing_shuffles(docs.sparkSession):
+            partial = docs.select(own, self._look_up().alias("found")).select("own", "found.*")
+            # Row numbers of a checkpoint are the same in every attempt.
+            partial = materialize(partial).withColumn("row", F.monotonically_increasing_id())
         # A rare word that floods the scored texts is a skewed join key, which Spark splits.
         rare = partial.select("row", F.inline("others"))
         rare = rare.join(self._rare, "token").groupBy("row").agg(

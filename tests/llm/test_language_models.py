@@ -2,8 +2,10 @@
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -152,3 +154,19 @@ def test_joined_contexts_score_like_copied_ones(spark, no_broadcasts, small_site
         scores.append(rows_of(scored.select("doc_id", "score", "bits_per_byte")))
     assert len(scores[0]) == len(rows)
     assert_same_rows(*scores)
+
+
+def test_finished_steps_leave_no_shuffle_files(spark, no_broadcasts):
+    def shuffle_files():
+        folders = spark._jsc.env().blockManager().getLocalDiskDirs()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    docs, earlier = documents(spark, ODD_ROWS[:10]), shuffle_files()
+    scored = train_context_mixing(docs, max_frequent=20).score(docs)
+    found = UnigramModel(docs).score(scored, "score")
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+    assert len(found.collect()) == 10
