@@ -10,7 +10,6 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from auditloom.llm.arrays import MIXER, flatten
@@ -24,12 +23,14 @@ _BOUNDARY = b"\xff"
 _HISTORY_BYTES = 7
 # Texts are worked through in stretches, to keep the arrays small. A position fits in 16 bits.
 _STRETCH_BYTES = 1 << 15
+_POSITIONS = np.arange(_STRETCH_BYTES, dtype=np.uint64)
 _REPEAT_ORDER = 6
+_REPEAT_CONTEXT = np.uint64((1 << 64) - (1 << 64 - 8 * _REPEAT_ORDER))
 _ADDED_COUNT = 0.4
 
-# The bits of a nibble choose among 2, 4, 8 and 16 branches. These are the four of each nibble.
-_BRANCHES = 30
-_PATHS = [(2 << bit) - 2 + (nibble >> 3 - bit) for nibble in range(NIBBLES) for bit in range(4)]
+# The bits of a nibble choose among 2, 4, 8 and 16 branches.
+BRANCHES = 30
+_ROWS_AT_ONCE = 2_000
 
 # A byte's match is the number of its first bits that are as expected, or 9 if none was expected.
 N_MATCHES = 10
@@ -60,11 +61,14 @@ class Repeats:
     def matches(self, windows: np.ndarray) -> np.ndarray:
         """The match of each byte of the next stretch with what last followed its context."""
         # Sorting words of context and position puts each next to its last occurrence.
-        contexts = windows << 8 >> (64 - 8 * _REPEAT_ORDER)
-        ordered = np.sort(contexts << 16 | np.arange(len(windows), dtype=np.uint64))
+        contexts = windows << 8 & _REPEAT_CONTEXT
+        ordered = contexts | _POSITIONS[: len(windows)]
+        ordered.sort()
         positions = ordered.view(np.int64) & 0xFFFF
-        words = (contexts << 8 | windows >> 56).view(np.int64).take(positions)
-        differences = np.append(256, words[1:] ^ words[:-1])
+        words = (contexts >> 8 | windows >> 56).view(np.int64).take(positions)
+        differences = np.empty(len(words), np.int64)
+        differences[:1] = 256
+        np.bitwise_xor(words[1:], words[:-1], out=differences[1:])
         for run in reversed(self._runs):
             new = np.flatnonzero(differences >= 256)
             places = run.searchsorted(words[new] | 0xFF, "right") - 1
@@ -116,22 +120,71 @@ class OddsTable:
 
     def find(self, slots: np.ndarray) -> np.ndarray:
         """The place of each slot, or -1."""
-        return self._index.get_indexer(slots.view(np.uint64) * MIXER)
+        entries, absent = self._probe(slots)
+        places = self._index[1].take(entries).astype(np.intp)
+        places[absent] = -1
+        return places
+
+    def absent(self, slots: np.ndarray) -> np.ndarray:
+        """The positions of the slots that are not in the table."""
+        return self._probe(slots)[1]
 
     def odds(self, places: np.ndarray, followers: np.ndarray) -> np.ndarray:
         """The packed log odds of the four bits of a nibble at each place. At -1 they are even."""
-        return self._cells.take(places * NIBBLES + followers)
+        return self._cells.take(followers * np.int64(len(self.rows) + 1) + places)
+
+    def odds_of_first(self, second: np.ndarray) -> np.ndarray:
+        """The :meth:`odds` of the first nibble that leads to each slot of a second one."""
+        return self.odds(self.find(second & -2 * NIBBLES), second & NIBBLES - 1)
+
+    def odds_before(self, places: np.ndarray) -> np.ndarray:
+        """The same for the table's own slots at ``places``, without another search."""
+        return self._before.take(places)
+
+    @cached_property
+    def _before(self) -> np.ndarray:
+        return np.pad(self.odds_of_first(self.rows["slot"].to_numpy()), (0, 1))
+
+    def _probe(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, wanted = self._index[0], slots.view(np.uint64) * MIXER
+        entries = _top_bits(wanted, self._bits)
+        found = keys.take(entries)
+        others = further = np.flatnonzero(found != wanted)
+        while len(further := further[found.take(further) < wanted.take(further)]):
+            entries[further] = onward = entries.take(further) + 1
+            found[further] = keys.take(onward)
+        return entries, others[found.take(others) != wanted.take(others)]
 
     @cached_property
-    def _index(self) -> pd.Index:
+    def _bits(self) -> int:
+        return len(self.rows).bit_length() + 2
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and their rows. Keys ascend, each at its top bits or the next free entry."""
         # An odd factor spreads the keys and keeps them distinct.
-        return pd.Index(self.rows["slot"].to_numpy().view(np.uint64) * MIXER)
+        hashed = self.rows["slot"].to_numpy().view(np.uint64) * MIXER
+        order, ranks = hashed.argsort(), np.arange(len(hashed))
+        hashed = hashed.take(order)
+        entries = np.maximum.accumulate(_top_bits(hashed, self._bits) - ranks) + ranks
+        size = (1 << self._bits) + len(hashed)
+        keys, places = np.full(size, ~np.uint64(0)), np.full(size, -1, np.int32)
+        keys[entries], places[entries] = hashed, order
+        return keys, places
 
     @cached_property
     def _cells(self) -> np.ndarray:
-        odds = flatten(self.rows["odds"].combine_chunks())[0]
-        branches = np.pad(odds, (0, _BRANCHES)).reshape(-1, _BRANCHES)
-        return branches.take(_PATHS, axis=1).view(np.int32).ravel()
+        """For each nibble, a cell for every row and then an even one."""
+        odds = flatten(self.rows["odds"].combine_chunks())[0].reshape(-1, BRANCHES)
+        cells = np.zeros((NIBBLES, len(odds) + 1), np.uint32)
+        for start in range(0, len(odds), _ROWS_AT_ONCE):
+            branches = odds[start : start + _ROWS_AT_ONCE].T.astype(np.uint32, order="C")
+            packed = branches[:2]
+            for bit in range(1, 4):
+                own = branches[(2 << bit) - 2 : (4 << bit) - 2]
+                packed = packed.repeat(2, axis=0) | own << 8 * bit
+            cells[:, start : start + packed.shape[1]] = packed
+        return cells.view(np.int32).ravel()
 
 
 class Contexts:
@@ -157,23 +210,28 @@ class Contexts:
     def missing(self, frequent: OddsTable, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and the key of each slot of the windows that is not frequent, in order."""
         # No slot of a window was counted less often than the second one of its longest context.
-        doubtful = np.flatnonzero(frequent.find(_second_slots(windows, max(self._orders))) < 0)
+        doubtful = frequent.absent(_second_slots(windows, max(self._orders)))
         slots = np.column_stack(list(self.slots(windows[doubtful]))).ravel()
-        missed = np.flatnonzero(frequent.find(slots) < 0)
+        missed = frequent.absent(slots)
         return doubtful[missed // (2 * self.n_orders)], slots[missed]
 
     def predict(
         self, frequent: OddsTable, rare: OddsTable | None, windows: np.ndarray
     ) -> Prediction:
         """Look up the windows. A context that is in neither table gives even odds."""
-        followers = nibbles(windows)
-        packed = np.empty((self.n_orders, len(followers)), np.int32)
-        for own, slots in zip(packed, self.slots(windows)):
-            places = frequent.find(slots)
-            own[:] = frequent.odds(places, followers)
-            if rare is not None:
-                missed = np.flatnonzero(places < 0)
-                own[missed] = rare.odds(rare.find(slots[missed]), followers[missed])
+        second = np.concatenate([_second_slots(windows, order) for order in self._orders])
+        low = np.tile(windows.view(np.int8)[7::8] & 15, self.n_orders)
+        places = frequent.find(second)
+        packed = np.column_stack([frequent.odds_before(places), frequent.odds(places, low)])
+        missed = np.flatnonzero(places < 0)
+        second = second.take(missed)
+        before = frequent.odds_of_first(second)
+        if rare is not None:
+            # No slot is in both tables.
+            before |= rare.odds_of_first(second)
+            packed[missed, 1] = rare.odds(rare.find(second), low.take(missed))
+        packed[missed, 0] = before
+        packed = packed.reshape(self.n_orders, -1)
         gates = (packed << 24 != 0).sum(axis=0, dtype=np.uint8) * (NIBBLES + 1)
         gates[1::2] += (windows >> 60).astype(np.uint8) + 1
         return Prediction(windows, packed.view(np.int8), gates)
@@ -188,10 +246,18 @@ def branch_odds(counts: np.ndarray, left_out: int = 0) -> pa.Array:
         log_odds = np.log((own + _ADDED_COUNT) / (agreeing[:, ::-1] + _ADDED_COUNT))
         by_bit.append(np.rint(log_odds * ODDS_SCALE).clip(-127, 127).reshape(-1, 2 << bit))
     buffers = [None, pa.py_buffer(np.hstack(by_bit).astype(np.int8))]
-    return pa.Array.from_buffers(pa.binary(_BRANCHES), len(counts), buffers).cast(pa.binary())
+    return pa.Array.from_buffers(pa.binary(BRANCHES), len(counts), buffers).cast(pa.binary())
+
+
+def _top_bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+    return (hashes >> 64 - n_bits).view(np.int64)
 
 
 def _second_slots(windows: np.ndarray, order: int) -> np.ndarray:
     """Keys of a 1, the context, a 1 and the first nibble, whose own slot ends in five zeros."""
-    contexts = windows << 8 >> 64 - 8 * order
-    return (contexts << 5 | windows >> 60 | (1 << 8 * order + 5 | NIBBLES)).view(np.int64)
+    slots = windows << 8
+    slots >>= 64 - 8 * order
+    slots <<= 5
+    slots |= windows >> 60
+    slots |= 1 << 8 * order + 5 | NIBBLES
+    return slots.view(np.int64)

@@ -4,10 +4,9 @@ The odds stay a table keyed by the whole context, since they grow with the corpu
 slots, a bounded number, are looked up inside each task. A text's other slots are joined to it.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
 from auditloom.llm.bit_predictors import (
+    BRANCHES,
     N_MATCHES,
     NIBBLES,
     Contexts,
@@ -27,14 +27,26 @@ from auditloom.llm.bit_predictors import (
     nibbles,
     stretches,
 )
+from auditloom.llm.counting import (
+    Batches,
+    as_binary,
+    frequency_grade,
+    hashed_if_small,
+    sum_counts,
+    summed,
+)
 from auditloom.llm.documents import map_texts, whole_text
 from auditloom.workspace import materialize_as_table, releasing_shuffles
 
-Batches = Iterator[pa.RecordBatch]
-
 _CHUNK_BYTES = 1 << 20
+# The arrays of a lot fit a processor's cache.
+_LOT_BYTES = 1 << 15
+_SORTED_BYTES = 4 << 20
+_SPREAD_BATCHES = 32
 _HELD_NGRAMS = 1 << 20
-_JOINED = "struct<slot:array<bigint>,odds:array<binary>>"
+_RARE_ROW_BYTES = 96
+# A list of rare slots is a run of these records.
+_RECORD = np.dtype([("slot", "<i8"), ("odds", f"V{BRANCHES}")])
 
 
 @dataclass(frozen=True)
@@ -61,18 +73,17 @@ class CorpusOdds:
     def with_rare(self, docs: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``, which lists the rare slots of each text with their odds."""
         if self.rare is None:
-            return docs.withColumn(name, F.lit(None).cast(_JOINED))
+            return docs.withColumn(name, F.lit(None).cast("binary"))
         # Texts with equal hashes only share a longer list. Copies are a skewed join key, which
         # Spark splits because the lists are stored first.
-        key = F.xxhash64(whole_text())
+        key = F.xxhash64(F.col("text").cast("string"))
         with releasing_shuffles(docs.sparkSession):
             wanted = docs.select(key.alias("key"), self._missing().alias("slots")).distinct()
             wanted = wanted.select("key", F.explode_outer("slots").alias("slot"))
             # A text's slots are scattered over all tasks, so they are listed only where they meet.
-            lists = wanted.join(self.rare, "slot").repartition("key").groupBy("key")
-            lists = lists.agg(F.collect_list(F.struct("slot", "odds")).alias("found"))
-            lists = lists.select("key", F.struct("found.slot", "found.odds").alias(name))
-            lists = materialize_as_table(lists)
+            found = wanted.join(self.rare, "slot").repartition("key").sortWithinPartitions("key")
+            lists = found.mapInArrow(_listed, "key bigint, records binary")
+            lists = materialize_as_table(lists).toDF("key", name)
         return docs.join(lists, key == lists["key"], "left").drop(lists["key"])
 
     def rare_by_lot(self, ngrams: DataFrame) -> DataFrame:
@@ -90,31 +101,6 @@ class CorpusOdds:
             return wanted.limit(0).withColumn("odds", F.lit(b""))
         return wanted.join(self.rare, "slot").select("lot", "slot", "odds")
 
-    def reader(self) -> Callable[[pa.Array, pa.Array], Iterator[Iterator[Prediction]]]:
-        """A function for tasks, which predicts each text given its list from :meth:`with_rare`."""
-        contexts, frequent = self.contexts, self.frequent
-
-        def predict(texts: pa.Array, joined: pa.Array) -> Iterator[tuple[int, Prediction]]:
-            slots, odds = (lists.flatten() for lists in joined.flatten())
-            rare = distinct_odds(pa.table({"slot": slots, "odds": odds}))
-            for numbers, offsets, windows in _lots(texts):
-                places, ngrams = pd.factorize(contexts.ngrams(windows))
-                _, inputs, gates = contexts.predict(frequent, rare, ngrams)
-                for number, start, end in zip(numbers, offsets, offsets[1:]):
-                    own = places[start:end]
-                    yield number, Prediction(
-                        windows[start:end],
-                        inputs.view(np.int64).take(own, axis=1).view(np.int8),
-                        gates.view(np.uint16).take(own).view(np.uint8),
-                    )
-
-        def read(texts: pa.Array, joined: pa.Array) -> Iterator[Iterator[Prediction]]:
-            for chunk in arrays.chunks(texts, _CHUNK_BYTES):
-                for _, own in groupby(predict(texts[chunk], joined[chunk]), itemgetter(0)):
-                    yield map(itemgetter(1), own)
-
-        return read
-
     def _missing(self) -> Column:
         """The slots of a text that are not frequent."""
         contexts, frequent = self.contexts, self.frequent
@@ -124,8 +110,8 @@ class CorpusOdds:
             for numbers, offsets, windows in _lots(texts):
                 positions, slots = contexts.missing(frequent, windows)
                 owner = np.take(numbers, offsets.searchsorted(positions, "right") - 1)
-                found.append(pd.DataFrame({"owner": owner, "slot": slots}).drop_duplicates())
-            owner, slots = pd.concat(found).to_numpy().T
+                found.append(_distinct_pairs(owner, slots))
+            owner, slots = _distinct_pairs(*np.hstack(found))
             return pa.ListArray.from_arrays(owner.searchsorted(np.arange(len(texts) + 1)), slots)
 
         return map_texts(missing, "array<bigint>", _CHUNK_BYTES)
@@ -133,7 +119,15 @@ class CorpusOdds:
 
 def distinct_odds(listed: pa.Table) -> OddsTable:
     """The table of joined rows, among which a slot may come several times."""
-    return OddsTable(listed.take(np.unique(listed["slot"], return_index=True)[1]))
+    return OddsTable(listed.take(_one_of_each(listed["slot"].to_numpy())))
+
+
+def listed_odds(lists: pa.Array) -> OddsTable:
+    """The table of all the slots in some lists from :meth:`CorpusOdds.with_rare`."""
+    records = arrays.flatten(lists.drop_null())[0].view(_RECORD)
+    records = records.take(_one_of_each(records["slot"]))
+    odds = as_binary(records["odds"].copy(), np.arange(len(records) + 1))
+    return OddsTable(pa.table({"slot": records["slot"].copy(), "odds": odds}))
 
 
 def count_ngrams(docs: DataFrame, contexts: Contexts) -> DataFrame:
@@ -144,39 +138,43 @@ def count_ngrams(docs: DataFrame, contexts: Contexts) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         held = nothing = [(np.empty(0, np.int64), np.empty(0, np.int64))] * N_MATCHES
-        for windows, matches in _matched(text for batch in batches for text in batch["text"]):
-            ngrams = contexts.ngrams(windows).view(np.int64)
-            held = [_counted(*own, ngrams[matches == match]) for match, own in enumerate(held)]
+        for by_match in _by_match((text for batch in batches for text in batch["text"]), contexts):
+            held = [_counted(*own, np.concatenate(more)) for own, more in zip(held, by_match)]
             if sum(len(counts) for _, counts in held) >= _HELD_NGRAMS:
-                yield from rows(held)
+                yield rows(held)
                 held = nothing
-        yield from rows(held)
+        yield rows(held)
 
-    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> Batches:
-        for match, (ngrams, counts) in enumerate(held):
-            matches = np.full(len(ngrams), match, np.int8)
-            yield pa.record_batch({"ngram": ngrams, "match": matches, "n": counts})
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ngrams, counts = map(np.concatenate, zip(*held))
+        matches = np.arange(N_MATCHES, dtype=np.int8).repeat([len(own) for own, _ in held])
+        return pa.record_batch({"ngram": ngrams, "match": matches, "n": counts})
 
-    texts = docs.select(whole_text().alias("text"))
-    ngrams = texts.mapInArrow(count, "ngram bigint, match tinyint, n bigint")
-    return materialize_as_table(ngrams.groupBy("ngram", "match").agg(F.sum("n").alias("n")))
+    def context(counts: pa.RecordBatch) -> np.ndarray:
+        return counts["ngram"].to_numpy().view(np.uint64) << 8 >> 8
+
+    texts, keys = docs.select(whole_text().alias("text")), {"ngram": "bigint", "match": "tinyint"}
+    return materialize_as_table(sum_counts(texts, count, keys, context))
 
 
 def count_contexts(ngrams: DataFrame, contexts: Contexts, max_frequent: int) -> list[CorpusOdds]:
     """The odds for new texts, and for the counted ``ngrams`` with each bit's own count left out."""
     table = materialize_as_table(_slot_odds(ngrams, contexts))
-    octave = F.length(F.bin("n"))
+    grade = frequency_grade()
     n_slots, highest_rare = 0, 0
-    for number, n_more in sorted(table.groupBy(octave).count().collect(), reverse=True):
+    for number, n_more in sorted(table.groupBy(grade).count().collect(), reverse=True):
         if (n_slots := n_slots + n_more) > max_frequent:
             highest_rare = max(highest_rare, number)
 
     def split(column: str) -> CorpusOdds:
         frequent, rare = (
             table.where(side).select("slot", F.col(column).alias("odds"))
-            for side in (octave > highest_rare, octave <= highest_rare)
+            for side in (grade > highest_rare, grade <= highest_rare)
         )
-        return CorpusOdds(contexts, OddsTable(frequent.toArrow()), rare if highest_rare else None)
+        # Sorting puts the short contexts, which are looked up most, close together.
+        at_hand = OddsTable(frequent.toArrow().sort_by("slot"))
+        rare = hashed_if_small(rare, (n_slots - len(at_hand.rows)) * _RARE_ROW_BYTES)
+        return CorpusOdds(contexts, at_hand, rare if highest_rare else None)
 
     return [split("odds"), split("unseen_odds")]
 
@@ -189,11 +187,12 @@ def _slot_odds(ngrams: DataFrame, contexts: Contexts) -> DataFrame:
     """
 
     def spread(batches: Batches) -> Batches:
-        for batch in batches:
-            ngrams = batch["ngram"].to_numpy().view(np.uint64)
-            followers = {"nibble": nibbles(ngrams), "n": batch["n"].to_numpy().repeat(2)}
+        for lot in map(pa.concat_batches, batched(batches, _SPREAD_BATCHES)):
+            ngrams = lot["ngram"].to_numpy().view(np.uint64)
+            followers = {"nibble": nibbles(ngrams), "n": lot["n"].to_numpy().repeat(2)}
             for slots in contexts.slots(ngrams):
-                yield pa.record_batch({"slot": slots} | followers)
+                cells = pa.table({"slot": slots} | followers)
+                yield from summed([cells], ["slot", "nibble"]).to_batches()
 
     def convert(batches: Batches) -> Batches:
         for batch in batches:
@@ -219,6 +218,57 @@ def _counted(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
+def _listed(batches: Batches) -> Batches:
+    """The records of each ``key``, from rows that are sorted by it."""
+
+    def rows(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        found = pa.concat_batches(held)
+        keys, records = found["key"].to_numpy(), np.empty(len(found), _RECORD)
+        records["slot"] = found["slot"]
+        records["odds"] = arrays.flatten(found["odds"])[0].view(_RECORD["odds"])
+        offsets = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+        return pa.record_batch({"key": keys[offsets[:-1]], "records": as_binary(records, offsets)})
+
+    # A batch's last key may go on in the next batch.
+    held = []
+    for batch in filter(len, batches):
+        keys = batch["key"].to_numpy()
+        if last := int(keys.searchsorted(keys[-1])):
+            yield rows([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield rows(held)
+
+
+def _one_of_each(slots: np.ndarray) -> np.ndarray:
+    """A position of each distinct slot."""
+    order = slots.argsort()
+    return order[np.diff(slots[order], prepend=0) != 0]
+
+
+def _distinct_pairs(owner: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """A row of owners, ascending, and a row of their slots, with no pair twice."""
+    places, distinct = pd.factorize(slots)
+    cells = np.sort(owner << 32 | places)
+    cells = cells[np.diff(cells, prepend=-1) != 0]
+    return np.stack([cells >> 32, distinct.take(cells & 0xFFFFFFFF)])
+
+
+def _by_match(texts: Iterable[pa.Scalar], contexts: Contexts) -> Iterator[list[tuple]]:
+    """For a bounded number of bytes at a time, the arrays of the n-grams that have each match."""
+    held, n_held = [], 0
+    for windows, matches in _matched(texts):
+        order = matches.argsort(kind="stable")
+        cuts = matches.searchsorted(np.arange(1, N_MATCHES, dtype=np.int8), sorter=order)
+        held.append(np.split(contexts.ngrams(windows).view(np.int64).take(order), cuts))
+        if (n_held := n_held + len(windows)) >= _SORTED_BYTES:
+            yield list(zip(*held))
+            held, n_held = [], 0
+    if held:
+        yield list(zip(*held))
+
+
 def _matched(texts: Iterable[pa.Scalar]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The windows of each lot, and the match of each with the past of its own text."""
     current, repeats = 0, Repeats()
@@ -239,7 +289,7 @@ def _lots(texts: Iterable[pa.Scalar]) -> Iterator[tuple[list[int], np.ndarray, n
             numbers.append(number)
             held.append(windows)
             offsets.append(offsets[-1] + len(windows))
-            if offsets[-1] >= _CHUNK_BYTES:
+            if offsets[-1] >= _LOT_BYTES:
                 yield numbers, np.array(offsets), np.concatenate(held)
                 numbers, held, offsets = [], [], [0]
     if held:

@@ -20,6 +20,7 @@ from auditloom.llm.bit_predictors import Contexts, match_votes, stretches
 from auditloom.llm.context_counts import CorpusOdds, count_contexts, count_ngrams, distinct_odds
 from auditloom.llm.documents import spare_name, whole_text, with_fields
 from auditloom.llm.mixer import Coder, Mixer
+from auditloom.llm.text_reader import TextReader
 from auditloom.workspace import releasing_shuffles
 
 _NGRAMS_PER_LOT = 1 << 16
@@ -52,11 +53,11 @@ class ContextMixingModel:
 
     def with_scores(self, docs: DataFrame, name: str) -> DataFrame:
         """The same as a new struct ``name``, which can share a Python worker with other columns."""
-        coder, read = self.coder, self.odds.reader()
+        reader = TextReader(self.odds.contexts, self.odds.frequent, self.mixer)
 
         @F.arrow_udf("score double, bits_per_byte double")
         def measure(texts: pa.Array, rare: pa.Array) -> pa.Array:
-            bits = np.array([coder.bits(text) for text in read(texts, rare)])
+            bits = reader.bits(texts, rare)
             n_bytes = np.diff(arrays.flatten(texts)[1]) + 1
             return arrays.struct_of(score=-bits * math.log10(2), bits_per_byte=bits / n_bytes)
 

@@ -11,15 +11,29 @@ from typing import NamedTuple
 
 import numpy as np
 
-from auditloom.llm.bit_predictors import NIBBLES, ODDS_SCALE, Contexts, Prediction, Repeats
+from auditloom.llm.bit_predictors import (
+    N_MATCHES,
+    NIBBLES,
+    ODDS_SCALE,
+    Contexts,
+    Prediction,
+    Repeats,
+    match_votes,
+)
+
+# The logits of eight bits, which are moved about as one item.
+BYTE_LOGITS = np.dtype("V32")
 
 # The bits of a stretch after which the second layer adapts: soon at first, when it knows least.
 _FIRST_UPDATES = (0, 512, 1_536, 3_584)
 _BITS_PER_UPDATE = 2_048
 _TABLE_RATE, _MAX_TABLE_STEP = 0.002, 0.2
 _REPEAT_RATE, _MAX_REPEAT_STEP = 0.015, 1.0
+_VOTES = match_votes(np.arange(N_MATCHES)).astype(np.float32).view(BYTE_LOGITS)
 
 _NEWTON_STEPS, _MAX_NEWTON_STEP, _SETTLED_STEP = 30, 0.5, 0.002
+# A step sums over runs of bits that fit a processor's cache.
+_BITS_PER_RUN = 1 << 13
 # How firmly a value keeps to its untrained one, which matters only where bits are few.
 _PRIOR_PRECISION = 10.0
 
@@ -29,6 +43,8 @@ _LEVEL_OFFSETS = (np.arange(8, dtype=np.uint8) * _LEVELS).view(np.uint64)
 _MAX_LOGIT = _LEVELS / 2 - 0.01
 _STEPS_PER_LOGIT = 32
 _MAX_STEPS = int(_MAX_LOGIT * _STEPS_PER_LOGIT)
+# The lookup tables repeat their ends this often, so that logits seldom need clipping.
+_SPARE_STEPS = 8_192
 
 
 class Mixer(NamedTuple):
@@ -46,14 +62,18 @@ class Mixer(NamedTuple):
         trust = [1.0] * contexts.n_orders + [0.4]
         return cls(*map(np.float32, (weights, trust, np.ones(8 * _LEVELS))))
 
+    def weighted(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """A row of weighted logits for each table."""
+        logits = (self.weights / ODDS_SCALE).take(gates, axis=1).reshape(inputs.shape)
+        return np.multiply(logits, inputs, out=logits)
+
+    def by_byte(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """The same as a row for each byte, with one item of :data:`BYTE_LOGITS` for each table."""
+        return self.weighted(inputs, gates).view(BYTE_LOGITS).T
+
     def sources(self, inputs: np.ndarray, gates: np.ndarray, votes: np.ndarray) -> np.ndarray:
         """A row of weighted logits for each table, and then the row of repeat votes."""
-        sources = np.empty((len(inputs) + 1, len(votes)), np.float32)
-        by_nibble = sources[:-1].reshape(len(inputs), -1, 4)
-        (self.weights / ODDS_SCALE).take(gates, axis=1, out=by_nibble, mode="wrap")
-        sources[:-1] *= inputs
-        sources[-1] = votes
-        return sources
+        return np.vstack([self.weighted(inputs, gates), votes])
 
     def evidence(self, predicted: Prediction, votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Fit each stage in turn to some bytes, each of which came ``counts`` times.
@@ -87,6 +107,17 @@ class Mixer(NamedTuple):
         return weights, self.trust[None], self.corrections[:, None]
 
 
+class Turn(NamedTuple):
+    """The next stretch of each text that has one left, from the longest text to the shortest.
+
+    ``logits`` are laid out as by :meth:`Mixer.by_byte`. Each window has its row in them.
+    """
+
+    logits: np.ndarray
+    windows: list[np.ndarray]
+    rows: list[np.ndarray]
+
+
 class Coder:
     """Measures texts with a fitted mixer, looking up each bit's error and cost by its logit.
 
@@ -101,26 +132,65 @@ class Coder:
         limits = [_MAX_TABLE_STEP] * n_tables + [_MAX_REPEAT_STEP]
         self._limits = _STEPS_PER_LOGIT * np.float32(limits)
         logits = np.arange(-_MAX_STEPS, _MAX_STEPS + 1, dtype=np.float32) / _STEPS_PER_LOGIT
-        self._missed = _missed(logits)
         by_place = logits.repeat(8)
         corrected = by_place * mixer.corrections.take(_levels(by_place))
-        self._costs = np.logaddexp(0, -corrected) / math.log(2)
+        costs = (np.logaddexp(0, -corrected) / math.log(2)).reshape(-1, 8).T
+        # Both tables have a run of all the steps for each bit of a byte.
+        self._missed, self._costs = (
+            np.pad(by_bit, ((0, 0), (_SPARE_STEPS, _SPARE_STEPS)), "edge").ravel()
+            for by_bit in (np.tile(_missed(logits), (8, 1)), costs)
+        )
+        self._firsts = np.arange(_BITS_PER_UPDATE) % 8 * (len(self._costs) // 8) + _SPARE_STEPS
+        self._largest = np.append(np.abs(mixer.weights).max(axis=(1, 2)) * 128 / ODDS_SCALE, 1)
 
     def bits(self, text: Iterable[Prediction]) -> float:
         """The code length of a text's stretches. Trust follows the gradient of the bits so far."""
-        trust, total = _STEPS_PER_LOGIT * self._mixer.trust, 0.0
-        lowest, highest = -self._limits, self._limits
-        for stretch in _with_votes(text):
-            sources = self._mixer.sources(*stretch)
-            steps = np.empty(sources.shape[1], np.int32)
-            for block in _blocks(len(steps)):
-                own = sources[:, block]
-                steps[block] = trust @ own + (_MAX_STEPS + 0.5)
-                slopes = own @ self._missed.take(steps[block], mode="clip")
-                trust += np.minimum(np.maximum(self._rates * slopes, lowest), highest)
-            cells = steps.clip(0, 2 * _MAX_STEPS) << 3 | np.arange(len(steps), dtype=np.int32) & 7
-            total += float(self._costs.take(cells, mode="clip").sum())
-        return total
+        turns = (
+            Turn(self._mixer.by_byte(inputs, gates).copy(), [windows], [np.arange(len(windows))])
+            for windows, inputs, gates in text
+        )
+        return float(self.bits_of_each(1, turns)[0])
+
+    def bits_of_each(self, n_texts: int, turns: Iterable[Turn]) -> np.ndarray:
+        """The :meth:`bits` of texts that are read side by side, in far fewer array calls."""
+        trust = np.tile(_STEPS_PER_LOGIT * self._mixer.trust, (n_texts, 1))
+        repeats, totals = [Repeats() for _ in range(n_texts)], np.zeros(n_texts)
+        for turn in turns:
+            totals[: len(turn.rows)] += self._read(turn, repeats, trust)
+        return totals
+
+    def _read(self, turn: Turn, repeats: list[Repeats], trust: np.ndarray) -> list[float]:
+        """The code length of each stretch. Its text's row of ``trust`` adapts on the way."""
+        lengths = [len(windows) for windows in turn.windows]
+        # Padding follows only the end of a text, where it is not charged and trust is not needed.
+        rows = np.zeros((n_open := len(lengths), lengths[0]), np.intp)
+        matches = np.zeros(rows.shape, np.int8)
+        for text, length in enumerate(lengths):
+            rows[text, :length] = turn.rows[text]
+            matches[text, :length] = repeats[text].matches(turn.windows[text])
+        costs = np.empty((n_open, 8 * lengths[0]), np.float32)
+        for block in _blocks(costs.shape[1]):
+            while 8 * lengths[n_open - 1] <= block.start:
+                n_open -= 1
+            own = slice(n_open), slice(block.start // 8, block.stop // 8)
+            sources = np.empty((trust.shape[1], *rows[own].shape), BYTE_LOGITS)
+            sources[:-1] = turn.logits.take(rows[own], axis=0, mode="clip").transpose(2, 0, 1)
+            _VOTES.take(matches[own], out=sources[-1], mode="clip")
+            by_text = sources.view(np.float32).swapaxes(0, 1)
+            costs[:n_open, block] = self._mix(by_text, trust[:n_open])
+        return [float(own[: 8 * length].sum()) for own, length in zip(costs, lengths)]
+
+    def _mix(self, sources: np.ndarray, trust: np.ndarray) -> np.ndarray:
+        """The cost of each bit in one block of every text, after which ``trust`` is updated."""
+        logits, n_bits = (trust[:, None] @ sources)[:, 0], sources.shape[2]
+        logits += _MAX_STEPS + 0.5
+        if (np.abs(trust) @ self._largest).max() > _SPARE_STEPS:
+            logits = logits.clip(0, 2 * _MAX_STEPS)
+        cells = logits.astype(np.intp)
+        cells += self._firsts[:n_bits]
+        slopes = (sources @ self._missed.take(cells, mode="clip")[..., None])[..., 0]
+        trust += np.minimum(np.maximum(self._rates * slopes, -self._limits), self._limits)
+        return self._costs.take(cells, mode="clip")
 
 
 def _regress_groups(
@@ -128,21 +198,25 @@ def _regress_groups(
 ) -> np.ndarray:
     """The equations of a separate regression for each group of bits."""
     order = groups.astype(np.uint16).argsort(kind="stable")
-    members = np.split(order, np.bincount(groups, minlength=len(priors)).cumsum()[:-1])
-    fits = (_regress(prior, inputs[:, own], counts[own]) for prior, own in zip(priors, members))
-    return np.stack(list(fits))
+    cuts = np.bincount(groups, minlength=len(priors)).cumsum()[:-1]
+    members = (np.split(each.take(order, axis=-1), cuts, axis=-1) for each in (inputs, counts))
+    return np.stack(list(map(_regress, priors, *members)))
 
 
 def _regress(prior: np.ndarray, inputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The normal equations of a logistic regression on counted bits, right-hand side last."""
-    inputs = np.ascontiguousarray(inputs, np.float64)
+    cuts = starmap(slice, pairwise((*range(0, len(counts), _BITS_PER_RUN), len(counts))))
+    runs = [(np.ascontiguousarray(inputs[:, cut], np.float64), counts[cut]) for cut in cuts]
     # Newton's steps start from even odds, where the likelihood curves most and they are short.
     values, ridge = np.zeros(len(prior)), _PRIOR_PRECISION * np.eye(len(prior))
     for _ in range(_NEWTON_STEPS):
-        missed = _missed(values @ inputs)
-        errors = counts * missed
-        curvature = (inputs * (errors * (1 - missed))) @ inputs.T + ridge
-        step = np.linalg.solve(curvature, inputs @ errors + ridge @ (prior - values))
+        curvature, slope = ridge.copy(), ridge @ (prior - values)
+        for own, weights in runs:
+            missed = _missed(values @ own)
+            errors = weights * missed
+            curvature += (own * (errors * (1 - missed))) @ own.T
+            slope += own @ errors
+        step = np.linalg.solve(curvature, slope)
         length = np.abs(step).max()
         values += step / max(length / _MAX_NEWTON_STEP, 1)
         if length < _SETTLED_STEP:
@@ -156,12 +230,6 @@ def _solve(equations: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
     return np.ascontiguousarray(solved.T, np.float32).reshape(shape)
 
 
-def _with_votes(text: Iterable[Prediction]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The inputs, gates and repeat votes of each stretch of one text."""
-    repeats = Repeats()
-    return ((inputs, gates, repeats.votes(windows)) for windows, inputs, gates in text)
-
-
 def _blocks(n_bits: int) -> Iterator[slice]:
     """The runs of a stretch's bits between two updates."""
     first = (start for start in _FIRST_UPDATES if start < n_bits)

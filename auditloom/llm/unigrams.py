@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm import arrays
+from auditloom.llm.counting import frequency_grade, hashed_if_small, sum_counts
 from auditloom.llm.documents import map_texts, whole_text
-from auditloom.workspace import materialize, releasing_shuffles
+from auditloom.workspace import materialize, materialize_as_table, releasing_shuffles
 
 _WORD_BYTES = bytes(byte not in arrays.WHITE_SPACE for byte in range(256))
 # The token that ends every text. No word is empty.
 _END = b""
 _ADDED_COUNT = 0.5
 _MAX_FREQUENT_BYTES = 64
+# What a token takes in a join besides its spelling.
+_ROW_BYTES = 96
 _CHUNK_BYTES = 8 << 20
 
 
@@ -34,22 +37,23 @@ class UnigramModel:
 
     def __init__(self, docs: DataFrame, max_frequent: int = 400_000):
         texts = docs.select(whole_text().alias("text"))
-        counts = texts.mapInArrow(_count_tokens, "token binary, n bigint").groupBy("token")
-        octave = F.length(F.bin("n"))
+        counts = sum_counts(texts, _count_tokens, {"token": "binary"}, _token_hashes)
+        grade = frequency_grade()
         with releasing_shuffles(docs.sparkSession):
-            counts = materialize(counts.agg(F.sum("n").alias("n")))
-            octaves = counts.groupBy(octave).agg(F.count("*"), F.sum("n")).collect()
+            counts = materialize_as_table(counts)
+            size = F.sum(F.length("token") + _ROW_BYTES).alias("size")
+            grades = counts.groupBy(grade).agg(F.count("*"), F.sum("n"), size).collect()
 
         self.n_tokens, self.n_distinct, highest_rare = 0, 0, 0
-        for number, n_distinct, n_tokens in sorted(octaves, reverse=True):
+        for number, n_distinct, n_tokens, _ in sorted(grades, reverse=True):
             self.n_tokens += n_tokens
             self.n_distinct += n_distinct
             if self.n_distinct > max_frequent:
                 highest_rare = max(highest_rare, number)
-        is_frequent = (octave > highest_rare) & (F.length("token") <= _MAX_FREQUENT_BYTES)
+        is_frequent = (grade > highest_rare) & (F.length("token") <= _MAX_FREQUENT_BYTES)
         is_frequent |= F.col("token") == _END
         self._frequent = counts.where(is_frequent).toArrow().combine_chunks()
-        self._rare = counts.where(~is_frequent)
+        self._rare = hashed_if_small(counts.where(~is_frequent), sum(row.size for row in grades))
 
     def score(self, docs: DataFrame, *carried: str) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``carried``.
@@ -85,8 +89,10 @@ class UnigramModel:
         def look_up(texts: pa.Array) -> pa.Array:
             words = _words(texts)
             tokens = _with_end(words.spellings)
-            places = pc.index_in(tokens, frequent["token"])
-            counts = frequent["n"].take(places).fill_null(0).to_numpy()
+            # Hashing the few tokens at hand is quicker than hashing all the frequent ones.
+            places = pc.index_in(frequent["token"], tokens).fill_null(-1).to_numpy()
+            counts = np.zeros(len(tokens), np.int64)
+            counts[places[places >= 0]] = frequent["n"].to_numpy()[places >= 0]
             gains, owner = np.log10(counts / _ADDED_COUNT + 1), arrays.owners(words.text_offsets)
             missed = np.flatnonzero((counts == 0)[words.ids])
             cells, repeats = np.unique_counts(owner[missed] * len(tokens) + words.ids[missed])
@@ -114,6 +120,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": _with_end(words.spellings), "n": counts})
 
 
+def _token_hashes(counts: pa.RecordBatch) -> np.ndarray:
+    return arrays.hash_values(counts["token"])
+
+
 def _words(texts: pa.Array) -> arrays.Words:
     return arrays.split_words(pc.ascii_lower(texts), _WORD_BYTES)
 

@@ -5,6 +5,7 @@ import random
 import time
 import zlib
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -156,6 +157,22 @@ def test_joined_contexts_score_like_copied_ones(spark, no_broadcasts, small_site
     assert_same_rows(*scores)
 
 
+def test_a_task_predicts_each_ngram_about_once(spark, model):
+    n_predicted = spark.sparkContext.accumulator(0)
+
+    class Counted(Contexts):
+        def predict(self, frequent, rare, windows):
+            n_predicted.add(len(windows))
+            return super().predict(frequent, rare, windows)
+
+    # Rotations of one random passage, made up for the test.
+    passage = "".join(random.Random(9).choices("abcdefghijklmnop", k=5_000))
+    docs = documents(spark, [(cut, passage[cut:] + passage[:cut]) for cut in range(10)] * 100)
+    counted = ContextMixingModel(replace(model.odds, contexts=Counted()), model.mixer)
+    assert len(counted.score(docs.coalesce(1)).select("score").collect()) == 1_000
+    assert 0.9 * len(passage) < n_predicted.value < 1.1 * len(passage)
+
+
 def test_finished_steps_leave_no_shuffle_files(spark, no_broadcasts):
     def shuffle_files():
         folders = spark._jsc.env().blockManager().getLocalDiskDirs()
