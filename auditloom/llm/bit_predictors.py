@@ -22,8 +22,8 @@ ODDS_SCALE = 16
 _BOUNDARY = b"\xff"
 _HISTORY_BYTES = 7
 # Texts are worked through in stretches, to keep the arrays small. A position fits in 16 bits.
-_STRETCH_BYTES = 1 << 15
-_POSITIONS = np.arange(_STRETCH_BYTES, dtype=np.uint64)
+STRETCH_BYTES = 1 << 15
+_POSITIONS = np.arange(STRETCH_BYTES, dtype=np.uint64)
 _REPEAT_ORDER = 6
 _REPEAT_CONTEXT = np.uint64((1 << 64) - (1 << 64 - 8 * _REPEAT_ORDER))
 _ADDED_COUNT = 0.4
@@ -43,8 +43,8 @@ def stretches(text: bytes) -> Iterator[np.ndarray]:
     """Each byte of a text, and its end, as the top byte of a word that has its history below."""
     padded = _BOUNDARY * _HISTORY_BYTES + text + _BOUNDARY
     windows = np.ndarray(len(text) + 1, "<u8", padded, strides=(1,))
-    for start in range(0, len(windows), _STRETCH_BYTES):
-        yield windows[start : start + _STRETCH_BYTES].copy()
+    for start in range(0, len(windows), STRETCH_BYTES):
+        yield windows[start : start + STRETCH_BYTES].copy()
 
 
 class Repeats:
@@ -175,10 +175,10 @@ class OddsTable:
     @cached_property
     def _cells(self) -> np.ndarray:
         """For each nibble, a cell for every row and then an even one."""
-        odds = flatten(self.rows["odds"].combine_chunks())[0].reshape(-1, BRANCHES)
-        cells = np.zeros((NIBBLES, len(odds) + 1), np.uint32)
-        for start in range(0, len(odds), _ROWS_AT_ONCE):
-            branches = odds[start : start + _ROWS_AT_ONCE].T.astype(np.uint32, order="C")
+        cells = np.zeros((NIBBLES, len(self.rows) + 1), np.uint32)
+        for start in range(0, len(self.rows), _ROWS_AT_ONCE):
+            odds = flatten(self.rows["odds"].slice(start, _ROWS_AT_ONCE).combine_chunks())[0]
+            branches = odds.reshape(-1, BRANCHES).T.astype(np.uint32, order="C")
             packed = branches[:2]
             for bit in range(1, 4):
                 own = branches[(2 << bit) - 2 : (4 << bit) - 2]

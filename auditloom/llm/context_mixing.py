@@ -19,6 +19,7 @@ from auditloom.llm import arrays
 from auditloom.llm.bit_predictors import Contexts, match_votes, stretches
 from auditloom.llm.context_counts import CorpusOdds, count_contexts, count_ngrams, distinct_odds
 from auditloom.llm.documents import spare_name, whole_text, with_fields
+from auditloom.llm.memory import release_freed_memory
 from auditloom.llm.mixer import Coder, Mixer
 from auditloom.llm.text_reader import TextReader
 from auditloom.workspace import releasing_shuffles
@@ -57,7 +58,9 @@ class ContextMixingModel:
 
         @F.arrow_udf("score double, bits_per_byte double")
         def measure(texts: pa.Array, rare: pa.Array) -> pa.Array:
+            release_freed_memory()
             bits = reader.bits(texts, rare)
+            release_freed_memory()
             n_bytes = np.diff(arrays.flatten(texts)[1]) + 1
             return arrays.struct_of(score=-bits * math.log10(2), bits_per_byte=bits / n_bytes)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditloom.llm.arrays import MIXER, flatten
+from auditloom.llm.memory import release_freed_memory
 from auditloom.session import max_broadcast_bytes, shuffle_width
 
 Batches = Iterator[pa.RecordBatch]
@@ -35,6 +36,7 @@ def sum_counts(
     n_buckets = _BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)
 
     def deal(batches: Batches) -> Batches:
+        release_freed_memory()
         for counts in filter(len, count(batches)):
             buckets = (hashes(counts) * MIXER >> 32) * n_buckets >> 32
             order = buckets.astype(np.min_scalar_type(n_buckets)).argsort(kind="stable")
@@ -43,6 +45,7 @@ def sum_counts(
             offsets = np.append(0, sizes[used].cumsum())
             lists = {name: _packed(counts[name], kind, offsets) for name, kind in columns.items()}
             yield pa.record_batch({"bucket": used} | lists)
+        release_freed_memory()
 
     def unpacked(batch: pa.RecordBatch) -> pa.Table:
         return pa.table({name: _unpacked(batch[name], kind) for name, kind in columns.items()})

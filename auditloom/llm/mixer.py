@@ -67,9 +67,11 @@ class Mixer(NamedTuple):
         logits = (self.weights / ODDS_SCALE).take(gates, axis=1).reshape(inputs.shape)
         return np.multiply(logits, inputs, out=logits)
 
-    def by_byte(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """The same as a row for each byte, with one item of :data:`BYTE_LOGITS` for each table."""
-        return self.weighted(inputs, gates).view(BYTE_LOGITS).T
+    def byte_weights(self) -> np.ndarray:
+        """For each table, the weights of eight bits under each gate from :func:`by_byte`."""
+        weights = self.weights / ODDS_SCALE
+        halves = np.broadcast_arrays(weights[:, :: NIBBLES + 1, None], weights[:, None])
+        return np.concatenate(halves, axis=3).reshape(len(weights), -1).view(BYTE_LOGITS)
 
     def sources(self, inputs: np.ndarray, gates: np.ndarray, votes: np.ndarray) -> np.ndarray:
         """A row of weighted logits for each table, and then the row of repeat votes."""
@@ -110,10 +112,11 @@ class Mixer(NamedTuple):
 class Turn(NamedTuple):
     """The next stretch of each text that has one left, from the longest text to the shortest.
 
-    ``logits`` are laid out as by :meth:`Mixer.by_byte`. Each window has its row in them.
+    ``inputs`` and ``gates`` are laid out as by :func:`by_byte`. Each window has its row in them.
     """
 
-    logits: np.ndarray
+    inputs: np.ndarray
+    gates: np.ndarray
     windows: list[np.ndarray]
     rows: list[np.ndarray]
 
@@ -126,7 +129,7 @@ class Coder:
     """
 
     def __init__(self, mixer: Mixer):
-        self._mixer, n_tables = mixer, len(mixer.weights)
+        self._mixer, self._weights, n_tables = mixer, mixer.byte_weights(), len(mixer.weights)
         # Trust is kept in steps, so that mixing gives each logit's place in the lookup tables.
         self._rates = _STEPS_PER_LOGIT * np.float32([_TABLE_RATE] * n_tables + [_REPEAT_RATE])
         limits = [_MAX_TABLE_STEP] * n_tables + [_MAX_REPEAT_STEP]
@@ -145,10 +148,7 @@ class Coder:
 
     def bits(self, text: Iterable[Prediction]) -> float:
         """The code length of a text's stretches. Trust follows the gradient of the bits so far."""
-        turns = (
-            Turn(self._mixer.by_byte(inputs, gates).copy(), [windows], [np.arange(len(windows))])
-            for windows, inputs, gates in text
-        )
+        turns = (Turn(*by_byte(own), [own.windows], [np.arange(len(own.windows))]) for own in text)
         return float(self.bits_of_each(1, turns)[0])
 
     def bits_of_each(self, n_texts: int, turns: Iterable[Turn]) -> np.ndarray:
@@ -173,13 +173,22 @@ class Coder:
             while 8 * lengths[n_open - 1] <= block.start:
                 n_open -= 1
             own = slice(n_open), slice(block.start // 8, block.stop // 8)
-            sources = np.empty((trust.shape[1], *rows[own].shape), BYTE_LOGITS)
-            sources[:-1] = turn.logits.take(rows[own], axis=0, mode="clip").transpose(2, 0, 1)
-            _VOTES.take(matches[own], out=sources[-1], mode="clip")
-            by_text = sources.view(np.float32).swapaxes(0, 1)
-            costs[:n_open, block] = self._mix(by_text, trust[:n_open])
+            sources = self._sources(turn, rows[own].copy(), matches[own])
+            costs[:n_open, block] = self._mix(sources, trust[:n_open])
         return [float(own[: 8 * length].sum()) for own, length in zip(costs, lengths)]
 
+    def _sources(self, turn: Turn, rows: np.ndarray, matches: np.ndarray) -> np.ndarray:
+        """The :meth:`Mixer.sources` of one block of every text."""
+        sources = np.empty((len(self._weights) + 1, *rows.shape), BYTE_LOGITS)
+        inputs = turn.inputs.take(rows, axis=0, mode="clip").transpose(2, 0, 1).copy().view(np.int8)
+        gates, logits = turn.gates.take(rows).astype(np.intp), sources.view(np.float32)
+        # One table's logits fit a processor's cache.
+        for table, weights in enumerate(self._weights):
+            weights.take(gates, out=sources[table], mode="clip")
+            logits[table] *= inputs[table].astype(np.float32)
+        _VOTES.take(matches, out=sources[-1], mode="clip")
+        return logits.swapaxes(0, 1)
+
     def _mix(self, sources: np.ndarray, trust: np.ndarray) -> np.ndarray:
         """The cost of each bit in one block of every text, after which ``trust`` is updated."""
         logits, n_bits = (trust[:, None] @ sources)[:, 0], sources.shape[2]
@@ -193,6 +202,13 @@ class Coder:
         return self._costs.take(cells, mode="clip")
 
 
+def by_byte(predicted: Prediction) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, a word of eight log odds from every table, and one gate for both nibbles."""
+    _, inputs, gates = predicted
+    both = gates[::2].astype(np.uint16) * (len(inputs) + 1) + gates[1::2]
+    return inputs.view(np.int64).T.copy(), both
+
+
 def _regress_groups(
     priors: np.ndarray, inputs: np.ndarray, groups: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:

@@ -2,18 +2,21 @@
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from auditloom.llm import arrays
-from auditloom.llm.bit_predictors import Contexts, OddsTable, stretches
+from auditloom.llm.bit_predictors import STRETCH_BYTES, Contexts, OddsTable, stretches
 from auditloom.llm.context_counts import listed_odds
-from auditloom.llm.mixer import BYTE_LOGITS, Coder, Mixer, Turn
+from auditloom.llm.mixer import Coder, Mixer, Turn, by_byte
 
 _CHUNK_BYTES = 8 << 20
+# Lists of rare slots can be far longer than their texts, and their lookup table is larger again.
+_LISTED_BYTES = 4 << 20
 _TEXTS_SIDE_BY_SIDE = 24
+_TURN_BYTES = 8 * STRETCH_BYTES
 _NGRAMS_AT_ONCE = 1 << 16
 # There must be a row for every byte of one turn.
 _ROWS = 1 << 20
@@ -24,25 +27,27 @@ _IN_USE = 1 << _INDEX_BITS - 1
 
 
 class TextReader:
-    """Measures texts, predicting and weighting each n-gram once for all the bytes that have it.
+    """Measures texts, predicting each n-gram once for all the bytes that have it.
+
+    Predictions are kept as bytes and weighted when used, since floats take four times the memory.
 
     An entry's place in the index and its tag together spell the n-gram, so none is taken for
     another. One that was pushed out, or dropped when the rows ran out, is simply predicted again.
     """
 
     def __init__(self, contexts: Contexts, frequent: OddsTable, mixer: Mixer):
-        self._contexts, self._frequent, self._mixer = contexts, frequent, mixer
+        self._contexts, self._frequent = contexts, frequent
         self._coder, self._n_rows = Coder(mixer), 0
 
     def bits(self, texts: pa.Array, joined: pa.Array) -> np.ndarray:
         """The code length of each text, given its list from :meth:`CorpusOdds.with_rare`."""
         bits = np.empty(len(texts))
-        for chunk in arrays.chunks(texts, _CHUNK_BYTES):
+        for chunk in _chunks(texts, joined):
             rare = listed_odds(joined[chunk])
             coded = texts[chunk].dictionary_encode()
             distinct = arrays.as_bytes(coded.dictionary)
-            found, order = np.empty(len(distinct)), np.argsort([-len(text) for text in distinct])
-            for group in map(list, batched(order, _TEXTS_SIDE_BY_SIDE)):
+            found = np.empty(len(distinct))
+            for group in _side_by_side(distinct):
                 turns = self._turns(distinct[group], rare)
                 found[group] = self._coder.bits_of_each(len(group), turns)
             bits[chunk] = found.take(coded.indices)
@@ -53,10 +58,11 @@ class TextReader:
         while windows := [own for each in unread if (own := next(each, None)) is not None]:
             rows = self._rows(self._contexts.ngrams(np.concatenate(windows)), rare)
             offsets = arrays.offsets_of([len(own) for own in windows])
-            yield Turn(self._logits, windows, [rows[start:end] for start, end in pairwise(offsets)])
+            by_text = [rows[start:end] for start, end in pairwise(offsets)]
+            yield Turn(self._inputs, self._gates, windows, by_text)
 
     def _rows(self, ngrams: np.ndarray, rare: OddsTable) -> np.ndarray:
-        """The row of each n-gram's logits. If the rows run out, all are freed for a new start."""
+        """The row of each n-gram's odds. If the rows run out, all are freed for a new start."""
         found = []
         for lot in np.array_split(ngrams, max(len(ngrams) // _NGRAMS_AT_ONCE, 1)):
             places, tags = _places_and_tags(lot)
@@ -73,8 +79,8 @@ class TextReader:
     def _add(self, ngrams: np.ndarray, rare: OddsTable) -> np.ndarray:
         """Predict the n-grams into the next free rows, and return those."""
         first, self._n_rows = self._n_rows, self._n_rows + len(ngrams)
-        _, inputs, gates = self._contexts.predict(self._frequent, rare, ngrams)
-        self._logits[first : self._n_rows] = self._mixer.by_byte(inputs, gates)
+        inputs, gates = by_byte(self._contexts.predict(self._frequent, rare, ngrams))
+        self._inputs[first : self._n_rows], self._gates[first : self._n_rows] = inputs, gates
         rows = np.arange(first, self._n_rows, dtype=np.uint64)
         places, tags = _places_and_tags(ngrams)
         self._index[places] = tags | rows
@@ -85,11 +91,31 @@ class TextReader:
         return np.zeros(1 << _INDEX_BITS, np.uint64)
 
     @cached_property
-    def _logits(self) -> np.ndarray:
+    def _gates(self) -> np.ndarray:
+        return np.zeros(_ROWS, np.uint16)
+
+    @cached_property
+    def _inputs(self) -> np.ndarray:
         """Rows that start at the processor's cache lines, so that each takes the fewest reads."""
-        size = _ROWS * self._contexts.n_orders * BYTE_LOGITS.itemsize
+        size = _ROWS * self._contexts.n_orders * 8
         space = np.zeros(size + _ALIGNMENT, np.uint8)
-        return space[-space.ctypes.data % _ALIGNMENT :][:size].view(BYTE_LOGITS).reshape(_ROWS, -1)
+        return space[-space.ctypes.data % _ALIGNMENT :][:size].view(np.int64).reshape(_ROWS, -1)
+
+
+def _chunks(texts: pa.Array, joined: pa.Array) -> Iterator[slice]:
+    """Runs of rows in which both the texts and their lists of rare slots are bounded."""
+    for chunk in arrays.chunks(texts, _CHUNK_BYTES):
+        for part in arrays.chunks(joined[chunk].fill_null(b""), _LISTED_BYTES):
+            yield slice(chunk.start + part.start, chunk.start + part.stop)
+
+
+def _side_by_side(texts: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of texts to be read together, longest first. Long ones go in smaller groups."""
+    order = np.argsort([-len(text) for text in texts])
+    while len(order):
+        width = min(len(texts[order[0]]) + 1, STRETCH_BYTES)
+        group, order = np.split(order, [min(_TURN_BYTES // width, _TEXTS_SIDE_BY_SIDE)])
+        yield group
 
 
 def _places_and_tags(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,47 @@ def test_neighbours_and_evictions_change_no_code_length(monkeypatch, orders, is_
         assert reader.bits(pa.array(texts), no_lists).tolist() == alone
 
 
+def peak_mib_of_reading(texts, lists):
+    no_slots = pa.table({"slot": pa.array([], pa.int64()), "odds": pa.array([], pa.binary())})
+    reader = TextReader(Contexts(), OddsTable(no_slots), Mixer.untrained(Contexts()))
+    tracemalloc.start()
+    try:
+        assert reader.bits(pa.array(texts), pa.array(lists, pa.binary())).min() > 0
+        return tracemalloc.get_traced_memory()[1] >> 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_texts_full_of_new_ngrams_are_read_in_little_memory():
+    texts = [random.Random(seed).randbytes(50_000) for seed in range(24)]
+    assert peak_mib_of_reading(texts, [None] * len(texts)) < 128
+
+
+def test_long_lists_of_rare_slots_are_looked_up_in_little_memory():
+    records = np.zeros((100, 10_000), [("slot", "<i8"), ("odds", "V30")])
+    records["slot"] = np.arange(1, records.size + 1).reshape(records.shape)
+    texts = [b"text %d" % number for number in range(len(records))]
+    assert peak_mib_of_reading(texts, [own.tobytes() for own in records]) < 128
+
+
+def test_each_text_keeps_its_own_list_wherever_the_rows_are_cut(monkeypatch):
+    contexts, chance, lists = Contexts(), np.random.default_rng(4), []
+    texts = [chance.bytes(length) for length in range(0, 400, 20)]
+    for text in texts:
+        slots = np.unique([*contexts.slots(*stretches(text))])
+        lists.append(b"".join(each.tobytes() + bytes([each % 251] * 30) for each in slots))
+    frequent = OddsTable(pa.table({"slot": [1], "odds": [bytes(30)]}))
+
+    def read():
+        reader = TextReader(contexts, frequent, Mixer.untrained(contexts))
+        return reader.bits(pa.array(texts), pa.array(lists)).tolist()
+
+    uncut = read()
+    monkeypatch.setattr(text_reader, "_CHUNK_BYTES", 1_500)
+    monkeypatch.setattr(text_reader, "_LISTED_BYTES", 100_000)
+    assert read() == uncut
+
+
 @pytest.mark.parametrize("trust, logit", [(50, 383 / 32), (-50, -383 / 32), (-1, -383 / 32)])
 def test_logits_beyond_the_limit_cost_as_much_as_the_limit(trust, logit):
     mixer = Mixer.untrained(Contexts())._replace(trust=np.full(5, trust, np.float32))
