peak_concurrent_sessions: shuffle starts and ends once

Symptom: The query shuffled 75.9 MB for 17 MB of login history.
Evidence: Summing starts and ends per host and instant took a 7 MB shuffle of its own and turned 451,852 rows into 451,800, which were then shuffled again by host.
Fix: Keep the running count over the single starts and ends, with ends first within an instant. A crowded instant can still be cut across tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 300 -> 306 s, shuffle 0.80 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 917 -> 752 s, shuffle 4.79 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 309 -> 286 s, shuffle 0.71 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 117 MB.

@@ -63,15 +63,20 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
     steps = (
         sessions.where("duration_us > 0")
         .selectExpr("host", "stack(2, started_at, 1, ended_at, -1) AS (at, step)")
-        .groupBy("host", "at")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("n_started"))
+        # Equal steps may come in any order. This only lets a crowded instant be cut into slices.
+        .withColumn("tie", F.spark_partition_id())
     )
+    # Ends sort before starts of the same instant, so sessions that only touch never overlap.
     levels = ordered_scan(
-        steps, ["host"], ["at"], previous={"since": F.col("at")}, running={"n_open": F.col("step")}
+        steps,
+        ["host"],
+        ["at", "step", "tie"],
+        previous={"since": F.col("at")},
+        running={"n_open": F.col("step")},
     )
     was_occupied = F.col("n_open") - F.col("step") > 0
     return levels.groupBy("host").agg(
-        F.sum("n_started").alias("n_sessions"),
+        F.count_if(F.col("step") > 0).alias("n_sessions"),
         F.max("n_open").alias("peak"),
         F.min_by("at", F.struct(-F.col("n_open"), "at")).alias("peak_at"),
         F.sum(F.when(was_occupied, elapsed("since", "at"))).alias("occupied_us"),

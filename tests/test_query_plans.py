@@ -5,7 +5,7 @@ import re
 import pytest
 
 from auditloom.operators import audit, extraction, processing
-from auditloom.plans import detections, events, feed, watchlists
+from auditloom.plans import activity, detections, events, feed, watchlists
 from auditloom.plans.inputs import decoded_logs, matcher_in_use
 from auditloom.primitives.joins import lookup
 
@@ -22,6 +22,25 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def steps_of(spark, monkeypatch):
+    """The frames that a job checkpoints, and then its result, whose plan no longer shows them."""
+    frame_type, steps = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def record(rows):
+        # A frame that has run would explain both its first and its final plan.
+        steps.append(rows.select("*"))
+        return checkpoint(rows)
+
+    def run(job, data_dir: str) -> list:
+        result = job(spark, data_dir)
+        return [*steps, result]
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
+    return run
+
+
 def test_processing_scans_once_matches_once_and_never_shuffles(spark, small_site, plan_of):
     logs, matcher = decoded_logs(spark, small_site), matcher_in_use(spark, small_site)
     plan = plan_of(processing.monitoring_alerts(logs, matcher))
@@ -67,3 +86,9 @@ def test_an_oversized_table_is_salted_instead_of_broadcast(spark, no_broadcasts,
     facts = spark.range(1000).selectExpr("if(id % 3 = 0, 0, id) AS id")
     plan = plan_of(lookup(facts, spark.range(1000), ["id"]))
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(id#\w+, _salt", plan)
+
+
+def test_paired_sessions_are_shuffled_once_for_their_peak(small_site, steps_of, plan_of):
+    plans = "".join(map(plan_of, steps_of(activity.peak_concurrent_sessions, small_site)))
+    shuffles = re.findall(r"Exchange .*", plans)
+    assert len([keys for keys in shuffles if "syslogtag" not in keys]) == 1
