login_sessions: drop repeated rows in the sort that pairs sessions

Symptom: The query shuffled 65.2 MB for 17 MB of login history.
Evidence: Every start and end was shuffled twice: 29 MB to remove about 1% of repeats, then 36 MB for pairing, with its id and time sent a second time in the look-ahead column.
Fix: ordered_scan takes distinct=True, drops copies in its own sort and looks ahead in that same sort, so the bare rows are shuffled once. Copies so many that they would crowd one task are still merged first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 255 -> 229 s, shuffle 0.67 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 84 -> 117 MB; at 6 GB of input CPU 648 -> 433 s, shuffle 4.08 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 201 MB; with hot keys, at 1 GB of input CPU 297 -> 190 s, shuffle 0.65 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -15,13 +15,13 @@ def login_sessions(logins: DataFrame) -> DataFrame:
         logins.where(is_start() | is_end())
         .dropna(subset=[*SESSION_KEY, "send_timestamp"])
         .select("event_id", *SESSION_KEY, "send_timestamp", "remote_ip", is_end().alias("is_end"))
-        .distinct()
     )
     paired = ordered_scan(
         rows,
         SESSION_KEY,
         ["send_timestamp", "event_id"],
         following={"next": F.struct("event_id", "send_timestamp", "is_end")},
+        distinct=True,
     )
     end = F.when(F.col("next.is_end"), F.col("next"))
     return paired.where("NOT is_end").select(

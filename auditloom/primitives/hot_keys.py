@@ -4,7 +4,7 @@ The sample only decides how work is divided. No result depends on it.
 """
 
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self._cuts)
 
+    def has_oversized_tie(self) -> bool:
+        """Whether more than a slice of rows tie in key and order, so that no cut can part them."""
+        return any(cut == after for cuts in self._cuts.values() for cut, after in pairwise(cuts))
+
     def is_hot(self) -> Column:
         """Whether a row's key is oversized."""
         return self._key.isin(*self._cuts)

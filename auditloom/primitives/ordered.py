@@ -27,6 +27,7 @@ def ordered_scan(
     previous: Measures | None = None,
     following: Measures | None = None,
     running: Measures | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add one column per measure, computed along ``order`` among rows with equal ``keys``.
 
@@ -34,17 +35,28 @@ def ordered_scan(
     nearest later one, which makes an as-of join out of a union of two tables. ``running`` gives
     the sum up to and including the row. ``order`` names integer or timestamp columns; nulls come
     first. Rows that tie cannot be cut apart, so end it with an id. Null keys form a group.
+
+    ``distinct`` scans ``rows.distinct()``, as a rule without a shuffle of its own for that.
     """
     previous, following, running = previous or {}, following or {}, running or {}
     rows = materialize(rows)
-    hot = HotKeys(rows, keys, [_as_integer(rows, name) for name in order])
-    valued = rows.withColumns({**previous, **following, **running})
+    position = [_as_integer(rows, name) for name in order]
+    hot = HotKeys(rows, keys, position)
+    if distinct and hot and (running or hot.has_oversized_tie()):
+        # Copies must go first if they would be summed across the cuts, or crowd a single task.
+        rows = materialize(rows.distinct())
+        hot = HotKeys(rows, keys, position)
+
+    measures = {**previous, **following, **running}
+    sliced = rows.withColumn("_slice", hot.slice_number()) if hot else rows
+    group = [*keys, "_slice"] if hot else keys
+    kept = _without_copies(sliced, group, order) if distinct else sliced
+    within = _scan_windows(kept.withColumns(measures), group, order, previous, following, running)
     if not hot:
-        return _scan_windows(valued, keys, order, previous, following, running)
+        return within
 
-    sliced = valued.withColumn("_slice", hot.slice_number())
-    within = _scan_windows(sliced, [*keys, "_slice"], order, previous, following, running)
-    across = _carried_over(sliced.where(hot.is_hot()), keys, order, previous, following, running)
+    hot_rows = sliced.where(hot.is_hot()).withColumns(measures)
+    across = _carried_over(hot_rows, keys, order, previous, following, running)
 
     # There are at most two summary rows per cut, so their number is tied to the task count.
     carry = F.col("_carry")
@@ -67,6 +79,14 @@ def lower_medians(counts: DataFrame, key: str, value: str) -> DataFrame:
     return upper_half.groupBy(key, "total").agg(F.min(value).alias("median"))
 
 
+def _without_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first of each run of equal rows, in a sort that the scan can use as well."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    window = Window.partitionBy(*keys).orderBy(*order, *others)
+    is_first = F.row_number().over(window) == F.rank().over(window)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def _scan_windows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -76,17 +96,16 @@ def _scan_windows(
     running: Measures,
 ) -> DataFrame:
     """Replace each measure's column by its scan within the partition."""
-    forward = Window.partitionBy(*keys).orderBy(*order)
-    # A frame that runs to the partition's end costs quadratic time, so look ahead in reverse.
-    backward = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    window = Window.partitionBy(*keys).orderBy(*order)
 
-    def up_to(window: WindowSpec, end: int) -> WindowSpec:
+    def up_to(end: int) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, end)
 
+    # A frame that runs to the partition's end costs quadratic time, which lead does not.
     return rows.withColumns(
-        {name: F.last(name, ignorenulls=True).over(up_to(forward, -1)) for name in previous}
-        | {name: F.last(name, ignorenulls=True).over(up_to(backward, -1)) for name in following}
-        | {name: F.coalesce(F.sum(name).over(up_to(forward, 0)), F.lit(0)) for name in running}
+        {name: F.last(name, ignorenulls=True).over(up_to(-1)) for name in previous}
+        | {name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in following}
+        | {name: F.coalesce(F.sum(name).over(up_to(0)), F.lit(0)) for name in running}
     )
 
 

@@ -66,6 +66,27 @@ def test_a_sliced_scan_equals_one_window_per_key(skewed, tiny_slices):
     assert_same_rows(rows_of(scanned), rows_of(expected))
 
 
+@pytest.mark.parametrize("slice_rows", [2, 100_000])
+@pytest.mark.parametrize("kind", ["previous", "following", "running"])
+def test_a_distinct_scan_equals_a_scan_of_distinct_rows(skewed, configure, slice_rows, kind):
+    configure(MIN_SLICE_ROWS, slice_rows)
+    measures = {kind: {"found": F.col("sparse")}}
+    repeated = skewed.union(skewed).union(skewed.where("id % 2 = 0"))
+    scanned = ordered_scan(repeated, ["key"], ["time", "id"], **measures, distinct=True)
+    expected = ordered_scan(skewed, ["key"], ["time", "id"], **measures)
+    assert_same_rows(rows_of(scanned), rows_of(expected))
+
+
+def test_a_scan_looks_ahead_over_long_gaps(spark, configure):
+    configure(MIN_SLICE_ROWS, 100_000)
+    marks = [0, 1, 5000, 9990]
+    mark = F.when(F.col("id").isin(marks), F.col("id").cast("string"))
+    rows = spark.range(10_000).selectExpr("0 AS key", "id")
+    expected = [(0, n, next((str(m) for m in marks if m > n), None)) for n in range(10_000)]
+    scanned = ordered_scan(rows, ["key"], ["id"], following={"mark": mark})
+    assert_same_rows(rows_of(scanned), expected)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcasts, how):
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4)], ["key", "n"])

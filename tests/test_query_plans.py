@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from auditloom.operators import audit, extraction, processing
 from auditloom.plans import activity, detections, events, feed, watchlists
 from auditloom.plans.inputs import decoded_logs, matcher_in_use
 from auditloom.primitives.joins import lookup
+from auditloom.primitives.ordered import ordered_scan
+from tests.builders import login, write_site
 
 
 @pytest.fixture
@@ -92,3 +95,24 @@ def test_paired_sessions_are_shuffled_once_for_their_peak(small_site, steps_of,
     plans = "".join(map(plan_of, steps_of(activity.peak_concurrent_sessions, small_site)))
     shuffles = re.findall(r"Exchange .*", plans)
     assert len([keys for keys in shuffles if "syslogtag" not in keys]) == 1
+
+
+def test_sessions_are_paired_in_one_shuffle_and_one_sort(small_site, steps_of, plan_of):
+    plans = "".join(map(plan_of, steps_of(activity.login_sessions, small_site)))
+    assert plans.count("Exchange") == plans.count("Sort ") == 1
+
+
+def test_a_distinct_scan_sorts_once_and_shuffles_no_measure(spark, plan_of):
+    measures = {"previous": {"before": F.col("id")}, "following": {"after": F.col("id")}}
+    rows = spark.range(100).selectExpr("id % 3 AS key", "id")
+    plan = plan_of(ordered_scan(rows, ["key"], ["id"], **measures, distinct=True))
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
+    assert not re.search("before|after", plan.partition("Exchange")[2])
+
+
+def test_a_flood_of_copies_is_merged_before_it_reaches_one_task(tmp_path, tiny_slices, steps_of):
+    # Made up for the test: the last of 201 logins is stored 100 times.
+    history = [login(min(n, 200), "session start") for n in range(300)]
+    data = write_site(tmp_path, login_history=history)
+    *_, scanned, paired = steps_of(activity.login_sessions, data)
+    assert scanned.count() == paired.count() == 201

@@ -46,3 +46,27 @@ def test_peaks_ignore_copies_and_sessions_without_a_key_or_length(spark):
         history.append(login(70 + n, END, at(micros=99)) | {column: None})
     assert_same_rows(peaks(spark, history), [("gate", 3, 2, epoch(5), 15)])
     assert peaks(spark, []) == []
+
+
+def test_only_whole_copies_count_once_in_pairing(spark):
+    history = [
+        login(1, START, at(micros=1), remote_ip=None),
+        login(1, START, at(micros=1), remote_ip=""),
+        login(1, START, at(micros=2)),
+        login(2, END, at(micros=2)),
+        login(3, END, at(micros=3)),
+        login(4, START, at(micros=4), local_user=""),
+        login(4, END, at(micros=9), local_user=""),
+    ]
+    for n, column in enumerate(["host", "local_user", "syslogtag", "send_timestamp"]):
+        history.append(login(10 + n, START) | {column: None})
+    paired = sessions.login_sessions(frame(spark, "login_history", history * 3))
+    assert_same_rows(
+        rows_of(paired),
+        [
+            (1, "gate", "ann", None, epoch(1), None, None, None),
+            (1, "gate", "ann", "", epoch(1), None, None, None),
+            (1, "gate", "ann", "192.0.2.1", epoch(2), 2, epoch(2), 0),
+            (4, "gate", "", "192.0.2.1", epoch(4), 4, epoch(9), 5),
+        ],
+    )
