command_attribution: search by tag only for commands in doubt

Symptom: The query shuffled 86.0 MB for 24 MB of login and command history.
Evidence: All 611,446 logins and commands were shuffled three times: 31 MB to remove repeats, 36 MB by tag and 20 MB by account, although the account's latest login already settles most commands.
Fix: Scan by account first and drop repeats in that sort. Only commands whose latest login lacks their tag, and logins that some command follows, go on to the scan by tag: 151,555 rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 343 -> 306 s, shuffle 0.89 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 926 -> 805 s, shuffle 5.47 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 374 -> 310 s, shuffle 0.89 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -36,10 +36,31 @@ def attribute_commands(commands: DataFrame, logins: DataFrame) -> DataFrame:
     )
     # Commands without a time sort before every login, and so find none.
     order = ["send_timestamp", "is_command", "event_id"]
-    login = F.when(~F.col("is_command"), F.struct("event_id", "send_timestamp", "remote_ip"))
-    tagged_login = F.when(F.col("syslogtag").isNotNull(), login)
-    rows = ordered_scan(rows.distinct(), SESSION_KEY, order, previous={"tag": tagged_login})
-    rows = ordered_scan(rows, ["host", "local_user"], order, previous={"account": login})
+    is_command = F.col("is_command")
+    login = F.when(~is_command, F.struct("event_id", "send_timestamp", "remote_ip"))
+    rows = ordered_scan(
+        rows,
+        ["host", "local_user"],
+        order,
+        previous={"latest": login.withField("syslogtag", F.col("syslogtag"))},
+        following={"before_command": F.when(is_command, True)},
+        distinct=True,
+    )
+    rows = materialize(
+        rows.where("is_command OR before_command").select(
+            *shared,
+            "remote_ip",
+            "is_command",
+            F.when(is_command, F.col("latest").dropFields("syslogtag")).alias("account"),
+            F.expr("(latest.syslogtag = syslogtag) IS TRUE AS same_tag"),
+        )
+    )
+
+    # An earlier login can only be the better match if the latest one lacks the command's tag.
+    is_settled = F.expr("is_command AND (same_tag OR account IS NULL OR syslogtag IS NULL)")
+    settled = rows.where(is_settled).withColumn("tag", F.when(F.col("same_tag"), F.col("account")))
+    searched = ordered_scan(rows.where(~is_settled), SESSION_KEY, order, previous={"tag": login})
+    rows = settled.unionByName(searched)
     chosen = F.coalesce("tag", "account")
     matched_by = F.when(F.isnotnull("tag"), "tag").when(F.isnotnull("account"), "account")
     return rows.where("is_command").select(

@@ -10,7 +10,7 @@ from auditloom.plans import activity, detections, events, feed, watchlists
 from auditloom.plans.inputs import decoded_logs, matcher_in_use
 from auditloom.primitives.joins import lookup
 from auditloom.primitives.ordered import ordered_scan
-from tests.builders import login, write_site
+from tests.builders import at, login, write_site
 
 
 @pytest.fixture
@@ -116,3 +116,18 @@ def test_a_flood_of_copies_is_merged_before_it_reaches_one_task(tmp_path, tiny_s
     data = write_site(tmp_path, login_history=history)
     *_, scanned, paired = steps_of(activity.login_sessions, data)
     assert scanned.count() == paired.count() == 201
+
+
+def test_only_commands_in_doubt_are_shuffled_again(tmp_path, steps_of, plan_of):
+    # Made up for the test: command 3 comes from the older of two logins, and none follows login 9.
+    def rows(kind: str | None, tags: dict[int, str]) -> list[dict]:
+        return [login(n, kind, at(n), syslogtag=tag) for n, tag in tags.items()]
+
+    data = write_site(
+        tmp_path,
+        login_history=rows("session start", {1: "old", 2: "new", 9: "idle"}),
+        command_history=rows(None, {0: "early", 3: "old", 4: "new", 5: "new"}),
+    )
+    steps = steps_of(activity.command_attribution, data)
+    assert "".join(map(plan_of, steps)).count("Exchange") == 2
+    assert sorted(row.event_id for row in steps[-2].collect()) == [1, 2, 3]

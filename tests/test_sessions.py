@@ -2,7 +2,7 @@
 
 import pytest
 
-from auditloom.analytics import sessions
+from auditloom.analytics import commands, sessions
 from auditloom.session import MIN_SLICE_ROWS
 from tests.builders import ORIGIN, at, frame, login
 from tests.comparison import assert_same_rows, rows_of
@@ -70,3 +70,36 @@ def test_only_whole_copies_count_once_in_pairing(spark):
             (4, "gate", "", "192.0.2.1", epoch(4), 4, epoch(9), 5),
         ],
     )
+
+
+def test_commands_find_their_logins_among_ties_nulls_and_copies(spark):
+    starts = [(1, 10, "a"), (2, 10, "a"), (3, 20, "b"), (4, 30, None), (5, 40, ""), (6, 90, "c")]
+    history = [
+        login(n, START, at(micros=time), syslogtag=tag, remote_ip=tag and f"192.0.2.{n}")
+        for n, time, tag in starts
+    ]
+    history.append(login(7, END, at(micros=11), syslogtag="a"))
+    cases = [
+        (100, 9, "a", None, None),
+        (101, 10, "a", 2, "tag"),
+        (102, 20, "a", 2, "tag"),
+        (102, 20, "b", 3, "tag"),
+        (103, 25, "c", 3, "account"),
+        (103, 25, "d", 3, "account"),
+        (104, 25, None, 3, "account"),
+        (105, 30, None, 4, "account"),
+        (106, 30, "b", 3, "tag"),
+        (107, 30, "", 4, "account"),
+        (108, 40, "", 5, "tag"),
+    ]
+    typed = [login(n, None, at(micros=time), syslogtag=tag) for n, time, tag, *_ in cases]
+    known = {n: (n, epoch(time), tag and f"192.0.2.{n}") for n, time, tag in starts}
+    expected = [(n, *known.get(found, [None] * 3), how) for n, _, _, found, how in cases]
+    for n, column in enumerate(["host", "local_user", "send_timestamp"]):
+        history.append(login(10 + n, START, syslogtag="a") | {column: None})
+        typed.append(login(200 + n, None, at(micros=50), syslogtag="a") | {column: None})
+        expected.append((200 + n, None, None, None, None))
+    attributed = commands.attribute_commands(
+        frame(spark, "command_history", typed * 2), frame(spark, "login_history", history * 2)
+    )
+    assert_same_rows(rows_of(attributed), expected)
